@@ -4,3 +4,42 @@ A plan reads the folder's tables, runs a job, stream or analysis on them and ret
 Tables that it writes go to a new warehouse in the cluster's shared folder, so the inputs are never
 changed. Where SQL can state a result, `sql/` holds an independent DuckDB version for the tests.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from types import ModuleType
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillwatch.plans import (
+    audits,
+    bronze,
+    estimates,
+    fraud,
+    gold,
+    learned,
+    reports,
+    silver,
+    streams,
+)
+
+Plan = Callable[[SparkSession, str], DataFrame]
+
+
+def defined_in(module: ModuleType) -> dict[str, Plan]:
+    """The module's own public functions."""
+    return {
+        name: function
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and not name.startswith("_")
+    }
+
+
+def by_name() -> dict[str, Plan]:
+    """Every plan, layer by layer."""
+    modules = (bronze, silver, gold, reports, audits, fraud, estimates, learned, streams)
+    return {name: plan for module in modules for name, plan in defined_in(module).items()}
