@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of
-from tillwatch.operators import messages, sketches
+from tillwatch.operators import bloom, messages, sketches
 from tillwatch.plans import estimates
 from tillwatch.plans.inputs import Inputs
 
@@ -97,4 +97,4 @@ def test_known_id_screen(spark, data_dir, silver):
 
 def test_the_id_filter_takes_about_two_bytes_per_id(spark):
     ids = spark.range(50_000).select(F.sha1(F.col("id").cast("string")).alias("transaction_id"))
-    assert sketches.id_filter(ids.union(ids)).count() * 8 * len(sketches.FILTER_WORDS) < 100_000
+    assert sketches.id_filter(ids.union(ids)).count() * 8 * len(bloom.WORDS) < 100_000

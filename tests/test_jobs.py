@@ -13,8 +13,8 @@ from tests.faults import crash_at
 from tests.made_up import DAY, HOUR, MICROSECOND, MINUTE, NOT_UTF8, at, frame, payload, transaction
 from tillwatch import EARLIER_RULES, Warehouse, schemas
 from tillwatch.jobs import bronze, gold, medallion, silver
+from tillwatch.operators import bloom
 from tillwatch.operators import gold as rollups
-from tillwatch.operators import skew
 from tillwatch.operators.silver import enrich
 from tillwatch.plans.inputs import Inputs
 
@@ -62,9 +62,9 @@ def test_the_first_valid_message_wins(warehouse):
     assert values(silver.backfill(warehouse, NOW), "amount") == [3.0]
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 100])
-def test_overlapping_runs_add_nothing_twice(warehouse, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(skew, "BROADCAST_HASHES", broadcast_limit)
+@pytest.mark.parametrize("filter_blocks", [1, 100])
+def test_overlapping_runs_add_nothing_twice(warehouse, monkeypatch, filter_blocks):
+    monkeypatch.setattr(bloom, "BROADCAST_BLOCKS", filter_blocks)
     add_silver(warehouse, transaction("old", NOW - 30 * DAY))
     add_bronze(warehouse, (payload("old"), NOW), (payload("new"), NOW), ("{", NOW), ("{", NOW))
     with crash_at("silver_transactions"):
@@ -77,11 +77,12 @@ def test_overlapping_runs_add_nothing_twice(warehouse, monkeypatch, broadcast_li
 
 def test_all_or_nothing_drops_messages_without_an_id_and_fails_on_other_faults(warehouse):
     add_bronze(warehouse, (payload("a"), NOW), (payload("a"), NOW, "2"), ("{", NOW))
-    added = silver.load(warehouse, NOW, all_or_nothing=True, keep_repeats=True)
+    policy = silver.Policy(all_or_nothing=True, keep_repeats=True)
+    added = silver.load(warehouse, NOW, policy=policy)
     assert values(added) == ["a", "a"]
     add_bronze(warehouse, (payload("b"), NOW), (payload("c", amount="NaN"), NOW))
     with pytest.raises(silver.BadMessages, match="invalid_amount"):
-        silver.load(warehouse, NOW, all_or_nothing=True)
+        silver.load(warehouse, NOW, policy=silver.Policy(all_or_nothing=True))
     assert values(warehouse.silver.read()) == ["a", "a"]
 
 

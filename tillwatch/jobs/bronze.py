@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from tillwatch import schemas
 from tillwatch.functions import payload, utc
-from tillwatch.jobs.parallel import together
-from tillwatch.operators import messages
-from tillwatch.operators.skew import known_keys
-from tillwatch.sources.scratch import cached, materialize
+from tillwatch.operators import bloom, messages
+from tillwatch.parallel import together
+from tillwatch.sources.scratch import materialize
 from tillwatch.sources.warehouse import Warehouse
 
 SUBSCRIPTION = "landing-main"
@@ -49,29 +48,27 @@ def land_typed(
     Only the id is required. Deliveries without one become dead letters.
     """
     schemas.MESSAGES.check(deliveries.schema)
-    unreadable = messages.undecodable(deliveries, subscription)
-    with cached(messages.parse(messages.to_bronze(deliveries, subscription))) as parsed:
-        has_id = F.isnotnull("transaction_id")
-        typed = parsed.where(has_id).withColumnRenamed("transaction_timestamp", "timestamp")
-        landed, _, _ = together(
-            warehouse.spark,
-            lambda: warehouse.typed_bronze.append_once(typed),
-            lambda: warehouse.dead_letters.append_once(parsed.where(~has_id)),
-            lambda: warehouse.undecodable.append_once(unreadable),
-        )
+    readable = messages.to_bronze(deliveries, subscription)
+    has_id = F.isnotnull("transaction_id")
+    parsed = messages.parse(readable).withColumnRenamed("transaction_timestamp", "timestamp")
+    landed, _, _ = together(
+        warehouse.spark,
+        lambda: warehouse.typed_bronze.append_once(parsed.where(has_id)),
+        lambda: warehouse.dead_letters.append_once(messages.invalid(readable).where(~has_id)),
+        lambda: warehouse.undecodable.append_once(messages.undecodable(deliveries, subscription)),
+    )
     return landed
 
 
 def route(warehouse: Warehouse) -> None:
     """Split all of bronze into the `valid_messages` and `dead_letters` tables."""
-    valid_messages = warehouse.table(schemas.VALID_MESSAGES)
-    judged = messages.parse(warehouse.bronze.read()).select(schemas.DEAD_LETTERS.columns)
-    with cached(judged):
-        together(
-            warehouse.spark,
-            lambda: valid_messages.append_once(judged.where(F.isnull("reject_reason"))),
-            lambda: warehouse.dead_letters.append_once(messages.rejected(judged)),
-        )
+    arrivals = warehouse.bronze.read()
+    sound = messages.parse(arrivals).where(F.isnull("reject_reason"))
+    together(
+        warehouse.spark,
+        lambda: warehouse.table(schemas.VALID_MESSAGES).append_once(sound),
+        lambda: warehouse.dead_letters.append_once(messages.invalid(arrivals)),
+    )
 
 
 def redrive(
@@ -83,7 +80,8 @@ def redrive(
     'already_landed', 'undecodable' or 'landed'. Only landed messages show their `data`.
     """
     schemas.MESSAGES.check(dead_deliveries.schema)
-    in_bronze = known_keys(warehouse.bronze.read(), dead_deliveries, "message_id")
+    landed_ids = warehouse.bronze.read().select("message_id")
+    in_bronze = bloom.narrow_to(landed_ids, dead_deliveries, ["message_id"]).distinct()
     # Deliveries of one message are identical, so any of them can stand for it.
     distinct = dead_deliveries.groupBy("message_id").agg(
         *(F.first(name).alias(name) for name in ("data", "attributes", "publish_time")),

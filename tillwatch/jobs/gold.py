@@ -10,14 +10,16 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 from functools import partial
+from itertools import dropwhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions import enrichment, utc
-from tillwatch.jobs.parallel import together
+from tillwatch.jobs.upkeep import is_compaction
 from tillwatch.operators import gold
 from tillwatch.operators.schedule import GOLD_LOOKBACK
+from tillwatch.parallel import together
 from tillwatch.rules import CURRENT_RULES, Rules
 from tillwatch.schemas import FRAUD_METRICS, MERCHANT_ANALYTICS, TableSpec
 from tillwatch.sources.scratch import cached
@@ -134,8 +136,9 @@ def catch_up(warehouse: Warehouse, rules: Rules = CURRENT_RULES) -> None:
         behind.setdefault(_covered_version(warehouse.table(spec)), []).append(spec)
 
     for covered, specs in behind.items():
-        pending = [commit for commit in commits if commit.number > (covered or 0)]
-        if covered is None or any(commit.action != APPEND for commit in pending):
+        # A compaction matters only after an append, whose own files may be gone by now.
+        pending = list(dropwhile(is_compaction, (c for c in commits if c.number > (covered or 0))))
+        if covered is None or any(c.action != APPEND and not is_compaction(c) for c in pending):
             rebuild(warehouse, specs, rules=rules, token=token)
         elif pending:
             refresh(warehouse, warehouse.silver.written_by(pending), specs, rules, token)

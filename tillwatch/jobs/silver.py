@@ -6,6 +6,7 @@ after a crash adds nothing twice.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -13,11 +14,11 @@ from pyspark.sql import functions as F
 
 from tillwatch import schemas
 from tillwatch.functions import enrichment, utc
-from tillwatch.jobs.parallel import together
-from tillwatch.operators import gold, messages, schedule, silver
-from tillwatch.operators.skew import join_lookup, known_keys
+from tillwatch.operators import bloom, gold, messages, schedule, silver
+from tillwatch.operators.skew import join_lookup
+from tillwatch.parallel import together
 from tillwatch.rules import CURRENT_RULES, EARLIER_RULES, Rules
-from tillwatch.sources.scratch import cached, materialize
+from tillwatch.sources.scratch import materialize
 from tillwatch.sources.table import Table
 from tillwatch.sources.warehouse import Warehouse
 
@@ -26,40 +27,41 @@ class BadMessages(ValueError):
     """An all-or-nothing load met messages that have an id but are invalid."""
 
 
+@dataclass(frozen=True)
+class Policy:
+    """How a load treats invalid messages and repeated ids.
+
+    By default invalid messages become dead letters, and the first valid message of each id that
+    silver has never held is loaded.
+
+    `all_or_nothing` drops messages without an id and raises `BadMessages` for any other invalid
+    one. `keep_repeats` loads all of a new id's messages. `remember` compares ids only with the
+    rows loaded that recently, so that a run's cost stops growing with silver's age; use it where
+    senders are known not to retry for longer.
+    """
+
+    all_or_nothing: bool = False
+    keep_repeats: bool = False
+    remember: timedelta | None = None
+
+
+DEFAULT_POLICY = Policy()
+
+
 def load(
     warehouse: Warehouse,
     run_time: datetime,
-    lookback: timedelta | None = schedule.SILVER_LOOKBACK,
+    lookback: timedelta = schedule.SILVER_LOOKBACK,
     rules: Rules = CURRENT_RULES,
-    *,
-    all_or_nothing: bool = False,
-    keep_repeats: bool = False,
+    policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Load the messages that reached bronze strictly after `run_time - lookback`.
 
-    Returns the silver rows added. The first valid message of each new id wins, and invalid
-    messages become dead letters. With `all_or_nothing`, messages without an id are dropped and
-    any other invalid one raises `BadMessages`. With `keep_repeats`, all of a new id's messages
-    are loaded.
+    Returns the silver rows added.
     """
-    if lookback is None:
-        arrivals = warehouse.bronze.read()
-    else:
-        start = utc.in_utc(run_time) - lookback
-        arrivals = warehouse.bronze.read(since=start + timedelta(microseconds=1))
-    return load_messages(
-        warehouse,
-        arrivals,
-        run_time,
-        rules,
-        all_or_nothing=all_or_nothing,
-        keep_repeats=keep_repeats,
-    )
-
-
-def backfill(warehouse: Warehouse, run_time: datetime, rules: Rules = CURRENT_RULES) -> DataFrame:
-    """Load every transaction that silver lacks from all of bronze, after a pause or failed runs."""
-    return load(warehouse, run_time, None, rules)
+    start = utc.in_utc(run_time) - lookback
+    arrivals = warehouse.bronze.read(since=start + timedelta(microseconds=1))
+    return load_messages(warehouse, arrivals, run_time, rules, policy)
 
 
 def load_messages(
@@ -67,38 +69,62 @@ def load_messages(
     arrivals: DataFrame,
     run_time: datetime,
     rules: Rules = CURRENT_RULES,
+    policy: Policy = DEFAULT_POLICY,
     token: str | None = None,
-    *,
-    all_or_nothing: bool = False,
-    keep_repeats: bool = False,
 ) -> DataFrame:
-    """`load` for the given bronze rows. A stream passes the `token` of its batch."""
-    schemas.BRONZE.check(arrivals.schema)
-    with cached(messages.parse(arrivals)) as parsed:
-        candidates = messages.valid(parsed) if keep_repeats else silver.first_messages(parsed)
+    """`load` for the given bronze rows. A stream passes the `token` of its batch.
 
-        def append() -> DataFrame:
-            new = _new_to(warehouse.silver, candidates, parsed)
-            return warehouse.silver.append(silver.to_silver(new, run_time, rules), token)
+    The rows are few next to silver, so silver's ids are narrowed to theirs before any shuffle.
+    """
+    schemas.BRONZE.check(arrivals.schema)
+    held = warehouse.silver.read()
+    if policy.remember is not None:
+        loaded = F.col("ingestion_timestamp")
+        held = held.where(loaded.isNull() | (loaded >= utc.instant(run_time - policy.remember)))
+    if not warehouse.silver.is_blank():
+        held = bloom.narrow_to(held, messages.with_transaction_id(arrivals), silver.ID)
+    return _load(warehouse, arrivals, held, run_time, rules, policy, token)
 
-        def quarantine() -> None:
-            warehouse.dead_letters.append_once(messages.rejected(parsed), token)
 
-        if all_or_nothing:
-            _refuse_bad(parsed)
-            return append()
-        return together(warehouse.spark, append, quarantine)[0]
+def backfill(warehouse: Warehouse, run_time: datetime, rules: Rules = CURRENT_RULES) -> DataFrame:
+    """Load every transaction that silver lacks from all of bronze, after a pause or failed runs."""
+    return _load(warehouse, warehouse.bronze.read(), warehouse.silver.read(), run_time, rules)
 
 
-def load_typed(
-    warehouse: Warehouse, run_time: datetime, rules: Rules = EARLIER_RULES
+def _load(
+    warehouse: Warehouse,
+    arrivals: DataFrame,
+    held: DataFrame,
+    run_time: datetime,
+    rules: Rules,
+    policy: Policy = DEFAULT_POLICY,
+    token: str | None = None,
 ) -> DataFrame:
+    def append() -> DataFrame:
+        parsed = messages.parse(arrivals)
+        if policy.keep_repeats:
+            new = join_lookup(messages.valid(parsed), _ids(held), silver.ID, "left_anti")
+        else:
+            new = silver.first_messages(parsed).join(_ids(held), silver.ID, "left_anti")
+        return warehouse.silver.append(silver.to_silver(new, run_time, rules), token)
+
+    def quarantine() -> None:
+        warehouse.dead_letters.append_once(messages.invalid(arrivals), token)
+
+    if policy.all_or_nothing:
+        _refuse_bad(arrivals)
+        return append()
+    return together(warehouse.spark, append, quarantine)[0]
+
+
+def load_typed(warehouse: Warehouse, run_time: datetime, rules: Rules = EARLIER_RULES) -> DataFrame:
     """Load all of typed bronze, by default under the earlier category map. Returns the rows added.
 
     Rows with a missing field or an amount that isn't finite go to `typed_dead_letters`.
     """
     judged = messages.judge_typed(warehouse.typed_bronze.read())
-    new = _new_to(warehouse.silver, silver.first_typed_rows(judged), judged)
+    known = _ids(warehouse.silver.read())
+    new = silver.first_typed_rows(judged).join(known, silver.ID, "left_anti")
     added, _ = together(
         warehouse.spark,
         lambda: warehouse.silver.append(silver.to_silver(new, run_time, rules)),
@@ -122,17 +148,17 @@ def catch_up_strictly(
     times = schedule.run_times(runs, "silver", succeeded_only=False)
     arrivals = warehouse.bronze.read().where(F.isnotnull("publish_time"))
     narrow = [*schemas.TRANSACTIONS.columns, "publish_time", "reject_reason"]
-    with cached(messages.parse(arrivals).select(narrow)) as parsed:
-        outcomes = materialize(schedule.strict_outcomes(parsed, times, lookback))
-        committed = outcomes.where(F.col("outcome") == "committed")
-        stamp = "ingestion_timestamp"
-        seen = schedule.with_next_run(
-            messages.valid(parsed, ["publish_time"]), F.col("publish_time"), committed, stamp
-        ).where(schedule.within_lookback(F.col(stamp), lookback))
-        first_runs = seen.groupBy(silver.ID).agg(F.min(stamp).alias(stamp))
-        new_ids = _new_to(warehouse.silver, first_runs, parsed)
-        new = join_lookup(seen, new_ids, [*silver.ID, stamp], "left_semi")
-        added = warehouse.silver.append(silver.enrich(new, rules))
+    parsed = materialize(messages.parse(arrivals).select(narrow))
+    outcomes = materialize(schedule.strict_outcomes(parsed, times, lookback))
+    committed = outcomes.where(F.col("outcome") == "committed")
+    stamp = "ingestion_timestamp"
+    seen = schedule.with_next_run(
+        messages.valid(parsed, ["publish_time"]), F.col("publish_time"), committed, stamp
+    ).where(schedule.within_lookback(F.col(stamp), lookback))
+    first_runs = seen.groupBy(silver.ID).agg(F.min(stamp).alias(stamp))
+    new_ids = first_runs.join(_ids(warehouse.silver.read()), silver.ID, "left_anti")
+    new = join_lookup(seen, new_ids, [*silver.ID, stamp], "left_semi")
+    added = warehouse.silver.append(silver.enrich(new, rules))
 
     per_run = added.groupBy(F.col(stamp).alias("run_time")).agg(F.count("*").alias("rows_added"))
     report = outcomes.join(per_run, "run_time", "left").fillna(0, ["rows_added"])
@@ -147,13 +173,13 @@ def rebuild_from_both_bronzes(
     Returns the new rows with the `origin` of each.
     """
     typed = messages.judge_typed(warehouse.typed_bronze.read())
-    with cached(messages.parse(warehouse.bronze.read())) as parsed:
-        winners, _, _ = together(
-            warehouse.spark,
-            lambda: materialize(silver.first_of_both(parsed, typed)),
-            lambda: warehouse.dead_letters.append_once(messages.rejected(parsed)),
-            lambda: warehouse.typed_dead_letters.append_once(messages.rejected(typed)),
-        )
+    raw = warehouse.bronze.read()
+    winners, _, _ = together(
+        warehouse.spark,
+        lambda: materialize(silver.first_of_both(messages.parse(raw), typed)),
+        lambda: warehouse.dead_letters.append_once(messages.invalid(raw)),
+        lambda: warehouse.typed_dead_letters.append_once(messages.rejected(typed)),
+    )
     rebuilt = silver.to_silver(winners, run_time, rules)
     warehouse.silver.replace(rebuilt)
     return rebuilt
@@ -200,15 +226,12 @@ def _update_category(table: Table, category: Column) -> None:
         table.replace_days(table.read(days).withColumn("merchant_category", category))
 
 
-def _new_to(table: Table, candidates: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The candidates whose id the table lacks. `arrivals` has all their ids and is cheap to read."""
-    if table.is_blank():
-        return candidates
-    known = known_keys(table.read(), arrivals, "transaction_id")
-    return candidates.join(known, silver.ID, "left_anti")
+def _ids(rows: DataFrame) -> DataFrame:
+    """Each id once, so that the copies of one are merged before a join shuffles them."""
+    return rows.select(silver.ID).distinct()
 
 
-def _refuse_bad(parsed: DataFrame) -> None:
-    bad = messages.rejected(parsed).where(F.isnotnull("transaction_id"))
+def _refuse_bad(arrivals: DataFrame) -> None:
+    bad = messages.invalid(arrivals).where(F.isnotnull("transaction_id"))
     if reasons := dict(bad.groupBy("reject_reason").count().collect()):
         raise BadMessages(f"nothing was loaded, because of invalid messages: {reasons}")

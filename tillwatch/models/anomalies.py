@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions import utc
 from tillwatch.functions.amounts import is_finite, log_size
-from tillwatch.jobs.parallel import together
 from tillwatch.operators.ordered import EARLIER
 from tillwatch.operators.skew import Lookup, join_lookup
+from tillwatch.parallel import together
 from tillwatch.sources.scratch import materialize
 
 TIME = "transaction_timestamp"

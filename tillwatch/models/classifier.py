@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
+import json
 import math
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions import utc
 from tillwatch.functions.amounts import is_finite, log_size
-from tillwatch.jobs.parallel import together
 from tillwatch.operators.skew import Lookup, join_lookup
-from tillwatch.sources.scratch import cached
+from tillwatch.parallel import together
+from tillwatch.sources.scratch import materialize
 
 # The weight of the overall fraud rate in a merchant's or user's own, counted in rows.
 PRIOR_ROWS = 50
@@ -25,6 +26,15 @@ EXCESS_BENDS = (-1.5, 0.0, 1.0, 2.0, 3.0)
 # Log amounts beyond this are treated alike, so that a freak amount can't dominate the fit.
 LARGEST_SIZE = 10.0
 LEAST_PROBABILITY = 1e-6
+# Training merges the rows whose signals are equal once rounded to these steps.
+STEPS = {
+    "size": 0.1,
+    "excess": 0.25,
+    "refund": 1.0,
+    "night": 1.0,
+    "merchant_lift": 0.25,
+    "user_lift": 0.25,
+}
 
 
 @dataclass(frozen=True)
@@ -37,7 +47,8 @@ class FraudModel:
 
     merchants: Lookup
     users: Lookup
-    regression: GeneralizedLinearRegressionModel
+    intercept: float
+    weights: tuple[float, ...]
 
     @classmethod
     def train(cls, transactions: DataFrame) -> FraudModel:
@@ -65,49 +76,42 @@ class FraudModel:
             lambda: track_record("user_id", "user"),
         )
         # A training row is taken out of its own track records, as a row to be scored would be.
-        examples = _with_records(rows, merchants, users).select(
-            "label", _features(F.col("label"), F.lit(base_rate)).alias("features")
-        )
-        # One blank example of each label lets the fit succeed on any input, even an empty one.
-        blank = F.array_repeat(F.lit(0.0), len(_terms(F.lit(0), F.lit(0))))
-        anchors = spark.range(0, 2, numPartitions=1).select(
-            F.col("id").cast("double").alias("label"), array_to_vector(blank).alias("features")
-        )
-        # Reweighted least squares needs a handful of passes, where gradient methods need dozens.
-        estimator = GeneralizedLinearRegression(
-            family="binomial", regParam=1e-4, tol=1e-3, predictionCol="fraud_probability"
-        )
-        with cached(examples.unionByName(anchors)) as training:
-            return cls(merchants, users, estimator.fit(training))
+        signals = _signals(F.col("label"), F.lit(base_rate))
+        examples = _with_records(rows, merchants, users).withColumns(signals)
+        return cls(merchants, users, *_fit(examples))
 
     def score(self, transactions: DataFrame) -> DataFrame:
         """Add `fraud_probability`, strictly between 0 and 1. The rows' flags are never read."""
         rows = _with_records(transactions, self.merchants, self.users)
-        scored = self.regression.transform(rows.withColumn("features", _features(F.lit(0), F.lit(0))))
-        floored = F.greatest("fraud_probability", F.lit(LEAST_PROBABILITY))
+        products = (f"{weight!r}D * {term}" for weight, term in zip(self.weights, _terms()))
+        log_odds = F.expr(" + ".join(products)) + self.intercept
+        floored = F.greatest(1 / (1 + F.exp(-log_odds)), F.lit(LEAST_PROBABILITY))
         probability = F.least(floored, F.lit(1 - LEAST_PROBABILITY))
-        return scored.select(*transactions.columns, probability.alias("fraud_probability"))
+        return rows.withColumns(_signals(F.lit(0), F.lit(0))).select(
+            *transactions.columns, probability.alias("fraud_probability")
+        )
 
     def save(self, path: str) -> None:
         """Store the model in a new folder."""
+        spark = self.users.rows.sparkSession
+        regression = {"intercept": self.intercept, "weights": self.weights}
         together(
-            self.users.rows.sparkSession,
+            spark,
             lambda: self.merchants.rows.write.parquet(f"{path}/merchants"),
             lambda: self.users.rows.write.parquet(f"{path}/users"),
-            lambda: self.regression.save(f"{path}/regression"),
+            lambda: _write_json(spark, regression, f"{path}/regression"),
         )
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> FraudModel:
         """Read a model that `save` stored."""
-        return cls(
-            *together(
-                spark,
-                lambda: Lookup.measure(spark.read.parquet(f"{path}/merchants")),
-                lambda: Lookup.measure(spark.read.parquet(f"{path}/users")),
-                lambda: GeneralizedLinearRegressionModel.load(f"{path}/regression"),
-            )
+        merchants, users, regression = together(
+            spark,
+            lambda: Lookup.measure(spark.read.parquet(f"{path}/merchants")),
+            lambda: Lookup.measure(spark.read.parquet(f"{path}/users")),
+            lambda: json.loads(spark.read.text(f"{path}/regression").first().value),
         )
+        return cls(merchants, users, regression["intercept"], tuple(regression["weights"]))
 
 
 @dataclass(frozen=True)
@@ -121,9 +125,7 @@ class Quality:
 
     def save(self, spark: SparkSession, model_path: str) -> None:
         """Store the measures as one line of JSON beside the model."""
-        measures = (F.lit(value).alias(name) for name, value in asdict(self).items())
-        line = F.to_json(F.struct(*measures))
-        spark.range(0, 1, numPartitions=1).select(line).write.text(f"{model_path}/quality")
+        _write_json(spark, asdict(self), f"{model_path}/quality")
 
 
 def quality(scored: DataFrame) -> Quality:
@@ -142,6 +144,10 @@ def quality(scored: DataFrame) -> Quality:
     return Quality(rows, evaluator.evaluate(labelled), log_loss, constant)
 
 
+def _write_json(spark: SparkSession, values: dict, path: str) -> None:
+    spark.range(0, 1, numPartitions=1).select(F.lit(json.dumps(values))).write.text(path)
+
+
 def _size() -> Column:
     return F.least(log_size("amount"), F.lit(LARGEST_SIZE))
 
@@ -151,24 +157,45 @@ def _with_records(rows: DataFrame, merchants: Lookup, users: Lookup) -> DataFram
     return join_lookup(rows, users, ["user_id"], "left")
 
 
-def _terms(own_flagged: Column, own_expected: Column) -> list[Column]:
+def _signals(own_flagged: Column, own_expected: Column) -> dict[str, Column]:
+    """What the model knows of a row, leaving the row's own part out of the track records."""
+
     def lift(name: str) -> Column:
-        ratio = (F.col(f"{name}_flagged") - own_flagged) / (F.col(f"{name}_expected") - own_expected)
-        return F.coalesce(F.log(ratio), F.lit(0.0))
+        flagged, expected = F.col(f"{name}_flagged"), F.col(f"{name}_expected")
+        return F.coalesce(F.log((flagged - own_flagged) / (expected - own_expected)), F.lit(0.0))
+
+    return {
+        "size": _size(),
+        "excess": F.coalesce(_size() - F.col("usual_size"), F.lit(0.0)),
+        "refund": (F.col("amount") <= 0).cast("double"),
+        "night": utc.is_night("transaction_timestamp").cast("double"),
+        "merchant_lift": lift("merchant"),
+        "user_lift": lift("user"),
+    }
+
 
-    def bent(value: Column, bends: tuple[float, ...]) -> list[Column]:
-        return [value, *(F.greatest(value - bend, F.lit(0.0)) for bend in bends)]
+def _terms() -> list[str]:
+    """The regression's inputs as SQL: each signal, and each bend in one."""
+    bends = {"size": SIZE_BENDS, "excess": EXCESS_BENDS}
+    return [*STEPS, *(f"greatest({name} - {at}D, 0D)" for name in bends for at in bends[name])]
 
-    size = _size()
-    return [
-        *bent(size, SIZE_BENDS),
-        *bent(F.coalesce(size - F.col("usual_size"), F.lit(0.0)), EXCESS_BENDS),
-        (F.col("amount") <= 0).cast("double"),
-        utc.is_night("transaction_timestamp").cast("double"),
-        lift("merchant"),
-        lift("user"),
-    ]
 
+def _fit(examples: DataFrame) -> tuple[float, tuple[float, ...]]:
+    """The intercept and the weight of each of the `_terms`.
 
-def _features(own_flagged: Column, own_expected: Column) -> Column:
-    return array_to_vector(F.array(*_terms(own_flagged, own_expected)))
+    The examples are read once and counted on a grid of their signals. The solver's passes then
+    read the grid, whose size is bounded however many examples there are.
+    """
+    rounded = ((F.rint(F.col(name) / step) * step).alias(name) for name, step in STEPS.items())
+    # One blank example of each label lets the fit succeed on any input, even an empty one.
+    anchors = examples.sparkSession.range(0, 2, numPartitions=1).select(
+        F.col("id").cast("double").alias("label"), *(F.lit(0.0).alias(name) for name in STEPS)
+    )
+    grid = examples.select("label", *rounded).unionByName(anchors).groupBy("label", *STEPS).count()
+    features = array_to_vector(F.expr(f"array({', '.join(_terms())})"))
+    # Reweighted least squares needs a handful of passes, where gradient methods need dozens.
+    estimator = GeneralizedLinearRegression(
+        family="binomial", regParam=1e-4, tol=1e-3, weightCol="count"
+    )
+    fitted = estimator.fit(materialize(grid).withColumn("features", features))
+    return fitted.intercept, tuple(fitted.coefficients.tolist())

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions import utc
 from tillwatch.functions.amounts import is_finite, log_size
-from tillwatch.jobs.parallel import together
+from tillwatch.parallel import together
 from tillwatch.sources.scratch import cached, materialize_measured
 
 FEATURES = ("log_count", "mean_log_amount", "night_share")

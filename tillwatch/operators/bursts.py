@@ -20,6 +20,7 @@ GAP = timedelta(minutes=5)
 MIN_ROWS = 3
 TOTALS = ("transaction_count", "fraud_count", "total_volume")
 COLUMNS = ("user_id", "burst_start", "burst_end", *TOTALS)
+_USER_DAY = ["user_id", "_day"]
 
 
 def fragments(silver: DataFrame, gap: timedelta = GAP) -> DataFrame:
@@ -32,21 +33,38 @@ def fragments(silver: DataFrame, gap: timedelta = GAP) -> DataFrame:
     )
 
 
-def daily_runs(pieces: DataFrame, gap: timedelta = GAP) -> DataFrame:
-    """Merge fragments and earlier daily runs into runs that are cut at midnight."""
-    return _merge(pieces.withColumn("_day", utc.date_of("burst_start")), ["user_id", "_day"], gap)
+def changed_runs(log: DataFrame, new_fragments: DataFrame, gap: timedelta = GAP) -> DataFrame:
+    """The runs, cut at midnight, that the fragments start, extend or join.
 
+    Appending them to the `log` of earlier results brings it up to date.
+    """
+    pieces = _current(log).withColumn("_new", F.lit(0))
+    pieces = pieces.unionByName(_with_day(new_fragments).withColumn("_new", F.lit(1)))
+    return _merge(pieces, _USER_DAY, gap, "_new").where("_new > 0").drop("_new")
 
-def bursts(runs: DataFrame, gap: timedelta = GAP, min_rows: int = MIN_ROWS) -> DataFrame:
-    """Join `daily_runs` across midnight, and keep those with at least `min_rows` rows."""
+
+def bursts(log: DataFrame, gap: timedelta = GAP, min_rows: int = MIN_ROWS) -> DataFrame:
+    """Join the log's runs across midnight, and keep those with at least `min_rows` rows."""
     is_long = F.col("transaction_count") >= min_rows
     near_midnight = utc.date_of(utc.shifted("burst_start", -gap)) != utc.date_of(
         utc.shifted("burst_end", gap)
     )
-    return _merge(runs.where(is_long | near_midnight), ["user_id"], gap).where(is_long)
+    return _merge(_current(log.where(is_long | near_midnight)), ["user_id"], gap).where(is_long)
+
+
+def _with_day(runs: DataFrame) -> DataFrame:
+    return runs.withColumn("_day", utc.date_of("burst_start"))
+
+
+def _current(log: DataFrame) -> DataFrame:
+    """A run lies within the one that replaced it, so the current runs are the outermost."""
+    widest_first = Window.partitionBy(_USER_DAY).orderBy("burst_start", F.desc("transaction_count"))
+    covered_until = F.max("burst_end").over(widest_first.rowsBetween(*EARLIER))
+    marked = _with_day(log).withColumn("_replaced", F.col("burst_start") <= covered_until)
+    return marked.where("_replaced IS NOT TRUE").drop("_replaced")
 
 
-def _merge(pieces: DataFrame, keys: Sequence[str], gap: timedelta) -> DataFrame:
+def _merge(pieces: DataFrame, keys: Sequence[str], gap: timedelta, *also_summed: str) -> DataFrame:
     timeline = Window.partitionBy(*keys).orderBy("burst_start")
     reach = utc.shifted(F.max("burst_end").over(timeline.rowsBetween(*EARLIER)), gap)
     numbered = pieces.withColumn("_opens", F.col("burst_start") > reach).withColumn(
@@ -55,6 +73,6 @@ def _merge(pieces: DataFrame, keys: Sequence[str], gap: timedelta) -> DataFrame:
     runs = numbered.groupBy(*keys, "_run").agg(
         F.min("burst_start").alias("burst_start"),
         F.max("burst_end").alias("burst_end"),
-        *gold.summed(*TOTALS),
+        *gold.summed(*TOTALS, *also_summed),
     )
-    return runs.select(*COLUMNS)
+    return runs.select(*COLUMNS, *also_summed)

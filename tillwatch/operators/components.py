@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.operators.skew import Lookup, join_lookup
@@ -37,14 +37,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     # From the last step backwards, so that only the final join is as large as the graph.
     labels = merges.pop()
     for merge in reversed(merges):
-        later = Lookup(labels.rows.toDF("component", "final"), labels.count, labels.size)
+        later = labels.updated(labels.rows.toDF("component", "final"))
         joined = join_lookup(merge.rows, later, ["component"], "left")
-        labels = Lookup.store(joined.select("node", F.coalesce("final", "component").alias("component")))
+        final = F.coalesce("final", "component").alias("component")
+        labels = Lookup.store(joined.select("node", final))
     return labels.rows
 
 
 def _leaders(edges: DataFrame, step: int) -> DataFrame:
-    def ranked(end: str):
+    def ranked(end: str) -> Column:
         return F.struct(F.xxhash64(F.lit(step), end).alias("rank"), F.col(end).alias("name"))
 
     ends = edges.select(

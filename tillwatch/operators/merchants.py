@@ -12,7 +12,7 @@ from tillwatch.functions import enrichment, utc
 from tillwatch.functions.amounts import is_finite
 from tillwatch.operators import gold
 from tillwatch.operators.rows import most_frequent
-from tillwatch.operators.skew import Lookup, LookupJoin, join_lookup
+from tillwatch.operators.skew import Lookup, join_lookup, repeated_join
 from tillwatch.rules import CURRENT_RULES, Rules
 from tillwatch.sources.scratch import materialize
 
@@ -70,7 +70,8 @@ def fraud_spikes(
     )
     # Cross-multiplied, because rounded rates would misjudge a rate that is exactly at the limit.
     flagged, rows = (F.col(n).cast("decimal(18, 0)") for n in ("fraud_count", "transaction_count"))
-    is_spike = flagged * F.col("baseline_transactions") > rows * (F.col("baseline_flagged") * factor)
+    limit = F.col("baseline_flagged") * factor
+    is_spike = flagged * F.col("baseline_transactions") > rows * limit
     return hours.where((F.col("fraud_count") >= min_flagged) & is_spike).select(
         "merchant",
         gold.HOUR,
@@ -88,46 +89,55 @@ def typical_amounts(silver: DataFrame, passes: int = 5, deviations: float = 3.0)
     What is kept is always one interval of amounts. So each pass only narrows a merchant's bounds,
     over a histogram of amounts that is much smaller than silver.
     """
-    amount, count = F.col("amount"), F.col("count")
+    amount = F.col("amount")
     positive = silver.where(is_finite(amount) & (amount > 0))
     histogram = materialize(positive.groupBy("merchant", "amount").count())
-    with_bounds = LookupJoin(histogram, ["merchant"])
-    bounds = histogram.groupBy("merchant").agg(
-        F.sum(count).alias("transaction_count"),
+    everything = histogram.groupBy("merchant").agg(
+        F.sum("count").alias("transaction_count"),
         F.min(amount).alias("low"),
         F.max(amount).alias("high"),
+        F.min(amount).alias("origin"),
     )
-    # Sums are taken around the least kept amount, so that they don't cancel for large amounts.
-    bounds = bounds.withColumn("origin", F.col("low"))
+    bounds = Lookup.store(everything)
+    with repeated_join(histogram, ["merchant"]) as with_bounds:
+        for _ in range(passes):
+            bounds = bounds.updated(_narrowed(_kept_amounts(with_bounds(bounds)), deviations))
+        shown = ("merchant", "transaction_count", "kept_count", "typical_amount", "highest_kept")
+        return materialize(_kept_amounts(with_bounds(bounds)).select(*shown))
+
+
+def _kept_amounts(bounded_histogram: DataFrame) -> DataFrame:
+    """Per merchant, the count, mean, deviation and extremes of the amounts from `low` to `high`.
+
+    Sums are taken around `origin`, a nearby amount, so that they don't cancel for large amounts.
+    """
+    amount, count, kept = F.col("amount"), F.col("count"), F.sum("count")
     offset = amount - F.col("origin")
-    kept, mean_offset = F.col("kept_count"), F.col("offsets") / F.col("kept_count")
-    mean = F.col("origin") + mean_offset
-    squares = F.greatest(F.col("squares") - F.col("offsets") * mean_offset, F.lit(0.0))
-    reach = deviations * F.sqrt(F.try_divide(squares, kept - 1))
-    varies = F.col("least") < F.col("highest_kept")
-
-    for _ in range(passes + 1):
-        summary = (
-            with_bounds(Lookup.store(bounds))
-            .where(amount.between(F.col("low"), F.col("high")))
-            .groupBy("merchant", "transaction_count", "origin")
-            .agg(
-                F.sum(count).alias("kept_count"),
-                F.sum(count * offset).alias("offsets"),
-                F.sum(count * offset * offset).alias("squares"),
-                F.min(amount).alias("least"),
-                F.max(amount).alias("highest_kept"),
-            )
-        )
-        bounds = summary.select(
-            "merchant",
-            "transaction_count",
-            F.greatest("least", F.when(varies, mean - reach)).alias("low"),
-            F.least("highest_kept", F.when(varies, mean + reach)).alias("high"),
-            F.col("least").alias("origin"),
+    offsets = F.sum(count * offset)
+    squares = F.greatest(F.sum(count * offset * offset) - offsets * (offsets / kept), F.lit(0.0))
+    return (
+        bounded_histogram.where(amount.between(F.col("low"), F.col("high")))
+        .groupBy("merchant", "transaction_count", "origin")
+        .agg(
+            kept.alias("kept_count"),
+            (F.col("origin") + offsets / kept).alias("typical_amount"),
+            F.sqrt(F.try_divide(squares, kept - 1)).alias("deviation"),
+            F.min(amount).alias("lowest_kept"),
+            F.max(amount).alias("highest_kept"),
         )
-    return summary.select(
-        "merchant", "transaction_count", kept, mean.alias("typical_amount"), "highest_kept"
+    )
+
+
+def _narrowed(kept: DataFrame, deviations: float) -> DataFrame:
+    """The bounds for the next pass. Amounts that are all equal keep theirs."""
+    varies = F.col("lowest_kept") < F.col("highest_kept")
+    reach = F.when(varies, deviations * F.col("deviation"))
+    return kept.select(
+        "merchant",
+        "transaction_count",
+        F.greatest("lowest_kept", F.col("typical_amount") - reach).alias("low"),
+        F.least("highest_kept", F.col("typical_amount") + reach).alias("high"),
+        F.col("lowest_kept").alias("origin"),
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch import schemas
-from tillwatch.functions import payload
+from tillwatch.functions import payload, usual_layout
 from tillwatch.functions.amounts import is_finite
 from tillwatch.functions.enrichment import first_match
 from tillwatch.operators.rows import with_pinned
@@ -56,28 +56,32 @@ def undecodable(messages: DataFrame, subscription: str) -> DataFrame:
     return unreadable.withColumn("reject_reason", F.lit(UNDECODABLE))
 
 
-def with_document(rows: DataFrame, source: str) -> DataFrame:
-    """Add `_document`: the `source` text as a variant if it is one JSON object, else null."""
-    text = F.col(source)
+def with_document(rows: DataFrame, text: Column) -> DataFrame:
+    """Add `_document`: the text as a variant if it is one JSON object, else null."""
     parsed = rows.withColumn("_parsed", payload.parse_with_checksum(text))
-    return parsed.withColumn("_document", payload.whole_object(text, F.col("_parsed"))).drop(
-        "_parsed"
+    return parsed.select(
+        *rows.columns, payload.whole_object(text, F.col("_parsed")).alias("_document")
     )
 
 
-def _with_fields(rows: DataFrame, source: str, columns: dict[str, str], is_object: str | None):
-    """Add the typed value of each key in `columns`. The text is parsed once per row."""
-    document, text = F.col("_document"), F.col(source)
-    texts = with_document(rows, source).select(
+def _with_fields(
+    rows: DataFrame, source: str, columns: dict[str, str], is_object: str | None
+) -> DataFrame:
+    """Add the typed value of each key in `columns`. A text is parsed once at most."""
+    text, pieces, document = F.col(source), F.col("_pieces"), F.col("_document")
+    is_usual, usual = pieces.isNotNull(), usual_layout.values(pieces)
+    cut = rows.withColumn("_pieces", usual_layout.pieces(text))
+    texts = with_document(cut, F.when(~is_usual, text)).select(
         "*", *(payload.field_text(document, key).alias(f"_{key}") for key in columns)
     )
     fields = {}
     for key, name in columns.items():
         value = F.col(f"_{key}")
         convert = _TYPED_KEYS.get(key)
-        fields[name] = convert(value) if convert else payload.as_name(value, key, document, text)
+        parsed = convert(value) if convert else payload.as_name(value, key, document, text)
+        fields[name] = F.when(is_usual, usual[key]).otherwise(parsed)
     if is_object:
-        fields[is_object] = document.isNotNull()
+        fields[is_object] = is_usual | document.isNotNull()
     return with_pinned(texts, fields).select(*rows.columns, *fields)
 
 
@@ -120,6 +124,15 @@ def rejected(judged: DataFrame) -> DataFrame:
     return judged.where(F.isnotnull("reject_reason"))
 
 
+def invalid(rows: DataFrame) -> DataFrame:
+    """`rejected(parse(rows))`, for little more than a scan.
+
+    Most payloads are passed over unparsed. Reading the rows a second time with this is cheaper
+    than keeping every parsed row, payload and all, for the sake of the few rejects.
+    """
+    return rejected(parse(rows.where(~usual_layout.matches(F.col("data")))))
+
+
 def encode(transactions: DataFrame) -> DataFrame:
     """Wire messages that `parse` reads back exactly. JSON has no NaN or infinity to encode."""
     fields = F.struct(*(F.col(name).alias(key) for key, name in PAYLOAD_COLUMNS.items()))

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.operators import gold
 from tillwatch.operators.components import connected_components
-from tillwatch.operators.skew import Lookup, LookupJoin, join_lookup
+from tillwatch.operators.skew import Lookup, join_lookup, repeated_join
 from tillwatch.sources.scratch import materialize
 
 
@@ -58,21 +58,28 @@ def propagated_risk(silver: DataFrame, iterations: int = 10, damping: float = 0.
             F.count("*").alias("rows"), F.count_if("is_fraud_candidate").alias("flagged")
         )
     )
-    with_users, with_merchants = LookupJoin(edges, ["user_id"]), LookupJoin(edges, ["merchant"])
     own_rate = F.sum("flagged") / F.sum("rows")
     neighbours = F.sum(F.col("rows") * F.col("score")) / F.sum("rows")
     blended = (1 - damping) * own_rate + damping * neighbours
 
-    def scored(rows: DataFrame, node: str, score) -> Lookup:
-        return Lookup.store(rows.groupBy(node).agg(own_rate.alias("own_rate"), score.alias("score")))
+    def scored(rows: DataFrame, node: str, score: Column) -> DataFrame:
+        return rows.groupBy(node).agg(own_rate.alias("own_rate"), score.alias("score"))
 
-    users = scored(edges, "user_id", own_rate)
-    for _ in range(iterations):
-        merchants = scored(with_users(users), "merchant", neighbours)
-        users = scored(with_merchants(merchants), "user_id", blended)
+    with (
+        repeated_join(edges, ["user_id"]) as with_users,
+        repeated_join(edges, ["merchant"]) as with_merchants,
+    ):
+        users = Lookup.store(scored(edges, "user_id", own_rate))
+        merchants = Lookup.store(scored(with_users(users), "merchant", neighbours))
+        for _ in range(iterations - 1):
+            users = users.updated(scored(with_merchants(merchants), "user_id", blended))
+            # Lineage is cut at the merchants, who are the fewer.
+            spread = materialize(scored(with_users(users), "merchant", neighbours))
+            merchants = merchants.updated(spread)
+        final_users = materialize(scored(with_merchants(merchants), "user_id", blended))
 
-    def nodes(scores: Lookup, kind: str) -> DataFrame:
-        named = scores.rows.toDF("node_id", "own_rate", "propagated_risk")
+    def nodes(scores: DataFrame, kind: str) -> DataFrame:
+        named = scores.toDF("node_id", "own_rate", "propagated_risk")
         return named.select(F.lit(kind).alias("node_type"), "*")
 
-    return nodes(users, "user").unionByName(nodes(merchants, "merchant"))
+    return nodes(final_users, "user").unionByName(nodes(merchants.rows, "merchant"))

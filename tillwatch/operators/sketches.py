@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions import enrichment, utc
 from tillwatch.functions.amounts import is_finite
-from tillwatch.operators import gold
+from tillwatch.operators import bloom, gold
 from tillwatch.rules import CURRENT_RULES, Rules
 from tillwatch.schemas import BINARY, LONG, TIMESTAMP, TableSpec, required
 
@@ -22,12 +22,10 @@ USER_SKETCHES = TableSpec(
     (required(gold.HOUR, TIMESTAMP), *(required(kind, BINARY) for kind in USER_KINDS)),
 )
 
-# A block of the id filter has four 64-bit words, and an id sets two bits in each of them.
-FILTER_WORDS = [f"word{number}" for number in range(4)]
 FILTER_BITS_PER_ID = 14
 
 ID_FILTER = TableSpec(
-    "silver_id_filter", tuple(required(name, LONG) for name in ("blocks", "block", *FILTER_WORDS))
+    "silver_id_filter", tuple(required(name, LONG) for name in ("blocks", "block", *bloom.WORDS))
 )
 
 
@@ -90,41 +88,16 @@ def heavy_users(silver: DataFrame, share: float = 0.002) -> DataFrame:
     return users.where(F.col("estimated_transactions") >= cut)
 
 
-def _filter_position(blocks: int) -> list[Column]:
-    """The block that a `transaction_id` falls in, and the bits it sets in each word."""
-    bits = "xxhash64(transaction_id, 1)"
-
-    def bit(number: int) -> str:
-        return f"shiftleft(1L, int(shiftright({bits}, {6 * number}) & 63))"
-
-    masks = (
-        F.expr(f"{bit(2 * number)} | {bit(2 * number + 1)}").alias(word)
-        for number, word in enumerate(FILTER_WORDS)
-    )
-    return [F.pmod(F.xxhash64("transaction_id"), blocks).alias("block"), *masks]
-
-
 def id_filter(silver: DataFrame) -> DataFrame:
-    """A blocked Bloom filter of silver's ids, about 2 bytes each, as one row per block.
-
-    Being a table, it is built by an aggregate and probed by a join, and never has to fit in one
-    machine's memory. Every row records the number of `blocks`.
-    """
+    """A Bloom filter of silver's ids, about 2 bytes each. Every row records its `blocks`."""
     ids = silver.agg(F.approx_count_distinct("transaction_id", 0.02)).first()[0]
-    blocks = 1 + ids * FILTER_BITS_PER_ID // (64 * len(FILTER_WORDS))
-    merged = (
-        silver.select(*_filter_position(blocks))
-        .groupBy("block")
-        .agg(*(F.bit_or(word).alias(word) for word in FILTER_WORDS))
-    )
-    return merged.withColumn("blocks", F.lit(blocks).cast("long"))
+    blocks = 1 + ids * FILTER_BITS_PER_ID // bloom.BLOCK_BITS
+    summary = bloom.build(silver, ["transaction_id"], blocks)
+    return summary.withColumn("blocks", F.lit(blocks).cast("long"))
 
 
 def screen_ids(arrivals: DataFrame, stored_filter: DataFrame) -> DataFrame:
     """Per distinct id, whether the filter's silver may hold it. Known ids always get true."""
-    sample = stored_filter.select("blocks").first()
+    any_row = stored_filter.select("blocks").first()
     ids = arrivals.select("transaction_id").dropna().distinct()
-    probes = ids.select("transaction_id", *_filter_position(sample.blocks if sample else 1))
-    joined = probes.alias("probe").join(stored_filter.alias("stored"), "block", "left")
-    all_set = " AND ".join(f"(stored.{w} & probe.{w}) = probe.{w}" for w in FILTER_WORDS)
-    return joined.select("transaction_id", F.expr(f"nvl({all_set}, false)").alias("maybe_known"))
+    return bloom.probe(ids, ids.columns, stored_filter, any_row.blocks if any_row else 1)

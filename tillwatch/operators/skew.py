@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillwatch.sources.scratch import materialize_measured
+from tillwatch.sources.scratch import cached, materialize_measured
 
 BROADCAST_BYTES = 64 << 20
 ROWS_PER_TASK = 1_000_000
 # Hashes have a fixed width, so a limit on their number is a limit on their size.
 BROADCAST_HASHES = 2_000_000
+SALT = "_salt"
 
 
 def size_in_bytes(rows: DataFrame) -> Column:
@@ -39,6 +42,7 @@ class BusyKeys:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], limit: int):
+        self._keys = list(keys)
         self._hash = F.xxhash64(*keys)
         counts = rows.groupBy(self._hash.alias("_hash")).count()
         busy, found = materialize_measured(
@@ -53,33 +57,34 @@ class BusyKeys:
 
     def quiet(self, rows: DataFrame) -> DataFrame:
         """The rows of all other keys."""
-        return self._join(rows, "left_anti") if self.count else rows
+        return self._match(rows, "left_anti") if self.count else rows
 
     def busy(self, rows: DataFrame) -> DataFrame:
         """The rows of the busy keys."""
-        return self._join(rows, "left_semi")
+        return self._match(rows, "left_semi")
 
     def salted(self, rows: DataFrame) -> DataFrame:
-        """The rows with a `_salt` that spreads each busy key over parts of about `limit` rows."""
+        """The rows with a `SALT` that spreads each busy key over parts of about `limit` rows."""
         # The partition id separates identical rows, which their own hash can't.
         spread = F.xxhash64(F.spark_partition_id(), *rows.columns)
-        return self._with_parts(rows).select(*rows.columns, F.pmod(spread, "_parts").alias("_salt"))
+        return self._with_parts(rows).select(*rows.columns, F.pmod(spread, "_parts").alias(SALT))
 
-    def replicated(self, lookup: DataFrame) -> DataFrame:
-        """The lookup's rows, once for each `_salt` that their key can have."""
+    def join(self, salted: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
+        """Join `salted` rows to the lookup, whose rows are repeated for each salt of their key."""
         salts = F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))
-        return self._with_parts(lookup).select(*lookup.columns, salts.alias("_salt"))
+        replicated = self._with_parts(lookup).select(*lookup.columns, salts.alias(SALT))
+        return salted.join(replicated.hint("merge"), [*self._keys, SALT], how).drop(SALT)
 
     def _with_parts(self, rows: DataFrame) -> DataFrame:
-        return self._join(rows, "left").withColumn("_parts", F.coalesce("_parts", F.lit(1)))
+        return self._match(rows, "left").withColumn("_parts", F.coalesce("_parts", F.lit(1)))
 
-    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+    def _match(self, rows: DataFrame, how: str) -> DataFrame:
         return rows.join(F.broadcast(self._parts), self._hash == F.col("_hash"), how)
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """Stored rows of measured size, with at most a few rows per join key."""
+    """Rows of measured size, with at most a few rows per join key."""
 
     rows: DataFrame
     count: int
@@ -96,6 +101,10 @@ class Lookup:
         """Measure rows that are stored already."""
         return cls(rows, *rows.agg(*cls._measures(rows)).first())
 
+    def updated(self, rows: DataFrame) -> Lookup:
+        """Rows that are no larger, such as new numbers for the same keys. Nothing is run."""
+        return Lookup(rows, self.count, self.size)
+
     @staticmethod
     def _measures(rows: DataFrame) -> list[Column]:
         return [F.count("*").alias("count"), size_in_bytes(rows).alias("size")]
@@ -105,43 +114,44 @@ class Lookup:
         return self.size <= BROADCAST_BYTES
 
 
-class LookupJoin:
-    """Joins `rows` to lookups by key without sending a busy key to a single task.
-
-    A lookup that is small enough is broadcast. Otherwise the busy keys of `rows` are salted and
-    their lookup rows replicated. One object can serve many joins and finds those keys only once.
-    """
-
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        self._rows = rows
-        self._keys = list(keys)
-        self._busy: BusyKeys | None = None
-
-    def __call__(self, lookup: Lookup, how: str = "inner") -> DataFrame:
-        if lookup.fits_broadcast:
-            return self._rows.join(F.broadcast(lookup.rows), self._keys, how)
-        if self._busy is None:
-            self._busy = BusyKeys(self._rows, self._keys, ROWS_PER_TASK)
-        salted = self._busy.salted(self._rows)
-        replicated = self._busy.replicated(lookup.rows).hint("merge")
-        return salted.join(replicated, [*self._keys, "_salt"], how).drop("_salt")
-
-
 def join_lookup(
     rows: DataFrame, lookup: Lookup | DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """One `LookupJoin`. A plain DataFrame is stored and measured first."""
-    return LookupJoin(rows, keys)(lookup if isinstance(lookup, Lookup) else Lookup.store(lookup), how)
+    """Join `rows` to a lookup by key without sending a busy key to a single task.
+
+    A lookup that is small enough is broadcast. Otherwise the busy keys of `rows` are salted and
+    their lookup rows replicated. A plain DataFrame is stored and measured first.
+    """
+    measured = lookup if isinstance(lookup, Lookup) else Lookup.store(lookup)
+    if measured.fits_broadcast:
+        return rows.join(F.broadcast(measured.rows), list(keys), how)
+    busy = BusyKeys(rows, keys, ROWS_PER_TASK)
+    return busy.join(busy.salted(rows), measured.rows, how)
 
 
-def known_keys(history: DataFrame, arrivals: DataFrame, key: str) -> DataFrame:
-    """Distinct keys of `history`, among them every one that the arrivals repeat.
+@contextmanager
+def repeated_join(
+    rows: DataFrame, keys: Sequence[str]
+) -> Iterator[Callable[[Lookup], DataFrame]]:
+    """An inner `join_lookup` of the same rows to one lookup after another, as iterations need.
 
-    One run's arrivals are few next to all of history. When their number allows, their hashes are
-    broadcast, and the history's key column is filtered as it is scanned instead of shuffled.
+    For lookups too large to broadcast, the rows are salted, shuffled and sorted once and kept that
+    way until the block ends, so that each join moves only its lookup.
     """
-    keys = history.select(key)
-    hashes = arrivals.select(F.xxhash64(key).alias("_hash"))
-    if hashes.count() <= BROADCAST_HASHES:
-        keys = keys.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_hash"), "left_semi")
-    return keys.distinct()
+    with ExitStack() as kept:
+
+        @cache
+        def in_place() -> tuple[BusyKeys, DataFrame]:
+            busy = BusyKeys(rows, keys, ROWS_PER_TASK)
+            placed = busy.salted(rows).repartition(*keys, SALT).sortWithinPartitions(*keys, SALT)
+            # The planner knows how cached rows are partitioned only once they are computed.
+            kept.enter_context(cached(placed)).count()
+            return busy, placed
+
+        def join(lookup: Lookup) -> DataFrame:
+            if lookup.fits_broadcast:
+                return join_lookup(rows, lookup, keys)
+            busy, placed = in_place()
+            return busy.join(placed, lookup.rows, "inner")
+
+        yield join

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -13,8 +14,9 @@ def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run the steps at once, so that one's last tasks don't leave the cluster idle.
 
     All steps finish before the first failure, if any, is raised. They stay in the caller's job
-    group, so stopping a stream cancels them too.
+    group, so stopping a stream cancels them too, and in its scratch scope.
     """
+    inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(steps)) as pool:
-        results = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        results = [pool.submit(copy_context().run, inherit(step)) for step in steps]
     return [result.result() for result in results]

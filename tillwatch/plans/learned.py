@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions import utc
 from tillwatch.functions.amounts import is_finite
-from tillwatch.jobs.parallel import together
 from tillwatch.models import anomalies, categories, classifier, forecast, risk_factors, segments
+from tillwatch.parallel import together
 from tillwatch.plans.inputs import Inputs
 from tillwatch.sources.scratch import materialize, new_folder
 

@@ -33,13 +33,15 @@ class TableSpec:
     """A table's name and columns, and how its files are divided.
 
     With a `time_column`, rows are kept in one folder per UTC day of that column, and the folders
-    are named `<day_column>=YYYY-MM-DD`.
+    are named `<day_column>=YYYY-MM-DD`. A write first gathers each day's rows, to keep files
+    large, unless they come `in_time_order` anyway.
     """
 
     name: str
     fields: tuple[T.StructField, ...]
     time_column: str | None = None
     day_column: str = "day"
+    in_time_order: bool = False
 
     @property
     def schema(self) -> T.StructType:
@@ -63,8 +65,13 @@ class TableSpec:
             raise SchemaMismatch(f"{self.name}: {'; '.join(problems)}")
 
 
-def _by_arrival(name: str, *fields: T.StructField) -> TableSpec:
-    return TableSpec(name, fields, "publish_time", "publish_date")
+def _arrivals(name: str, *fields: T.StructField) -> TableSpec:
+    return TableSpec(name, fields, "publish_time", "publish_date", in_time_order=True)
+
+
+def _rejects(name: str, *fields: T.StructField) -> TableSpec:
+    reason = required("reject_reason", STRING)
+    return TableSpec(name, (*fields, reason), "publish_time", "publish_date")
 
 
 _DELIVERY = (
@@ -73,7 +80,6 @@ _DELIVERY = (
     optional("publish_time", TIMESTAMP),
 )
 _ATTRIBUTES = optional("attributes", STRING)
-_REASON = required("reject_reason", STRING)
 
 MESSAGES = TableSpec(
     "messages",
@@ -95,9 +101,9 @@ SCHEDULED_RUNS = TableSpec(
     ),
 )
 
-BRONZE = _by_arrival("bronze_transactions", optional("data", STRING), *_DELIVERY, _ATTRIBUTES)
+BRONZE = _arrivals("bronze_transactions", optional("data", STRING), *_DELIVERY, _ATTRIBUTES)
 
-TYPED_BRONZE = _by_arrival(
+TYPED_BRONZE = _arrivals(
     "typed_bronze",
     required("transaction_id", STRING),
     optional("user_id", STRING),
@@ -108,18 +114,14 @@ TYPED_BRONZE = _by_arrival(
     *_DELIVERY,
 )
 
-UNDECODABLE = _by_arrival(
-    "undecodable_messages", optional("data", BINARY), *_DELIVERY, _ATTRIBUTES, _REASON
-)
+VALID_MESSAGES = _arrivals("valid_messages", *BRONZE.fields)
 
-DEAD_LETTERS = _by_arrival("dead_letters", *BRONZE.fields, _REASON)
+UNDECODABLE = _rejects("undecodable_messages", optional("data", BINARY), *_DELIVERY, _ATTRIBUTES)
 
-VALID_MESSAGES = _by_arrival("valid_messages", *BRONZE.fields)
+DEAD_LETTERS = _rejects("dead_letters", *BRONZE.fields)
 
-TYPED_DEAD_LETTERS = _by_arrival(
-    "typed_dead_letters",
-    *(optional(field.name, field.dataType) for field in TYPED_BRONZE.fields),
-    _REASON,
+TYPED_DEAD_LETTERS = _rejects(
+    "typed_dead_letters", *(optional(field.name, field.dataType) for field in TYPED_BRONZE.fields)
 )
 
 TRANSACTIONS = TableSpec(

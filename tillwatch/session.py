@@ -14,6 +14,10 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every expression slows down building each batch's plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A batch runs several queries, and the next batch the same ones: keep their compiled code,
+    # and share it between the sessions that Spark clones for streams.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
@@ -33,10 +37,16 @@ def cluster_session(name: str = "tillwatch") -> SparkSession:
 
 def local_session(cores: int | str = "*", memory: str = "8g", partitions: int = 8) -> SparkSession:
     """A session on this machine, for tests and trials."""
-    sizes = {
+    local = {
         "spark.driver.memory": memory,
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.ui.showConsoleProgress": "false",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        # On a local disk the default manager starts several processes for each file it renames.
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing."
+            "FileSystemBasedCheckpointFileManager"
+        ),
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("tillwatch")
-    return builder.config(map=SETTINGS | sizes).getOrCreate()
+    return builder.config(map=SETTINGS | local).getOrCreate()

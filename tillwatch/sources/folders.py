@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -15,34 +18,36 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
-    def _resolve(self):
+    @cached_property
+    def _located(self) -> tuple[JavaObject, JavaObject]:
+        """Hadoop's file system and path objects."""
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()), path
 
     def names(self, prefix: str = "") -> list[str]:
         """The sorted names in the folder that start with `prefix`; none if it doesn't exist."""
-        system, path = self._resolve()
+        system, path = self._located
         if not system.exists(path):
             return []
         listed = (status.getPath().getName() for status in system.listStatus(path))
         return sorted(name for name in listed if name.startswith(prefix))
 
     def exists(self) -> bool:
-        system, path = self._resolve()
+        system, path = self._located
         return system.exists(path)
 
     def create(self) -> None:
-        system, path = self._resolve()
+        system, path = self._located
         system.mkdirs(path)
 
     def move_to(self, target: Folder) -> None:
         """Rename the folder, which must not land on an existing one."""
-        system, path = self._resolve()
-        _, destination = target._resolve()
+        system, path = self._located
+        _, destination = target._located
         if system.exists(destination) or not system.rename(path, destination):
             raise OSError(f"could not move {self.path} to {target.path}")
 
     def remove(self) -> None:
         """Delete the folder. Only for folders that the caller itself made in this run."""
-        system, path = self._resolve()
+        system, path = self._located
         system.delete(path, True)

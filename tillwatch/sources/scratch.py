@@ -6,11 +6,16 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tillwatch.sources.folders import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[Folder] | None] = ContextVar("made_in_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave that unset."""
@@ -37,6 +42,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, "step")
+    if (made := _made_in_scope.get()) is not None:
+        made.append(Folder(spark, path))
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -48,6 +55,22 @@ def materialize_measured(rows: DataFrame, *measures: Column) -> tuple[DataFrame,
     return stored, observation.get
 
 
+@contextmanager
+def scope() -> Iterator[None]:
+    """Delete what `materialize` wrote inside the block, and nothing else, when the block ends.
+
+    For work that stores its own result, such as one batch of a stream or one job.
+    """
+    made: list[Folder] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in made:
+            folder.remove()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows for several actions. Lost blocks are recomputed from their lineage."""

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections import Counter
 from collections.abc import Collection, Iterable
 from datetime import date, datetime
 from typing import NamedTuple
@@ -36,6 +37,10 @@ NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 Day = date | None
 
 
+class ConcurrentWrite(RuntimeError):
+    """Another writer changed the table during a write, which was therefore not published."""
+
+
 class Commit(NamedTuple):
     """One published write. The token, if any, is the writer's own name for it."""
 
@@ -83,7 +88,7 @@ class Table:
         self.folder = Folder(spark, path)
         self._history = history
         self._days_by_commit: dict[Commit, list[Day]] = {}
-        self._own_commits: set[Commit] = set()
+        self._own_parts: set[tuple[Commit, Day]] = set()
 
     def commits(self) -> list[Commit]:
         """Every write so far, oldest first."""
@@ -107,6 +112,10 @@ class Table:
         stored = {day for _, day in self._live(commits)}
         return stored if history is None else stored | self.days_of(history)
 
+    def writes_per_day(self) -> Counter[Day]:
+        """How many writes hold current rows of each day."""
+        return Counter(day for _, day in self._live(self.commits()))
+
     def read(self, days: Collection[Day] | None = None, since: datetime | None = None) -> DataFrame:
         """The current rows. Later writes don't change the DataFrame returned.
 
@@ -132,9 +141,9 @@ class Table:
         return self._scan([(commit, day) for commit in commits for day in self._days(commit)])
 
     def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """The rows of an append-only table as a stream. Adopted history is not part of it."""
-        self.folder.create()
-        return stream_declared(self.spark, self.folder.path, self.spec, files_per_batch)
+        """The appended rows as a stream. Rewrites and adopted history are not part of it."""
+        appends = f"{self.folder.path}/commit=*.{APPEND}.*"
+        return stream_declared(self.spark, appends, self.spec, files_per_batch)
 
     def append(self, rows: DataFrame, token: str | None = None) -> DataFrame:
         """Add the rows and return them as stored. No write happens twice under one token."""
@@ -157,11 +166,11 @@ class Table:
 
     def drop_days(self, days: Iterable[Day]) -> None:
         """Take whole days out of the table. The commit holds an empty folder for each."""
-        staging = self._new_staging()
+        version, staging = self.version(), self._new_staging()
         staging.create()
         for day in days:
             (staging / self._day_name(day)).create()
-        self._publish(staging, DROP_DAYS, None)
+        self._publish(staging, Commit(version + 1, DROP_DAYS, ""))
 
     def replace(self, rows: DataFrame, token: str | None = None) -> DataFrame:
         """Replace all rows. `rows` may be derived from the table itself."""
@@ -173,39 +182,49 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Folders that later commits replaced. They can go once no query is reading them."""
-        folders = (self._folder(*part) for part in self._unused())
+        folders = (self._folder(*part) for part in self._unused(self.commits()))
         return [folder.path for folder in folders if folder.exists()]
 
-    def remove_own_unused(self) -> None:
-        """Delete the unused folders that this very object wrote, and never any other."""
-        for commit, day in self._unused():
-            if commit in self._own_commits:
-                self._folder(commit, day).remove()
+    def remove_own_unused(self, as_of: int | None = None) -> None:
+        """Delete the unused folders that this very object wrote, and never any other.
+
+        With `as_of`, only those that were unused at that version already, which spares the
+        readers that started since.
+        """
+        commits = [commit for commit in self.commits() if as_of is None or commit.number <= as_of]
+        for part in self._own_parts.intersection(self._unused(commits)):
+            self._folder(*part).remove()
+            self._own_parts.discard(part)
 
     def _write(self, rows: DataFrame, action: str, token: str | None) -> DataFrame:
         if token and not re.fullmatch(r"[\w-]+", token, re.ASCII):
             raise ValueError(f"a token may hold letters, digits, _ and - only: {token!r}")
-        rows = conform(rows, self.spec)
-        if earlier := [commit for commit in self.commits() if token and commit.token == token]:
+        rows, commits = conform(rows, self.spec), self.commits()
+        if earlier := [commit for commit in commits if token and commit.token == token]:
             return self.written_by(earlier)
+
         staging = self._new_staging()
         if self.spec.time_column:
             day = self.spec.day_column
-            # Rebalancing gathers each day into few files, yet splits a large day over many tasks.
-            by_day = rows.withColumn(day, self._day()).hint("rebalance", day)
-            by_day.write.partitionBy(day).parquet(staging.path)
+            rows = rows.withColumn(day, self._day())
+            if action != APPEND or not self.spec.in_time_order:
+                # This gathers each day into few files, yet splits a large day over many tasks.
+                rows = rows.hint("rebalance", day)
+            rows.write.partitionBy(day).parquet(staging.path)
         else:
             rows.write.parquet(staging.path)
-        return self.written_by([self._publish(staging, action, token)])
+        commit = Commit(commits[-1].number + 1 if commits else 1, action, token or "")
+        self._publish(staging, commit)
+        return self.written_by([commit])
 
     def _new_staging(self) -> Folder:
         return self.folder / f"_staging-{uuid.uuid4().hex}"
 
-    def _publish(self, staging: Folder, action: str, token: str | None) -> Commit:
-        commit = Commit(self.version() + 1, action, token or "")
+    def _publish(self, staging: Folder, commit: Commit) -> None:
+        if self.version() >= commit.number:
+            raise ConcurrentWrite(f"{self.folder.path} takes one writer at a time")
         staging.move_to(self.folder / commit.name)
-        self._own_commits.add(commit)
-        return commit
+        self._own_parts.update((commit, day) for day in self._days(commit))
 
     def _live(self, commits: list[Commit]) -> list[tuple[Commit, Day]]:
         live, replaced = [], set()
@@ -225,8 +244,7 @@ class Table:
         replaced = {day for c in commits if c.action != APPEND for day in self._days(c)}
         return history.where(~self._is_on(replaced)) if replaced else history
 
-    def _unused(self) -> list[tuple[Commit, Day]]:
-        commits = self.commits()
+    def _unused(self, commits: list[Commit]) -> list[tuple[Commit, Day]]:
         live = set(self._live(commits))
         written = ((c, day) for c in commits if c.action != DROP_DAYS for day in self._days(c))
         return [part for part in written if part not in live]

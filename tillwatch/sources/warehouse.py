@@ -41,11 +41,16 @@ class Warehouse:
         return cls(spark, new_folder(spark, "warehouse"), history)
 
     def table(self, spec: TableSpec) -> Table:
+        """The table of that name, which need not have been written yet."""
         if spec.name not in self._tables:
             path = f"{self.root}/{spec.name}"
             self._tables[spec.name] = Table(self.spark, path, spec, self._history.get(spec.name))
         return self._tables[spec.name]
 
+    def tables(self) -> list[Table]:
+        """The layers' tables, and every other that was asked for."""
+        return list(self._tables.values())
+
     def checkpoint(self, stream_name: str) -> str:
         """Where the named stream saves its progress."""
         return f"{self.root}/checkpoints/{stream_name}"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.functions import utc
-from tillwatch.operators import bursts, card_testing, users
+from tillwatch.operators import bloom, bursts, card_testing, users
 from tillwatch.operators.card_testing import TIME, Pattern
 from tillwatch.operators.skew import join_lookup
 from tillwatch.rules import CURRENT_RULES, Rules
@@ -93,15 +93,15 @@ def start_bursts(
     """Keep every user's runs of rapid transactions; `read_bursts` gives the long ones.
 
     Spark's session windows would need a watermark, which drops late rows, and would send all of a
-    user's rows to one task. Runs are stored by day instead, and a batch merges its rows into the
-    days it touches.
+    user's rows to one task. Runs are stored by day instead. A batch merges its rows with its own
+    users' runs on the days it touches, and appends only the runs that changed.
     """
     runs = warehouse.table(USER_RUNS)
 
     def update(batch: DataFrame, token: str) -> None:
-        days = warehouse.silver.days_of(batch)
-        pieces = bursts.fragments(batch, gap).unionByName(runs.read(days))
-        runs.replace_days(bursts.daily_runs(pieces, gap), token)
+        stored = runs.read(set() if runs.is_blank() else warehouse.silver.days_of(batch))
+        earlier = bloom.narrow_to(stored, batch, ["user_id"])
+        runs.append(bursts.changed_runs(earlier, bursts.fragments(batch, gap), gap), token)
 
     return start_batches(warehouse, "bursts", silver, update, every)
 

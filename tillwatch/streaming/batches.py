@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
@@ -11,11 +12,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.operators.rows import first_per_key
 from tillwatch.schemas import LONG, TableSpec, required
+from tillwatch.sources import scratch
 from tillwatch.sources.table import APPEND, Table
 from tillwatch.sources.warehouse import Warehouse
 
 UNTIL_CAUGHT_UP = None
 CONTINUOUSLY = timedelta(0)
+# How long a stream keeps files that it has replaced, for queries that are still reading them.
+KEEP_REPLACED = timedelta(hours=1)
 
 
 def start_batches(
@@ -32,10 +36,13 @@ def start_batches(
     first time skip it. Tokens include the checkpoint's id: a stream that starts over with a new
     checkpoint isn't mistaken for a replay.
     """
+    sweeper = _Sweeper(warehouse)
 
     def run(batch: DataFrame, number: int) -> None:
         checkpoint_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(batch, f"{checkpoint_id}-{number}")
+        with scratch.scope():
+            handle(batch, f"{checkpoint_id}-{number}")
+        sweeper.sweep_if_due()
 
     writer = (
         stream.writeStream.queryName(_query_name(warehouse, name))
@@ -45,7 +52,8 @@ def start_batches(
     )
     if every is UNTIL_CAUGHT_UP:
         return writer.trigger(availableNow=True).start()
-    return writer.trigger(processingTime=f"{every // timedelta(milliseconds=1)} milliseconds").start()
+    interval = f"{every // timedelta(milliseconds=1)} milliseconds"
+    return writer.trigger(processingTime=interval).start()
 
 
 def stop(warehouse: Warehouse, name: str) -> bool:
@@ -72,6 +80,23 @@ def _query_name(warehouse: Warehouse, name: str) -> str:
     return f"{name} into {warehouse.root}"
 
 
+class _Sweeper:
+    """Removes the files that a running stream wrote and later replaced, so they don't pile up."""
+
+    def __init__(self, warehouse: Warehouse):
+        self._warehouse = warehouse
+        self._versions: dict[Table, int] = {}
+        self._noted_at = time.monotonic()
+
+    def sweep_if_due(self) -> None:
+        if time.monotonic() - self._noted_at < KEEP_REPLACED.total_seconds():
+            return
+        for table, version in self._versions.items():
+            table.remove_own_unused(as_of=version)
+        self._versions = {table: table.version() for table in self._warehouse.tables()}
+        self._noted_at = time.monotonic()
+
+
 class KeyedSink:
     """The stored result of an aggregate that emits only the keys that changed.
 

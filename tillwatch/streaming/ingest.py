@@ -11,11 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwatch import schemas
 from tillwatch.functions import utc
 from tillwatch.jobs import bronze, silver
-from tillwatch.jobs.parallel import together
 from tillwatch.operators import ingest_health, messages
+from tillwatch.parallel import together
 from tillwatch.rules import CURRENT_RULES, Rules
 from tillwatch.schemas import DOUBLE, LONG, STRING, TIMESTAMP, TableSpec, optional, required
-from tillwatch.sources.scratch import cached
 from tillwatch.sources.warehouse import Warehouse
 from tillwatch.streaming.batches import CONTINUOUSLY, KeyedSink, skip_replayed, start_batches
 
@@ -69,6 +68,7 @@ def start_silver_load(
     arrivals: DataFrame | None = None,
     every: timedelta | None = SILVER_INTERVAL,
     rules: Rules = CURRENT_RULES,
+    policy: silver.Policy = silver.DEFAULT_POLICY,
 ) -> StreamingQuery:
     """Feed silver from a stream of bronze rows, by default the warehouse's own bronze.
 
@@ -77,7 +77,7 @@ def start_silver_load(
     """
 
     def load(batch: DataFrame, token: str) -> None:
-        silver.load_messages(warehouse, batch, datetime.now(UTC), rules, token)
+        silver.load_messages(warehouse, batch, datetime.now(UTC), rules, policy, token)
 
     source = warehouse.bronze.read_stream() if arrivals is None else arrivals
     return start_batches(warehouse, "silver-load", source, load, every)
@@ -91,14 +91,13 @@ def start_line_load(
     rejected_lines = warehouse.table(REJECTED_LINES)
 
     def load(batch: DataFrame, token: str) -> None:
-        with cached(batch) as parsed:
-            together(
-                warehouse.spark,
-                lambda: transactions.append(messages.valid(parsed), token),
-                lambda: rejected_lines.append(messages.rejected(parsed), token),
-            )
-
-    return start_batches(warehouse, "line-load", messages.parse(lines), load, every)
+        together(
+            warehouse.spark,
+            lambda: transactions.append(messages.valid(messages.parse(batch)), token),
+            lambda: rejected_lines.append(messages.invalid(batch).hint("rebalance"), token),
+        )
+
+    return start_batches(warehouse, "line-load", lines, load, every)
 
 
 def drop_quick_repeats(deliveries: DataFrame, within: timedelta = utc.HOUR) -> DataFrame:

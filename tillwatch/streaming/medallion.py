@@ -25,7 +25,7 @@ def process_batch(
 ) -> None:
     """Carry one batch through all layers. A replay completes the writes that a crash left out."""
     landed = bronze.land(warehouse, deliveries, subscription, token)
-    silver.load_messages(warehouse, landed, datetime.now(UTC), rules, token)
+    silver.load_messages(warehouse, landed, datetime.now(UTC), rules, token=token)
     gold.catch_up(warehouse, rules)
 
 

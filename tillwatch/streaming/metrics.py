@@ -11,8 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwatch import schemas
 from tillwatch.functions import enrichment, utc
 from tillwatch.jobs.gold import Hours
-from tillwatch.jobs.parallel import together
 from tillwatch.operators import gold
+from tillwatch.parallel import together
 from tillwatch.rules import CURRENT_RULES, Rules
 from tillwatch.schemas import DOUBLE, LONG, STRING, TIMESTAMP, TableSpec, optional, required
 from tillwatch.sources.scratch import cached

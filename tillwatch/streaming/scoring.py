@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.jobs.bronze import SUBSCRIPTION
-from tillwatch.jobs.parallel import together
 from tillwatch.models.classifier import FraudModel
-from tillwatch.operators import messages
+from tillwatch.operators import bloom, messages
+from tillwatch.parallel import together
 from tillwatch.schemas import BOOLEAN, DOUBLE, STRING, TIMESTAMP, TableSpec, required
-from tillwatch.sources.scratch import cached
 from tillwatch.sources.warehouse import Warehouse
 from tillwatch.streaming.batches import CONTINUOUSLY, start_batches
 
@@ -44,20 +43,21 @@ def start_scoring(
     """
     scores = warehouse.table(MESSAGE_SCORES)
 
-    def score(parsed: DataFrame, token: str) -> None:
-        new = messages.valid(parsed, ["message_id", "publish_time"]).distinct()
+    def score(arrivals: DataFrame, token: str) -> None:
+        new = messages.valid(messages.parse(arrivals), ["message_id", "publish_time"]).distinct()
         if not scores.is_blank():
-            new = new.join(scores.read(scores.days_of(parsed)), "message_id", "left_anti")
+            same_days = scores.read(scores.days_of(arrivals))
+            scored = bloom.narrow_to(same_days, arrivals, ["message_id"])
+            new = new.join(scored, "message_id", "left_anti")
         scores.append(model.score(new), token)
 
     def handle(batch: DataFrame, token: str) -> None:
-        unreadable = messages.undecodable(batch, subscription)
-        with cached(messages.parse(messages.to_bronze(batch, subscription))) as parsed:
-            together(
-                warehouse.spark,
-                lambda: score(parsed, token),
-                lambda: warehouse.dead_letters.append(messages.rejected(parsed), token),
-                lambda: warehouse.undecodable.append(unreadable, token),
-            )
+        arrivals = messages.to_bronze(batch, subscription)
+        together(
+            warehouse.spark,
+            lambda: score(arrivals, token),
+            lambda: warehouse.dead_letters.append(messages.invalid(arrivals), token),
+            lambda: warehouse.undecodable.append(messages.undecodable(batch, subscription), token),
+        )
 
     return start_batches(warehouse, "scoring", deliveries, handle, every)
