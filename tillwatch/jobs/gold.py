@@ -1,7 +1,7 @@
 """Jobs that keep the two hourly gold tables.
 
 `append_recent` is the cheap insert-only job: it never revisits what it wrote, so an hour written
-early stays partial. `refresh` and `catch_up` correct written hours, and `rebuild` starts over.
+early stays partial. `refresh`, `catch_up` and `repair` correct hours, and `rebuild` starts over.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from tillwatch.operators.schedule import GOLD_LOOKBACK
 from tillwatch.parallel import together
 from tillwatch.rules import CURRENT_RULES, Rules
 from tillwatch.schemas import FRAUD_METRICS, MERCHANT_ANALYTICS, TableSpec
-from tillwatch.sources.scratch import cached
+from tillwatch.sources.scratch import cached, materialize_measured
 from tillwatch.sources.table import APPEND, Table
 from tillwatch.sources.warehouse import Warehouse
 
@@ -144,6 +144,25 @@ def catch_up(warehouse: Warehouse, rules: Rules = CURRENT_RULES) -> None:
             refresh(warehouse, warehouse.silver.written_by(pending), specs, rules, token)
 
 
+def repair(warehouse: Warehouse, rules: Rules = CURRENT_RULES) -> DataFrame:
+    """Recompute the hours in which either gold table's count differs from silver's.
+
+    Finding them reads one column of silver, far less than a rebuild. Returns those hours with the
+    counts as they were.
+    """
+    tables = (warehouse.silver, warehouse.fraud_metrics, warehouse.merchant_analytics)
+    stale, found = materialize_measured(
+        gold.miscounted_hours(*(table.read() for table in tables)),
+        F.count_if(F.col("actual_transactions") == 0).alias("vanished"),
+    )
+    if found["vanished"]:
+        # An upsert can't take away a day that silver no longer has.
+        rebuild(warehouse, rules=rules)
+    else:
+        refresh(warehouse, stale.withColumnRenamed(gold.HOUR, "transaction_timestamp"), rules=rules)
+    return stale
+
+
 def _covered_version(table: Table) -> int | None:
     tokens = (commit.token for commit in table.commits())
     versions = (t.removeprefix(_SILVER_VERSION) for t in tokens if t.startswith(_SILVER_VERSION))

@@ -27,6 +27,14 @@ class BadMessages(ValueError):
     """An all-or-nothing load met messages that have an id but are invalid."""
 
 
+class RequiredValuesMissing(ValueError):
+    """A write was refused for nulls in required columns. `report` has the counts per column."""
+
+    def __init__(self, null_rows: dict[str, int], report: DataFrame):
+        super().__init__(f"nothing was written, because required columns have nulls: {null_rows}")
+        self.report = report
+
+
 @dataclass(frozen=True)
 class Policy:
     """How a load treats invalid messages and repeated ids.
@@ -133,6 +141,19 @@ def load_typed(warehouse: Warehouse, run_time: datetime, rules: Rules = EARLIER_
     return added
 
 
+def append_checked(table: Table, rows: DataFrame) -> DataFrame:
+    """Append the rows if no required value is null, and return the report of that check.
+
+    Any write fails on the first null it meets. This looks at all rows before it writes one, so
+    that `RequiredValuesMissing` can name every column at fault.
+    """
+    report = materialize(silver.required_column_report(rows, table.spec))
+    if null_rows := dict(report.where("NOT passed").select("column_name", "null_rows").collect()):
+        raise RequiredValuesMissing(null_rows, report)
+    table.append(rows)
+    return report
+
+
 def catch_up_strictly(
     warehouse: Warehouse,
     runs: DataFrame,
@@ -174,14 +195,14 @@ def rebuild_from_both_bronzes(
     """
     typed = messages.judge_typed(warehouse.typed_bronze.read())
     raw = warehouse.bronze.read()
-    winners, _, _ = together(
+    winners = silver.to_silver(silver.first_of_both(messages.parse(raw), typed), run_time, rules)
+    with_origin = warehouse.silver.with_extra(schemas.required("origin", schemas.STRING))
+    rebuilt, _, _ = together(
         warehouse.spark,
-        lambda: materialize(silver.first_of_both(messages.parse(raw), typed)),
+        lambda: with_origin.replace(winners),
         lambda: warehouse.dead_letters.append_once(messages.invalid(raw)),
         lambda: warehouse.typed_dead_letters.append_once(messages.rejected(typed)),
     )
-    rebuilt = silver.to_silver(winners, run_time, rules)
-    warehouse.silver.replace(rebuilt)
     return rebuilt
 
 
@@ -190,9 +211,8 @@ def deduplicate(warehouse: Warehouse) -> DataFrame:
 
     The old rows stay in place until the new ones are complete.
     """
-    cleaned = materialize(silver.deduplicate(warehouse.silver.read()))
-    warehouse.silver.replace(cleaned)
-    return cleaned
+    with_copies = warehouse.silver.with_extra(schemas.required("copies", schemas.LONG))
+    return with_copies.replace(silver.deduplicate(warehouse.silver.read()))
 
 
 def recategorize(

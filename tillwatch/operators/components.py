@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.operators.skew import Lookup, join_lookup
-from tillwatch.sources.scratch import materialize_measured
+from tillwatch.sources.scratch import materialize, materialize_measured
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -35,20 +35,34 @@ def connected_components(edges: DataFrame) -> DataFrame:
     if not merges:
         return edges.toDF("node", "component")
     # From the last step backwards, so that only the final join is as large as the graph.
-    labels = merges.pop()
-    for merge in reversed(merges):
-        later = labels.updated(labels.rows.toDF("component", "final"))
-        joined = join_lookup(merge.rows, later, ["component"], "left")
-        final = F.coalesce("final", "component").alias("component")
-        labels = Lookup.store(joined.select("node", final))
-    return labels.rows
+    chain: list[Lookup] = []
+    for merge in reversed(merges[1:]):
+        chain.insert(0, merge)
+        if not merge.fits_broadcast:
+            chain = [Lookup.store(_followed(chain))]
+    return materialize(_followed([merges[0], *chain]))
+
+
+def _followed(merges: list[Lookup]) -> DataFrame:
+    """Where the first step's nodes end up after all the steps."""
+    labels = merges[0].rows
+    for merge in merges[1:]:
+        later = merge.updated(merge.rows.toDF("component", "next"))
+        joined = join_lookup(labels, later, ["component"], "left")
+        labels = joined.select("node", F.coalesce("next", "component").alias("component"))
+    return labels
 
 
 def _leaders(edges: DataFrame, step: int) -> DataFrame:
-    def ranked(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(step), end).alias("rank"), F.col(end).alias("name"))
+    """The node that each node merges into.
+
+    Every other step, a node must choose a neighbour over itself. That folds a star at once, where
+    the leaves with low hashes would otherwise hold out for many steps.
+    """
+
+    def ranked(name: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(step), name).alias("rank"), F.col(name).alias("name"))
 
-    ends = edges.select(
-        F.explode(F.array("a", "b")).alias("node"), F.least(ranked("a"), ranked("b")).alias("best")
-    )
-    return ends.groupBy("node").agg(F.min("best")["name"].alias("component"))
+    ends = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+    choice = F.least(ranked("neighbour"), ranked("node")) if step % 2 else ranked("neighbour")
+    return ends.groupBy("node").agg(F.min(choice)["name"].alias("component"))

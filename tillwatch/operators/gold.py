@@ -6,6 +6,8 @@ from partial aggregates. No step gathers a group's rows, merchants or users in o
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -134,7 +136,26 @@ def top_merchants_per_hour(silver: DataFrame) -> DataFrame:
     )
 
 
-def with_refresh_action(before: DataFrame, after: DataFrame, keys: list[str], count: str):
+def miscounted_hours(
+    silver: DataFrame, fraud_table: DataFrame, merchant_table: DataFrame
+) -> DataFrame:
+    """The hours for which silver and the two gold tables don't all count the same transactions."""
+    counts = {
+        "actual_transactions": (with_hour(silver), F.lit(1)),
+        "fraud_table_transactions": (fraud_table, F.col("total_transactions")),
+        "merchant_table_transactions": (merchant_table, F.col("transaction_count")),
+    }
+    sides = (
+        rows.select(HOUR, *((count if name == side else F.lit(0)).alias(name) for name in counts))
+        for side, (rows, count) in counts.items()
+    )
+    hours = reduce(DataFrame.unionByName, sides).groupBy(HOUR).agg(*summed(*counts))
+    return hours.where(F.least(*counts) < F.greatest(*counts))
+
+
+def with_refresh_action(
+    before: DataFrame, after: DataFrame, keys: list[str], count: str
+) -> DataFrame:
     """Label the rows of a refreshed table 'inserted', 'updated' or 'kept', by their counts."""
     earlier = before.select(*keys, F.col(count).alias("_earlier"))
     action = (

@@ -6,6 +6,7 @@ meets only the few runs near it through an equi-join.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,6 +18,7 @@ from tillwatch.operators.skew import Lookup, join_lookup
 
 SILVER_LOOKBACK = timedelta(hours=1)
 GOLD_LOOKBACK = timedelta(hours=24)
+CANDIDATE_MINUTES = (15, 30, 60, 120, 360, 1440)
 
 
 def run_times(runs: DataFrame, job: str, succeeded_only: bool = True) -> DataFrame:
@@ -89,6 +91,35 @@ def missed_messages(
     return timed.withColumn("miss_reason", reason).where(F.isnotnull("miss_reason"))
 
 
+def lookback_sweep(
+    bronze: DataFrame, runs: DataFrame, candidate_minutes: Sequence[int] = CANDIDATE_MINUTES
+) -> DataFrame:
+    """Per candidate lookback, what the successful silver runs would miss and have to read.
+
+    A longer lookback bridges more failed runs and pauses, but each message is then read by more
+    runs. Messages without a publish time are missed whatever the lookback.
+    """
+    longest = timedelta(minutes=max(candidate_minutes))
+    index = _index_by_hour(run_times(runs, "silver"), utc.shifted("run_time", -longest))
+    arrivals = bronze.select("publish_time", utc.slot("publish_time", utc.HOUR).alias("_hour"))
+
+    def reads(minutes: int) -> Column:
+        seeing = F.filter("_runs", lambda run: within_lookback(run, timedelta(minutes=minutes)))
+        return F.coalesce(F.array_size(seeing), F.lit(0)).alias(f"reads_{minutes}")
+
+    findings = [
+        F.struct(
+            F.lit(minutes).cast("long").alias("lookback_minutes"),
+            F.count("*").alias("messages"),
+            F.count_if(F.col(f"reads_{minutes}") == 0).alias("missed_messages"),
+            F.avg(f"reads_{minutes}").alias("reads_per_message"),
+        )
+        for minutes in candidate_minutes
+    ]
+    counted = join_lookup(arrivals, index, ["_hour"], "left").select(*map(reads, candidate_minutes))
+    return counted.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
+
+
 def frozen_hours(
     silver: DataFrame, runs: DataFrame, lookback: timedelta = GOLD_LOOKBACK
 ) -> DataFrame:

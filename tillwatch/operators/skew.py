@@ -17,6 +17,8 @@ BROADCAST_BYTES = 64 << 20
 ROWS_PER_TASK = 1_000_000
 # Hashes have a fixed width, so a limit on their number is a limit on their size.
 BROADCAST_HASHES = 2_000_000
+# A key right at the limit is counted this often, which estimates its size to about a tenth.
+COUNTED_AT_LIMIT = 100
 SALT = "_salt"
 
 
@@ -35,22 +37,25 @@ def size_in_bytes(rows: DataFrame) -> Column:
 
 
 class BusyKeys:
-    """The keys that have more than `limit` rows, found by one pass over the key columns.
+    """The keys that have more than about `limit` rows, found by one scan of the key columns.
 
-    Keys are held as 64-bit hashes; a collision only makes a quiet key take the busy route.
-    Should there be too many to broadcast, the limit rises until there aren't.
+    Sizes are estimated, as Spark's range partitioner does, and keys are held as 64-bit hashes.
+    Both only choose a key's route: every row is processed either way, with the same result.
+    Should there be too many keys to broadcast, the limit rises until there aren't.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], limit: int):
         self._keys = list(keys)
         self._hash = F.xxhash64(*keys)
-        counts = rows.groupBy(self._hash.alias("_hash")).count()
+        share = COUNTED_AT_LIMIT / max(limit, COUNTED_AT_LIMIT)
+        counted = rows.select(self._keys).sample(share, seed=0).groupBy(self._hash.alias("_hash"))
+        counts = counted.agg((F.count("*") / share).alias("count"))
         busy, found = materialize_measured(
             counts.where(F.col("count") > limit), F.count("*").alias("keys")
         )
         self.count = found["keys"]
         while self.count > BROADCAST_HASHES:
-            limit *= 2
+            limit = 2 * limit + 1
             busy = busy.where(F.col("count") > limit)
             self.count = busy.count()
         self._parts = busy.select("_hash", F.ceil(F.col("count") / limit).alias("_parts"))

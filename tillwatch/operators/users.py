@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions import enrichment, utc
@@ -20,15 +20,20 @@ from tillwatch.operators.skew import BusyKeys, join_lookup
 from tillwatch.rules import CURRENT_RULES, Rules
 
 TIME = "transaction_timestamp"
-BUSY_USER_ROWS = 5_000
+# The most rows of one key that a plain window gets. A sliding frame is added up anew for every
+# row, so it has to stay much smaller than one that only grows.
+WINDOW_ROWS = 100_000
+SLIDING_WINDOW_ROWS = 5_000
 
 Route = Callable[[DataFrame], DataFrame]
 
 
-def _by_route(rows: DataFrame, quiet: Route, busy: Route, busy_above: int) -> DataFrame:
-    users = BusyKeys(rows, ["user_id"], busy_above)
-    result = quiet(users.quiet(rows))
-    return result.unionByName(busy(users.busy(rows))) if users.count else result
+def _by_route(
+    rows: DataFrame, keys: list[str], quiet: Route, busy: Route, busy_above: int
+) -> DataFrame:
+    found = BusyKeys(rows, keys, busy_above)
+    result = quiet(found.quiet(rows))
+    return result.unionByName(busy(found.busy(rows))) if found.count else result
 
 
 def risk_profiles(silver: DataFrame, rules: Rules = CURRENT_RULES) -> DataFrame:
@@ -43,7 +48,7 @@ def risk_profiles(silver: DataFrame, rules: Rules = CURRENT_RULES) -> DataFrame:
         F.max(F.when(F.col("is_fraud_candidate"), F.col(TIME))).alias("last_flagged_at"),
     )
 
-    def total(name: str):
+    def total(name: str) -> Column:
         return F.sum(F.when(F.isnotnull("merchant"), F.col(name)))
 
     return groups.groupBy("user_id").agg(
@@ -57,10 +62,10 @@ def risk_profiles(silver: DataFrame, rules: Rules = CURRENT_RULES) -> DataFrame:
     )
 
 
-def velocity(silver: DataFrame, busy_above: int = BUSY_USER_ROWS) -> DataFrame:
+def velocity(silver: DataFrame, busy_above: int = SLIDING_WINDOW_ROWS) -> DataFrame:
     """Each transaction with its user's activity in the hour and the 24 hours that end with it."""
     rows = silver.select("transaction_id", "user_id", TIME, "amount", "is_fraud_candidate")
-    return _by_route(rows, _velocity_by_window, _velocity_by_timeline, busy_above)
+    return _by_route(rows, ["user_id"], _velocity_by_window, _velocity_by_timeline, busy_above)
 
 
 def _velocity_by_window(rows: DataFrame) -> DataFrame:
@@ -83,17 +88,19 @@ def _velocity_by_timeline(rows: DataFrame) -> DataFrame:
     entering = [f"{name}_in" for name in measures]
     leaving = [f"{name}_out" for name in measures]
 
-    def event(time, **changes):
+    def event(time: Column, **changes: Column) -> Column:
         values = (changes.get(name, F.lit(0)).alias(name) for name in (*entering, *leaving))
         return F.struct(time.alias("_at"), *values)
 
-    one, amount, flag = F.lit(1), F.col("amount"), F.col("is_fraud_candidate").cast("int")
-    hour_later = utc.shifted(TIME, utc.HOUR)
-    past_midnight = (utc.hour_of_day(TIME) == 23).cast("int")
+    def day_totals(way: str) -> dict[str, Column]:
+        values = (F.lit(1), F.col("amount"), F.col("is_fraud_candidate").cast("int"))
+        return {f"{name}_{way}": value for name, value in zip(measures[1:], values)}
+
+    overnight = (utc.hour_of_day(TIME) == 23).cast("int")
     events = F.array(
-        event(F.col(TIME), count_1h_in=one, count_24h_in=one, volume_24h_in=amount, flagged_24h_in=flag),
-        event(hour_later, count_1h_in=past_midnight - 1, count_1h_out=past_midnight),
-        event(utc.shifted(TIME, utc.DAY), count_24h_out=one, volume_24h_out=amount, flagged_24h_out=flag),
+        event(F.col(TIME), count_1h_in=F.lit(1), **day_totals("in")),
+        event(utc.shifted(TIME, utc.HOUR), count_1h_in=overnight - 1, count_1h_out=overnight),
+        event(utc.shifted(TIME, utc.DAY), **day_totals("out")),
     )
     instants = (
         rows.select("user_id", F.inline(events))
@@ -108,28 +115,27 @@ def _velocity_by_timeline(rows: DataFrame) -> DataFrame:
         TIME,
         *(F.expr(f"{m}_in_before + {m}_in + {m}_out_after").alias(m) for m in measures),
     )
-    with_windows = join_lookup(rows.select("transaction_id", "user_id", TIME), windows, ["user_id", TIME])
-    return with_windows.select("transaction_id", "user_id", TIME, *measures)
+    shown = ["transaction_id", "user_id", TIME]
+    return join_lookup(rows.select(shown), windows, ["user_id", TIME]).select(*shown, *measures)
 
 
 def amount_outliers(
     silver: DataFrame,
     min_history: int = 10,
     min_z_score: float = 3.0,
-    busy_above: int = BUSY_USER_ROWS,
+    busy_above: int = WINDOW_ROWS,
 ) -> DataFrame:
     """Transactions far above the mean of their user's strictly earlier ones."""
 
-    def z_score(amount: str):
+    def z_score(amount: str) -> Column:
         return F.try_divide(F.col(amount) - F.col("history_mean"), "history_stddev")
 
-    def is_outlier(amount: str):
+    def is_outlier(amount: str) -> Column:
         return (F.col("history_count") >= min_history) & (z_score(amount) > min_z_score)
 
     def by_window(rows: DataFrame) -> DataFrame:
-        history = (
-            Window.partitionBy("user_id").orderBy(F.unix_micros(TIME)).rangeBetween(*ordered.EARLIER)
-        )
+        timeline = Window.partitionBy("user_id").orderBy(F.unix_micros(TIME))
+        history = timeline.rangeBetween(*ordered.EARLIER)
         return rows.select(
             "*",
             F.count("*").over(history).alias("history_count"),
@@ -144,7 +150,7 @@ def amount_outliers(
     finite = silver.where(is_finite("amount")).select(
         "transaction_id", "user_id", TIME, "amount", "is_fraud_candidate"
     )
-    judged = _by_route(finite, by_window, by_timeline, busy_above)
+    judged = _by_route(finite, ["user_id"], by_window, by_timeline, busy_above)
     return judged.where(is_outlier("amount")).withColumn("z_score", z_score("amount"))
 
 
@@ -170,19 +176,19 @@ def _histories(rows: DataFrame) -> DataFrame:
     totals = ordered.running_totals(sliced, ["user_id"], TIME, ["rows", "offsets", "squares"])
     count = F.col("rows_before")
     mean_offset = F.try_divide("offsets_before", count)
-    squares = F.greatest(F.col("squares_before") - F.col("offsets_before") * mean_offset, F.lit(0.0))
+    squares = F.col("squares_before") - F.col("offsets_before") * mean_offset
     return totals.select(
         "user_id",
         TIME,
         "highest",
         count.alias("history_count"),
         (F.col("origin") + mean_offset).alias("history_mean"),
-        F.sqrt(F.try_divide(squares, count - 1)).alias("history_stddev"),
+        F.sqrt(F.try_divide(F.greatest(squares, F.lit(0.0)), count - 1)).alias("history_stddev"),
     )
 
 
 def double_charges(
-    silver: DataFrame, within: timedelta = timedelta(minutes=5), busy_above: int = BUSY_USER_ROWS
+    silver: DataFrame, within: timedelta = timedelta(minutes=5), busy_above: int = WINDOW_ROWS
 ) -> DataFrame:
     """Charges that repeat the user's previous one of that merchant and amount under another id."""
     same = ["user_id", "merchant", "amount"]
@@ -201,7 +207,7 @@ def double_charges(
 
     time, previous_time = F.col(f"charge.{TIME}"), F.col(f"previous.{TIME}")
     return (
-        _by_route(charges, by_window, by_slices, busy_above)
+        _by_route(charges, same, by_window, by_slices, busy_above)
         .where(F.col("charge.transaction_id") != F.col("previous.transaction_id"))
         .where(time <= utc.shifted(previous_time, within))
         .select(

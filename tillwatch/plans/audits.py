@@ -55,6 +55,12 @@ def messages_missed_by_schedule(spark: SparkSession, data_dir: str) -> DataFrame
     return schedule.missed_messages(inputs.bronze(), inputs.runs())
 
 
+def silver_lookback_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For lookbacks from 15 minutes to a day, the messages missed and the reading it costs."""
+    inputs = Inputs(spark, data_dir)
+    return schedule.lookback_sweep(inputs.bronze(), inputs.runs())
+
+
 def gold_frozen_hour_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour, the transactions that the insert-only gold tables miss for being written early."""
     inputs = Inputs(spark, data_dir)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,9 @@ from tillwatch.jobs import silver as jobs
 from tillwatch.operators import silver
 from tillwatch.plans.inputs import LATEST_LOAD, Inputs
 from tillwatch.rules import CURRENT_RULES, Rules
-from tillwatch.schemas import BRONZE, SILVER, SILVER_CORE, TYPED_BRONZE
+from tillwatch.schemas import BRONZE, SILVER, SILVER_CORE, TRANSACTIONS, TYPED_BRONZE
+
+log = logging.getLogger(__name__)
 
 
 def silver_incremental_load(
@@ -20,6 +23,14 @@ def silver_incremental_load(
     return jobs.load(Inputs(spark, data_dir).warehouse(BRONZE, SILVER), run_time)
 
 
+def silver_load_keeping_repeats(
+    spark: SparkSession, data_dir: str, run_time: datetime = LATEST_LOAD
+) -> DataFrame:
+    """The rows that a half-hourly run adds if it compares ids with silver but not each other."""
+    warehouse = Inputs(spark, data_dir).warehouse(BRONZE, SILVER)
+    return jobs.load(warehouse, run_time, policy=jobs.Policy(keep_repeats=True))
+
+
 def silver_backfill(
     spark: SparkSession, data_dir: str, run_time: datetime = LATEST_LOAD
 ) -> DataFrame:
@@ -67,11 +78,14 @@ def high_risk_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def required_column_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which of silver's required columns typed bronze would violate, if written as it is."""
-    typed = Inputs(spark, data_dir).typed_bronze()
-    return silver.required_column_report(
-        typed.withColumnRenamed("timestamp", "transaction_timestamp")
-    )
+    """Per required column, what stands in the way of writing typed bronze as it is."""
+    inputs = Inputs(spark, data_dir)
+    typed = inputs.typed_bronze().withColumnRenamed("timestamp", "transaction_timestamp")
+    try:
+        return jobs.append_checked(inputs.warehouse().table(TRANSACTIONS), typed)
+    except jobs.RequiredValuesMissing as refusal:
+        log.info("%s", refusal)
+        return refusal.report
 
 
 def silver_preview(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFrame:

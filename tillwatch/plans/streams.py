@@ -27,19 +27,17 @@ PAUSE = datetime(2026, 3, 31, 0, 30, tzinfo=UTC)
 Start = Callable[..., StreamingQuery]
 
 
-def _by_arrival(rows: DataFrame, start: Start, **options) -> Warehouse:
+def _by_arrival(rows: DataFrame, start: Start) -> Warehouse:
     warehouse = Warehouse.scratch(rows.sparkSession)
-    replay(rows, F.col("publish_time"), partial(start, warehouse, every=UNTIL_CAUGHT_UP), **options)
+    for stream in replay(rows, F.col("publish_time")):
+        start(warehouse, stream, every=UNTIL_CAUGHT_UP).awaitTermination()
     return warehouse
 
 
 def _by_load_time(spark: SparkSession, data_dir: str, start: Start) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
-    replay(
-        Inputs(spark, data_dir).silver_core(),
-        load_time(),
-        lambda stream: start(warehouse, enrich(stream), every=UNTIL_CAUGHT_UP),
-    )
+    for stream in replay(Inputs(spark, data_dir).silver_core(), load_time()):
+        start(warehouse, enrich(stream), every=UNTIL_CAUGHT_UP).awaitTermination()
     return warehouse
 
 
@@ -50,7 +48,12 @@ def bronze_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def medallion_stop_resume(spark: SparkSession, data_dir: str, pause: datetime = PAUSE) -> DataFrame:
     """The gold merchant table after streaming the topic through all layers, with one pause."""
-    warehouse = _by_arrival(Inputs(spark, data_dir).topic(), medallion.start, stops=[pause])
+    inputs = Inputs(spark, data_dir)
+    warehouse = inputs.warehouse()
+    waves = replay(inputs.topic(), F.col("publish_time"), stops=[pause])
+    medallion.start(warehouse, next(waves)).processAllAvailable()
+    medallion.stop(warehouse)
+    medallion.resume(warehouse, next(waves), UNTIL_CAUGHT_UP).awaitTermination()
     return warehouse.merchant_analytics.read()
 
 

@@ -195,3 +195,15 @@ MERCHANT_ANALYTICS = TableSpec(
     "metric_timestamp",
     "metric_date",
 )
+
+# The tables that messages pass through, in that order.
+LAYERS = (
+    BRONZE,
+    TYPED_BRONZE,
+    UNDECODABLE,
+    DEAD_LETTERS,
+    TYPED_DEAD_LETTERS,
+    SILVER,
+    FRAUD_METRICS,
+    MERCHANT_ANALYTICS,
+)

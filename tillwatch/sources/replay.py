@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.functions import utc
 from tillwatch.functions.enrichment import first_match
@@ -17,17 +16,12 @@ from tillwatch.sources.scratch import new_folder
 
 
 def replay(
-    rows: DataFrame,
-    arrival: Column,
-    start: Callable[[DataFrame], StreamingQuery],
-    waves: int = 3,
-    stops: Sequence[datetime] | None = None,
-) -> None:
-    """Feed all rows to a streaming job in order of `arrival`, equal times together, nulls last.
-
-    The rows arrive in `waves` of about equal size, or in waves that end just before each of the
-    `stops`. `start` must start a query that ends once it has caught up. It is called anew for
-    every wave, so the job stops and resumes from its checkpoint in between.
+    rows: DataFrame, arrival: Column, waves: int = 3, stops: Sequence[datetime] | None = None
+) -> Iterator[DataFrame]:
+    """Let all rows arrive in a stream in order of `arrival`, equal times together, nulls last.
+
+    The rows come in `waves` of about equal size, or in waves that end just before each of the
+    `stops`. The same stream is yielded after each wave, for a job to catch up with.
     """
     spark = rows.sparkSession
     elapsed = F.unix_micros(arrival)
@@ -47,4 +41,4 @@ def replay(
         files = waiting / f"wave={number}"
         if files.exists():
             files.move_to(arrived / f"wave-{number}")
-            start(stream).awaitTermination()
+        yield stream

@@ -15,6 +15,7 @@ and needs atomic folder renames, as Structured Streaming's checkpoints do.
 
 from __future__ import annotations
 
+import dataclasses
 import re
 import uuid
 from collections import Counter
@@ -24,6 +25,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from tillwatch.functions import utc
 from tillwatch.operators.rows import rows_missing_from
@@ -90,6 +92,11 @@ class Table:
         self._days_by_commit: dict[Commit, list[Day]] = {}
         self._own_parts: set[tuple[Commit, Day]] = set()
 
+    def with_extra(self, *fields: StructField) -> Table:
+        """The same table, for a write that stores further columns. Other readers don't see them."""
+        spec = dataclasses.replace(self.spec, fields=(*self.spec.fields, *fields))
+        return Table(self.spark, self.folder.path, spec)
+
     def commits(self) -> list[Commit]:
         """Every write so far, oldest first."""
         return [Commit.from_name(name) for name in self.folder.names("commit=")]
