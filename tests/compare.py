@@ -33,10 +33,9 @@ def database(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
 
 def rows_of(result: DataFrame | pa.Table) -> list[dict]:
     """The rows as dictionaries, with times in UTC whatever the session's and the machine's zone."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
     return [
         {name: v.astimezone(UTC) if isinstance(v, datetime) else v for name, v in row.items()}
-        for row in table.to_pylist()
+        for row in _as_arrow(result).to_pylist()
     ]
 
 
@@ -50,15 +49,19 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | l
     assert len(left) == len(right), f"{len(left)} rows, but {len(right)} are expected"
 
 
-def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str | Path) -> None:
+def assert_matches_sql(actual: DataFrame | pa.Table, statement: str, data_dir: str | Path) -> None:
     """The result has the statement's columns, types and rows."""
     with database(data_dir) as connection:
         expected = connection.sql(statement).to_arrow_table()
-    table = actual.toArrow()
+    table = _as_arrow(actual)
     assert _kinds(table) == _kinds(expected)
     assert_same(table, expected)
 
 
+def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _kinds(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).split("[")[0]) for field in table.schema]
 

@@ -2,32 +2,18 @@
 
 from __future__ import annotations
 
-import inspect
+from concurrent.futures import Future, ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 
 from tests.compare import assert_matches_sql
-from tillwatch.plans import (
-    audits,
-    bronze,
-    estimates,
-    fraud,
-    gold,
-    learned,
-    reports,
-    silver,
-    statements,
-    streams,
-)
+from tillwatch import plans
+from tillwatch.plans import statements
 
-MODULES = (audits, bronze, estimates, fraud, gold, learned, reports, silver, streams)
-PLANS = {
-    name: function
-    for module in MODULES
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
+PLANS = plans.by_name()
 STATEMENTS = statements.load_all()
+PLANS_AT_ONCE = 6
 
 # The plans that join a lookup or cut rows into slices, and so have a second route for large data.
 SCALING = (
@@ -41,7 +27,10 @@ SCALING = (
     "messages_missed_by_schedule",
     "payload_schema_drift",
     "risk_propagation",
+    "silver_load_keeping_repeats",
+    "silver_lookback_sweep",
     "silver_strict_catch_up",
+    "stream_probe_then_purchase",
 )
 
 ROWS_WITHOUT_INPUT = {
@@ -51,28 +40,59 @@ ROWS_WITHOUT_INPUT = {
     "ingest_throughput": 1,
     "layer_counts": 6,
     "required_column_check": 6,
+    "silver_lookback_sweep": 6,
     "volume_scorecard": 1,
 }
 
 
+@pytest.fixture(scope="module")
+def finished(spark, empty_dir) -> dict[pytest.Item, Future]:
+    """The results that were computed ahead of their tests."""
+    # A session's first stream sets up what all later ones share, so it runs alone.
+    PLANS["bronze_landing"](spark, empty_dir)
+    return {}
+
+
+@pytest.fixture
+def result_on(request, spark, finished):
+    """The result of the test's plan on a folder.
+
+    On small data a plan leaves most cores idle, so the first case of a test runs the plans of all
+    its selected cases side by side.
+    """
+
+    def run(name: str, data_dir: str) -> pa.Table:
+        return PLANS[name](spark, data_dir).toArrow()
+
+    def result(data_dir: str) -> pa.Table:
+        if request.node not in finished:
+            with ThreadPoolExecutor(PLANS_AT_ONCE) as pool:
+                for case in request.session.items:
+                    if case.function is request.function:
+                        finished[case] = pool.submit(run, case.callspec.params["name"], data_dir)
+        return finished[request.node].result()
+
+    return result
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_matches_sql_on_sample_data(spark, sample_dir, name):
-    assert_matches_sql(PLANS[name](spark, sample_dir), STATEMENTS[name], sample_dir)
+def test_matches_sql_on_sample_data(result_on, sample_dir, name):
+    assert_matches_sql(result_on(sample_dir), STATEMENTS[name], sample_dir)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_matches_sql_on_awkward_rows(spark, awkward_dir, name):
-    assert_matches_sql(PLANS[name](spark, awkward_dir), STATEMENTS[name], awkward_dir)
+def test_matches_sql_on_awkward_rows(result_on, awkward_dir, name):
+    assert_matches_sql(result_on(awkward_dir), STATEMENTS[name], awkward_dir)
 
 
 @pytest.mark.parametrize("name", SCALING)
-def test_routes_for_large_data_give_the_same_rows(spark, awkward_dir, as_if_huge, name):
-    assert_matches_sql(PLANS[name](spark, awkward_dir), STATEMENTS[name], awkward_dir)
+def test_routes_for_large_data_give_the_same_rows(result_on, awkward_dir, as_if_huge, name):
+    assert_matches_sql(result_on(awkward_dir), STATEMENTS[name], awkward_dir)
 
 
 @pytest.mark.parametrize("name", PLANS)
-def test_runs_on_empty_tables(spark, empty_dir, name):
-    result = PLANS[name](spark, empty_dir)
-    assert result.count() == ROWS_WITHOUT_INPUT.get(name, 0)
+def test_runs_on_empty_tables(result_on, empty_dir, name):
+    result = result_on(empty_dir)
+    assert result.num_rows == ROWS_WITHOUT_INPUT.get(name, 0)
     if name in STATEMENTS:
         assert_matches_sql(result, STATEMENTS[name], empty_dir)

@@ -3,12 +3,9 @@
 from __future__ import annotations
 
 import inspect
-import signal
-from datetime import UTC, datetime, timedelta
-from threading import Event
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch import plans, schemas
 from tillwatch.cli.options import CHARTS, FOLLOWERS, GOLD_TABLES, TABLES
@@ -20,7 +17,7 @@ from tillwatch.rules import CURRENT_RULES, EARLIER_RULES, Rules
 from tillwatch.sources.inputs import read_declared, stream_declared
 from tillwatch.sources.payload_files import stream_payload_files
 from tillwatch.sources.warehouse import Warehouse
-from tillwatch.streaming import ingest, scoring
+from tillwatch.streaming import control, ingest, scoring
 from tillwatch.streaming import medallion as live_medallion
 
 
@@ -44,9 +41,14 @@ def start(
     subscription: str = bronze.SUBSCRIPTION,
     rules: Rules = CURRENT_RULES,
 ) -> None:
-    """Keep all layers current from a folder that messages arrive in. SIGTERM stops it."""
+    """Keep all layers current from a folder that messages arrive in."""
     deliveries = stream_declared(warehouse.spark, source, schemas.MESSAGES, files_per_batch)
-    _wait_for(live_medallion.start(warehouse, deliveries, every, subscription, rules))
+    control.run(live_medallion.start, warehouse, deliveries, every, subscription, rules)
+
+
+def stop(warehouse: Warehouse) -> None:
+    """Pause the streams that commands run on these tables, wherever they run."""
+    control.request_stop(warehouse)
 
 
 def resume(
@@ -59,7 +61,7 @@ def resume(
 ) -> None:
     """Continue what `start` began, with the messages that arrived during the stop."""
     deliveries = stream_declared(warehouse.spark, source, schemas.MESSAGES, files_per_batch)
-    _wait_for(live_medallion.resume(warehouse, deliveries, every, subscription, rules))
+    control.run(live_medallion.resume, warehouse, deliveries, every, subscription, rules)
 
 
 def land(
@@ -71,7 +73,7 @@ def land(
 ) -> None:
     """Stream a folder of messages into bronze, untouched."""
     deliveries = stream_declared(warehouse.spark, source, schemas.MESSAGES, files_per_batch)
-    _wait_for(ingest.start_landing(warehouse, deliveries, subscription, every))
+    control.run(ingest.start_landing, warehouse, deliveries, subscription, every)
 
 
 def land_typed(
@@ -89,7 +91,7 @@ def load_lines(
 ) -> None:
     """Stream a folder of JSON-lines payload files into the transactions table."""
     lines = stream_payload_files(warehouse.spark, source, files_per_batch)
-    _wait_for(ingest.start_line_load(warehouse, lines, every))
+    control.run(ingest.start_line_load, warehouse, lines, every)
 
 
 def import_table(warehouse: Warehouse, table: str, source: str) -> DataFrame:
@@ -213,7 +215,7 @@ def follow(
     """Run a stream over the rows that are appended to bronze or silver."""
     start_stream, spec = FOLLOWERS[stream]
     appended = warehouse.table(spec).read_stream(files_per_batch)
-    _wait_for(start_stream(warehouse, appended, every=every))
+    control.run(start_stream, warehouse, appended, every=every)
 
 
 def train(warehouse: Warehouse, model: str) -> None:
@@ -231,7 +233,7 @@ def score(
     """Score a folder of arriving messages with a stored fraud model."""
     deliveries = stream_declared(warehouse.spark, source, schemas.MESSAGES, files_per_batch)
     stored = FraudModel.load(warehouse.spark, model)
-    _wait_for(scoring.start_scoring(warehouse, deliveries, stored, every=every))
+    control.run(scoring.start_scoring, warehouse, deliveries, stored, every=every)
 
 
 def encode(warehouse: Warehouse) -> DataFrame:
@@ -255,10 +257,15 @@ def preview(warehouse: Warehouse, table: str, rows: int = 5) -> DataFrame:
     return warehouse.table(TABLES[table]).read().limit(rows)
 
 
-def compact(warehouse: Warehouse, table: str, max_writes: int = upkeep.MAX_WRITES_PER_DAY) -> None:
+def compact(
+    warehouse: Warehouse,
+    table: str,
+    max_writes: int = upkeep.MAX_WRITES_PER_DAY,
+    before: date | None = None,
+) -> None:
     """Merge a table's small files, and list the folders that may now be deleted."""
     stored = warehouse.table(TABLES[table])
-    upkeep.compact(stored, max_writes)
+    upkeep.compact(stored, max_writes, before)
     for folder in stored.unused_folders():
         print(folder)
 
@@ -282,20 +289,8 @@ def _messages(warehouse: Warehouse, source: str) -> DataFrame:
     return read_declared(warehouse.spark, source, schemas.MESSAGES)
 
 
-def _wait_for(query: StreamingQuery) -> None:
-    """Block until the stream ends or fails. SIGTERM stops it, with its progress saved."""
-    stopping = Event()
-    earlier_handler = signal.signal(signal.SIGTERM, lambda *_: stopping.set())
-    try:
-        while not query.awaitTermination(1):
-            if stopping.is_set():
-                query.stop()
-    finally:
-        signal.signal(signal.SIGTERM, earlier_handler)
-
-
 COMMANDS = (
-    *(run, start, resume),
+    *(run, start, stop, resume),
     *(land, land_typed, load_lines, import_table, route, redrive, expire),
     *(load_silver, backfill_silver, load_typed, catch_up_silver),
     *(rebuild_silver, deduplicate, recategorize),

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import re
 from argparse import ArgumentTypeError
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 from tillwatch import plans, schemas
@@ -77,6 +77,7 @@ OPTIONS = {
     "every": {"type": duration, "help": "run on this timer; by default stop once caught up"},
     "files_per_batch": {"type": int, "help": "the most files that one batch reads"},
     "max_writes": {"type": int, "help": "leave alone the days that have at most this many writes"},
+    "before": {"type": date.fromisoformat, "help": "leave alone this day and the later ones"},
     "rows": {"type": int, "help": "how many rows to show"},
     "model": {"help": "the folder of the fraud model"},
     "data_dir": {"help": "a folder with one <table>.parquet per input table"},

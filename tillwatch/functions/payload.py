@@ -12,7 +12,6 @@ from tillwatch.functions.enrichment import first_match
 DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 UTC_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,9})?Z\z"
 TRUE_OR_FALSE = r"(?i)\A(?:true|false)\z"
-OBJECT_START = r"\A[ \t\r\n]*+\{"
 
 # How timestamps are written into payloads.
 WIRE_OPTIONS = {
@@ -32,28 +31,24 @@ def parse_with_checksum(text: Column) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), checksum, F.lit("]")))
 
 
-def whole_object(text: Column, parsed: Column) -> Column:
-    """The text as a variant if it is exactly one JSON object, else null."""
-    nothing_follows = F.try_variant_get(parsed, "$[1]", "bigint") == F.xxhash64(text)
-    return F.when(
-        nothing_follows & text.rlike(OBJECT_START), F.try_variant_get(parsed, "$[0]", "variant")
-    )
-
+def whole_object(text: Column, parsed: Column, shape: str) -> Column:
+    """The text as the struct or map type `shape` if it is exactly one JSON object, else null.
 
-def field_text(document: Column, key: str) -> Column:
-    """A top-level value as text; objects and arrays come out as their JSON."""
-    return F.try_variant_get(document, f"$.{key}", "string")
+    Read as a string, a nested object or array comes out as its JSON.
+    """
+    nothing_follows = F.try_variant_get(parsed, "$[1]", "bigint") == F.xxhash64(text)
+    return F.when(nothing_follows, F.try_variant_get(parsed, "$[0]", shape))
 
 
-def as_name(value: Column, key: str, document: Column, text: Column) -> Column:
-    """A `field_text` if it came from a string, number or boolean, else null.
+def as_name(value: Column, key: str, text: Column) -> Column:
+    """The value of `key` if the JSON text has a string, number or boolean there, else null.
 
-    Looking up the type is slow, so it is done only for the few values whose text is ambiguous.
+    Looking up the type is slow, so it is done only for the few values that are ambiguous.
     """
-    kind = F.schema_of_variant(F.try_variant_get(document, f"$.{key}", "variant"))
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), f"$.{key}", "variant"))
     nested = (value.startswith("{") | value.startswith("[")) & (kind != "STRING")
     # A variant rounds integers of over 38 digits to doubles; the payload still has their digits.
-    rounded = value.contains("E") & (kind == "DOUBLE")
+    rounded = (F.substring(F.ltrim(value, F.lit("-")), 2, 1) == ".") & (kind == "DOUBLE")
     return first_match([(nested, None), (rounded, F.get_json_object(text, f"$.{key}"))], value)
 
 

@@ -1,8 +1,8 @@
 """A shortcut for payloads written the way senders normally write them.
 
 Most payloads hold the six keys in wire order, with no escapes and nothing else. One pattern proves
-such a payload valid, and its values then lie at fixed places between the quotes. That is several
-times cheaper than parsing JSON. Any other payload, valid or not, is left to the parser.
+such a payload valid, and its values then lie at fixed places between the quotes. That costs about
+half as much as parsing JSON. Any other payload, valid or not, is left to the parser.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ _MONTH_AND_DAY = (
     r"|(?:0[13-9]|1[0-2])-(?:29|30)"
     r"|(?:0[13578]|1[02])-31"
 )
-_CLOCK = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6})?"
+_CLOCK = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,9})?"
 _VALUES = {
     "transaction_id": _NAME,
     "user_id": _NAME,

@@ -197,13 +197,13 @@ def rebuild_from_both_bronzes(
     raw = warehouse.bronze.read()
     winners = silver.to_silver(silver.first_of_both(messages.parse(raw), typed), run_time, rules)
     with_origin = warehouse.silver.with_extra(schemas.required("origin", schemas.STRING))
-    rebuilt, _, _ = together(
+    together(
         warehouse.spark,
         lambda: with_origin.replace(winners),
         lambda: warehouse.dead_letters.append_once(messages.invalid(raw)),
         lambda: warehouse.typed_dead_letters.append_once(messages.rejected(typed)),
     )
-    return rebuilt
+    return with_origin.read()
 
 
 def deduplicate(warehouse: Warehouse) -> DataFrame:
@@ -212,7 +212,8 @@ def deduplicate(warehouse: Warehouse) -> DataFrame:
     The old rows stay in place until the new ones are complete.
     """
     with_copies = warehouse.silver.with_extra(schemas.required("copies", schemas.LONG))
-    return with_copies.replace(silver.deduplicate(warehouse.silver.read()))
+    with_copies.replace(silver.deduplicate(warehouse.silver.read()))
+    return with_copies.read()
 
 
 def recategorize(

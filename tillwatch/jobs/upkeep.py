@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -14,13 +15,15 @@ MAX_WRITES_PER_DAY = 8
 _COMPACTED = "compacted-"
 
 
-def compact(table: Table, max_writes: int = MAX_WRITES_PER_DAY) -> int:
+def compact(table: Table, max_writes: int = MAX_WRITES_PER_DAY, before: date | None = None) -> int:
     """Rewrite the days that lie scattered over more than `max_writes` writes; return how many.
 
     Every load adds a few small files to each day that it has late rows for. This merges them and
-    changes no row. Like any write, it must not overlap with another to the same table.
+    changes no row. While a stream appends to the table, keep to the days `before` its current one.
     """
     scattered = {day for day, writes in table.writes_per_day().items() if writes > max_writes}
+    if before is not None:
+        scattered = {day for day in scattered if day is not None and day < before}
     token = f"{_COMPACTED}{table.version()}"
     if scattered and table.spec.time_column:
         table.replace_days(table.read(scattered), token)

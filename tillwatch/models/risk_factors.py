@@ -13,7 +13,9 @@ from tillwatch.rules import CURRENT_RULES, Rules
 from tillwatch.sources.scratch import materialize_measured
 
 
-def odds_ratios(silver: DataFrame, rules: Rules = CURRENT_RULES, penalty: float = 0.0005):
+def odds_ratios(
+    silver: DataFrame, rules: Rules = CURRENT_RULES, penalty: float = 0.0005
+) -> DataFrame:
     """One `odds_ratio` per `term` of a logistic regression; no rows without both flag values.
 
     The weights minimize the mean log loss plus `penalty` times their squares, the intercept's

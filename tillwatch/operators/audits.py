@@ -62,10 +62,9 @@ def attribute_id_mismatches(bronze: DataFrame) -> DataFrame:
 
 def schema_drift(bronze: DataFrame) -> DataFrame:
     """Per day of arrival, the top-level keys and JSON types in use and how common each is."""
-    fields = F.try_variant_get("_document", "$", "map<string, variant>")
-    objects = messages.with_document(bronze, F.col("data")).select(
+    objects = messages.with_document(bronze, F.col("data"), "map<string, variant>").select(
         utc.date_of("publish_time").alias("publish_date"),
-        F.explode(F.array(fields)).alias("fields"),
+        F.explode(F.array("_document")).alias("fields"),
     )
     # An empty object still yields a row. Counting first fields thus counts each payload once.
     entries = objects.where(F.isnotnull("fields")).select(

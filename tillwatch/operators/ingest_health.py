@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions import utc
@@ -127,6 +127,32 @@ def gaps(bronze: DataFrame, longer_than: timedelta = timedelta(minutes=5)) -> Da
     return silent.withColumn("gap_seconds", utc.seconds_between("gap_start", "gap_end"))
 
 
+def reject_spells(dead_letters: DataFrame) -> DataFrame:
+    """The runs of consecutive hours of arrival that had rejects for the same reason.
+
+    A sender's faulty release shows as one spell with a clear start and end. The window that finds
+    the runs sees one row per reason and hour, however many rejects there are.
+    """
+    hours = (
+        dead_letters.where(F.isnotnull("publish_time"))
+        .groupBy("reject_reason", utc.slot("publish_time", utc.HOUR).alias("hour"))
+        .agg(
+            F.count("*").alias("rejects"),
+            F.min("publish_time").alias("first"),
+            F.max("publish_time").alias("last"),
+        )
+    )
+    place = F.row_number().over(Window.partitionBy("reject_reason").orderBy("hour"))
+    spells = hours.withColumn("spell", F.col("hour") - place).groupBy("reject_reason", "spell")
+    return spells.agg(
+        F.min("first").alias("first_rejected_at"),
+        F.max("last").alias("last_rejected_at"),
+        F.count("*").alias("hours"),
+        F.sum("rejects").alias("rejects"),
+        F.max("rejects").alias("worst_hour_rejects"),
+    ).drop("spell")
+
+
 def rejects_by_window(bronze: DataFrame, length: timedelta = timedelta(minutes=30)) -> DataFrame:
     """Messages, bytes and rejects per subscription and window of arrival. Works on streams."""
     reason = F.col("reject_reason")

@@ -56,29 +56,26 @@ def undecodable(messages: DataFrame, subscription: str) -> DataFrame:
     return unreadable.withColumn("reject_reason", F.lit(UNDECODABLE))
 
 
-def with_document(rows: DataFrame, text: Column) -> DataFrame:
-    """Add `_document`: the text as a variant if it is one JSON object, else null."""
+def with_document(rows: DataFrame, text: Column, shape: str) -> DataFrame:
+    """Add `_document`: the text as the struct or map `shape` if it is one JSON object, else null."""
     parsed = rows.withColumn("_parsed", payload.parse_with_checksum(text))
-    return parsed.select(
-        *rows.columns, payload.whole_object(text, F.col("_parsed")).alias("_document")
-    )
+    document = payload.whole_object(text, F.col("_parsed"), shape)
+    return parsed.select(*rows.columns, document.alias("_document"))
 
 
 def _with_fields(
     rows: DataFrame, source: str, columns: dict[str, str], is_object: str | None
 ) -> DataFrame:
-    """Add the typed value of each key in `columns`. A text is parsed once at most."""
+    """Add the typed value of each key in `columns`, by the shortcut or else by the parser."""
     text, pieces, document = F.col(source), F.col("_pieces"), F.col("_document")
     is_usual, usual = pieces.isNotNull(), usual_layout.values(pieces)
     cut = rows.withColumn("_pieces", usual_layout.pieces(text))
-    texts = with_document(cut, F.when(~is_usual, text)).select(
-        "*", *(payload.field_text(document, key).alias(f"_{key}") for key in columns)
-    )
+    shape = f"struct<{', '.join(f'{key}: string' for key in columns)}>"
+    texts = with_document(cut, F.when(~is_usual, text), shape)
     fields = {}
     for key, name in columns.items():
-        value = F.col(f"_{key}")
         convert = _TYPED_KEYS.get(key)
-        parsed = convert(value) if convert else payload.as_name(value, key, document, text)
+        parsed = convert(document[key]) if convert else payload.as_name(document[key], key, text)
         fields[name] = F.when(is_usual, usual[key]).otherwise(parsed)
     if is_object:
         fields[is_object] = is_usual | document.isNotNull()

@@ -99,25 +99,35 @@ def lookback_sweep(
     A longer lookback bridges more failed runs and pauses, but each message is then read by more
     runs. Messages without a publish time are missed whatever the lookback.
     """
-    longest = timedelta(minutes=max(candidate_minutes))
-    index = _index_by_hour(run_times(runs, "silver"), utc.shifted("run_time", -longest))
-    arrivals = bronze.select("publish_time", utc.slot("publish_time", utc.HOUR).alias("_hour"))
+    times = run_times(runs, "silver")
+    lookbacks = {minutes: timedelta(minutes=minutes) for minutes in candidate_minutes}
+    # No run tells apart the messages between two neighbouring edges of its lookbacks. They are
+    # counted together, as if they had all arrived at the later edge.
+    edges = F.array("run_time", *(utc.shifted("run_time", -span) for span in lookbacks.values()))
+    all_edges = times.withColumn("run_time", F.explode(edges)).distinct()
+    arrivals = (
+        with_next_run(bronze.select("publish_time"), F.col("publish_time"), all_edges, "_edge")
+        .groupBy(F.col("_edge").alias("publish_time"))
+        .count()
+        .withColumn("_hour", utc.slot("publish_time", utc.HOUR))
+    )
 
-    def reads(minutes: int) -> Column:
-        seeing = F.filter("_runs", lambda run: within_lookback(run, timedelta(minutes=minutes)))
-        return F.coalesce(F.array_size(seeing), F.lit(0)).alias(f"reads_{minutes}")
+    def total(per_message: Column) -> Column:
+        return F.coalesce(F.sum(per_message.cast("int") * F.col("count")), F.lit(0))
 
-    findings = [
-        F.struct(
+    def finding(minutes: int) -> Column:
+        seeing = F.filter("_runs", lambda run: within_lookback(run, lookbacks[minutes]))
+        reads = F.coalesce(F.array_size(seeing), F.lit(0))
+        return F.struct(
             F.lit(minutes).cast("long").alias("lookback_minutes"),
-            F.count("*").alias("messages"),
-            F.count_if(F.col(f"reads_{minutes}") == 0).alias("missed_messages"),
-            F.avg(f"reads_{minutes}").alias("reads_per_message"),
+            total(F.lit(1)).alias("messages"),
+            total(reads == 0).alias("missed_messages"),
+            F.try_divide(total(reads), total(F.lit(1))).alias("reads_per_message"),
         )
-        for minutes in candidate_minutes
-    ]
-    counted = join_lookup(arrivals, index, ["_hour"], "left").select(*map(reads, candidate_minutes))
-    return counted.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
+
+    index = _index_by_hour(times, utc.shifted("run_time", -max(lookbacks.values())))
+    findings = F.array(*map(finding, lookbacks)).alias("findings")
+    return join_lookup(arrivals, index, ["_hour"], "left").agg(findings).select(F.inline("findings"))
 
 
 def frozen_hours(

@@ -37,15 +37,17 @@ def enrich(transactions: DataFrame, rules: Rules = CURRENT_RULES) -> DataFrame:
     return enriched.select(*declared, *(name for name in present if name not in declared))
 
 
-def to_silver(transactions: DataFrame, run_time: datetime, rules: Rules = CURRENT_RULES):
+def to_silver(
+    transactions: DataFrame, run_time: datetime, rules: Rules = CURRENT_RULES
+) -> DataFrame:
     """Enrich the transactions and stamp them with the time of the run that loads them."""
     return enrich(transactions.withColumn("ingestion_timestamp", utc.instant(run_time)), rules)
 
 
-def first_messages(parsed: DataFrame, count_as: str | None = None) -> DataFrame:
+def first_messages(parsed: DataFrame) -> DataFrame:
     """Per id, the transaction of the first valid message by publish time, message id and text."""
     order = [*ARRIVAL, "data"]
-    return first_per_key(messages.valid(parsed, order), ID, order, count_as).drop(*order)
+    return first_per_key(messages.valid(parsed, order), ID, order).drop(*order)
 
 
 def first_typed_rows(judged: DataFrame) -> DataFrame:

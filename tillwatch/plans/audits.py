@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.operators import audits, ingest_health, merchants, schedule
+from tillwatch.operators import audits, ingest_health, merchants, messages, schedule
 from tillwatch.plans.inputs import Inputs
 
 
@@ -28,6 +28,11 @@ def ingestion_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_health.gaps(Inputs(spark, data_dir).bronze())
 
 
+def dead_letter_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each kind of invalid message began and stopped arriving, and how many came."""
+    return ingest_health.reject_spells(messages.invalid(Inputs(spark, data_dir).bronze()))
+
+
 def duplicate_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each repeated transaction reached bronze more than once."""
     return audits.duplicate_deliveries(Inputs(spark, data_dir).bronze())

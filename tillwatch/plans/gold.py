@@ -55,17 +55,6 @@ def gold_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.fraud_metrics.read().join(merchant_rows, gold.HOUR)
 
 
-def gold_repair(
-    spark: SparkSession, data_dir: str, first_build: datetime = FIRST_BUILD
-) -> DataFrame:
-    """The hours that a repair recomputes, when gold was built once and then only appended to."""
-    warehouse = Inputs(spark, data_dir).warehouse(SILVER)
-    jobs.rebuild(warehouse, loaded_by=first_build)
-    for spec in jobs.BOTH:
-        jobs.append_recent(warehouse, spec, RUN_TIMES[0])
-    return jobs.repair(warehouse)
-
-
 def medallion_end_to_end(
     spark: SparkSession, data_dir: str, run_time: datetime = LATEST_LOAD
 ) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from enum import Enum
 
 from pyspark.sql import types as T
 
@@ -28,20 +29,28 @@ def optional(name: str, data_type: T.DataType) -> T.StructField:
     return T.StructField(name, data_type, nullable=True)
 
 
+class DayRows(Enum):
+    """What a table's rows of one day are like, which decides how a write spreads them."""
+
+    MANY = "any number, mixed with the rows of other days"
+    IN_ORDER = "any number, appended in time order"
+    FEW = "a number that the traffic doesn't change"
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """A table's name and columns, and how its files are divided.
 
     With a `time_column`, rows are kept in one folder per UTC day of that column, and the folders
-    are named `<day_column>=YYYY-MM-DD`. A write first gathers each day's rows, to keep files
-    large, unless they come `in_time_order` anyway.
+    are named `<day_column>=YYYY-MM-DD`. Several jobs may append to a `keyless` table at once.
     """
 
     name: str
     fields: tuple[T.StructField, ...]
     time_column: str | None = None
     day_column: str = "day"
-    in_time_order: bool = False
+    day_rows: DayRows = DayRows.MANY
+    keyless: bool = False
 
     @property
     def schema(self) -> T.StructType:
@@ -66,12 +75,12 @@ class TableSpec:
 
 
 def _arrivals(name: str, *fields: T.StructField) -> TableSpec:
-    return TableSpec(name, fields, "publish_time", "publish_date", in_time_order=True)
+    return TableSpec(name, fields, "publish_time", "publish_date", DayRows.IN_ORDER, keyless=True)
 
 
 def _rejects(name: str, *fields: T.StructField) -> TableSpec:
     reason = required("reject_reason", STRING)
-    return TableSpec(name, (*fields, reason), "publish_time", "publish_date")
+    return TableSpec(name, (*fields, reason), "publish_time", "publish_date", keyless=True)
 
 
 _DELIVERY = (
@@ -178,6 +187,7 @@ FRAUD_METRICS = TableSpec(
     ),
     "metric_timestamp",
     "metric_date",
+    DayRows.FEW,
 )
 
 MERCHANT_ANALYTICS = TableSpec(

@@ -12,10 +12,12 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # The default, INT96, has no statistics for Parquet to skip row groups by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Recording the Python call site of every expression slows down building each batch's plan.
+    # Every batch plans several queries. Recording the Python call site of each expression, and
+    # formatting each version of each plan, would take a good part of a small batch's time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # A batch runs several queries, and the next batch the same ones: keep their compiled code,
-    # and share it between the sessions that Spark clones for streams.
+    "spark.sql.ui.explainMode": "simple",
+    # The next batch runs the same queries: keep their compiled code, and share it between the
+    # sessions that Spark clones for streams.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
@@ -29,6 +31,26 @@ CLUSTER_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+LOCAL_SETTINGS = {
+    "spark.ui.showConsoleProgress": "false",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:MetaspaceSize=512m "
+        "-XX:ReservedCodeCacheSize=512m"
+    ),
+    # Without its native library, Hadoop starts a process for each local file that it creates or
+    # renames. These settings spare the checksum files and the costlier kind of rename.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+    # Local tasks are cheap to start, so even small stages are worth spreading over the cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "192k",
+    # Listing local folders is quicker than starting a job to list them.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+}
+
 
 def cluster_session(name: str = "tillwatch") -> SparkSession:
     """A session whose master, sizes and shared folder come from `spark-submit`."""
@@ -37,16 +59,6 @@ def cluster_session(name: str = "tillwatch") -> SparkSession:
 
 def local_session(cores: int | str = "*", memory: str = "8g", partitions: int = 8) -> SparkSession:
     """A session on this machine, for tests and trials."""
-    local = {
-        "spark.driver.memory": memory,
-        "spark.sql.shuffle.partitions": str(partitions),
-        "spark.ui.showConsoleProgress": "false",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
-        # On a local disk the default manager starts several processes for each file it renames.
-        "spark.sql.streaming.checkpointFileManagerClass": (
-            "org.apache.spark.sql.execution.streaming.checkpointing."
-            "FileSystemBasedCheckpointFileManager"
-        ),
-    }
+    sizes = {"spark.driver.memory": memory, "spark.sql.shuffle.partitions": str(partitions)}
     builder = SparkSession.builder.master(f"local[{cores}]").appName("tillwatch")
-    return builder.config(map=SETTINGS | local).getOrCreate()
+    return builder.config(map=SETTINGS | LOCAL_SETTINGS | sizes).getOrCreate()

@@ -4,50 +4,58 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
 class Folder:
     """A folder on any file system that the session can reach. It need not exist."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, parent: Folder | None = None):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._parent = parent
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.path}/{name}")
-
-    @cached_property
-    def _located(self) -> tuple[JavaObject, JavaObject]:
-        """Hadoop's file system and path objects."""
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        return path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()), path
+        return Folder(self.spark, f"{self.path}/{name}", self)
 
     def names(self, prefix: str = "") -> list[str]:
         """The sorted names in the folder that start with `prefix`; none if it doesn't exist."""
-        system, path = self._located
-        if not system.exists(path):
+        if not self.exists():
             return []
-        listed = (status.getPath().getName() for status in system.listStatus(path))
+        statuses = self._system.listStatus(self._path)
+        entries = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        if not entries:
+            return []
+        # Fetched as one text, "{<folder>/a,<folder>/b}", to spare a call into Java for each entry.
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(entries)
+        _, *listed = f",{listing[1:-1]}".split(f",{entries[0].getParent().toString()}/")
         return sorted(name for name in listed if name.startswith(prefix))
 
     def exists(self) -> bool:
-        system, path = self._located
-        return system.exists(path)
+        return self._system.exists(self._path)
 
     def create(self) -> None:
-        system, path = self._located
-        system.mkdirs(path)
+        self._system.mkdirs(self._path)
 
     def move_to(self, target: Folder) -> None:
         """Rename the folder, which must not land on an existing one."""
-        system, path = self._located
-        _, destination = target._located
-        if system.exists(destination) or not system.rename(path, destination):
+        if target.exists() or not self._system.rename(self._path, target._path):
             raise OSError(f"could not move {self.path} to {target.path}")
 
     def remove(self) -> None:
         """Delete the folder. Only for folders that the caller itself made in this run."""
-        system, path = self._located
-        system.delete(path, True)
+        self._system.delete(self._path, True)
+
+    @cached_property
+    def _path(self) -> JavaObject:
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _system(self) -> JavaObject:
+        if self._parent is not None:
+            return self._parent._system
+        return self._path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
+
+    def _java(self, class_name: str) -> JavaClass:
+        return getattr(self.spark._jvm, class_name)

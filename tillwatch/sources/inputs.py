@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 from tillwatch.schemas import TableSpec
 
@@ -40,7 +41,7 @@ def stream_parquet(
     return file_stream(spark, files_per_batch).schema(schema).parquet(path)
 
 
-def file_stream(spark: SparkSession, files_per_batch: int | None = None):
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A reader for files at any depth that never ignores one for being old."""
     reader = spark.readStream.option("recursiveFileLookup", True).option("maxFileAge", "36500d")
     if files_per_batch is not None:

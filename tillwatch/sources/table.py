@@ -9,8 +9,8 @@ published by one rename:
         commit=0000000002.append.<token>/event_date=2026-03-29/part-00000.parquet
         commit=0000000003.days./event_date=2026-03-28/part-00000.parquet
 
-Readers take the folders that no later commit has replaced. A table takes one writer at a time
-and needs atomic folder renames, as Structured Streaming's checkpoints do.
+Spark writes and reads all files; this module only picks the folders, namely those that no later
+commit has replaced. It needs atomic folder renames, as Structured Streaming's checkpoints do.
 """
 
 from __future__ import annotations
@@ -19,22 +19,24 @@ import dataclasses
 import re
 import uuid
 from collections import Counter
-from collections.abc import Collection, Iterable
+from collections.abc import Callable, Collection, Iterable
 from datetime import date, datetime
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from tillwatch.functions import utc
 from tillwatch.operators.rows import rows_missing_from
-from tillwatch.schemas import TableSpec
+from tillwatch.schemas import DayRows, TableSpec
 from tillwatch.sources.folders import Folder
 from tillwatch.sources.inputs import stream_declared
 
 APPEND, REPLACE_DAYS, DROP_DAYS, REPLACE_ALL = "append", "days", "drop", "all"
 NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
+# With few rows per day, a write's cost lies in its number of files, so they are spread regardless.
+SMALL_WRITE_TASKS = 8
 
 Day = date | None
 
@@ -147,6 +149,10 @@ class Table:
         """The rows that the given commits wrote."""
         return self._scan([(commit, day) for commit in commits for day in self._days(commit)])
 
+    def days_written(self, token: str) -> set[Day]:
+        """The days that the write with this token had rows for."""
+        return {day for c in self.commits() if c.token == token for day in self._days(c)}
+
     def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The appended rows as a stream. Rewrites and adopted history are not part of it."""
         appends = f"{self.folder.path}/commit=*.{APPEND}.*"
@@ -154,7 +160,7 @@ class Table:
 
     def append(self, rows: DataFrame, token: str | None = None) -> DataFrame:
         """Add the rows and return them as stored. No write happens twice under one token."""
-        return self._write(rows, APPEND, token)
+        return self.written_by([self._write(rows, APPEND, token)])
 
     def append_once(self, rows: DataFrame, token: str | None = None) -> DataFrame:
         """`append` for tables without a key, safe to repeat.
@@ -167,21 +173,23 @@ class Table:
             rows = rows_missing_from(rows.select(self.spec.columns), stored)
         return self.append(rows, token)
 
-    def replace_days(self, rows: DataFrame, token: str | None = None) -> DataFrame:
+    def replace_days(self, rows: DataFrame, token: str | None = None) -> None:
         """Replace the days that `rows` has rows for. Other days stay as they are."""
-        return self._write(rows, REPLACE_DAYS, token)
+        self._write(rows, REPLACE_DAYS, token)
 
     def drop_days(self, days: Iterable[Day]) -> None:
         """Take whole days out of the table. The commit holds an empty folder for each."""
-        version, staging = self.version(), self._new_staging()
-        staging.create()
-        for day in days:
-            (staging / self._day_name(day)).create()
-        self._publish(staging, Commit(version + 1, DROP_DAYS, ""))
 
-    def replace(self, rows: DataFrame, token: str | None = None) -> DataFrame:
+        def mark(staging: Folder) -> None:
+            staging.create()
+            for day in days:
+                (staging / self._day_name(day)).create()
+
+        self._commit(mark, DROP_DAYS, "")
+
+    def replace(self, rows: DataFrame, token: str | None = None) -> None:
         """Replace all rows. `rows` may be derived from the table itself."""
-        return self._write(rows, REPLACE_ALL, token)
+        self._write(rows, REPLACE_ALL, token)
 
     def days_of(self, rows: DataFrame) -> set[Day]:
         """The days of this table that the rows belong to."""
@@ -203,35 +211,49 @@ class Table:
             self._folder(*part).remove()
             self._own_parts.discard(part)
 
-    def _write(self, rows: DataFrame, action: str, token: str | None) -> DataFrame:
+    def _write(self, rows: DataFrame, action: str, token: str | None) -> Commit:
         if token and not re.fullmatch(r"[\w-]+", token, re.ASCII):
             raise ValueError(f"a token may hold letters, digits, _ and - only: {token!r}")
-        rows, commits = conform(rows, self.spec), self.commits()
-        if earlier := [commit for commit in commits if token and commit.token == token]:
-            return self.written_by(earlier)
-
-        staging = self._new_staging()
-        if self.spec.time_column:
-            day = self.spec.day_column
-            rows = rows.withColumn(day, self._day())
-            if action != APPEND or not self.spec.in_time_order:
-                # This gathers each day into few files, yet splits a large day over many tasks.
-                rows = rows.hint("rebalance", day)
-            rows.write.partitionBy(day).parquet(staging.path)
-        else:
-            rows.write.parquet(staging.path)
-        commit = Commit(commits[-1].number + 1 if commits else 1, action, token or "")
-        self._publish(staging, commit)
-        return self.written_by([commit])
-
-    def _new_staging(self) -> Folder:
-        return self.folder / f"_staging-{uuid.uuid4().hex}"
-
-    def _publish(self, staging: Folder, commit: Commit) -> None:
-        if self.version() >= commit.number:
-            raise ConcurrentWrite(f"{self.folder.path} takes one writer at a time")
-        staging.move_to(self.folder / commit.name)
+        writer = self._writer(conform(rows, self.spec), action)
+        return self._commit(lambda staging: writer.parquet(staging.path), action, token or "")
+
+    def _writer(self, rows: DataFrame, action: str) -> DataFrameWriter:
+        if not self.spec.time_column:
+            return rows.write
+        day = self.spec.day_column
+        rows = rows.withColumn(day, self._day())
+        if self.spec.day_rows is DayRows.FEW:
+            rows = rows.repartition(SMALL_WRITE_TASKS, day)
+        elif self.spec.day_rows is DayRows.MANY or action != APPEND:
+            # This gathers each day into few files, yet splits a large day over many tasks.
+            rows = rows.hint("rebalance", day)
+        return rows.write.partitionBy(day)
+
+    def _commit(self, fill: Callable[[Folder], None], action: str, token: str) -> Commit:
+        """Have a new hidden folder filled and publish it, unless the token was used before."""
+        before = set(self.commits())
+        if earlier := [commit for commit in before if token and commit.token == token]:
+            return earlier[0]
+        staging = self.folder / f"_staging-{uuid.uuid4().hex}"
+        try:
+            fill(staging)
+            now = self.commits()
+            if any(self._clashes(staging, action, other) for other in now if other not in before):
+                raise ConcurrentWrite(f"another job wrote to {self.folder.path} meanwhile")
+            commit = Commit(now[-1].number + 1 if now else 1, action, token)
+            staging.move_to(self.folder / commit.name)
+        except Exception:
+            staging.remove()
+            raise
         self._own_parts.update((commit, day) for day in self._days(commit))
+        return commit
+
+    def _clashes(self, staging: Folder, action: str, other: Commit) -> bool:
+        """Whether publishing could repeat a key of the other commit, or hide its rows."""
+        if action == APPEND:
+            return not self.spec.keyless
+        shared_days = set(self._days_in(staging)).intersection(self._days(other))
+        return bool(shared_days) or REPLACE_ALL in (action, other.action)
 
     def _live(self, commits: list[Commit]) -> list[tuple[Commit, Day]]:
         live, replaced = [], set()
@@ -257,15 +279,17 @@ class Table:
         return [part for part in written if part not in live]
 
     def _days(self, commit: Commit) -> list[Day]:
-        if not self.spec.time_column:
-            return [None]
         if commit not in self._days_by_commit:
-            prefix = f"{self.spec.day_column}="
-            labels = [n.removeprefix(prefix) for n in (self.folder / commit.name).names(prefix)]
-            days = [None if label == NULL_DAY else date.fromisoformat(label) for label in labels]
-            self._days_by_commit[commit] = days
+            self._days_by_commit[commit] = self._days_in(self.folder / commit.name)
         return self._days_by_commit[commit]
 
+    def _days_in(self, folder: Folder) -> list[Day]:
+        if not self.spec.time_column:
+            return [None]
+        prefix = f"{self.spec.day_column}="
+        labels = [name.removeprefix(prefix) for name in folder.names(prefix)]
+        return [None if label == NULL_DAY else date.fromisoformat(label) for label in labels]
+
     def _scan(self, parts: list[tuple[Commit, Day]]) -> DataFrame:
         if not parts:
             nulls = (

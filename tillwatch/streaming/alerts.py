@@ -11,7 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwatch.functions import utc
 from tillwatch.operators import bloom, bursts, card_testing, users
 from tillwatch.operators.card_testing import TIME, Pattern
-from tillwatch.operators.skew import join_lookup
 from tillwatch.rules import CURRENT_RULES, Rules
 from tillwatch.schemas import DOUBLE, LONG, STRING, TIMESTAMP, TableSpec, required
 from tillwatch.sources.warehouse import Warehouse
@@ -127,18 +126,15 @@ def start_card_testing(
     signals = warehouse.table(CARD_TESTING_SIGNALS)
     alerts = warehouse.table(CARD_TESTING_ALERTS)
     period = pattern.period()
+    reach = 1 + 2 * pattern.within // utc.DAY
+    shifts = [days * utc.DAY for days in range(-reach, reach + 1)]
 
     def update(batch: DataFrame, token: str) -> None:
         added = signals.append(card_testing.signals(batch, pattern), token)
-        near = added.select("user_id", F.explode(F.sequence(period - 1, period + 1)).alias("period"))
-        reach = 1 + 2 * pattern.within // utc.DAY
-        days = {
-            day + shift * utc.DAY
-            for day in signals.days_of(added)
-            for shift in range(-reach, reach + 1)
-        }
+        near = added.withColumn("period", F.explode(F.sequence(period - 1, period + 1)))
+        days = {day + shift for day in signals.days_written(token) for shift in shifts}
         stored = signals.read(days).withColumn("period", period)
-        context = join_lookup(stored, near.distinct(), ["user_id", "period"], "left_semi")
+        context = bloom.narrow_to(stored, near, ["user_id", "period"])
         alerts.append(card_testing.alerts(context.drop("period"), pattern), token)
 
     return start_batches(warehouse, "card-testing", silver, update, every)

@@ -7,7 +7,6 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwatch.jobs.bronze import SUBSCRIPTION
 from tillwatch.models.classifier import FraudModel
 from tillwatch.operators import bloom, messages
 from tillwatch.parallel import together
@@ -15,6 +14,9 @@ from tillwatch.schemas import BOOLEAN, DOUBLE, STRING, TIMESTAMP, TableSpec, req
 from tillwatch.sources.warehouse import Warehouse
 from tillwatch.streaming.batches import CONTINUOUSLY, start_batches
 
+# Tells this stream's dead letters from those that the landing found in the same messages.
+SUBSCRIPTION = "scoring"
+
 MESSAGE_SCORES = TableSpec(
     "message_scores",
     (
