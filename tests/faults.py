@@ -1,11 +1,12 @@
-"""Crashes at chosen points."""
+"""Crashes and overlapping writes at chosen points."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tillwatch.sources.folders import Folder
 
@@ -25,3 +26,18 @@ def crash_at(table_name: str, published: bool = False) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
         patch.setattr(Folder, "move_to", failing_move)
         yield
+
+
+@contextmanager
+def overtaken_by(other_job: Callable[[], object]) -> Iterator[None]:
+    """Run the other job when the block's first write has stored its files but isn't final yet."""
+    write = DataFrameWriter.parquet
+
+    def slow_write(writer: DataFrameWriter, path: str) -> None:
+        patch.undo()
+        write(writer, path)
+        other_job()
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", slow_write)
+        yield

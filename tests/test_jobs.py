@@ -12,7 +12,7 @@ from tests.compare import assert_same, rows_of
 from tests.faults import crash_at
 from tests.made_up import DAY, HOUR, MICROSECOND, MINUTE, NOT_UTF8, at, frame, payload, transaction
 from tillwatch import EARLIER_RULES, Warehouse, schemas
-from tillwatch.jobs import bronze, gold, medallion, silver
+from tillwatch.jobs import bronze, gold, medallion, silver, upkeep
 from tillwatch.operators import bloom
 from tillwatch.operators import gold as rollups
 from tillwatch.operators.silver import enrich
@@ -86,6 +86,22 @@ def test_all_or_nothing_drops_messages_without_an_id_and_fails_on_other_faults(w
     assert values(warehouse.silver.read()) == ["a", "a"]
 
 
+def test_ids_older_than_the_memory_are_loaded_again(warehouse):
+    loads = {"recent": NOW - DAY, "forgotten": NOW - DAY - MICROSECOND, "undated": None}
+    add_silver(warehouse, *(transaction(n, NOW, ingestion_timestamp=t) for n, t in loads.items()))
+    add_bronze(warehouse, *((payload(name), NOW) for name in loads))
+    assert values(silver.load(warehouse, NOW, policy=silver.Policy(remember=DAY))) == ["forgotten"]
+
+
+def test_a_checked_append_names_every_column_at_fault(spark, warehouse):
+    table = warehouse.table(schemas.TRANSACTIONS)
+    faulty = [transaction("a", NOW, user_id=None, amount=None), transaction("b", NOW, amount=None)]
+    with pytest.raises(silver.RequiredValuesMissing, match="'user_id': 1, 'amount': 2"):
+        silver.append_checked(table, frame(spark, table.spec, [*faulty, transaction("c", NOW)]))
+    silver.append_checked(table, frame(spark, table.spec, [transaction("d", NOW)]))
+    assert values(table.read()) == ["d"]
+
+
 def test_strict_catch_up_stamps_rows_with_the_run_that_commits_them(spark, warehouse):
     add_bronze(
         warehouse,
@@ -226,6 +242,36 @@ def test_gold_catches_up_with_appends_and_rewrites(warehouse):
     assert warehouse.fraud_metrics.days() == {NOW.date()}
 
 
+def test_a_repair_recomputes_only_miscounted_hours(warehouse):
+    add_silver(warehouse, transaction("a", NOW), transaction("a", NOW + DAY))
+    gold.rebuild(warehouse)
+    add_silver(warehouse, transaction("b", NOW, merchant="Apple"))
+    assert values(gold.repair(warehouse), "metric_timestamp") == [NOW]
+    assert_gold_is_current(warehouse)
+    assert gold.repair(warehouse).isEmpty() and warehouse.fraud_metrics.version() == 2
+    silver.deduplicate(warehouse)
+    assert values(gold.repair(warehouse), "actual_transactions") == [0]
+    assert_gold_is_current(warehouse)
+
+
+def test_compaction_changes_no_row_and_gives_gold_no_work(warehouse):
+    for name in "abc":
+        add_silver(warehouse, transaction(name, NOW), transaction(name.upper(), NOW + DAY))
+    gold.catch_up(warehouse)
+    before = warehouse.silver.read()
+    assert upkeep.compact(warehouse.silver, max_writes=2, before=(NOW + DAY).date()) == 1
+    assert warehouse.silver.writes_per_day() == {NOW.date(): 1, (NOW + DAY).date(): 3}
+    assert_same(warehouse.silver.read(), before)
+    gold.catch_up(warehouse)
+    assert warehouse.fraud_metrics.version() == 1
+
+    add_silver(warehouse, transaction("late", NOW))
+    upkeep.compact(warehouse.silver, max_writes=1)
+    warehouse.silver.remove_own_unused()
+    gold.catch_up(warehouse)
+    assert_gold_is_current(warehouse)
+
+
 def test_the_whole_run_survives_a_crash_at_each_layer(spark, warehouse, awkward_dir):
     topic = Inputs(spark, awkward_dir).topic()
     for name in ("undecodable_messages", "silver_transactions", "gold_merchant_analytics"):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same, rows_of
+from tests.faults import overtaken_by
 from tests.made_up import at, bronze_row, frame, transaction
 from tillwatch import schemas
 from tillwatch.operators import rows as row_operators
@@ -17,8 +19,9 @@ from tillwatch.plans.inputs import Inputs
 from tillwatch.plans.silver import silver_preview
 from tillwatch.schemas import SchemaMismatch
 from tillwatch.sources import scratch
+from tillwatch.sources.folders import Folder
 from tillwatch.sources.inputs import read_declared
-from tillwatch.sources.table import Table
+from tillwatch.sources.table import ConcurrentWrite, Table
 
 MONDAY, TUESDAY = at("23:59:59.999999"), at("00:00", "2024-01-16")
 
@@ -102,6 +105,43 @@ def test_a_null_in_a_required_column_refuses_the_whole_write(spark, tmp_path, wr
     with pytest.raises(Exception, match="transactions.merchant is required"):
         write(table, frame(spark, table.spec, new))
     assert [row.transaction_id for row in table.read().collect()] == ["kept"]
+    assert table.folder.names("commit=") == [table.commits()[0].name]
+
+
+def test_two_jobs_may_append_to_a_keyless_table_at_once(table, rows):
+    with overtaken_by(lambda: table.append(rows(("a", MONDAY)))):
+        table.append(rows(("b", MONDAY)))
+    with overtaken_by(lambda: table.append(rows(("c", MONDAY)), "batch-1")):
+        with pytest.raises(ConcurrentWrite):
+            table.append(rows(("c", MONDAY)), "batch-1")
+    assert texts(table.read()) == ["a", "b", "c"]
+    assert table.folder.names() == [commit.name for commit in table.commits()]
+
+
+def test_of_two_overlapping_appends_to_a_keyed_table_the_later_fails(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "transactions"), schemas.TRANSACTIONS)
+    new = frame(spark, table.spec, [transaction("a", MONDAY)])
+    with overtaken_by(lambda: table.append(new)), pytest.raises(ConcurrentWrite):
+        table.append(new)
+    assert table.read().count() == 1
+
+
+def test_a_rewrite_never_hides_rows_appended_meanwhile(table, rows):
+    with overtaken_by(lambda: table.append(rows(("a", TUESDAY)))):
+        table.replace_days(rows(("b", MONDAY)))
+    for rewrite, day in ((table.replace_days, MONDAY), (table.replace, TUESDAY)):
+        with overtaken_by(partial(table.append, rows(("c", day)))), pytest.raises(ConcurrentWrite):
+            rewrite(rows(("lost", MONDAY)))
+    assert texts(table.read()) == ["a", "b", "c", "c"]
+
+
+def test_folders_list_names_with_odd_characters(spark, tmp_path):
+    names = ["a,b", "c d", "{é}%20"]
+    for name in names:
+        (tmp_path / "x, y" / name).mkdir(parents=True)
+    folder = Folder(spark, str(tmp_path)) / "x, y"
+    assert folder.names() == names
+    assert (folder / "c d").names() == (folder / "missing").names() == []
 
 
 def test_missing_and_mistyped_columns_are_refused(spark, tmp_path, table, rows):

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillwatch.functions import enrichment, utc
@@ -36,9 +36,9 @@ def suggest(
 ) -> DataFrame:
     """One row per unmapped merchant: a `suggested_category`, its `confidence` and its `basis`.
 
-    A name that is a mere 'spelling' of a mapped one takes that one's category. Otherwise a
-    Gaussian naive Bayes model weighs trade words in the 'name' with the trading 'pattern'. It
-    learns each category's pattern from the merchants that the map or a word places.
+    A name that is a mere 'spelling' of a mapped one takes that one's category. Otherwise trade
+    words in the 'name' are weighed with the distance from each category's trading 'pattern',
+    which is learned from the merchants that the map or a word places.
     """
     categories = list(rules.categories)
     merchant = F.col("merchant")
@@ -48,23 +48,22 @@ def suggest(
     )
     has_word = {name: _has_word(merchant, trade_words.get(name, ())) for name in categories}
     named = enrichment.first_match((found, category) for category, found in has_word.items())
-    merchants = materialize(_patterns(silver)).withColumns({"respelled": respelled, "named": named})
+    mapped = F.nullif(enrichment.merchant_category(merchant, rules), F.lit(rules.other_category))
+    merchants = materialize(
+        _patterns(silver).withColumns({"mapped": mapped, "respelled": respelled, "named": named})
+    )
 
     trust = F.col("transactions") / (F.col("transactions") + HALF_TRUST_ROWS)
-    centres, variances = _learn(merchants, trust)
+    distances = _distances(categories, *_learn(merchants, trust))
 
     def log_odds(category: str) -> Column:
         from_name = F.when(has_word[category], math.log(WORD_ODDS)).otherwise(0.0)
-        # A category without examples is as far as an average merchant is from a known one.
-        distance = F.lit(2.0 * len(PATTERN))
-        if category in centres:
-            terms = (F.pow(F.col(n) - centres[category][n], 2) / variances[n] for n in PATTERN)
-            distance = F.coalesce(sum(terms, F.lit(0.0)), F.lit(0.0))
-        # The features overlap, so their evidence is tempered rather than fully added up.
-        return from_name - trust * distance / len(PATTERN)
-
-    unmapped = enrichment.merchant_category(merchant, rules) == rules.other_category
-    weighed = merchants.where(unmapped).withColumn("odds", F.array(*map(log_odds, categories)))
+        # Heavy tails, so that a pattern unlike every category's can't outweigh a clear name.
+        return from_name - trust * F.log1p(distances[category])
+
+    weighed = merchants.where(F.isnull("mapped")).withColumn(
+        "odds", F.array(*map(log_odds, categories))
+    )
     best = F.array_max("odds")
     likeliest = F.element_at(F.lit(categories), F.array_position("odds", best).cast("int"))
     confidence = 1 / F.aggregate("odds", F.lit(0.0), lambda total, odds: total + F.exp(odds - best))
@@ -79,6 +78,19 @@ def suggest(
     )
 
 
+def _distances(categories: list[str], centres: dict, variances: dict) -> dict[str, Column]:
+    """A merchant's mean squared distance from each category's pattern, in standard deviations."""
+
+    def distance(centre: Row) -> Column:
+        terms = (F.pow(F.col(name) - centre[name], 2) / variances[name] for name in PATTERN)
+        return F.coalesce(sum(terms, F.lit(0.0)) / len(PATTERN), F.lit(0.0))
+
+    known = {category: distance(centre) for category, centre in centres.items()}
+    # Nothing in a pattern speaks for a category without examples, so only a name can choose it.
+    unknown = 2 * F.array_min(F.array(*known.values())) + 1 if known else F.lit(0.0)
+    return {category: known.get(category, unknown) for category in categories}
+
+
 def _has_word(merchant: Column, words: tuple[str, ...]) -> Column:
     if not words:
         return F.lit(False)
@@ -105,7 +117,7 @@ def _patterns(silver: DataFrame) -> DataFrame:
 
 def _learn(merchants: DataFrame, trust: Column) -> tuple[dict, dict]:
     """Each category's mean pattern, and each feature's variance within categories."""
-    examples = merchants.withColumn("category", F.coalesce("respelled", "named")).dropna(
+    examples = merchants.withColumn("category", F.coalesce("mapped", "named")).dropna(
         subset=["category", *PATTERN]
     )
     per_category = examples.groupBy("category").agg(

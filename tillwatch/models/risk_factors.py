@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+import math
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +13,11 @@ from tillwatch.functions.amounts import is_finite, log_size
 from tillwatch.rules import CURRENT_RULES, Rules
 from tillwatch.sources.scratch import materialize_measured
 
+MAX_PASSES = 100
+# Newton's method squares the error, so after a step this small the weights are as good as exact.
+LAST_STEP = 1e-6
+ROUNDING_NOISE = 1e-12
+
 
 def odds_ratios(
     silver: DataFrame, rules: Rules = CURRENT_RULES, penalty: float = 0.0005
@@ -19,33 +25,68 @@ def odds_ratios(
     """One `odds_ratio` per `term` of a logistic regression; no rows without both flag values.
 
     The weights minimize the mean log loss plus `penalty` times their squares, the intercept's
-    excepted. Equal rows are merged into weighted cells first, so the solver's many passes read
-    a table whose size follows the number of distinct amounts rather than of transactions.
+    excepted. Equal rows are merged into weighted cells first, so the solver's passes read a table
+    whose size follows the number of distinct amounts rather than of transactions.
     """
-    grouped = silver.where(is_finite("amount")).groupBy(
+    terms = {
+        "intercept": F.lit(1),
+        "log_amount": log_size("amount"),
+        "night": F.col("night"),
+        **{name: F.col("merchant_category") == name for name in rules.categories},
+    }
+    counted = silver.where(is_finite("amount")).groupBy(
         F.col("is_fraud_candidate").cast("double").alias("label"),
-        log_size("amount").alias("log_amount"),
+        "amount",
         utc.is_night("transaction_timestamp").alias("night"),
         "merchant_category",
     )
+    inputs = (term.cast("double").alias(f"x{n}") for n, term in enumerate(terms.values()))
     cells, found = materialize_measured(
-        grouped.count(), (F.min("label") < F.max("label")).alias("both_flags")
+        counted.count().select("label", "count", *inputs),
+        (F.min("label") < F.max("label")).alias("both_flags"),
     )
-    terms = {
-        "log_amount": F.col("log_amount"),
-        "night": F.col("night"),
-        **{name: F.col("merchant_category") == name for name in rules.categories},
-    }
-    weights = {}
-    if found["both_flags"]:
-        features = array_to_vector(F.array(*(term.cast("double") for term in terms.values())))
-        model = LogisticRegression(
-            weightCol="count", regParam=2 * penalty, standardization=False, tol=1e-15, maxIter=500
-        ).fit(cells.withColumn("features", features))
-        weights = {"intercept": model.intercept, **dict(zip(terms, model.coefficients.tolist()))}
-
-    pairs = F.create_map(*(F.lit(value) for pair in weights.items() for value in pair))
+    weights = _fit(cells, len(terms), penalty) if found["both_flags"] else []
+    pairs = F.create_map(*(F.lit(value) for pair in zip(terms, weights) for value in pair))
     fitted = silver.sparkSession.range(0, 1, numPartitions=1).select(
         F.explode(pairs.cast("map<string, double>")).alias("term", "weight")
     )
     return fitted.select("term", F.exp("weight").alias("odds_ratio"))
+
+
+def _fit(cells: DataFrame, terms: int, penalty: float) -> list[float]:
+    """Newton's method, halving any step that overshoots. Each pass is one aggregate.
+
+    With so few terms it takes under ten passes. MLlib's L-BFGS takes dozens and stops short.
+    """
+    ridge = np.diag([0.0] + [2 * penalty] * (terms - 1))
+    weights, step, least_loss = np.zeros(terms), np.zeros(terms), math.inf
+    for _ in range(MAX_PASSES):
+        trial = weights - step
+        loss, slope, curvature = _log_loss(cells, trial)
+        loss += trial @ ridge @ trial / 2
+        if loss > least_loss + ROUNDING_NOISE:
+            step /= 2
+            continue
+        weights, least_loss = trial, loss
+        step = np.linalg.solve(curvature + ridge, slope + ridge @ weights)
+        if np.abs(step).max() < LAST_STEP:
+            return (weights - step).tolist()
+    raise ArithmeticError(f"the regression didn't converge in {MAX_PASSES} passes")
+
+
+def _log_loss(cells: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """The mean log loss at the weights, with its gradient and its Hessian."""
+    terms = range(len(weights))
+    log_odds = " + ".join(f"{weight!r}D * x{n}" for n, weight in enumerate(weights.tolist()))
+    scored = cells.selectExpr("*", f"{log_odds} AS z").selectExpr("*", "1 / (1 + exp(-z)) AS p")
+    upper = np.triu_indices(len(weights))
+    per_cell = [
+        "greatest(z, 0) + log1p(exp(-abs(z))) - label * z",
+        *(f"(p - label) * x{n}" for n in terms),
+        *(f"p * (1 - p) * x{m} * x{n}" for m, n in zip(*upper)),
+    ]
+    rows, *sums = scored.selectExpr(*(f"sum(count * ({v}))" for v in ("1", *per_cell))).first()
+    (loss,), gradient, triangle = np.split(np.array(sums) / rows, [1, 1 + len(weights)])
+    hessian = np.zeros((len(weights), len(weights)))
+    hessian[upper] = hessian.T[upper] = triangle
+    return loss, gradient, hessian

@@ -146,8 +146,8 @@ class Table:
         return rows
 
     def written_by(self, commits: Iterable[Commit]) -> DataFrame:
-        """The rows that the given commits wrote."""
-        return self._scan([(commit, day) for commit in commits for day in self._days(commit)])
+        """The rows that the given commits wrote, but for replaced days that were deleted since."""
+        return self._scan([(c, day) for c in commits for day in self._days_in(self.folder / c.name)])
 
     def days_written(self, token: str) -> set[Day]:
         """The days that the write with this token had rows for."""
@@ -238,9 +238,9 @@ class Table:
         try:
             fill(staging)
             now = self.commits()
-            if any(self._clashes(staging, action, other) for other in now if other not in before):
-                raise ConcurrentWrite(f"another job wrote to {self.folder.path} meanwhile")
             commit = Commit(now[-1].number + 1 if now else 1, action, token)
+            if any(self._clashes(staging, commit, other) for other in now if other not in before):
+                raise ConcurrentWrite(f"another job wrote to {self.folder.path} meanwhile")
             staging.move_to(self.folder / commit.name)
         except Exception:
             staging.remove()
@@ -248,12 +248,12 @@ class Table:
         self._own_parts.update((commit, day) for day in self._days(commit))
         return commit
 
-    def _clashes(self, staging: Folder, action: str, other: Commit) -> bool:
-        """Whether publishing could repeat a key of the other commit, or hide its rows."""
-        if action == APPEND:
-            return not self.spec.keyless
+    def _clashes(self, staging: Folder, commit: Commit, other: Commit) -> bool:
+        """Whether publishing could repeat the other commit's rows, or hide them."""
+        if commit.action == APPEND:
+            return not self.spec.keyless or (bool(commit.token) and commit.token == other.token)
         shared_days = set(self._days_in(staging)).intersection(self._days(other))
-        return bool(shared_days) or REPLACE_ALL in (action, other.action)
+        return bool(shared_days) or REPLACE_ALL in (commit.action, other.action)
 
     def _live(self, commits: list[Commit]) -> list[tuple[Commit, Day]]:
         live, replaced = [], set()
