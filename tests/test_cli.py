@@ -5,14 +5,17 @@ from __future__ import annotations
 import json
 import time
 from concurrent.futures import ThreadPoolExecutor
+from itertools import compress
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests import made_up
-from tests.made_up import NOT_UTF8, at, delivery, payload
+from tests.made_up import NOT_UTF8, at, delivery, payload, transaction
 from tillwatch import cli, plans, schemas
-from tillwatch.cli.commands import COMMANDS
+from tillwatch.cli.choices import ANALYSES
+from tillwatch.cli.commands import COMMANDS, analyze
+from tillwatch.plans.inputs import Inputs
 
 FIRST_MESSAGES = [
     delivery("1", payload("a", amount=600), at("14:00")),
@@ -105,3 +108,22 @@ def test_plans_are_listed_and_run_by_name(spark, awkward_dir, capsys):
     assert listed == list(plans.by_name())
     cli.main(["plan", "--name", "layer_counts", "--data-dir", awkward_dir], spark)
     assert "gold_merchant_analytics" in capsys.readouterr().out
+
+
+def test_a_followed_stream_shows_its_results(spark, call, warehouse, capsys):
+    flagged = transaction("a", at("14:00"), user_id="suspect", is_fraud_candidate=True)
+    warehouse.silver.append(made_up.silver(spark, [flagged, transaction("b", at("14:00"))]))
+    call("follow --stream watchlist")
+    call("results --stream watchlist")
+    shown = capsys.readouterr().out
+    assert "suspect" in shown and "user_1" not in shown
+
+
+def test_every_analysis_finds_something_in_stored_tables(spark, call, warehouse, awkward_dir):
+    call(f"import-table --table bronze_transactions --source {awkward_dir}/bronze_*")
+    warehouse.silver.append(Inputs(spark, awkward_dir).silver())
+    call("route")
+    call("rebuild-gold")
+    with ThreadPoolExecutor(6) as pool:
+        empty = pool.map(lambda name: analyze(warehouse, name).isEmpty(), ANALYSES)
+    assert list(compress(ANALYSES, empty)) == []

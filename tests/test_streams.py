@@ -26,6 +26,7 @@ from tillwatch.streaming import alerts, ingest, medallion, metrics, scoring
 from tillwatch.streaming.batches import UNTIL_CAUGHT_UP, KeyedSink
 
 STATEMENTS = statements.load_all()
+NOON = at("12:00")
 
 
 class Feed:
@@ -169,6 +170,21 @@ def test_stop_and_resume_equals_one_run(spark, warehouse, feed, awkward_dir):
         assert_same(*both)
 
 
+def test_times_at_the_ends_of_the_calendar_stop_no_stream(warehouse, feed):
+    rows = [
+        delivery(f"{day}-{amount}", payload(f"{day}-{amount}", at(clock, day), amount=amount), NOON)
+        for day in ("0001-01-01", "9999-12-31")
+        for clock, amount in (("12:00", 1), ("12:05", 900))
+    ]
+    source = feed(schemas.MESSAGES)
+    for wave in (rows[::2], rows[1::2]):
+        source.send(wave)
+        catch_up(medallion.start, warehouse, source.stream)
+    catch_up(alerts.start_card_testing, warehouse, warehouse.silver.read_stream())
+    assert warehouse.fraud_metrics.read().where("total_transactions = 2").count() == 2
+    assert alerts.read_card_testing_alerts(warehouse).count() == 2
+
+
 def test_repeats_are_dropped_across_restarts_and_then_forgotten(warehouse, feed):
     ancient = at("00:00", "2020-01-01")
     waves = [

@@ -8,7 +8,7 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch import plans, schemas
-from tillwatch.cli.options import CHARTS, FOLLOWERS, GOLD_TABLES, TABLES
+from tillwatch.cli.choices import ANALYSES, CHARTS, FOLLOWERS, GOLD_TABLES, TABLES
 from tillwatch.jobs import bronze, gold, medallion, silver, upkeep
 from tillwatch.models.classifier import FraudModel
 from tillwatch.operators import messages
@@ -213,9 +213,14 @@ def follow(
     files_per_batch: int | None = None,
 ) -> None:
     """Run a stream over the rows that are appended to bronze or silver."""
-    start_stream, spec = FOLLOWERS[stream]
-    appended = warehouse.table(spec).read_stream(files_per_batch)
-    control.run(start_stream, warehouse, appended, every=every)
+    follower = FOLLOWERS[stream]
+    appended = warehouse.table(follower.source).read_stream(files_per_batch)
+    control.run(follower.start, warehouse, appended, every=every)
+
+
+def results(warehouse: Warehouse, stream: str) -> DataFrame:
+    """What a stream that `follow` runs has found so far."""
+    return FOLLOWERS[stream].result(warehouse)
 
 
 def train(warehouse: Warehouse, model: str) -> None:
@@ -247,6 +252,12 @@ def report(warehouse: Warehouse, chart: str) -> DataFrame:
     return rows_for(warehouse.table(spec).read())
 
 
+def analyze(warehouse: Warehouse, analysis: str) -> DataFrame:
+    """Run an audit or a fraud analysis on the stored tables."""
+    rows_for, *specs = ANALYSES[analysis]
+    return rows_for(*(warehouse.table(spec).read() for spec in specs))
+
+
 def counts(warehouse: Warehouse) -> DataFrame:
     """Count each layer's rows, to see that data flows."""
     return upkeep.row_counts(map(warehouse.table, schemas.LAYERS))
@@ -295,6 +306,6 @@ COMMANDS = (
     *(load_silver, backfill_silver, load_typed, catch_up_silver),
     *(rebuild_silver, deduplicate, recategorize),
     *(append_gold, refresh_gold, repair_gold, rebuild_gold),
-    *(follow, train, score, encode),
-    *(report, counts, preview, compact, plan, list_plans),
+    *(follow, results, train, score, encode),
+    *(report, analyze, counts, preview, compact, plan, list_plans),
 )

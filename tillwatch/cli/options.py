@@ -1,4 +1,4 @@
-"""The command line's options, and the tables, charts and streams that they can name."""
+"""The command line's options."""
 
 from __future__ import annotations
 
@@ -8,36 +8,10 @@ from argparse import ArgumentTypeError
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
-from tillwatch import plans, schemas
+from tillwatch import plans
+from tillwatch.cli.choices import ANALYSES, CHARTS, FOLLOWERS, GOLD_TABLES, TABLES
 from tillwatch.functions import utc
-from tillwatch.operators import dashboards
 from tillwatch.rules import Rules
-from tillwatch.streaming import alerts, ingest, metrics
-
-GOLD_TABLES = {spec.name: spec for spec in (schemas.FRAUD_METRICS, schemas.MERCHANT_ANALYTICS)}
-
-TABLES = {spec.name: spec for spec in schemas.LAYERS}
-
-# Each chart with the gold table that serves it.
-CHARTS = {
-    "fraud-rate": (dashboards.fraud_rate_trend, schemas.FRAUD_METRICS),
-    "volume": (dashboards.volume_scorecard, schemas.FRAUD_METRICS),
-    "distribution": (dashboards.fraud_distribution, schemas.FRAUD_METRICS),
-    "newest-hours": (dashboards.newest_hours, schemas.FRAUD_METRICS),
-    "top-merchants": (dashboards.top_merchants_by_volume, schemas.MERCHANT_ANALYTICS),
-}
-
-# Each stream with the stored table that it follows.
-FOLLOWERS = {
-    "silver-load": (ingest.start_silver_load, schemas.BRONZE),
-    "monitor": (ingest.start_monitor, schemas.BRONZE),
-    "fraud-metrics": (metrics.start_fraud_metrics, schemas.SILVER),
-    "closed-merchant-hours": (metrics.start_closed_merchant_hours, schemas.SILVER),
-    "rolling-fraud-rate": (metrics.start_rolling_fraud_rate, schemas.SILVER),
-    "watchlist": (alerts.start_watchlist, schemas.SILVER),
-    "bursts": (alerts.start_bursts, schemas.SILVER),
-    "card-testing": (alerts.start_card_testing, schemas.SILVER),
-}
 
 _UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
@@ -84,6 +58,7 @@ OPTIONS = {
     "table": {"choices": TABLES},
     "gold_table": {"choices": GOLD_TABLES},
     "chart": {"choices": CHARTS},
+    "analysis": {"choices": ANALYSES},
     "stream": {"choices": FOLLOWERS},
     "name": {"choices": plans.by_name(), "metavar": "NAME", "help": "one of `list-plans`"},
 }

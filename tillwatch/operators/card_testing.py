@@ -5,15 +5,18 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions import utc
 from tillwatch.functions.amounts import is_finite
+from tillwatch.operators import ordered
 from tillwatch.operators.skew import join_lookup
 
 TIME = "transaction_timestamp"
 KEY = ["transaction_id", "user_id", TIME, "amount"]
+# Times have microseconds, so a slice this long holds a million distinct instants at most.
+SLICE_LENGTH = timedelta(seconds=1)
 
 
 @dataclass(frozen=True)
@@ -46,59 +49,74 @@ def alerts(rows: DataFrame, pattern: Pattern = Pattern()) -> DataFrame:
     counts from just after its time to the end of its period, then in the next period until it
     expires. Running totals over one user's period give what counts at each purchase.
     """
-    at, period, span = F.unix_micros(TIME), pattern.period(), utc.micros(pattern.within)
-    absent = F.lit(None).cast("long")
+    purchases = rows.where(pattern.is_purchase())
+    phases = _phases(rows.where(pattern.is_probe()), pattern)
+    events = purchases.select(
+        "user_id", pattern.period().alias("period"), TIME, F.lit(True).alias("purchased")
+    )
+    for more in (_id_events(phases, pattern), _time_events(phases)):
+        events = events.unionByName(more, allowMissingColumns=True)
+    instants = events.groupBy("user_id", "period", TIME).agg(
+        *(F.count_if(name).alias(name) for name in ("purchased", "started", "ending")),
+        *(F.min(name).alias(name) for name in ("recent", "expiring")),
+    )
+    totals = ordered.running_totals(
+        instants.withColumn(ordered.SLICE, utc.slot(TIME, SLICE_LENGTH)),
+        ["user_id", "period"],
+        TIME,
+        before=["started", "recent"],
+        after=["ending", "expiring"],
+        lowest=["recent", "expiring"],
+    )
+    probed = totals.where("purchased > 0").selectExpr(
+        "user_id",
+        TIME,
+        "started_before + started + ending + ending_after AS probe_count",
+        "least(recent_before, recent, expiring, expiring_after) AS first_probe_at",
+    )
+    found = join_lookup(purchases.select(KEY), probed.where("probe_count > 0"), ["user_id", TIME])
+    return found.select(*KEY, "probe_count", "first_probe_at").distinct()
+
+
+def _phases(probes: DataFrame, pattern: Pattern) -> DataFrame:
+    """Two rows per probe: when it `starts` to count in its period, and when it `ends` in the next."""
+    absent, period = F.lit(None).cast("timestamp"), pattern.period()
 
     def phase(number: Column, starts: Column, ends: Column) -> Column:
         return F.struct(number.alias("period"), starts.alias("starts"), ends.alias("ends"))
 
-    phases = rows.where(pattern.is_probe()).select(
-        "user_id",
-        "transaction_id",
-        F.col(TIME).alias("probed_at"),
-        F.inline(F.array(phase(period, at + 1, absent), phase(period + 1, absent, at + span))),
+    both = F.array(
+        phase(period, utc.shifted(TIME, timedelta(microseconds=1)), absent),
+        phase(period + 1, absent, utc.shifted(TIME, pattern.within)),
     )
-    purchases = rows.where(pattern.is_purchase())
-    starts, ends = F.col("starts"), F.col("ends")
+    return probes.select("user_id", "transaction_id", F.col(TIME).alias("probed"), F.inline(both))
 
-    # An id that probes in both periods counts once: without a break, it counts from the start.
+
+def _id_events(phases: DataFrame, pattern: Pattern) -> DataFrame:
+    """The instants at which an id has `started` to count, or is `ending`, in a period.
+
+    An id that probed in both periods must count once. If that leaves no break, it starts with the
+    period and doesn't end.
+    """
     per_id = phases.groupBy("user_id", "period", "transaction_id").agg(
-        F.min(starts).alias("starts"), F.max(ends).alias("ends")
-    )
-    unbroken = F.coalesce(starts <= ends, F.lit(False))
-    id_starts = per_id.where(starts.isNotNull()).select(
-        "user_id",
-        "period",
-        F.when(unbroken, F.col("period") * span).otherwise(starts).alias("at"),
-        F.lit(1).alias("started"),
+        F.min("starts").alias("starts"), F.max("ends").alias("ends")
     )
-    id_ends = per_id.where(ends.isNotNull() & ~unbroken).select(
-        "user_id", "period", ends.alias("at"), F.lit(1).alias("ending")
+    starts, ends = F.col("starts"), F.col("ends")
+    period_start = F.timestamp_micros(F.col("period") * utc.micros(pattern.within))
+    edges = F.when(starts <= ends, F.array(period_start)).otherwise(F.array(starts, ends))
+    return (
+        per_id.select("user_id", "period", F.posexplode(edges).alias("edge", TIME))
+        .where(F.isnotnull(TIME))
+        .selectExpr("user_id", "period", TIME, "edge = 0 AS started", "edge = 1 AS ending")
     )
-    probe_times = phases.select(
+
+
+def _time_events(phases: DataFrame) -> DataFrame:
+    """Each probe's time: as `recent` where it starts to count, and as `expiring` where it ends."""
+    return phases.select(
         "user_id",
         "period",
-        F.coalesce(starts, ends).alias("at"),
-        F.when(starts.isNotNull(), F.col("probed_at")).alias("recent"),
-        F.when(ends.isNotNull(), F.col("probed_at")).alias("expiring"),
-    )
-    events = purchases.select("user_id", period.alias("period"), at.alias("at"), TIME)
-    for more in (id_starts, id_ends, probe_times):
-        events = events.unionByName(more, allowMissingColumns=True)
-
-    instants = events.groupBy("user_id", "period", "at").agg(
-        *(F.count(name).alias(name) for name in ("started", "ending")),
-        *(F.min(name).alias(name) for name in ("recent", "expiring", TIME)),
+        F.coalesce("starts", "ends").alias(TIME),
+        F.when(F.isnotnull("starts"), F.col("probed")).alias("recent"),
+        F.when(F.isnotnull("ends"), F.col("probed")).alias("expiring"),
     )
-    in_period = Window.partitionBy("user_id", "period")
-    so_far, from_now = in_period.orderBy("at"), in_period.orderBy(F.desc("at"))
-    probed = instants.select(
-        "user_id",
-        TIME,
-        (F.sum("started").over(so_far) + F.sum("ending").over(from_now)).alias("probe_count"),
-        F.least(F.min("expiring").over(from_now), F.min("recent").over(so_far)).alias(
-            "first_probe_at"
-        ),
-    ).where(F.isnotnull(TIME) & (F.col("probe_count") > 0))
-    found = join_lookup(purchases.select(KEY), probed, ["user_id", TIME])
-    return found.select(*KEY, "probe_count", "first_probe_at").distinct()

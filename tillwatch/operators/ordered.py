@@ -3,13 +3,15 @@
 A window sorts all rows of a key in one task. These operators first cut the sorted rows into
 slices of similar size, run the window inside each slice, and add what carries over from the
 key's other slices. The carry has one row per key and slice.
+
+The slices can come from `range_slices`, or from any column that never falls as the order rises.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.sources.scratch import materialize
@@ -33,31 +35,40 @@ def running_totals(
     order: str,
     before: Sequence[str] = (),
     after: Sequence[str] = (),
+    lowest: Collection[str] = (),
 ) -> DataFrame:
     """Add `<name>_before` and `<name>_after`: sums over the key's strictly earlier or later rows.
 
-    `order` must be unique within a key, and keys not null. Totals are only ever added, never
-    subtracted, so a NaN or a huge value spoils no total that it isn't part of.
+    The names in `lowest` get the minimum instead. `order` must be unique within a key, and keys
+    not null. Totals are only ever added, never subtracted, so a NaN or a huge value spoils no
+    total that it isn't part of.
     """
     group = [*keys, SLICE]
     totals = [(name, f"{name}_before", F.asc) for name in before]
     totals += [(name, f"{name}_after", F.desc) for name in after]
 
-    def sum_so_far(name, partition, ordering):
-        window = Window.partitionBy(*partition).orderBy(ordering).rowsBetween(*EARLIER)
-        return F.coalesce(F.sum(name).over(window), F.lit(0))
+    def aggregate(name: str) -> Column:
+        return F.min(name) if name in lowest else F.sum(name)
+
+    def so_far(name: str, partition: Sequence[str], ordering: Column) -> Column:
+        window = Window.partitionBy(*partition).orderBy(ordering)
+        return aggregate(name).over(window.rowsBetween(*EARLIER))
+
+    def combined(name: str, inside: Column, carry: Column) -> Column:
+        if name in lowest:
+            return F.least(inside, carry)
+        return F.coalesce(inside, F.lit(0)) + F.coalesce(carry, F.lit(0))
 
     per_slice = sliced.groupBy(group).agg(
-        *(F.sum(name).alias(name) for name in dict.fromkeys([*before, *after]))
+        *(aggregate(name).alias(name) for name in dict.fromkeys([*before, *after]))
     )
     carried = per_slice.select(
-        *group,
-        *(sum_so_far(name, keys, way(SLICE)).alias(f"_{total}") for name, total, way in totals),
+        *group, *(so_far(name, keys, way(SLICE)).alias(f"_{total}") for name, total, way in totals)
     )
     return sliced.join(carried, group).select(
         *(name for name in sliced.columns if name != SLICE),
         *(
-            (sum_so_far(name, group, way(order)) + F.col(f"_{total}")).alias(total)
+            combined(name, so_far(name, group, way(order)), F.col(f"_{total}")).alias(total)
             for name, total, way in totals
         ),
     )
@@ -66,8 +77,7 @@ def running_totals(
 def with_previous(sliced: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Add `previous`: the `order` value of the key's preceding row, null for its first.
 
-    `order` may be a struct and must be unique within a key. The slices can come from
-    `range_slices` or from any column that never falls as `order` rises.
+    `order` may be a struct and must be unique within a key.
     """
     group = [*keys, SLICE]
     slice_ends = sliced.groupBy(group).agg(F.max(order).alias("_end"))

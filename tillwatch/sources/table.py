@@ -312,6 +312,6 @@ class Table:
         return utc.date_of(self.spec.time_column)
 
     def _is_on(self, days: Collection[Day]) -> Column:
-        day = self._day()
-        listed = day.isin([known for known in days if known is not None])
-        return F.when(day.isNull(), None in days).otherwise(listed)
+        number = F.unix_date(self._day())
+        listed = number.isin([(day - utc.EPOCH.date()).days for day in days if day is not None])
+        return F.when(number.isNull(), None in days).otherwise(listed)

@@ -13,6 +13,7 @@ from tillwatch.operators import bloom, bursts, card_testing, users
 from tillwatch.operators.card_testing import TIME, Pattern
 from tillwatch.rules import CURRENT_RULES, Rules
 from tillwatch.schemas import DOUBLE, LONG, STRING, TIMESTAMP, TableSpec, required
+from tillwatch.sources.scratch import materialize
 from tillwatch.sources.warehouse import Warehouse
 from tillwatch.streaming.batches import CONTINUOUSLY, KeyedSink, start_batches
 
@@ -126,16 +127,16 @@ def start_card_testing(
     signals = warehouse.table(CARD_TESTING_SIGNALS)
     alerts = warehouse.table(CARD_TESTING_ALERTS)
     period = pattern.period()
-    reach = 1 + 2 * pattern.within // utc.DAY
-    shifts = [days * utc.DAY for days in range(-reach, reach + 1)]
+    reach = utc.DAY + 2 * pattern.within
 
     def update(batch: DataFrame, token: str) -> None:
         added = signals.append(card_testing.signals(batch, pattern), token)
         near = added.withColumn("period", F.explode(F.sequence(period - 1, period + 1)))
-        days = {day + shift for day in signals.days_written(token) for shift in shifts}
+        touched = signals.days_written(token)
+        days = {day for day in signals.days() if any(abs(day - new) <= reach for new in touched)}
         stored = signals.read(days).withColumn("period", period)
-        context = bloom.narrow_to(stored, near, ["user_id", "period"])
-        alerts.append(card_testing.alerts(context.drop("period"), pattern), token)
+        context = materialize(bloom.narrow_to(stored, near, ["user_id", "period"]).drop("period"))
+        alerts.append(card_testing.alerts(context, pattern), token)
 
     return start_batches(warehouse, "card-testing", silver, update, every)
 
