@@ -143,7 +143,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
             fields[pick.choice([*fields, "timestamp"])] = pick.choice([..., None, [1], "?", 7])
         name = sometimes(0.04, pick.choice([..., {}, 12, ""]), row["transaction_id"])
         text = payload(name, row["transaction_timestamp"], **fields)
-        return sometimes(0.05, pick.choice([None, "", "{}", text[:-9], text + "x", f"[{text}]"]), text)
+        damaged = pick.choice([None, "", "{}", text[:-9], text + "x", f"[{text}]"])
+        return sometimes(0.05, damaged, text)
 
     def with_repeats(rows: list[dict]) -> list[dict]:
         return rows + pick.choices(rows, k=len(rows) // 8) + [rows[0]] * 30

@@ -7,10 +7,13 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.made_up import at
+from tests import made_up
+from tests.made_up import HOUR, at, transaction
 from tillwatch import schemas
+from tillwatch.functions import enrichment, utc
 from tillwatch.operators import bloom, gold, messages, silver, skew
 from tillwatch.plans.inputs import Inputs
+from tillwatch.sources.hours import Hours
 
 
 @pytest.fixture
@@ -55,6 +58,21 @@ def test_a_lookback_reaches_the_parquet_scan(inputs, steps):
     assert "GreaterThanOrEqual(publish_time" in scan
 
 
+def test_the_load_time_reaches_the_parquet_scan(inputs, steps):
+    is_new = enrichment.loaded(lambda time: time > utc.instant(at("10:00")))
+    (scan,) = steps(inputs.silver().where(is_new), "Scan")
+    assert "GreaterThan(ingestion_timestamp" in scan
+
+
+def test_hours_that_are_done_are_not_scanned_again(spark, warehouse):
+    times = [at("22:10") + hours * HOUR for hours in range(5)]
+    stored = warehouse.silver.append(made_up.silver(spark, [transaction("t", t) for t in times]))
+    done = Hours.of(stored.where("hour_of_day IN (22, 23, 1)"), "transaction_timestamp")
+    others = done.read_others(warehouse.silver, at("22:05"))
+    assert sorted(row.hour_of_day for row in others.collect()) == [0, 2]
+    assert not any("event_date=2024-01-15" in name for name in others.inputFiles())
+
+
 def test_history_is_narrowed_without_being_shuffled(inputs, steps):
     narrowed = bloom.narrow_to(inputs.silver_core(), inputs.typed_bronze(), silver.ID)
     (shuffle,) = steps(narrowed, "Exchange")

@@ -112,7 +112,8 @@ def test_strict_catch_up_stamps_rows_with_the_run_that_commits_them(spark, wareh
         (payload("saved"), at("11:45")),
     )
     times = [at(clock) for clock in ("10:30", "11:00", "11:30", "12:00")]
-    runs = frame(spark, schemas.SCHEDULED_RUNS, [{"job_name": "silver", "run_time": t} for t in times])
+    due = [{"job_name": "silver", "run_time": time} for time in times]
+    runs = frame(spark, schemas.SCHEDULED_RUNS, due)
     report = rows_of(silver.catch_up_strictly(warehouse, runs).orderBy("run_time"))
     assert [(row["outcome"], row["rows_added"]) for row in report] == [
         ("failed", 0),
@@ -130,7 +131,8 @@ def test_typed_loads_account_for_every_row_and_can_be_repeated(spark, warehouse,
         added = silver.load_typed(warehouse, NOW)
     tables = (warehouse.typed_bronze, warehouse.dead_letters, warehouse.undecodable)
     assert sum(table.read().count() for table in tables) == topic.count()
-    unusable = warehouse.typed_bronze.read().count() - warehouse.typed_bronze.read().dropna().count()
+    typed = warehouse.typed_bronze.read()
+    unusable = typed.count() - typed.dropna().count()
     assert warehouse.typed_dead_letters.read().count() == unusable > 0
     assert added.isEmpty() and not warehouse.silver.read().isEmpty()
 
@@ -181,8 +183,8 @@ def test_an_interrupted_deduplication_loses_nothing(warehouse):
 
 
 def test_recategorizing_rewrites_only_days_that_change(spark, warehouse):
-    rows = [transaction("a", NOW, merchant="Walmart"), transaction("b", NOW), transaction("c", NOW + DAY)]
-    core = frame(spark, schemas.SILVER_CORE, rows)
+    rows = [transaction("a", NOW, merchant="Walmart"), transaction("b", NOW)]
+    core = frame(spark, schemas.SILVER_CORE, [*rows, transaction("c", NOW + DAY)])
     warehouse.silver.append(enrich(core, EARLIER_RULES))
     gold.rebuild(warehouse, rules=EARLIER_RULES)
     with crash_at("gold_merchant_analytics"):

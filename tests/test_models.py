@@ -85,6 +85,14 @@ def test_a_stored_model_scores_alike_and_ignores_flags(spark, awkward_dir, tmp_p
     assert all(0 < row["fraud_probability"] < 1 for row in rows_of(scored))
 
 
+def test_a_model_narrowed_to_a_batch_scores_it_alike(spark, awkward_dir, as_if_huge):
+    silver = Inputs(spark, awkward_dir).silver_core()
+    model, batch = FraudModel.train(silver), silver.where(F.col("user_id") == "hot")
+    narrowed = model.narrowed_to(batch)
+    assert narrowed.users.count == 1
+    assert_same(narrowed.score(batch), model.score(batch))
+
+
 @pytest.mark.parametrize("flags", [[], [False] * 5, [True] * 5, [True, False]])
 def test_training_succeeds_on_degenerate_rows(spark, flags):
     rows = [transaction("t", at("10:00"), is_fraud_candidate=flag) for flag in flags]
@@ -116,14 +124,17 @@ def test_risk_factors_reach_the_optimum(spark, data_dir, awkward_dir):
 
 
 def test_risk_factors_need_both_flags(spark):
-    assert risk_factors.odds_ratios(made_up.silver(spark, [transaction("t", at("10:00"))])).isEmpty()
+    unflagged = made_up.silver(spark, [transaction("t", at("10:00"))])
+    assert risk_factors.odds_ratios(unflagged).isEmpty()
 
 
 def test_segments_are_tight_and_stable(spark, data_dir):
     users = table(learned.user_spending_segments(spark, data_dir)).set_index("user_id").sort_index()
     silver = table(Inputs(spark, data_dir).silver())
     silver = silver.assign(size=np.log1p(silver.amount.abs()), night=silver.hour_of_day < 6)
-    exact = silver.groupby("user_id").agg(n=("size", "size"), s=("size", "mean"), h=("night", "mean"))
+    exact = silver.groupby("user_id").agg(
+        n=("size", "size"), s=("size", "mean"), h=("night", "mean")
+    )
     features = users[list(segments.FEATURES)]
     assert np.allclose(features, exact.assign(n=np.log(exact.n)))
 
@@ -162,7 +173,8 @@ def test_the_forecast_beats_the_mean(spark, data_dir):
 def test_later_rows_never_affect_the_forecast(spark, awkward_dir):
     silver, start = Inputs(spark, awkward_dir).silver(), learned.HOLD_OUT_FROM
     past = silver.where(F.col("transaction_timestamp") < start)
-    assert_same(*(forecast.hourly_volume(rows, start).drop("actual_count") for rows in (silver, past)))
+    both = (forecast.hourly_volume(rows, start).drop("actual_count") for rows in (silver, past))
+    assert_same(*both)
 
 
 def test_planted_anomalies_rank_first_for_their_own_reasons(spark):
@@ -174,7 +186,8 @@ def test_planted_anomalies_rank_first_for_their_own_reasons(spark):
         return row | changes
 
     rows = [usual("usual", f"user{user}", day) for user in range(10) for day in range(60)]
-    rows += [usual("dear", "user0", 70, amount=9000.0), usual("skipped", "user0", 71, amount=math.nan)]
+    rows += [usual("dear", "user0", 70, amount=9000.0)]
+    rows += [usual("skipped", "user0", 71, amount=math.nan)]
     rows += [usual("night", "user1", 0, transaction_timestamp=at("15:00") - 12 * HOUR)]
     rows += [usual("rush", "user2", 0, transaction_timestamp=at("17:30")) for _ in range(6)]
     ranked = rows_of(anomalies.anomaly_scores(made_up.silver(spark, rows)).orderBy("anomaly_rank"))
@@ -201,7 +214,9 @@ def test_suggestions_from_spelling_name_and_pattern(spark):
     habits |= {" wal MART": cafe, "Barbara": fuel, "": cafe}
     habits |= {f"Nameless{number}": (cafe, fuel)[number % 2] for number in range(10)}
     rows = [
-        transaction("t", at(clock) + day * DAY, merchant=name, amount=pick.lognormvariate(size, 0.3))
+        transaction(
+            "t", at(clock) + day * DAY, merchant=name, amount=pick.lognormvariate(size, 0.3)
+        )
         for name, (size, clock) in habits.items()
         for day in range(42)
     ]

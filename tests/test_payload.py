@@ -16,6 +16,7 @@ from tillwatch import schemas
 from tillwatch.operators import messages
 from tillwatch.plans.bronze import encode_messages
 from tillwatch.plans.inputs import Inputs
+from tillwatch.sources import kafka
 
 FIELDS = schemas.TRANSACTIONS.columns
 
@@ -146,12 +147,13 @@ def parse_in_python(text: str) -> dict | None:
 def test_randomly_damaged_payloads_parse_as_in_python(spark):
     pick = random.Random(3)
     sound = [payload(time=at("14:32:18.25")), payload(amount="-1.5e3", tags=[{"a": [1]}, "é"])]
+    damage = ["", *'{}[]",:\\ \n.-+eE019Zé']
     texts = []
     for _ in range(20_000):
         letters = list(pick.choice(sound))
         for _ in range(pick.choice([1, 1, 2, 3])):
             place = pick.randrange(len(letters) + 1)
-            letters[place : place + pick.randrange(2)] = pick.choice(["", *'{}[]",:\\ \n.-+eE019Zé'])
+            letters[place : place + pick.randrange(2)] = pick.choice(damage)
         texts.append("".join(letters))
 
     compared = 0
@@ -200,3 +202,19 @@ def test_attributes_read_back_as_the_map(spark):
     landed = rows_of(messages.to_bronze(frame(spark, schemas.MESSAGES, rows), "s"))
     texts = [row["attributes"] for row in landed]
     assert [text and json.loads(text) for text in texts] == [None, {}, dict(maps[2])]
+
+
+def test_kafka_records_become_messages(spark):
+    columns = "value binary, topic string, partition int, offset bigint, timestamp timestamp"
+    headers = [("transaction_id", b"a"), ("raw", b"\xff"), ("transaction_id", b"b"), ("none", None)]
+    records = spark.createDataFrame(
+        [(NOT_UTF8, "tills", 1, 7, at("10:00"), headers), (None, "tills", 0, 0, at("11:00"), None)],
+        f"{columns}, headers array<struct<key: string, value: binary>>",
+    )
+    found = kafka.deliveries(records)
+    schemas.MESSAGES.check(found.schema)
+    attributes = [("transaction_id", "a"), ("raw", "\N{REPLACEMENT CHARACTER}"), ("none", None)]
+    assert rows_of(found) == [
+        delivery("tills:1:7", NOT_UTF8, at("10:00")) | {"attributes": attributes},
+        delivery("tills:0:0", None, at("11:00")) | {"attributes": None},
+    ]

@@ -33,7 +33,9 @@ EDGES = [
     ("u11", 10.0, "amazon", "16:20:00", False, "Other", 0.1, SMALL),
 ]
 ROWS = [
-    transaction(user, at(clock), user_id=user, amount=amount, merchant=name, is_fraud_candidate=flag)
+    transaction(
+        user, at(clock), user_id=user, amount=amount, merchant=name, is_fraud_candidate=flag
+    )
     for user, amount, name, clock, flag, *_ in EDGES
 ]
 
@@ -52,8 +54,9 @@ def test_edges_of_the_rules(spark):
 
 
 def test_nan_fails_every_comparison(spark):
-    rows = [transaction("t", at("00:00"), amount=math.nan, is_fraud_candidate=f) for f in (True, False)]
-    assert derived(made_up.silver(spark, rows)) == [("E-commerce", 0.7, TOP), ("E-commerce", 0.1, TOP)]
+    row = transaction("t", at("00:00"), amount=math.nan)
+    both = made_up.silver(spark, [row | {"is_fraud_candidate": True}, row])
+    assert derived(both) == [("E-commerce", 0.7, TOP), ("E-commerce", 0.1, TOP)]
 
 
 def test_rules_are_settings(spark):

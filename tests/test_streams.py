@@ -88,7 +88,9 @@ ANY_ORDER = {
 
 
 @pytest.mark.parametrize("name", ANY_ORDER)
-def test_order_and_crashes_do_not_change_the_result(warehouse, feed, awkward_dir, monkeypatch, name):
+def test_order_and_crashes_do_not_change_the_result(
+    warehouse, feed, awkward_dir, monkeypatch, name
+):
     monkeypatch.setattr(KeyedSink, "BATCHES_PER_REWRITE", 2)
     start, read, tables = ANY_ORDER[name]
     rows = made_up.awkward_tables()["silver_core"]
@@ -118,9 +120,10 @@ def test_landing_neither_loses_nor_repeats_rows(warehouse, feed, awkward_dir):
 
 def test_silver_and_the_monitor_follow_the_stored_bronze(warehouse, feed):
     source = feed(schemas.MESSAGES)
+    cut_off = delivery("2", "{", at("10:01"))
     waves = [
-        [delivery("1", payload("a"), at("10:00")), delivery("2", "{", at("10:01"))],
-        [delivery("3", payload("a", amount=1), at("10:00") + 9 * DAY), delivery("2", "{", at("10:01"))],
+        [delivery("1", payload("a"), at("10:00")), cut_off],
+        [delivery("3", payload("a", amount=1), at("10:00") + 9 * DAY), cut_off],
     ]
     for wave in waves:
         source.send(wave)
@@ -225,7 +228,8 @@ def test_an_hour_is_written_once_after_its_deadline(warehouse, feed):
     catch_up(metrics.start_closed_merchant_hours, warehouse, enrich(source.stream))
     assert closed.read().isEmpty()
 
-    source.send([loaded("b", at("14:20"), deadline), loaded("c", at("14:30"), deadline + MICROSECOND)])
+    too_late = loaded("c", at("14:30"), deadline + MICROSECOND)
+    source.send([loaded("b", at("14:20"), deadline), too_late])
     for table in ("late_transactions", "closed_merchant_hours", "open_merchant_hours"):
         with crash_at(table, published=True):
             catch_up(metrics.start_closed_merchant_hours, warehouse, enrich(source.stream))

@@ -168,7 +168,8 @@ def test_only_own_files_are_ever_removed(spark, table, rows):
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = Path(scratch.shared_folder(spark).removeprefix("file:"))
     files = scratch.materialize(spark.range(3)).inputFiles()
-    assert files and all(Path(name.removeprefix("file://")).is_relative_to(shared) for name in files)
+    assert files
+    assert all(Path(name.removeprefix("file://")).is_relative_to(shared) for name in files)
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -48,3 +48,9 @@ def is_high_risk(rules: Rules = CURRENT_RULES) -> Column:
 def load_time() -> Column:
     """When a silver row was loaded; its own time stands in where that wasn't recorded."""
     return F.coalesce("ingestion_timestamp", "transaction_timestamp")
+
+
+def loaded(test: Callable[[Column], Column]) -> Column:
+    """`test(load_time())`, in a form that a Parquet scan can skip row groups by."""
+    recorded = F.col("ingestion_timestamp")
+    return test(recorded) | (recorded.isNull() & test(F.col("transaction_timestamp")))

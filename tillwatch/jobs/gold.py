@@ -7,8 +7,7 @@ early stays partial. `refresh`, `catch_up` and `repair` correct hours, and `rebu
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 from functools import partial
 from itertools import dropwhile
 
@@ -22,6 +21,7 @@ from tillwatch.operators.schedule import GOLD_LOOKBACK
 from tillwatch.parallel import together
 from tillwatch.rules import CURRENT_RULES, Rules
 from tillwatch.schemas import FRAUD_METRICS, MERCHANT_ANALYTICS, TableSpec
+from tillwatch.sources.hours import Hours
 from tillwatch.sources.scratch import cached, materialize_measured
 from tillwatch.sources.table import APPEND, Table
 from tillwatch.sources.warehouse import Warehouse
@@ -32,40 +32,6 @@ _ROLLUPS = {FRAUD_METRICS: gold.fraud_metrics, MERCHANT_ANALYTICS: gold.merchant
 _SILVER_VERSION = "silver-"
 
 
-@dataclass(frozen=True)
-class Hours:
-    """A set of hours, numbered from the epoch. It has at most 24 per day folder of a table."""
-
-    numbers: frozenset[int]
-
-    @classmethod
-    def of(cls, rows: DataFrame, time: str) -> Hours:
-        found = rows.select(utc.slot(time, utc.HOUR)).distinct().collect()
-        return cls(frozenset(number for (number,) in found))
-
-    def __bool__(self) -> bool:
-        return bool(self.numbers)
-
-    @property
-    def days(self) -> set[date]:
-        return {(utc.EPOCH + number * utc.HOUR).date() for number in self.numbers}
-
-    def read(self, table: Table) -> DataFrame:
-        """The table's rows in these hours."""
-        return self._read(table, "IN")
-
-    def replace(self, table: Table, rows: DataFrame, token: str | None = None) -> None:
-        """Put `rows` in place of the table's rows in these hours. Other days aren't written."""
-        table.replace_days(rows.unionByName(self._read(table, "NOT IN")), token)
-
-    def _read(self, table: Table, test: str) -> DataFrame:
-        numbered = table.read(self.days).withColumn(
-            "_hour", utc.slot(table.spec.time_column, utc.HOUR)
-        )
-        listed = ", ".join(map(str, sorted(self.numbers)))
-        return numbered.where(f"_hour {test} ({listed})").drop("_hour")
-
-
 def append_recent(
     warehouse: Warehouse,
     spec: TableSpec,
@@ -78,11 +44,15 @@ def append_recent(
     The run sees rows loaded by `run_time` that happened at or after `run_time - lookback`, future
     dates included. Returns the rows added.
     """
-    table = warehouse.table(spec)
+    silver, table = warehouse.silver, warehouse.table(spec)
     start = utc.in_utc(run_time) - lookback
-    seen = _loaded_by(warehouse.silver.read(since=start), run_time)
     written = table.read(since=start.replace(minute=0, second=0, microsecond=0))
-    return table.append(_ROLLUPS[spec](seen, rules).join(written, KEYS[spec], "left_anti"))
+    if spec == FRAUD_METRICS:
+        # A written hour is final here, so a run on schedule reads only its last hour of silver.
+        seen = _loaded_by(Hours.of(written, gold.HOUR).read_others(silver, start), run_time)
+        return table.append(gold.fraud_metrics(seen, rules))
+    rollup = gold.merchant_analytics(_loaded_by(silver.read(since=start), run_time), rules)
+    return table.append(rollup.join(written, KEYS[spec], "left_anti"))
 
 
 def rebuild(
@@ -119,8 +89,8 @@ def refresh_loaded_after(
     rules: Rules = CURRENT_RULES,
 ) -> None:
     """`refresh` for the silver rows loaded strictly after `last_run`."""
-    new_rows = warehouse.silver.read().where(enrichment.load_time() > utc.instant(last_run))
-    refresh(warehouse, new_rows, specs, rules)
+    is_new = enrichment.loaded(lambda time: time > utc.instant(last_run))
+    refresh(warehouse, warehouse.silver.read().where(is_new), specs, rules)
 
 
 def catch_up(warehouse: Warehouse, rules: Rules = CURRENT_RULES) -> None:
@@ -130,7 +100,7 @@ def catch_up(warehouse: Warehouse, rules: Rules = CURRENT_RULES) -> None:
     is repaired by the next call.
     """
     commits = warehouse.silver.commits()
-    token = f"{_SILVER_VERSION}{warehouse.silver.version()}"
+    token = f"{_SILVER_VERSION}{commits[-1].number if commits else 0}"
     behind: dict[int | None, list[TableSpec]] = {}
     for spec in BOTH:
         behind.setdefault(_covered_version(warehouse.table(spec)), []).append(spec)
@@ -170,7 +140,7 @@ def _covered_version(table: Table) -> int | None:
 
 
 def _loaded_by(silver: DataFrame, moment: datetime) -> DataFrame:
-    return silver.where(enrichment.load_time() <= utc.instant(moment))
+    return silver.where(enrichment.loaded(lambda time: time <= utc.instant(moment)))
 
 
 def _roll_up(

@@ -15,12 +15,12 @@ from tillwatch.parallel import together
 from tillwatch.sources.scratch import materialize
 
 TIME = "transaction_timestamp"
+SHOWN = ("transaction_id", "user_id", "merchant", "amount", TIME, "is_fraud_candidate")
 QUARTERS = range(4)
 RUSH = timedelta(minutes=10)
 # The weight, counted in rows, of the whole table's habits in a merchant's or user's own.
 PRIOR_ROWS = 5
 LEAST_VARIANCE = 0.01
-REASONS = ("amount_for_merchant", "amount_for_user", "time_of_day", "rush")
 
 
 def anomaly_scores(silver: DataFrame) -> DataFrame:
@@ -31,61 +31,65 @@ def anomaly_scores(silver: DataFrame) -> DataFrame:
     transactions beyond the user's usual pace. Rank 1 is the most unusual; equal scores share one.
     """
     rows = silver.where(is_finite("amount")).select(
-        "transaction_id",
-        "user_id",
-        "merchant",
-        "amount",
-        TIME,
-        "is_fraud_candidate",
+        *SHOWN,
         log_size("amount").alias("size"),
         F.floor(utc.hour_of_day(TIME) / 6).cast("int").alias("quarter"),
         utc.slot(TIME, RUSH).alias("slot"),
     )
-    in_quarter = [F.col("quarter") == quarter for quarter in QUARTERS]
-    mean, variance, *shares = (
-        value or 0.0
-        for value in rows.agg(
-            F.avg("size"), F.var_pop("size"), *(F.avg(hit.cast("int")) for hit in in_quarter)
-        ).first()
+    merchants, users, rushes = _habits(rows)
+    joined = join_lookup(rows, merchants, ["merchant"])
+    joined = join_lookup(joined, rushes, ["user_id", "slot"], "left", sized_by=rows)
+    joined = join_lookup(joined, users, ["user_id"], sized_by=rows)
+
+    usual_share = F.get("quarter_shares", F.col("quarter"))
+    surprises = {
+        "amount_for_merchant": _size_surprise("merchant"),
+        "amount_for_user": _size_surprise("user"),
+        "time_of_day": F.greatest(-F.log(len(QUARTERS) * usual_share), F.lit(0.0)),
+        "rush": _rush_surprise(),
+    }
+    named = (F.struct(F.col(name).alias("size"), F.lit(name).alias("name")) for name in surprises)
+    scored = joined.withColumns(surprises).select(
+        *SHOWN,
+        *surprises,
+        (F.rint(F.expr(" + ".join(surprises)) * 100) / 100).alias("anomaly_score"),
+        F.greatest(*named).getField("name").alias("main_reason"),
     )
+    return _with_rank(materialize(scored))
 
+
+def _habits(rows: DataFrame) -> list[Lookup]:
+    """What is usual per merchant and per user, and each user's slots with more than one row."""
     count = F.count("*")
+    in_quarter = [F.col("quarter") == quarter for quarter in QUARTERS]
+    overall = [F.avg("size"), F.var_pop("size"), *(F.avg(hit.cast("int")) for hit in in_quarter)]
+    mean, variance, *shares = (value or 0.0 for value in rows.agg(*overall).first())
 
     def smoothed(total: Column, prior: float) -> Column:
         return (total + PRIOR_ROWS * prior) / (count + PRIOR_ROWS)
 
     def sizes(name: str) -> list[Column]:
+        centre = smoothed(F.sum("size"), mean)
         spread = smoothed(F.var_pop("size") * count, variance) + LEAST_VARIANCE
-        return [smoothed(F.sum("size"), mean).alias(f"{name}_mean"), spread.alias(f"{name}_variance")]
+        return [centre.alias(f"{name}_mean"), spread.alias(f"{name}_variance")]
 
-    habits = F.array(*(smoothed(F.count_if(hit), s) for hit, s in zip(in_quarter, shares)))
+    own_shares = F.array(*(smoothed(F.count_if(hit), s) for hit, s in zip(in_quarter, shares)))
     active_slots = F.greatest(F.max("slot") - F.min("slot"), F.lit(utc.DAY // RUSH))
-    per_user = [habits.alias("habits"), (count / active_slots).alias("pace")]
+    per_user = [own_shares.alias("quarter_shares"), (count / active_slots).alias("pace")]
     crowded = rows.groupBy("user_id", "slot").agg(count.alias("crowd")).where(F.col("crowd") > 1)
-    merchants, users, rushes = together(
-        silver.sparkSession,
+    return together(
+        rows.sparkSession,
         lambda: Lookup.store(rows.groupBy("merchant").agg(*sizes("merchant"))),
         lambda: Lookup.store(rows.groupBy("user_id").agg(*sizes("user"), *per_user)),
         lambda: Lookup.store(crowded),
     )
-    joined = join_lookup(join_lookup(rows, merchants, ["merchant"]), users, ["user_id"])
-    joined = join_lookup(joined, rushes, ["user_id", "slot"], "left")
 
+
+def _rush_surprise() -> Column:
+    """The Poisson deviance of the slot's other rows from the user's pace, on a log scale."""
     others, pace = F.coalesce(F.col("crowd") - 1, F.lit(0)), F.col("pace")
-    surprises = (
-        _size_surprise("merchant"),
-        _size_surprise("user"),
-        F.greatest(-F.log(len(QUARTERS) * F.get("habits", F.col("quarter"))), F.lit(0.0)),
-        F.when(others > pace, F.log1p(others * F.log(others / pace) - others + pace)).otherwise(0.0),
-    )
-    strongest = F.greatest(*(F.struct(F.col(r).alias("v"), F.lit(r).alias("r")) for r in REASONS))
-    scored = joined.withColumns(dict(zip(REASONS, surprises))).select(
-        *rows.columns[:6],
-        *REASONS,
-        F.round(F.expr(" + ".join(REASONS)), 2).alias("anomaly_score"),
-        strongest.getField("r").alias("main_reason"),
-    )
-    return _with_rank(materialize(scored))
+    deviance = others * F.log(others / pace) - others + pace
+    return F.when(others > pace, F.log1p(deviance)).otherwise(0.0)
 
 
 def _size_surprise(name: str) -> Column:
@@ -97,6 +101,6 @@ def _size_surprise(name: str) -> Column:
 def _with_rank(scored: DataFrame) -> DataFrame:
     """Scores are logarithms rounded to two decimals, so only a few thousand can be distinct."""
     higher = Window.orderBy(F.desc("anomaly_score")).rowsBetween(*EARLIER)
-    rank = F.coalesce(F.sum("count").over(higher), F.lit(0)) + 1
-    ranks = scored.groupBy("anomaly_score").count().select("anomaly_score", rank.alias("anomaly_rank"))
+    rank = (F.coalesce(F.sum("count").over(higher), F.lit(0)) + 1).alias("anomaly_rank")
+    ranks = scored.groupBy("anomaly_score").count().select("anomaly_score", rank)
     return join_lookup(scored, ranks, ["anomaly_score"]).select(*scored.columns, "anomaly_rank")

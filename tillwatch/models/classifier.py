@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions import utc
 from tillwatch.functions.amounts import is_finite, log_size
+from tillwatch.operators import bloom
 from tillwatch.operators.skew import Lookup, join_lookup
 from tillwatch.parallel import together
 from tillwatch.sources.scratch import materialize
@@ -91,6 +92,17 @@ class FraudModel:
             *transactions.columns, probability.alias("fraud_probability")
         )
 
+    def narrowed_to(self, batch: DataFrame) -> FraudModel:
+        """A model that scores this batch alike, without shuffling all track records for it."""
+
+        def narrowed(records: Lookup, key: str) -> Lookup:
+            if records.fits_broadcast:
+                return records
+            return Lookup.store(bloom.narrow_to(records.rows, batch, [key]))
+
+        merchants, users = narrowed(self.merchants, "merchant"), narrowed(self.users, "user_id")
+        return FraudModel(merchants, users, self.intercept, self.weights)
+
     def save(self, path: str) -> None:
         """Store the model in a new folder."""
         spark = self.users.rows.sparkSession
@@ -153,8 +165,8 @@ def _size() -> Column:
 
 
 def _with_records(rows: DataFrame, merchants: Lookup, users: Lookup) -> DataFrame:
-    rows = join_lookup(rows, merchants, ["merchant"], "left")
-    return join_lookup(rows, users, ["user_id"], "left")
+    with_merchants = join_lookup(rows, merchants, ["merchant"], "left")
+    return join_lookup(with_merchants, users, ["user_id"], "left", sized_by=rows)
 
 
 def _signals(own_flagged: Column, own_expected: Column) -> dict[str, Column]:

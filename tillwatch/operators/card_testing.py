@@ -79,7 +79,7 @@ def alerts(rows: DataFrame, pattern: Pattern = Pattern()) -> DataFrame:
 
 
 def _phases(probes: DataFrame, pattern: Pattern) -> DataFrame:
-    """Two rows per probe: when it `starts` to count in its period, and when it `ends` in the next."""
+    """Two rows per probe: when it `starts` to count in its period, and `ends` in the next."""
     absent, period = F.lit(None).cast("timestamp"), pattern.period()
 
     def phase(number: Column, starts: Column, ends: Column) -> Column:

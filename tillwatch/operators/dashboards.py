@@ -42,7 +42,7 @@ def fraud_distribution(fraud_metrics: DataFrame) -> DataFrame:
         "label",
         "transactions",
     )
-    return slices.select("label", "transactions", F.try_divide("transactions", total).alias("share"))
+    return slices.withColumn("share", F.try_divide("transactions", total)).drop(total)
 
 
 def top_merchants_by_volume(merchant_analytics: DataFrame, count: int = 10) -> DataFrame:

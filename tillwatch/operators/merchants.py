@@ -16,6 +16,9 @@ from tillwatch.operators.skew import Lookup, join_lookup, repeated_join
 from tillwatch.rules import CURRENT_RULES, Rules
 from tillwatch.sources.scratch import materialize
 
+TIME = "transaction_timestamp"
+_USER_PERIOD = ["user_id", "period"]
+
 
 def spelling_key(merchant: Column) -> Column:
     """The name with A-Z in lower case and without spaces and underscores."""
@@ -151,57 +154,58 @@ def common_points_of_purchase(
     it, or the earliest one in the next period comes soon enough. To answer "elsewhere" for any
     merchant, two different merchants per user and period are enough.
     """
-    time = "transaction_timestamp"
-    keys = ["user_id", "period"]
-
-    def visits(flagged: bool) -> DataFrame:
-        rows = silver.where(F.col("is_fraud_candidate") == flagged)
-        return rows.groupBy("user_id", "merchant", utc.slot(time, within).alias("period")).agg(
-            F.unix_micros(F.min(time)).alias("first"), F.unix_micros(F.max(time)).alias("last")
-        )
-
-    def witness(period: Column, side: str, mark: Column) -> Column:
-        return F.struct(period.alias("period"), F.lit(side).alias("side"), mark.alias("mark"))
-
-    # On both sides the best witness has the lowest mark: minus the latest time, or the earliest.
-    sides = F.array(
-        witness(F.col("period"), "own", -F.col("last")),
-        witness(F.col("period") - 1, "next", F.col("first")),
-    )
-    place = F.row_number().over(Window.partitionBy(*keys, "side").orderBy("mark", "merchant"))
-    best = (
-        visits(True)
-        .select("user_id", "merchant", F.inline(sides))
-        .withColumn("place", place)
-        .where(F.col("place") <= 2)
-    )
-
-    def pick(side: str, position: int, name: str) -> Column:
-        chosen = (F.col("side") == side) & (F.col("place") == position)
-        return F.max(F.when(chosen, F.col(name))).alias(f"{side}_{name}{position}")
-
-    witnesses = best.groupBy(keys).agg(
-        *(
-            pick(side, position, name)
-            for side in ("own", "next")
-            for position, name in ((1, "merchant"), (1, "mark"), (2, "mark"))
-        )
-    )
+    rows = silver.withColumn("period", utc.slot(TIME, within))
+    purchases, flagged = rows.where("NOT is_fraud_candidate"), rows.where("is_fraud_candidate")
+    witnesses = _witnesses(_visits(flagged))
 
     def elsewhere(side: str) -> Column:
         is_other = F.col(f"{side}_merchant1") != F.col("merchant")
         return F.when(is_other, F.col(f"{side}_mark1")).otherwise(F.col(f"{side}_mark2"))
 
-    followed = (elsewhere("own") < -F.col("first")) | (
-        elsewhere("next") <= F.col("last") + utc.micros(within)
-    )
+    later_in_period = elsewhere("own") < -F.col("first")
+    soon_in_next = elsewhere("next") <= F.col("last") + utc.micros(within)
     customers = (
-        join_lookup(visits(False), witnesses, keys, "left")
+        join_lookup(_visits(purchases), witnesses, _USER_PERIOD, "left", sized_by=purchases)
         .groupBy("merchant", "user_id")
-        .agg(F.bool_or(followed).alias("affected"))
+        .agg(F.bool_or(later_in_period | soon_in_next).alias("affected"))
     )
     return customers.groupBy("merchant").agg(
         F.count("*").alias("customers"),
         F.count_if("affected").alias("affected_customers"),
         (F.count_if("affected") / F.count("*")).alias("affected_share"),
     )
+
+
+def _visits(rows: DataFrame) -> DataFrame:
+    """Per user, merchant and period, the `first` and `last` time in microseconds."""
+    return rows.groupBy(*_USER_PERIOD, "merchant").agg(
+        F.unix_micros(F.min(TIME)).alias("first"), F.unix_micros(F.max(TIME)).alias("last")
+    )
+
+
+def _witnesses(flagged_visits: DataFrame) -> DataFrame:
+    """Per user and period, the two best merchants of its `own` side and of the `next` period's.
+
+    On both sides the best has the lowest mark: minus its latest time, or its earliest time.
+    """
+
+    def witness(period: Column, side: str, mark: Column) -> Column:
+        return F.struct(period.alias("period"), F.lit(side).alias("side"), mark.alias("mark"))
+
+    def pick(side: str, place: int, name: str) -> Column:
+        chosen = (F.col("side") == side) & (F.col("place") == place)
+        return F.max(F.when(chosen, F.col(name))).alias(f"{side}_{name}{place}")
+
+    sides = F.array(
+        witness(F.col("period"), "own", -F.col("last")),
+        witness(F.col("period") - 1, "next", F.col("first")),
+    )
+    best_first = Window.partitionBy(*_USER_PERIOD, "side").orderBy("mark", "merchant")
+    needed = ((1, "merchant"), (1, "mark"), (2, "mark"))
+    return (
+        flagged_visits.select("user_id", "merchant", F.inline(sides))
+        .withColumn("place", F.row_number().over(best_first))
+        .where(F.col("place") <= 2)
+        .groupBy(_USER_PERIOD)
+        .agg(*(pick(side, *column) for side in ("own", "next") for column in needed))
+    )

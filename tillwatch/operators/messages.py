@@ -57,7 +57,7 @@ def undecodable(messages: DataFrame, subscription: str) -> DataFrame:
 
 
 def with_document(rows: DataFrame, text: Column, shape: str) -> DataFrame:
-    """Add `_document`: the text as the struct or map `shape` if it is one JSON object, else null."""
+    """Add `_document`: the text in the given `shape` if it is one JSON object, else null."""
     parsed = rows.withColumn("_parsed", payload.parse_with_checksum(text))
     document = payload.whole_object(text, F.col("_parsed"), shape)
     return parsed.select(*rows.columns, document.alias("_document"))

@@ -49,8 +49,8 @@ def rows_missing_from(rows: DataFrame, stored: DataFrame) -> DataFrame:
         "_done", F.explode(F.expr(f"sequence(0, _copies - 1, {COPIES_PER_TASK})"))
     )
     chunk_size = F.expr(f"CAST(least(_copies - _done, {COPIES_PER_TASK}) AS INT)")
-    spread = chunks.repartition(*columns, "_done")
-    return spread.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), chunk_size))).select(columns)
+    copy = F.explode(F.array_repeat(F.lit(0), chunk_size))
+    return chunks.repartition(*columns, "_done").withColumn("_copy", copy).select(columns)
 
 
 def most_frequent(name: str, count: str) -> Column:

@@ -126,8 +126,9 @@ def lookback_sweep(
         )
 
     index = _index_by_hour(times, utc.shifted("run_time", -max(lookbacks.values())))
+    near_runs = join_lookup(arrivals, index, ["_hour"], "left")
     findings = F.array(*map(finding, lookbacks)).alias("findings")
-    return join_lookup(arrivals, index, ["_hour"], "left").agg(findings).select(F.inline("findings"))
+    return near_runs.agg(findings).select(F.inline("findings"))
 
 
 def frozen_hours(

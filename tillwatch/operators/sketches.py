@@ -47,8 +47,8 @@ def hourly_user_sketches(silver: DataFrame, rules: Rules = CURRENT_RULES) -> Dat
 
 def distinct_users(sketches: DataFrame) -> DataFrame:
     """Estimated users per hour, per day and overall, from `hourly_user_sketches` alone."""
-    periods = sketches.withColumn("day", utc.slot_start(gold.HOUR, utc.DAY)).rollup("day", gold.HOUR)
-    estimates = periods.agg(
+    hours = sketches.withColumn("day", utc.slot_start(gold.HOUR, utc.DAY))
+    estimates = hours.rollup("day", gold.HOUR).agg(
         *(F.hll_sketch_estimate(F.hll_union_agg(kind)).alias(kind) for kind in USER_KINDS)
     )
     grain = F.when(F.isnull("day"), "all").when(F.isnull(gold.HOUR), "day").otherwise("hour")
@@ -62,7 +62,7 @@ def amount_quantiles(silver: DataFrame, rank_error: float = 0.0005) -> DataFrame
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     estimates = F.percentile_approx("amount", list(quantiles.values()), math.ceil(1 / rank_error))
     groups = (
-        silver.where(is_finite("amount"))
+        _in_few_tasks(silver.where(is_finite("amount")))
         .groupBy("merchant", "is_fraud_candidate")
         .agg(F.count("*").alias("transaction_count"), estimates.alias("estimates"))
     )
@@ -77,7 +77,7 @@ def heavy_users(silver: DataFrame, share: float = 0.002) -> DataFrame:
     three quarters of it separates the two for certain.
     """
     tracked, reported = math.ceil(32 / share), math.ceil(2 / share)
-    summary = silver.agg(
+    summary = _in_few_tasks(silver).agg(
         F.expr(f"approx_top_k(user_id, {reported}, {tracked})").alias("top"),
         F.count("*").alias("total_transactions"),
     )
@@ -88,6 +88,16 @@ def heavy_users(silver: DataFrame, share: float = 0.002) -> DataFrame:
     return users.where(F.col("estimated_transactions") >= cut)
 
 
+def _in_few_tasks(rows: DataFrame) -> DataFrame:
+    """Let the cluster's size, not the table's, set the number of tasks that scan the rows.
+
+    Each of them sends one sketch per group to the single task that merges that group.
+    """
+    spark = rows.sparkSession
+    shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.coalesce(max(2 * spark.sparkContext.defaultParallelism, shuffle_tasks))
+
+
 def id_filter(silver: DataFrame) -> DataFrame:
     """A Bloom filter of silver's ids, about 2 bytes each. Every row records its `blocks`."""
     ids = silver.agg(F.approx_count_distinct("transaction_id", 0.02)).first()[0]

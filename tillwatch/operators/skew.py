@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from tillwatch.sources.scratch import cached, materialize_measured
 
 BROADCAST_BYTES = 64 << 20
-ROWS_PER_TASK = 1_000_000
+ROWS_PER_TASK = 200_000
 # Hashes have a fixed width, so a limit on their number is a limit on their size.
 BROADCAST_HASHES = 2_000_000
 # A key right at the limit is counted this often, which estimates its size to about a tenth.
@@ -120,24 +120,29 @@ class Lookup:
 
 
 def join_lookup(
-    rows: DataFrame, lookup: Lookup | DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: Lookup | DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows` to a lookup by key without sending a busy key to a single task.
 
     A lookup that is small enough is broadcast. Otherwise the busy keys of `rows` are salted and
     their lookup rows replicated. A plain DataFrame is stored and measured first.
+
+    Finding the busy keys takes a pass over the rows. Where they are costly to compute, `sized_by`
+    names cheaper ones in which each key is at least as frequent, such as their source.
     """
     measured = lookup if isinstance(lookup, Lookup) else Lookup.store(lookup)
     if measured.fits_broadcast:
         return rows.join(F.broadcast(measured.rows), list(keys), how)
-    busy = BusyKeys(rows, keys, ROWS_PER_TASK)
+    busy = BusyKeys(rows if sized_by is None else sized_by, keys, ROWS_PER_TASK)
     return busy.join(busy.salted(rows), measured.rows, how)
 
 
 @contextmanager
-def repeated_join(
-    rows: DataFrame, keys: Sequence[str]
-) -> Iterator[Callable[[Lookup], DataFrame]]:
+def repeated_join(rows: DataFrame, keys: Sequence[str]) -> Iterator[Callable[[Lookup], DataFrame]]:
     """An inner `join_lookup` of the same rows to one lookup after another, as iterations need.
 
     For lookups too large to broadcast, the rows are salted, shuffled and sorted once and kept that

@@ -8,5 +8,7 @@ SELECT *,
     (epoch_us(transaction_timestamp) - epoch_us(lag(transaction_timestamp) OVER same)) / 1e6
         AS gap_seconds
 FROM charges
-WINDOW same AS (PARTITION BY user_id, merchant, amount ORDER BY transaction_timestamp, transaction_id)
+WINDOW same AS (
+    PARTITION BY user_id, merchant, amount ORDER BY transaction_timestamp, transaction_id
+)
 QUALIFY previous_transaction_id <> transaction_id AND gap_seconds <= 300

@@ -2,7 +2,7 @@ WITH RECURSIVE members AS (
     SELECT DISTINCT merchant, metric_timestamp, user_id
     FROM $enriched(silver_core)
     QUALIFY is_fraud_candidate
-        AND avg(CAST(is_fraud_candidate AS INT)) OVER (PARTITION BY merchant, metric_timestamp) >= 0.5
+        AND avg(is_fraud_candidate::INT) OVER (PARTITION BY merchant, metric_timestamp) >= 0.5
 ),
 links AS (
     SELECT DISTINCT one.user_id, other.user_id AS partner

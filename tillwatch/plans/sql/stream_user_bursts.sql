@@ -6,7 +6,8 @@ WITH marked AS (
     FROM silver_core
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY user_id ORDER BY transaction_timestamp) AS run
+    SELECT *,
+        count(*) FILTER (opens) OVER (PARTITION BY user_id ORDER BY transaction_timestamp) AS run
     FROM marked
 )
 SELECT user_id,

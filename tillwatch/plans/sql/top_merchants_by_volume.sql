@@ -6,6 +6,7 @@ WITH merchants AS (
     FROM $categorized(silver_core)
     GROUP BY merchant, merchant_category
 )
-SELECT row_number() OVER (ORDER BY isnan(total_volume), total_volume DESC, merchant) AS volume_rank, *
+SELECT row_number() OVER (ORDER BY isnan(total_volume), total_volume DESC, merchant) AS volume_rank,
+    *
 FROM merchants
 QUALIFY volume_rank <= 10

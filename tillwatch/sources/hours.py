@@ -1,0 +1,53 @@
+"""Reading and replacing single hours of a table that is kept by day."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from datetime import date, datetime
+
+from pyspark.sql import DataFrame
+
+from tillwatch.functions import utc
+from tillwatch.sources.table import Table
+
+
+@dataclass(frozen=True)
+class Hours:
+    """A set of hours, numbered from the epoch. It has at most 24 per day folder of a table."""
+
+    numbers: frozenset[int]
+
+    @classmethod
+    def of(cls, rows: DataFrame, time: str) -> Hours:
+        """The hours in which the rows' `time` column falls."""
+        found = rows.select(utc.slot(time, utc.HOUR)).distinct().collect()
+        return cls(frozenset(number for (number,) in found))
+
+    def __bool__(self) -> bool:
+        return bool(self.numbers)
+
+    @property
+    def days(self) -> set[date]:
+        return {(utc.EPOCH + number * utc.HOUR).date() for number in self.numbers}
+
+    def read(self, table: Table) -> DataFrame:
+        """The table's rows in these hours."""
+        return self._keep(table.read(self.days), table, inside=True)
+
+    def read_others(self, table: Table, since: datetime) -> DataFrame:
+        """The table's rows in all other hours, from `since`. The scan starts at the first such."""
+        first = (since - utc.EPOCH) // utc.HOUR
+        while first in self.numbers:
+            first += 1
+        start = max(since, utc.EPOCH + first * utc.HOUR)
+        return self._keep(table.read(since=start), table, inside=False)
+
+    def replace(self, table: Table, rows: DataFrame, token: str | None = None) -> None:
+        """Put `rows` in place of the table's rows in these hours. Other days aren't written."""
+        kept = self._keep(table.read(self.days), table, inside=False)
+        table.replace_days(rows.unionByName(kept), token)
+
+    def _keep(self, rows: DataFrame, table: Table, inside: bool) -> DataFrame:
+        listed = f"_hour IN ({', '.join(map(str, sorted(self.numbers)))})" if self else "false"
+        numbered = rows.withColumn("_hour", utc.slot(table.spec.time_column, utc.HOUR))
+        return numbered.where(listed if inside else f"NOT {listed}").drop("_hour")

@@ -22,4 +22,4 @@ def stream_payload_files(
 ) -> DataFrame:
     """The folder's lines as a stream with the columns `data` and `source_file`."""
     lines = file_stream(spark, files_per_batch).text(folder)
-    return lines.select(F.col("value").alias("data"), F.col("_metadata.file_path").alias("source_file"))
+    return lines.selectExpr("value AS data", "_metadata.file_path AS source_file")

@@ -147,7 +147,8 @@ class Table:
 
     def written_by(self, commits: Iterable[Commit]) -> DataFrame:
         """The rows that the given commits wrote, but for replaced days that were deleted since."""
-        return self._scan([(c, day) for c in commits for day in self._days_in(self.folder / c.name)])
+        parts = [(c, day) for c in commits for day in self._days_in(self.folder / c.name)]
+        return self._scan(parts)
 
     def days_written(self, token: str) -> set[Day]:
         """The days that the write with this token had rows for."""

@@ -4,17 +4,17 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch import schemas
 from tillwatch.functions import enrichment, utc
-from tillwatch.jobs.gold import Hours
 from tillwatch.operators import gold
 from tillwatch.parallel import together
 from tillwatch.rules import CURRENT_RULES, Rules
 from tillwatch.schemas import DOUBLE, LONG, STRING, TIMESTAMP, TableSpec, optional, required
+from tillwatch.sources.hours import Hours
 from tillwatch.sources.scratch import cached
 from tillwatch.sources.warehouse import Warehouse
 from tillwatch.streaming.batches import CONTINUOUSLY, skip_replayed, start_batches
@@ -106,27 +106,36 @@ def start_closed_merchant_hours(
     deadline = utc.shifted(gold.HOUR, utc.HOUR + grace)
 
     def update(batch: DataFrame, token: str) -> None:
-        clock = batch.agg(F.unix_micros(F.max(enrichment.load_time()))).first()[0]
-        if clock is None or still_open.has_token(token):
+        if still_open.has_token(token):
             return
         is_late = enrichment.load_time() > deadline
         if days := closed.days():
             # A row that arrives out of load order must not reopen what is written.
-            newest = closed.read([max(days)]).agg(F.unix_micros(F.max(gold.HOUR))).first()[0]
-            is_late |= F.unix_micros(gold.HOUR) <= newest
+            is_late |= F.unix_micros(gold.HOUR) <= _latest(closed.read([max(days)]), gold.HOUR)
 
         rows = gold.with_hour(batch)
         stacked = gold.merchant_hours(rows.where(~is_late)).unionByName(still_open.read())
-        is_closed = F.unix_micros(deadline) < clock
-        with cached(stacked.groupBy("merchant", gold.HOUR).agg(*gold.summed(*gold.TOTALS))) as hours:
+        totals = stacked.groupBy("merchant", gold.HOUR).agg(*gold.summed(*gold.TOTALS))
+        with cached(totals) as hours:
             # In this order, a replay finds the state it needs for each write that is still due.
-            together(warehouse.spark, lambda: late.append(rows.where(is_late), token), hours.count)
+            clock, _, _ = together(
+                warehouse.spark,
+                lambda: _latest(batch, enrichment.load_time()),
+                lambda: late.append(rows.where(is_late), token),
+                hours.count,
+            )
+            is_closed = F.lit(False) if clock is None else F.unix_micros(deadline) < clock
             closed.append(gold.merchant_analytics_from_totals(hours.where(is_closed), rules), token)
             still_open.replace(hours.where(~is_closed), token)
 
     return start_batches(warehouse, "closed-merchant-hours", silver, update, every)
 
 
+def _latest(rows: DataFrame, time: Column | str) -> int | None:
+    """The greatest time among the rows, in microseconds."""
+    return rows.agg(F.unix_micros(F.max(time))).first()[0]
+
+
 def start_rolling_fraud_rate(
     warehouse: Warehouse,
     silver: DataFrame,

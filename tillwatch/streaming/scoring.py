@@ -11,6 +11,7 @@ from tillwatch.models.classifier import FraudModel
 from tillwatch.operators import bloom, messages
 from tillwatch.parallel import together
 from tillwatch.schemas import BOOLEAN, DOUBLE, STRING, TIMESTAMP, TableSpec, required
+from tillwatch.sources.scratch import materialize
 from tillwatch.sources.warehouse import Warehouse
 from tillwatch.streaming.batches import CONTINUOUSLY, start_batches
 
@@ -46,12 +47,13 @@ def start_scoring(
     scores = warehouse.table(MESSAGE_SCORES)
 
     def score(arrivals: DataFrame, token: str) -> None:
-        new = messages.valid(messages.parse(arrivals), ["message_id", "publish_time"]).distinct()
+        valid = messages.valid(messages.parse(arrivals), ["message_id", "publish_time"])
+        new = distinct = materialize(valid.distinct())
         if not scores.is_blank():
-            same_days = scores.read(scores.days_of(arrivals))
-            scored = bloom.narrow_to(same_days, arrivals, ["message_id"])
-            new = new.join(scored, "message_id", "left_anti")
-        scores.append(model.score(new), token)
+            same_days = scores.read(scores.days_of(distinct))
+            scored = bloom.narrow_to(same_days, distinct, ["message_id"])
+            new = distinct.join(scored, "message_id", "left_anti")
+        scores.append(model.narrowed_to(distinct).score(new), token)
 
     def handle(batch: DataFrame, token: str) -> None:
         arrivals = messages.to_bronze(batch, subscription)
