@@ -17,6 +17,7 @@ from tillwatch.cli.choices import ANALYSES
 from tillwatch.cli.commands import COMMANDS, analyze
 from tillwatch.plans.inputs import Inputs
 
+# Made up for the tests, like the corrupted payloads among them.
 FIRST_MESSAGES = [
     delivery("1", payload("a", amount=600), at("14:00")),
     delivery("2", payload("b", merchant="Corner_Shop", is_fraud_candidate=True), at("14:50")),

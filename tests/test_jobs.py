@@ -1,4 +1,7 @@
-"""The batch jobs' effects on stored tables: lookbacks, reruns, crashes and repairs."""
+"""The batch jobs' effects on stored tables: lookbacks, reruns, crashes and repairs.
+
+All payments and corrupted payloads here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Streams across stops, crashes and rows that arrive in any order."""
+"""Streams across stops, crashes and rows that arrive in any order.
+
+All payments and corrupted payloads here are made up for the tests.
+"""
 
 from __future__ import annotations
 
@@ -22,7 +25,7 @@ from tillwatch.plans import statements, streams
 from tillwatch.plans.inputs import Inputs
 from tillwatch.sources.inputs import stream_declared
 from tillwatch.sources.payload_files import stream_payload_files, write_payload_files
-from tillwatch.streaming import alerts, ingest, medallion, metrics, scoring
+from tillwatch.streaming import alerts, batches, ingest, medallion, metrics, scoring
 from tillwatch.streaming.batches import UNTIL_CAUGHT_UP, KeyedSink
 
 STATEMENTS = statements.load_all()
@@ -106,6 +109,20 @@ def test_order_and_crashes_do_not_change_the_result(
     assert_matches_sql(read(warehouse), STATEMENTS[name], awkward_dir)
 
 
+def test_a_running_stream_clears_the_files_that_it_replaced(warehouse, feed, monkeypatch):
+    monkeypatch.setattr(batches, "KEEP_REPLACED", 0 * HOUR)
+    source, table = feed(schemas.SILVER_CORE), warehouse.table(metrics.ROLLING_FRAUD_RATE)
+    query = metrics.start_rolling_fraud_rate(warehouse, enrich(source.stream))
+    for number in (1, 2, 3, 4):
+        source.send([transaction("t", NOON)])
+        while table.version() < number:
+            query.processAllAvailable()
+    query.processAllAvailable()
+    query.stop()
+    assert len(table.unused_folders()) == 1
+    assert {row.transaction_count for row in table.read().collect()} == {4}
+
+
 def test_landing_neither_loses_nor_repeats_rows(warehouse, feed, awkward_dir):
     rows = made_up.awkward_tables()["topic_messages"]
     source = feed(schemas.MESSAGES)

@@ -160,6 +160,7 @@ def test_only_own_files_are_ever_removed(spark, table, rows):
     later_run.append(rows(("new", MONDAY), ("kept", TUESDAY)))
     later_run.drop_days([MONDAY.date()])
     later_run.remove_own_unused()
+    table.remove_own_unused()
     (left,) = later_run.unused_folders()
     assert texts(spark.read.parquet(left)) == ["old"]
     assert texts(table.read()) == ["kept"]

@@ -27,6 +27,8 @@ _VALUES = {
     "is_fraud_candidate": "(?:true|false)",
 }
 PATTERN = r"\A\{" + ", ?".join(f'"{key}": ?{value}' for key, value in _VALUES.items()) + r"\}\z"
+# How many quotes come before each value.
+_PLACES = dict(zip(_VALUES, (3, 7, 10, 13, 17, 20)))
 
 
 def matches(text: Column) -> Column:
@@ -39,13 +41,13 @@ def pieces(text: Column) -> Column:
     return F.when(matches(text), F.split(text, '"'))
 
 
-def values(cut: Column) -> dict[str, Column]:
-    """The typed value of each key, from a payload's `pieces`."""
-    return {
-        "transaction_id": cut[3],
-        "user_id": cut[7],
-        "amount": F.btrim(cut[10], F.lit(":, ")).cast("double"),
-        "merchant": cut[13],
-        "timestamp": cut[17].cast("timestamp"),
-        "is_fraud_candidate": cut[20].endswith("true}"),
-    }
+def value(cut: Column, key: str) -> Column:
+    """The key's typed value, from a payload's `pieces`."""
+    piece = cut[_PLACES[key]]
+    if key == "amount":
+        return F.btrim(piece, F.lit(":, ")).cast("double")
+    if key == "timestamp":
+        return piece.cast("timestamp")
+    if key == "is_fraud_candidate":
+        return piece.endswith("true}")
+    return piece

@@ -87,4 +87,4 @@ def weekday(time: Column | str) -> Column:
 
 def weekday_name(number: Column) -> Column:
     """The full English name of a `weekday` number."""
-    return F.get(F.array(*map(F.lit, WEEKDAYS)), number.cast("int"))
+    return F.get(F.expr(f"array{WEEKDAYS}"), number.cast("int"))

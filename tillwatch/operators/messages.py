@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,30 +64,29 @@ def with_document(rows: DataFrame, text: Column, shape: str) -> DataFrame:
     return parsed.select(*rows.columns, document.alias("_document"))
 
 
-def _with_fields(
-    rows: DataFrame, source: str, columns: dict[str, str], is_object: str | None
-) -> DataFrame:
-    """Add the typed value of each key in `columns`, by the shortcut or else by the parser."""
-    text, pieces, document = F.col(source), F.col("_pieces"), F.col("_document")
-    is_usual, usual = pieces.isNotNull(), usual_layout.values(pieces)
+def _with_readings(rows: DataFrame, source: str, keys: Iterable[str]) -> DataFrame:
+    """Add the `_pieces` of a text in the usual layout, and the `_document` of any other."""
+    text = F.col(source)
     cut = rows.withColumn("_pieces", usual_layout.pieces(text))
-    shape = f"struct<{', '.join(f'{key}: string' for key in columns)}>"
-    texts = with_document(cut, F.when(~is_usual, text), shape)
-    fields = {}
-    for key, name in columns.items():
-        convert = _TYPED_KEYS.get(key)
-        parsed = convert(document[key]) if convert else payload.as_name(document[key], key, text)
-        fields[name] = F.when(is_usual, usual[key]).otherwise(parsed)
-    if is_object:
-        fields[is_object] = is_usual | document.isNotNull()
-    return with_pinned(texts, fields).select(*rows.columns, *fields)
+    fields = ", ".join(f"{key}: string" for key in keys)
+    return with_document(cut, F.when(F.isnull("_pieces"), text), f"struct<{fields}>")
+
+
+@cache
+def _field(source: str, key: str) -> Column:
+    """The key's typed value, from either reading. Streams need it anew for every batch."""
+    pieces, raw = F.col("_pieces"), F.col("_document")[key]
+    convert = _TYPED_KEYS.get(key)
+    parsed = convert(raw) if convert else payload.as_name(raw, key, F.col(source))
+    return F.when(pieces.isNotNull(), usual_layout.value(pieces, key)).otherwise(parsed)
 
 
 def with_transaction_id(
     rows: DataFrame, source: str = "data", name: str = "transaction_id"
 ) -> DataFrame:
-    """Add only the id that `parse` would find in the `source` text, at a fraction of the cost."""
-    return _with_fields(rows, source, {"transaction_id": name}, None)
+    """Add only the id that `parse` would find in the `source` text."""
+    read = _with_readings(rows, source, ["transaction_id"])
+    return with_pinned(read, {name: _field(source, "transaction_id")}).select(*rows.columns, name)
 
 
 def parse(rows: DataFrame) -> DataFrame:
@@ -95,10 +95,13 @@ def parse(rows: DataFrame) -> DataFrame:
     A field that is missing, null, nested or ill-formed is null. The reason names the first
     fault, in wire order, and is null for a valid payload. No payload fails the query.
     """
-    fields = _with_fields(rows, "data", PAYLOAD_COLUMNS, "_is_object")
-    faults = [(~F.col("_is_object"), MALFORMED)]
+    fields = {name: _field("data", key) for key, name in PAYLOAD_COLUMNS.items()}
+    fields["_malformed"] = F.isnull("_pieces") & F.isnull("_document")
+    faults = [(F.col("_malformed"), MALFORMED)]
     faults += [(F.isnull(name), f"invalid_{key}") for key, name in PAYLOAD_COLUMNS.items()]
-    return fields.withColumn("reject_reason", first_match(faults)).drop("_is_object")
+    typed = with_pinned(_with_readings(rows, "data", PAYLOAD_COLUMNS), fields)
+    judged = typed.withColumn("reject_reason", first_match(faults))
+    return judged.drop("_pieces", "_document", "_malformed")
 
 
 def judge_typed(typed_bronze: DataFrame) -> DataFrame:

@@ -5,9 +5,9 @@ mode can't tell a retry from new data. So each write goes to a hidden folder fir
 published by one rename:
 
     silver_transactions/
-        commit=0000000001.append./event_date=2026-03-29/part-00000.parquet
+        commit=0000000001.append/event_date=2026-03-29/part-00000.parquet
         commit=0000000002.append.<token>/event_date=2026-03-29/part-00000.parquet
-        commit=0000000003.days./event_date=2026-03-28/part-00000.parquet
+        commit=0000000003.days/event_date=2026-03-28/part-00000.parquet
 
 Spark writes and reads all files; this module only picks the folders, namely those that no later
 commit has replaced. It needs atomic folder renames, as Structured Streaming's checkpoints do.
@@ -50,16 +50,16 @@ class Commit(NamedTuple):
 
     number: int
     action: str
-    token: str
+    token: str = ""
 
     @property
     def name(self) -> str:
-        return f"commit={self.number:010d}.{self.action}.{self.token}"
+        return f"commit={self.number:010d}.{self.action}.{self.token}".rstrip(".")
 
     @classmethod
     def from_name(cls, name: str) -> Commit:
-        number, action, token = name.removeprefix("commit=").split(".")
-        return cls(int(number), action, token)
+        number, *rest = name.removeprefix("commit=").split(".")
+        return cls(int(number), *rest)
 
 
 def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -92,6 +92,7 @@ class Table:
         self.folder = Folder(spark, path)
         self._history = history
         self._days_by_commit: dict[Commit, list[Day]] = {}
+        self._own_commits: list[Commit] = []
         self._own_parts: set[tuple[Commit, Day]] = set()
 
     def with_extra(self, *fields: StructField) -> Table:
@@ -156,7 +157,7 @@ class Table:
 
     def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The appended rows as a stream. Rewrites and adopted history are not part of it."""
-        appends = f"{self.folder.path}/commit=*.{APPEND}.*"
+        appends = f"{self.folder.path}/commit=*[0-9].{APPEND}*"
         return stream_declared(self.spark, appends, self.spec, files_per_batch)
 
     def append(self, rows: DataFrame, token: str | None = None) -> DataFrame:
@@ -202,13 +203,13 @@ class Table:
         return [folder.path for folder in folders if folder.exists()]
 
     def remove_own_unused(self, as_of: int | None = None) -> None:
-        """Delete the unused folders that this very object wrote, and never any other.
+        """Delete the folders that this very object both wrote and replaced, and never any other.
 
         With `as_of`, only those that were unused at that version already, which spares the
         readers that started since.
         """
-        commits = [commit for commit in self.commits() if as_of is None or commit.number <= as_of]
-        for part in self._own_parts.intersection(self._unused(commits)):
+        own = [commit for commit in self._own_commits if as_of is None or commit.number <= as_of]
+        for part in self._own_parts.intersection(self._unused(sorted(own))):
             self._folder(*part).remove()
             self._own_parts.discard(part)
 
@@ -246,6 +247,7 @@ class Table:
         except Exception:
             staging.remove()
             raise
+        self._own_commits.append(commit)
         self._own_parts.update((commit, day) for day in self._days(commit))
         return commit
 
