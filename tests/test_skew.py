@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tests import made_up
 from tests.compare import assert_matches_sql, assert_same, rows_of
-from tests.made_up import MINUTE, at, transaction
-from tillwatch.operators import ordered, skew, users
+from tests.made_up import MICROSECOND, MINUTE, at, transaction
+from tillwatch.operators import card_testing, ordered, skew, users
 from tillwatch.operators.components import connected_components
 from tillwatch.plans import statements
 from tillwatch.plans.inputs import Inputs
@@ -43,6 +43,22 @@ def test_deviations_of_large_close_amounts_do_not_cancel(spark, busy_above):
     assert found["history_stddev"] == pytest.approx((12 * 0.25**2 / 11) ** 0.5, rel=1e-6)
 
 
+def test_card_testing_with_dense_probes_under_few_ids(spark, tmp_path, as_if_huge):
+    pick = random.Random(8)
+    rows = [
+        transaction(
+            f"t{pick.randrange(12)}",
+            at("23:30") + pick.randrange(60) * MINUTE + pick.choice([-1, 0, 0, 1]) * MICROSECOND,
+            user_id=pick.choice("aaab"),
+            amount=pick.choice([1.0, 1.5, 900.0]),
+        )
+        for _ in range(300)
+    ]
+    folder = made_up.write_folder(tmp_path, {"silver_core": rows + rows[:40]})
+    found = card_testing.alerts(Inputs(spark, folder).silver_core())
+    assert_matches_sql(found, statements.load_all()["stream_probe_then_purchase"], folder)
+
+
 def hot_rows(spark):
     """900 rows, a third of them identical."""
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id"))

@@ -11,12 +11,10 @@ from pyspark.sql import functions as F
 from tillwatch.functions import utc
 from tillwatch.functions.amounts import is_finite
 from tillwatch.operators import ordered
-from tillwatch.operators.skew import join_lookup
 
 TIME = "transaction_timestamp"
 KEY = ["transaction_id", "user_id", TIME, "amount"]
-# Times have microseconds, so a slice this long holds a million distinct instants at most.
-SLICE_LENGTH = timedelta(seconds=1)
+_USER_PERIOD = ["user_id", "period"]
 
 
 @dataclass(frozen=True)
@@ -46,47 +44,46 @@ def alerts(rows: DataFrame, pattern: Pattern = Pattern()) -> DataFrame:
     """Each distinct purchase with the number of ids that probed before it, and the earliest time.
 
     Probes aren't paired with purchases. Time is cut into periods of length `within`, and a probe
-    counts from just after its time to the end of its period, then in the next period until it
-    expires. Running totals over one user's period give what counts at each purchase.
+    counts from its time to the end of its period, then in the next period until it expires.
+    Running totals over one user's period give what counts at each purchase.
     """
-    purchases = rows.where(pattern.is_purchase())
-    phases = _phases(rows.where(pattern.is_probe()), pattern)
-    events = purchases.select(
-        "user_id", pattern.period().alias("period"), TIME, F.lit(True).alias("purchased")
-    )
+    distinct = signals(rows, pattern).withColumn("period", pattern.period())
+    phases = _phases(distinct.where(pattern.is_probe()), pattern)
+    events = distinct.where(pattern.is_purchase())
     for more in (_id_events(phases, pattern), _time_events(phases)):
         events = events.unionByName(more, allowMissingColumns=True)
-    instants = events.groupBy("user_id", "period", TIME).agg(
-        *(F.count_if(name).alias(name) for name in ("purchased", "started", "ending")),
-        *(F.min(name).alias(name) for name in ("recent", "expiring")),
-    )
+
+    # At one instant purchases come first: a probe that starts then doesn't count yet, and one
+    # that ends then still does.
+    place = F.struct(TIME, F.isnull("amount").alias("of_probe"), "transaction_id", "amount")
+    placed = events.withColumn("place", place).drop(TIME, "transaction_id", "amount")
     totals = ordered.running_totals(
-        instants.withColumn(ordered.SLICE, utc.slot(TIME, SLICE_LENGTH)),
-        ["user_id", "period"],
-        TIME,
+        ordered.range_slices(placed, *_USER_PERIOD, "place"),
+        _USER_PERIOD,
+        "place",
         before=["started", "recent"],
         after=["ending", "expiring"],
         lowest=["recent", "expiring"],
     )
-    probed = totals.where("purchased > 0").selectExpr(
+    counted = totals.selectExpr(
         "user_id",
-        TIME,
-        "started_before + started + ending + ending_after AS probe_count",
-        "least(recent_before, recent, expiring, expiring_after) AS first_probe_at",
+        "place.*",
+        "started_before + ending_after AS probe_count",
+        "least(recent_before, expiring_after) AS first_probe_at",
     )
-    found = join_lookup(purchases.select(KEY), probed.where("probe_count > 0"), ["user_id", TIME])
-    return found.select(*KEY, "probe_count", "first_probe_at").distinct()
+    probed = counted.where("NOT of_probe AND probe_count > 0")
+    return probed.select(*KEY, "probe_count", "first_probe_at")
 
 
 def _phases(probes: DataFrame, pattern: Pattern) -> DataFrame:
     """Two rows per probe: when it `starts` to count in its period, and `ends` in the next."""
-    absent, period = F.lit(None).cast("timestamp"), pattern.period()
+    absent, period = F.lit(None).cast("timestamp"), F.col("period")
 
     def phase(number: Column, starts: Column, ends: Column) -> Column:
         return F.struct(number.alias("period"), starts.alias("starts"), ends.alias("ends"))
 
     both = F.array(
-        phase(period, utc.shifted(TIME, timedelta(microseconds=1)), absent),
+        phase(period, F.col(TIME), absent),
         phase(period + 1, absent, utc.shifted(TIME, pattern.within)),
     )
     return probes.select("user_id", "transaction_id", F.col(TIME).alias("probed"), F.inline(both))
@@ -95,28 +92,28 @@ def _phases(probes: DataFrame, pattern: Pattern) -> DataFrame:
 def _id_events(phases: DataFrame, pattern: Pattern) -> DataFrame:
     """The instants at which an id has `started` to count, or is `ending`, in a period.
 
-    An id that probed in both periods must count once. If that leaves no break, it starts with the
-    period and doesn't end.
+    An id that probed in both periods must count once. If that leaves no break, it starts before
+    the period and doesn't end.
     """
-    per_id = phases.groupBy("user_id", "period", "transaction_id").agg(
-        F.min("starts").alias("starts"), F.max("ends").alias("ends")
-    )
-    starts, ends = F.col("starts"), F.col("ends")
-    period_start = F.timestamp_micros(F.col("period") * utc.micros(pattern.within))
-    edges = F.when(starts <= ends, F.array(period_start)).otherwise(F.array(starts, ends))
+    keys = [*_USER_PERIOD, "transaction_id"]
+    starts, ends = F.min("starts"), F.max("ends")
+    unbroken = F.array(utc.shifted(starts, -pattern.within))
+    edges = F.when(starts <= ends, unbroken).otherwise(F.array(starts, ends))
     return (
-        per_id.select("user_id", "period", F.posexplode(edges).alias("edge", TIME))
+        phases.groupBy(keys)
+        .agg(edges.alias("edges"))
+        .select(*keys, F.posexplode("edges").alias("ending", TIME))
         .where(F.isnotnull(TIME))
-        .selectExpr("user_id", "period", TIME, "edge = 0 AS started", "edge = 1 AS ending")
+        .withColumn("started", 1 - F.col("ending"))
     )
 
 
 def _time_events(phases: DataFrame) -> DataFrame:
     """Each probe's time: as `recent` where it starts to count, and as `expiring` where it ends."""
     return phases.select(
-        "user_id",
-        "period",
+        *_USER_PERIOD,
+        "transaction_id",
         F.coalesce("starts", "ends").alias(TIME),
-        F.when(F.isnotnull("starts"), F.col("probed")).alias("recent"),
+        F.col("starts").alias("recent"),
         F.when(F.isnotnull("ends"), F.col("probed")).alias("expiring"),
     )

@@ -39,9 +39,9 @@ def running_totals(
 ) -> DataFrame:
     """Add `<name>_before` and `<name>_after`: sums over the key's strictly earlier or later rows.
 
-    The names in `lowest` get the minimum instead. `order` must be unique within a key, and keys
-    not null. Totals are only ever added, never subtracted, so a NaN or a huge value spoils no
-    total that it isn't part of.
+    The names in `lowest` get the minimum instead. Rows that tie in `order` follow each other in
+    any order, and keys must not be null. Totals are only ever added, never subtracted, so a NaN or
+    a huge value spoils no total that it isn't part of.
     """
     group = [*keys, SLICE]
     totals = [(name, f"{name}_before", F.asc) for name in before]
