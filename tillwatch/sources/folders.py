@@ -19,6 +19,11 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}", self)
 
+    @property
+    def uri(self) -> str:
+        """The absolute, percent-encoded address, with the scheme of its file system."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
+
     def names(self, prefix: str = "") -> list[str]:
         """The sorted names in the folder that start with `prefix`; none if it doesn't exist."""
         if not self.exists():
