@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
+from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from tillwatch.sources.folders import Folder
 
@@ -28,16 +29,36 @@ def crash_at(table_name: str, published: bool = False) -> Iterator[None]:
         yield
 
 
-@contextmanager
-def overtaken_by(other_job: Callable[[], object]) -> Iterator[None]:
+def overtaken_by(other_job: Callable[[], object]) -> AbstractContextManager[None]:
     """Run the other job when the block's first write has stored its files but isn't final yet."""
-    write = DataFrameWriter.parquet
+    return right_after(DataFrameWriter, "parquet", other_job)
+
+
+@contextmanager
+def right_after(owner: type, method: str, other_job: Callable[[], object]) -> Iterator[None]:
+    """Run the other job just after the block's first call of the method has returned."""
+    original = getattr(owner, method)
 
-    def slow_write(writer: DataFrameWriter, path: str) -> None:
+    def followed(*arguments, **options) -> object:
         patch.undo()
-        write(writer, path)
+        result = original(*arguments, **options)
         other_job()
+        return result
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(DataFrameWriter, "parquet", slow_write)
+        patch.setattr(owner, method, followed)
+        yield
+
+
+@contextmanager
+def unreadable(rows: DataFrame) -> Iterator[None]:
+    """Spoil the rows' files within the block, so that a job which reads them fails."""
+    files = [Path(name.removeprefix("file://")) for name in rows.inputFiles()]
+    contents = [file.read_bytes() for file in files]
+    for file, content in zip(files, contents):
+        file.write_bytes(bytes(len(content)))
+    try:
         yield
+    finally:
+        for file, content in zip(files, contents):
+            file.write_bytes(content)

@@ -11,9 +11,10 @@ from tests import made_up
 from tests.made_up import HOUR, at, transaction
 from tillwatch import schemas
 from tillwatch.functions import enrichment, utc
-from tillwatch.operators import bloom, gold, messages, silver, skew
+from tillwatch.operators import bloom, gold, messages, silver, sketches, skew
+from tillwatch.operators.hours import Hours
 from tillwatch.plans.inputs import Inputs
-from tillwatch.sources.hours import Hours
+from tillwatch.sources.known_ids import known_among
 
 
 @pytest.fixture
@@ -41,9 +42,10 @@ def test_filtering_parsed_rows_does_not_repeat_the_parse(inputs, steps):
 
 
 def test_copies_of_an_id_are_reduced_before_the_shuffle(inputs, steps):
-    first = silver.first_messages(messages.parse(inputs.bronze()))
+    first = silver.first_arrivals(messages.parse(inputs.bronze()))
     partial, shuffle, _ = steps(first, r"\w+Aggregate|Exchange|Window")
     assert "partial_min" in partial and shuffle.startswith("Exchange")
+    assert "data#" not in partial
 
 
 def test_fraud_metrics_take_one_narrow_scan_and_no_join(inputs, steps):
@@ -64,13 +66,49 @@ def test_the_load_time_reaches_the_parquet_scan(inputs, steps):
     assert "GreaterThan(ingestion_timestamp" in scan
 
 
-def test_hours_that_are_done_are_not_scanned_again(spark, warehouse):
+def test_hours_that_are_done_are_not_scanned_again(spark, warehouse, steps):
     times = [at("22:10") + hours * HOUR for hours in range(5)]
     stored = warehouse.silver.append(made_up.silver(spark, [transaction("t", t) for t in times]))
     done = Hours.of(stored.where("hour_of_day IN (22, 23, 1)"), "transaction_timestamp")
-    others = done.read_others(warehouse.silver, at("22:05"))
+    others = done.outside(stored, "transaction_timestamp")
+    (scan,) = steps(others, "Scan")
+    assert "LessThan(transaction_timestamp" in scan
     assert sorted(row.hour_of_day for row in others.collect()) == [0, 2]
-    assert not any("event_date=2024-01-15" in name for name in others.inputFiles())
+
+
+@pytest.mark.parametrize("adopted", [True, False])
+def test_the_hours_of_a_refresh_reach_the_parquet_scan(inputs, steps, adopted):
+    table = inputs.warehouse(*[schemas.SILVER] * adopted).silver
+    if not adopted:
+        table.append(inputs.silver())
+    hours = Hours.of(inputs.silver().where("hour_of_day = 12"), "transaction_timestamp")
+    (scan,) = steps(table.snapshot().read_hours(hours), "Scan")
+    assert "GreaterThanOrEqual(transaction_timestamp" in scan
+    assert "LessThan(transaction_timestamp" in scan
+
+
+def test_scattered_hours_are_exact_without_a_list_in_the_plan(spark, steps):
+    rows = spark.range(-100_000, 200_000).selectExpr("id", "timestamp_seconds(id * 3600) AS time")
+    hours = Hours.of(rows.where("id % 3 = 0"), "time")
+    inside, outside = hours.inside(rows, "time"), hours.outside(rows, "time")
+    assert len("".join(steps(inside, "") + steps(outside, ""))) < 30_000
+    assert inside.selectExpr("count(*)", "count_if(id % 3 = 0)").first() == (100_000, 100_000)
+    assert outside.selectExpr("count(*)", "count_if(id % 3 = 0)").first() == (200_000, 0)
+
+
+def test_a_load_too_large_for_the_filter_shuffles_only_itself(inputs, steps):
+    held = inputs.warehouse(schemas.SILVER).silver.snapshot()
+    batch = inputs.typed_bronze().select(silver.ID)
+    known = known_among(held, batch, count=10**10)
+    index, own = steps(known, "Scan")
+    (shuffle,) = steps(known, "Exchange")
+    assert "Bucketed: true" in index and re.search(r"transaction_id#\d+", own)[0] in shuffle
+    assert sorted(known.collect()) == sorted(batch.intersect(held.read().select(silver.ID)).collect())
+
+
+@pytest.mark.parametrize("estimate", [sketches.heavy_users, sketches.amount_quantiles])
+def test_sketches_scan_at_full_width(inputs, steps, estimate):
+    assert not steps(estimate(inputs.silver_core()), "Coalesce")
 
 
 def test_history_is_narrowed_without_being_shuffled(inputs, steps):

@@ -8,11 +8,12 @@ from __future__ import annotations
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests import made_up
 from tests.compare import assert_same, rows_of
-from tests.faults import crash_at
+from tests.faults import crash_at, unreadable
 from tests.made_up import DAY, HOUR, MICROSECOND, MINUTE, NOT_UTF8, at, frame, payload, transaction
 from tillwatch import EARLIER_RULES, Warehouse, schemas
 from tillwatch.jobs import bronze, gold, medallion, silver, upkeep
@@ -20,6 +21,7 @@ from tillwatch.operators import bloom
 from tillwatch.operators import gold as rollups
 from tillwatch.operators.silver import enrich
 from tillwatch.plans.inputs import Inputs
+from tillwatch.sources.table import ConcurrentWrite, Snapshot
 
 NOW = at("15:00")
 
@@ -65,7 +67,7 @@ def test_the_first_valid_message_wins(warehouse):
     assert values(silver.backfill(warehouse, NOW), "amount") == [3.0]
 
 
-@pytest.mark.parametrize("filter_blocks", [1, 100])
+@pytest.mark.parametrize("filter_blocks", [0, 1, 100])
 def test_overlapping_runs_add_nothing_twice(warehouse, monkeypatch, filter_blocks):
     monkeypatch.setattr(bloom, "BROADCAST_BLOCKS", filter_blocks)
     add_silver(warehouse, transaction("old", NOW - 30 * DAY))
@@ -89,11 +91,16 @@ def test_all_or_nothing_drops_messages_without_an_id_and_fails_on_other_faults(w
     assert values(warehouse.silver.read()) == ["a", "a"]
 
 
-def test_ids_older_than_the_memory_are_loaded_again(warehouse):
-    loads = {"recent": NOW - DAY, "forgotten": NOW - DAY - MICROSECOND, "undated": None}
-    add_silver(warehouse, *(transaction(n, NOW, ingestion_timestamp=t) for n, t in loads.items()))
-    add_bronze(warehouse, *((payload(name), NOW) for name in loads))
-    assert values(silver.load(warehouse, NOW, policy=silver.Policy(remember=DAY))) == ["forgotten"]
+def test_the_id_index_follows_appends_and_rewrites(warehouse, monkeypatch):
+    monkeypatch.setattr(bloom, "BROADCAST_BLOCKS", 0)
+    ancient = add_silver(warehouse, transaction("ancient", NOW - 999 * DAY))
+    add_bronze(warehouse, *((payload(name), NOW) for name in ("ancient", "a")))
+    assert values(silver.load(warehouse, NOW)) == ["a"]
+    add_bronze(warehouse, (payload("b"), NOW))
+    with unreadable(ancient):
+        assert values(silver.load(warehouse, NOW)) == ["b"]
+    warehouse.silver.replace(warehouse.silver.read().where("transaction_id != 'a'"))
+    assert values(silver.load(warehouse, NOW)) == ["a"]
 
 
 def test_a_checked_append_names_every_column_at_fault(spark, warehouse):
@@ -130,7 +137,7 @@ def test_strict_catch_up_stamps_rows_with_the_run_that_commits_them(spark, wareh
 def test_typed_loads_account_for_every_row_and_can_be_repeated(spark, warehouse, awkward_dir):
     topic = Inputs(spark, awkward_dir).topic()
     for _ in range(2):
-        bronze.land_typed(warehouse, topic)
+        bronze.land_typed(warehouse, topic, token="export-1")
         added = silver.load_typed(warehouse, NOW)
     tables = (warehouse.typed_bronze, warehouse.dead_letters, warehouse.undecodable)
     assert sum(table.read().count() for table in tables) == topic.count()
@@ -149,6 +156,21 @@ def test_routing_twice_stores_each_row_once(spark, awkward_dir):
     assert_same(both, warehouse.bronze.read())
 
 
+def test_a_later_routing_reads_only_new_rows_and_repeats_no_other_jobs_letters(warehouse):
+    twins = (payload(), NOW), ("{", NOW)
+    add_bronze(warehouse, *twins)
+    bronze.route(warehouse)
+    with unreadable(warehouse.bronze.read()):
+        add_bronze(warehouse, *twins)
+        for _ in range(2):
+            bronze.route(warehouse)
+    add_bronze(warehouse, *twins)
+    silver.load(warehouse, NOW)
+    bronze.route(warehouse)
+    assert warehouse.table(schemas.VALID_MESSAGES).read().count() == 3
+    assert warehouse.dead_letters.read().count() == 3
+
+
 def test_redrive_lands_each_message_once(spark, warehouse):
     add_bronze(warehouse, ("first try", NOW, "1"))
     messages = [("1", "x"), ("2", "y"), ("2", "y"), ("3", NOT_UTF8), ("3", NOT_UTF8)]
@@ -185,6 +207,22 @@ def test_an_interrupted_deduplication_loses_nothing(warehouse):
     assert values(silver.deduplicate(warehouse), "copies") == [1]
 
 
+@pytest.mark.parametrize("job", [silver.deduplicate, lambda tables: silver.load_typed(tables, NOW)])
+def test_a_job_whose_read_of_silver_is_overtaken_writes_nothing(warehouse, job):
+    add_silver(warehouse, transaction("a", NOW))
+    read = Snapshot.read
+
+    def overtaken(snapshot: Snapshot, *chosen):
+        if snapshot.table is warehouse.silver:
+            add_silver(warehouse, transaction("b", NOW))
+        return read(snapshot, *chosen)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ConcurrentWrite):
+        patch.setattr(Snapshot, "read", overtaken)
+        job(warehouse)
+    assert values(warehouse.silver.read()) == ["a", "b"]
+
+
 def test_recategorizing_rewrites_only_days_that_change(spark, warehouse):
     rows = [transaction("a", NOW, merchant="Walmart"), transaction("b", NOW)]
     core = frame(spark, schemas.SILVER_CORE, [*rows, transaction("c", NOW + DAY)])
@@ -265,7 +303,7 @@ def test_compaction_changes_no_row_and_gives_gold_no_work(warehouse):
     gold.catch_up(warehouse)
     before = warehouse.silver.read()
     assert upkeep.compact(warehouse.silver, max_writes=2, before=(NOW + DAY).date()) == 1
-    assert warehouse.silver.writes_per_day() == {NOW.date(): 1, (NOW + DAY).date(): 3}
+    assert warehouse.silver.snapshot().writes_per_day() == {NOW.date(): 1, (NOW + DAY).date(): 3}
     assert_same(warehouse.silver.read(), before)
     gold.catch_up(warehouse)
     assert warehouse.fraud_metrics.version() == 1
@@ -278,15 +316,45 @@ def test_compaction_changes_no_row_and_gives_gold_no_work(warehouse):
 
 
 def test_the_whole_run_survives_a_crash_at_each_layer(spark, warehouse, awkward_dir):
-    topic = Inputs(spark, awkward_dir).topic()
+    inputs = Inputs(spark, awkward_dir)
+    topic, source = inputs.topic(), inputs.path("topic_messages")
     for name in ("undecodable_messages", "silver_transactions", "gold_merchant_analytics"):
         with crash_at(name):
-            medallion.run(warehouse, topic, NOW)
-    medallion.run(warehouse, topic, NOW)
+            medallion.run(warehouse, source, NOW)
+    medallion.run(warehouse, source, NOW)
 
     undisturbed = Warehouse.scratch(spark)
-    medallion.run(undisturbed, topic, NOW)
+    medallion.run(undisturbed, source, NOW)
     for spec in (schemas.BRONZE, schemas.UNDECODABLE, schemas.DEAD_LETTERS, schemas.SILVER):
         assert_same(warehouse.table(spec).read(), undisturbed.table(spec).read())
     assert_gold_is_current(warehouse)
     assert warehouse.bronze.read().count() + warehouse.undecodable.read().count() == topic.count()
+
+
+def test_a_later_run_lands_a_redelivery_and_reads_nothing_old(spark, warehouse, tmp_path):
+    def send(name: str, *messages: dict) -> None:
+        pq.write_table(made_up.arrow(schemas.MESSAGES, list(messages)), source / name)
+
+    source = tmp_path / "topic"
+    source.mkdir()
+    first = made_up.delivery("1", payload("a"), NOW)
+    send("1.parquet", first)
+    medallion.run(warehouse, str(source), NOW)
+    with unreadable(warehouse.bronze.read()):
+        send("2.parquet", first, made_up.delivery("2", payload("b"), NOW))
+        medallion.run(warehouse, str(source), NOW)
+        versions = [table.version() for table in warehouse.tables()]
+        medallion.run(warehouse, str(source), NOW)
+    assert [table.version() for table in warehouse.tables()] == versions
+    assert values(warehouse.bronze.read(), "message_id") == ["1", "1", "2"]
+    assert values(warehouse.silver.read()) == ["a", "b"]
+    assert_gold_is_current(warehouse)
+
+
+def test_a_late_row_makes_gold_read_no_other_silver_row(warehouse):
+    earlier = add_silver(warehouse, transaction("a", NOW, is_fraud_candidate=True))
+    gold.catch_up(warehouse)
+    add_silver(warehouse, transaction("late", NOW, is_fraud_candidate=True))
+    with unreadable(earlier):
+        gold.catch_up(warehouse)
+    assert_gold_is_current(warehouse)

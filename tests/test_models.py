@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tests import made_up
 from tests.compare import assert_same, rows_of
 from tests.made_up import DAY, HOUR, MINUTE, at, transaction
-from tillwatch import CURRENT_RULES
+from tillwatch import CURRENT_RULES, Rules
 from tillwatch.models import anomalies, categories, forecast, risk_factors, segments
 from tillwatch.models.classifier import FraudModel
 from tillwatch.plans import learned, streams
@@ -177,7 +177,7 @@ def test_later_rows_never_affect_the_forecast(spark, awkward_dir):
     assert_same(*both)
 
 
-def test_planted_anomalies_rank_first_for_their_own_reasons(spark):
+def test_planted_anomalies_rank_first_for_their_own_reasons(spark, as_if_huge):
     pick = random.Random(4)
 
     def usual(name: str, user: str, day: int, **changes) -> dict:
@@ -199,6 +199,7 @@ def test_planted_anomalies_rank_first_for_their_own_reasons(spark):
     }
     scores = [row["anomaly_score"] for row in ranked]
     assert [row["anomaly_rank"] for row in ranked] == [1 + scores.index(s) for s in scores]
+    assert len(set(scores)) == len(scores)
 
 
 def test_anomaly_scores_find_flagged_rows_without_seeing_flags(spark, sample_dir):
@@ -207,12 +208,11 @@ def test_anomaly_scores_find_flagged_rows_without_seeing_flags(spark, sample_dir
     assert area_under_roc(scored.anomaly_score, flags) > area_under_roc(scored.amount, flags)
 
 
-def test_suggestions_from_spelling_name_and_pattern(spark):
+HABITS = {"Food & Beverage": (2.0, "07:00"), "Fuel": (4.0, "19:00"), "Retail": (3.0, "14:00")}
+
+
+def suggestions(spark, habits: dict[str, tuple], rules: Rules = CURRENT_RULES) -> dict:
     pick = random.Random(6)
-    cafe, fuel = (2.0, "07:00"), (4.0, "19:00")
-    habits = {"Local_Cafe": cafe, "Gas_Station": fuel, "Old_Bakery": cafe, "Pump_Petrol": fuel}
-    habits |= {" wal MART": cafe, "Barbara": fuel, "": cafe}
-    habits |= {f"Nameless{number}": (cafe, fuel)[number % 2] for number in range(10)}
     rows = [
         transaction(
             "t", at(clock) + day * DAY, merchant=name, amount=pick.lognormvariate(size, 0.3)
@@ -220,14 +220,26 @@ def test_suggestions_from_spelling_name_and_pattern(spark):
         for name, (size, clock) in habits.items()
         for day in range(42)
     ]
-    found = rows_of(categories.suggest(made_up.silver(spark, rows)))
-    food = "Food & Beverage"
-    assert {row["merchant"]: (row["suggested_category"], row["basis"]) for row in found} == {
+    found = rows_of(categories.suggest(made_up.silver(spark, rows), rules))
+    return {row["merchant"]: (row["suggested_category"], row["basis"]) for row in found}
+
+
+def test_suggestions_from_spelling_and_name_and_none_from_patterns_that_say_nothing(spark):
+    expected = {
         " wal MART": ("Retail", "spelling"),
-        "Old_Bakery": (food, "name"),
+        "Old_Bakery": ("Food & Beverage", "name"),
         "Pump_Petrol": ("Fuel", "name"),
-        "Barbara": ("Fuel", "pattern"),
-        "": (food, "pattern"),
-        **{f"Nameless{n}": ((food, "Fuel")[n % 2], "pattern") for n in range(10)},
+        **dict.fromkeys(["Petrol_Cafe", "Vegas", "Far_Travel", ""], ("Other", "none")),
     }
-    assert all(0.25 <= row["confidence"] <= 1 for row in found)
+    mapped = [name for names in CURRENT_RULES.categories.values() for name in names]
+    assert suggestions(spark, dict.fromkeys([*mapped, *expected], HABITS["Fuel"])) == expected
+
+
+def test_patterns_place_merchants_that_were_held_out_from_the_map(spark):
+    truth = {f"Nameless{n}": category for n, category in enumerate([*HABITS] * 10)}
+    known, held_out = list(truth)[:15], list(truth)[15:]
+    rules = Rules({category: [n for n in known if truth[n] == category] for category in HABITS})
+    habits = {name: HABITS[category] for name, category in truth.items()}
+    found = suggestions(spark, habits | {"Unlike_Any": (9.0, "03:00")}, rules)
+    assert found.pop("Unlike_Any") == ("Other", "none")
+    assert found == {name: (truth[name], "pattern") for name in held_out}

@@ -15,17 +15,19 @@ from tests import made_up
 from tests.compare import assert_matches_sql, assert_same, rows_of
 from tests.faults import crash_at
 from tests.made_up import DAY, HOUR, MICROSECOND, MINUTE, at, delivery, payload, transaction
-from tillwatch import Warehouse, schemas
+from tillwatch import EARLIER_RULES, Warehouse, schemas
 from tillwatch.jobs import medallion as batch_medallion
+from tillwatch.jobs import silver as silver_jobs
+from tillwatch.jobs import upkeep
 from tillwatch.models.classifier import FraudModel
-from tillwatch.operators import messages
+from tillwatch.operators import gold, messages
 from tillwatch.operators.silver import enrich
 from tillwatch.plans import silver as silver_plans
 from tillwatch.plans import statements, streams
 from tillwatch.plans.inputs import Inputs
 from tillwatch.sources.inputs import stream_declared
 from tillwatch.sources.payload_files import stream_payload_files, write_payload_files
-from tillwatch.streaming import alerts, batches, ingest, medallion, metrics, scoring
+from tillwatch.streaming import alerts, batches, following, ingest, medallion, metrics, scoring
 from tillwatch.streaming.batches import UNTIL_CAUGHT_UP, KeyedSink
 
 STATEMENTS = statements.load_all()
@@ -64,6 +66,25 @@ def stored(spec):
     return lambda warehouse: warehouse.table(spec).read()
 
 
+def silver_stream(warehouse: Warehouse, name: str):
+    return following.stream(warehouse, schemas.SILVER, name)
+
+
+def add_silver(warehouse: Warehouse, *rows: dict) -> None:
+    core = made_up.frame(warehouse.spark, schemas.SILVER_CORE, list(rows))
+    warehouse.silver.append(enrich(core, EARLIER_RULES))
+
+
+def compact_and_delete(warehouse: Warehouse) -> None:
+    upkeep.compact(warehouse.silver, max_writes=1)
+    warehouse.silver.remove_own_unused()
+
+
+def follow_fraud_metrics(warehouse: Warehouse) -> None:
+    catch_up(metrics.start_fraud_metrics, warehouse, silver_stream(warehouse, "fraud-metrics"))
+    assert_same(warehouse.fraud_metrics.read(), gold.fraud_metrics(warehouse.silver.read()))
+
+
 # Statement: how to start the job, how to read its result, and the tables to crash at in turn.
 ANY_ORDER = {
     "stream_hourly_fraud_metrics": (
@@ -155,6 +176,52 @@ def test_silver_and_the_monitor_follow_the_stored_bronze(warehouse, feed):
     assert [(row.messages, row.malformed) for row in health] == [(3, 2), (1, 0)]
 
 
+@pytest.mark.parametrize(
+    "rewrite", [silver_jobs.deduplicate, silver_jobs.recategorize, compact_and_delete]
+)
+def test_a_follower_that_starts_after_a_rewrite_sees_the_whole_table(warehouse, rewrite):
+    add_silver(warehouse, transaction("a", NOON, merchant="Target"), transaction("b", NOON + DAY))
+    add_silver(warehouse, transaction("a", NOON), transaction("c", NOON))
+    rewrite(warehouse)
+    add_silver(warehouse, transaction("d", NOON))
+    follow_fraud_metrics(warehouse)
+
+    add_silver(warehouse, transaction("e", NOON), transaction("f", NOON + 2 * DAY))
+    upkeep.compact(warehouse.silver, max_writes=1)
+    follow_fraud_metrics(warehouse)
+
+
+@pytest.mark.parametrize("rewrite", [silver_jobs.deduplicate, compact_and_delete])
+def test_a_follower_fails_rather_than_miss_a_change(warehouse, rewrite):
+    add_silver(warehouse, transaction("a", NOON), transaction("a", NOON))
+    running = silver_stream(warehouse, "fraud-metrics")
+    catch_up(metrics.start_fraud_metrics, warehouse, running)
+    add_silver(warehouse, transaction("b", NOON))
+    rewrite(warehouse)
+    add_silver(warehouse, transaction("c", NOON))
+    with pytest.raises(Exception, match="changed under the stream"):
+        catch_up(metrics.start_fraud_metrics, warehouse, running)
+    with pytest.raises(following.TableRewritten):
+        silver_stream(warehouse, "fraud-metrics")
+    assert warehouse.fraud_metrics.version() == 1
+
+
+def test_the_gold_stream_retracts_what_a_rewrite_removed(warehouse):
+    add_silver(warehouse, transaction("a", NOON), transaction("a", NOON + DAY, merchant="Apple"))
+    catch_up(metrics.start_gold, warehouse)
+    other_day = warehouse.merchant_analytics.read([(NOON + DAY).date()]).inputFiles()
+    add_silver(warehouse, transaction("b", NOON))
+    catch_up(metrics.start_gold, warehouse)
+    assert warehouse.merchant_analytics.read([(NOON + DAY).date()]).inputFiles() == other_day != []
+
+    silver_jobs.deduplicate(warehouse)
+    with crash_at("gold_merchant_analytics"):
+        catch_up(metrics.start_gold, warehouse)
+    catch_up(metrics.start_gold, warehouse)
+    assert warehouse.fraud_metrics.read().select("total_transactions").collect() == [(2,)]
+    assert warehouse.merchant_analytics.read().select("transaction_count").collect() == [(2,)]
+
+
 def test_streamed_silver_equals_a_backfill(spark, awkward_dir):
     streamed = streams.stream_silver_load(spark, awkward_dir)
     assert streamed.where("ingestion_timestamp IS NULL").isEmpty()
@@ -183,7 +250,7 @@ def test_stop_and_resume_equals_one_run(spark, warehouse, feed, awkward_dir):
         catch_up(medallion.resume, warehouse, source.stream)
 
     at_once = Warehouse.scratch(spark)
-    batch_medallion.run(at_once, Inputs(spark, awkward_dir).topic(), at("00:00"))
+    batch_medallion.run(at_once, Inputs(spark, awkward_dir).path("topic_messages"), at("00:00"))
     tables = (schemas.BRONZE, schemas.UNDECODABLE, schemas.DEAD_LETTERS, schemas.SILVER)
     for spec in (*tables, schemas.FRAUD_METRICS, schemas.MERCHANT_ANALYTICS):
         both = (w.table(spec).read().drop("ingestion_timestamp") for w in (warehouse, at_once))
@@ -200,7 +267,7 @@ def test_times_at_the_ends_of_the_calendar_stop_no_stream(warehouse, feed):
     for wave in (rows[::2], rows[1::2]):
         source.send(wave)
         catch_up(medallion.start, warehouse, source.stream)
-    catch_up(alerts.start_card_testing, warehouse, warehouse.silver.read_stream())
+    catch_up(alerts.start_card_testing, warehouse, silver_stream(warehouse, "card-testing"))
     assert warehouse.fraud_metrics.read().where("total_transactions = 2").count() == 2
     assert alerts.read_card_testing_alerts(warehouse).count() == 2
 
@@ -222,6 +289,18 @@ def test_repeats_are_dropped_across_restarts_and_then_forgotten(warehouse, feed)
     assert [row.transaction_id for row in passed] == ["a", "b", "c", "a"]
 
 
+def test_a_delivery_behind_the_watermark_is_set_aside(warehouse, feed):
+    source = feed(schemas.MESSAGES)
+    for wave in ([("1", "14:00")], [("2", "14:01")], [("3", "12:00"), ("4", "13:30")]):
+        source.send([delivery(number, payload(number), at(clock)) for number, clock in wave])
+        catch_up(ingest.start_repeat_filter, warehouse, source.stream)
+    passed, overdue = (
+        sorted(row.message_id for row in warehouse.table(spec).read().collect())
+        for spec in (ingest.FIRST_DELIVERIES, ingest.OVERDUE_DELIVERIES)
+    )
+    assert (passed, overdue) == (["1", "2", "4"], ["3"])
+
+
 def test_every_id_passes_and_never_twice_within_the_hour(spark, awkward_dir):
     topic = messages.to_bronze(Inputs(spark, awkward_dir).topic(), "any")
     sent = messages.with_transaction_id(topic).dropna(subset=["transaction_id"])
@@ -275,6 +354,14 @@ def test_payload_files_are_loaded_once_line_by_line(spark, warehouse, tmp_path):
     assert sorted(row.data for row in rejected) == ["", "{", payload()[:20]]
 
 
+def test_a_byte_order_mark_spoils_a_line_at_any_place_in_a_file(spark, warehouse, tmp_path):
+    rows = [made_up.bronze_row("\ufeff" + payload(name), None) for name in ("first", "second")]
+    write_payload_files(made_up.frame(spark, schemas.BRONZE, rows).coalesce(1), f"{tmp_path}/in")
+    catch_up(ingest.start_line_load, warehouse, stream_payload_files(spark, f"{tmp_path}/in"))
+    assert warehouse.table(schemas.TRANSACTIONS).read().isEmpty()
+    assert warehouse.table(ingest.REJECTED_LINES).read().count() == 2
+
+
 def test_each_message_is_scored_once_and_as_in_a_batch(spark, warehouse, feed, awkward_dir):
     inputs = Inputs(spark, awkward_dir)
     model = FraudModel.train(inputs.silver_core())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from datetime import date
 from functools import partial
 from pathlib import Path
@@ -11,17 +12,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same, rows_of
-from tests.faults import overtaken_by
+from tests.faults import overtaken_by, right_after
 from tests.made_up import at, bronze_row, frame, transaction
 from tillwatch import schemas
+from tillwatch.jobs import upkeep
 from tillwatch.operators import rows as row_operators
 from tillwatch.plans.inputs import Inputs
 from tillwatch.plans.silver import silver_preview
 from tillwatch.schemas import SchemaMismatch
-from tillwatch.sources import scratch
+from tillwatch.sources import commits, scratch
 from tillwatch.sources.folders import Folder
-from tillwatch.sources.inputs import read_declared
-from tillwatch.sources.table import ConcurrentWrite, Table
+from tillwatch.sources.inputs import read_declared, stream_declared
+from tillwatch.sources.table import ConcurrentWrite, Snapshot, Table
 
 MONDAY, TUESDAY = at("23:59:59.999999"), at("00:00", "2024-01-16")
 
@@ -84,6 +86,8 @@ def test_a_token_is_written_once(table, rows):
     assert texts(table.append(rows(("other", MONDAY)), "batch-1")) == ["a"]
     table.append(rows(("a", MONDAY)), "batch-10")
     assert texts(table.read()) == ["a", "a"]
+    with pytest.raises(ConcurrentWrite, match="later write"):
+        table.append(rows(("b", MONDAY)), "batch-2")
     with pytest.raises(ValueError, match="token"):
         table.append(rows(), "../elsewhere")
 
@@ -105,7 +109,7 @@ def test_a_null_in_a_required_column_refuses_the_whole_write(spark, tmp_path, wr
     with pytest.raises(Exception, match="transactions.merchant is required"):
         write(table, frame(spark, table.spec, new))
     assert [row.transaction_id for row in table.read().collect()] == ["kept"]
-    assert table.folder.names("commit=") == [table.commits()[0].name]
+    assert table.folder.names("commit=") == [commits.folder_name(1)]
 
 
 def test_two_jobs_may_append_to_a_keyless_table_at_once(table, rows):
@@ -115,7 +119,7 @@ def test_two_jobs_may_append_to_a_keyless_table_at_once(table, rows):
         with pytest.raises(ConcurrentWrite):
             table.append(rows(("c", MONDAY)), "batch-1")
     assert texts(table.read()) == ["a", "b", "c"]
-    assert table.folder.names() == [commit.name for commit in table.commits()]
+    assert table.folder.names() == [commits.folder_name(number) for number in (1, 2, 3)]
 
 
 def test_of_two_overlapping_appends_to_a_keyed_table_the_later_fails(spark, tmp_path):
@@ -135,6 +139,77 @@ def test_a_rewrite_never_hides_rows_appended_meanwhile(table, rows):
     assert texts(table.read()) == ["a", "b", "c", "c"]
 
 
+def test_compaction_keeps_rows_that_are_appended_after_its_read(table, rows):
+    for text in "ab":
+        table.append(rows((text, MONDAY)))
+    with right_after(Snapshot, "read", lambda: table.append(rows(("c", MONDAY)))):
+        assert upkeep.compact(table, max_writes=1) == 1
+    assert texts(table.read()) == ["a", "b", "c"]
+    assert table.snapshot().writes_per_day() == {MONDAY.date(): 2}
+
+
+@pytest.mark.parametrize("rewrite", [Table.drop_days, Table.compact])
+def test_compaction_never_brings_back_replaced_rows(table, rows, rewrite):
+    table.append(rows(("a", MONDAY)))
+    with right_after(Snapshot, "read", lambda: rewrite(table, [MONDAY.date()])):
+        with pytest.raises(ConcurrentWrite):
+            table.compact([MONDAY.date()])
+    assert texts(table.read()) == ["a"] * (rewrite is Table.compact)
+
+
+def test_an_append_that_loses_its_number_at_the_rename_takes_the_next(spark, table, rows):
+    rival = partial(Table(spark, table.folder.path, table.spec).append, rows(("a", MONDAY)))
+    with ExitStack() as hooks:
+        # The first check after the commit is described is the one just before the rename.
+        at_check = partial(hooks.enter_context, right_after(Folder, "exists", rival))
+        with right_after(Folder, "write_text", at_check):
+            table.append(rows(("b", MONDAY)))
+    assert [texts(table.written_by([commit])) for commit in table.commits()] == [["a"], ["b"]]
+    assert not list(Path(table.folder.path).rglob("_staging*"))
+
+
+def test_the_work_of_an_append_does_not_grow_with_the_commits(spark, tmp_path, rows, monkeypatch):
+    def accesses_after(count: int) -> tuple[int, int]:
+        """The folders and files that the first and the second append of a new process look at."""
+        root, state = tmp_path / str(count), commits.State()
+        for number in range(1, count + 1):
+            empty = commits.Commit(number, "append", f"batch-{number}", 0, frozenset(), frozenset())
+            if number < count:
+                (root / commits.folder_name(number)).mkdir(parents=True)
+                state = state.after(empty)
+        table, seen = Table(spark, str(root), schemas.BRONZE), []
+        table.log.publish(table.folder / "_last", empty, state)
+
+        def counted(method, *arguments):
+            result = method(*arguments)
+            seen[-1] += len(result) if isinstance(result, list) else 1
+            return result
+
+        with monkeypatch.context() as patch:
+            for name in ("names", "exists", "read_text"):
+                method = getattr(Folder, name)
+                patch.setattr(Folder, name, lambda *given, method=method: counted(method, *given))
+            for number in (count + 1, count + 2):
+                seen.append(0)
+                table.append(rows(("a", MONDAY)), f"batch-{number}")
+        assert texts(table.read()) == ["a", "a"]
+        return tuple(seen)
+
+    (few_cold, few_warm), (many_cold, many_warm) = accesses_after(100), accesses_after(5000)
+    assert many_warm == few_warm and many_cold < few_cold + 15
+
+
+def test_a_new_reader_starts_from_the_stored_state(spark, table, rows, monkeypatch):
+    monkeypatch.setattr(commits, "COMMITS_PER_STATE", 3)
+    table.append(rows(("a", MONDAY), ("b", None), ("c", TUESDAY)), "batch-0")
+    table.drop_days([MONDAY.date()])
+    table.compact([None])
+    table.append(rows(("d", None)))
+    later_run = Table(spark, table.folder.path, table.spec)
+    assert later_run.snapshot().state == table.snapshot().state
+    assert later_run.has_token("batch-0") and texts(later_run.read()) == ["b", "c", "d"]
+
+
 def test_folders_list_names_with_odd_characters(spark, tmp_path):
     names = ["a,b", "c d", "{é}%20"]
     for name in names:
@@ -152,6 +227,8 @@ def test_missing_and_mistyped_columns_are_refused(spark, tmp_path, table, rows):
         table.append(wrong)
     with pytest.raises(SchemaMismatch, match=expected):
         read_declared(spark, str(tmp_path / "input"), schemas.BRONZE)
+    with pytest.raises(SchemaMismatch, match=expected):
+        stream_declared(spark, str(tmp_path / "input"), schemas.BRONZE)
 
 
 def test_only_own_files_are_ever_removed(spark, table, rows):

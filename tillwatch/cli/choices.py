@@ -26,6 +26,7 @@ from tillwatch.schemas import (
     BRONZE,
     DEAD_LETTERS,
     FRAUD_METRICS,
+    HOUR_SUMMARIES,
     LAYERS,
     MERCHANT_ANALYTICS,
     SILVER,
@@ -53,8 +54,9 @@ _SIDE_TABLES = (
     VALID_MESSAGES,
     TRANSACTIONS,
     ingest.REJECTED_LINES,
+    ingest.OVERDUE_DELIVERIES,
     scoring.MESSAGE_SCORES,
-    metrics.HOUR_SUMMARIES,
+    HOUR_SUMMARIES,
     metrics.CLOSED_MERCHANT_HOURS,
     metrics.LATE_TRANSACTIONS,
     alerts.USER_RUNS,

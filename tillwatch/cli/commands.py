@@ -9,15 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch import plans, schemas
 from tillwatch.cli.choices import ANALYSES, CHARTS, FOLLOWERS, GOLD_TABLES, TABLES
-from tillwatch.jobs import bronze, gold, medallion, silver, upkeep
+from tillwatch.jobs import bronze, erasure, gold, medallion, silver, upkeep
 from tillwatch.models.classifier import FraudModel
-from tillwatch.operators import messages
-from tillwatch.operators.schedule import GOLD_LOOKBACK, SILVER_LOOKBACK
+from tillwatch.operators import messages, schedule
+from tillwatch.operators.drift import mix_drift
+from tillwatch.operators.schedule import GOLD_LOOKBACK, JOB_INTERVALS, SILVER_LOOKBACK
 from tillwatch.rules import CURRENT_RULES, EARLIER_RULES, Rules
 from tillwatch.sources.inputs import read_declared, stream_declared
 from tillwatch.sources.payload_files import stream_payload_files
 from tillwatch.sources.warehouse import Warehouse
-from tillwatch.streaming import control, ingest, scoring
+from tillwatch.streaming import control, following, ingest, metrics, scoring
 from tillwatch.streaming import medallion as live_medallion
 
 
@@ -28,8 +29,8 @@ def run(
     subscription: str = bronze.SUBSCRIPTION,
     rules: Rules = CURRENT_RULES,
 ) -> DataFrame:
-    """Carry stored messages through bronze and silver to both gold tables."""
-    medallion.run(warehouse, _messages(warehouse, source), _or_now(run_time), subscription, rules)
+    """Carry the new message files through bronze and silver to both gold tables."""
+    medallion.run(warehouse, source, _or_now(run_time), subscription, rules)
     return counts(warehouse)
 
 
@@ -77,10 +78,15 @@ def land(
 
 
 def land_typed(
-    warehouse: Warehouse, source: str, subscription: str = bronze.TYPED_SUBSCRIPTION
-) -> DataFrame:
-    """Load stored messages into typed bronze, one column per payload field."""
-    return bronze.land_typed(warehouse, _messages(warehouse, source), subscription)
+    warehouse: Warehouse,
+    source: str,
+    every: timedelta | None = None,
+    files_per_batch: int | None = None,
+    subscription: str = bronze.TYPED_SUBSCRIPTION,
+) -> None:
+    """Load the new message files into typed bronze, one column per payload field."""
+    deliveries = stream_declared(warehouse.spark, source, schemas.MESSAGES, files_per_batch)
+    control.run(ingest.start_typed_landing, warehouse, deliveries, subscription, every)
 
 
 def load_lines(
@@ -128,10 +134,9 @@ def load_silver(
     rules: Rules = CURRENT_RULES,
     all_or_nothing: bool = False,
     keep_repeats: bool = False,
-    remember: timedelta | None = None,
 ) -> DataFrame:
     """The half-hourly job: add the last hour's new transactions to silver."""
-    policy = silver.Policy(all_or_nothing, keep_repeats, remember)
+    policy = silver.Policy(all_or_nothing, keep_repeats)
     return silver.load(warehouse, _or_now(run_time), lookback, rules, policy)
 
 
@@ -206,16 +211,23 @@ def rebuild_gold(warehouse: Warehouse, rules: Rules = CURRENT_RULES) -> None:
     gold.rebuild(warehouse, rules=rules)
 
 
+def follow_gold(
+    warehouse: Warehouse, every: timedelta | None = None, rules: Rules = CURRENT_RULES
+) -> None:
+    """Keep both gold tables true to silver as it is appended to and rewritten."""
+    control.run(metrics.start_gold, warehouse, every, rules)
+
+
 def follow(
     warehouse: Warehouse,
     stream: str,
     every: timedelta | None = None,
     files_per_batch: int | None = None,
 ) -> None:
-    """Run a stream over the rows that are appended to bronze or silver."""
+    """Run a stream over all that bronze or silver holds, and then over what is appended."""
     follower = FOLLOWERS[stream]
-    appended = warehouse.table(follower.source).read_stream(files_per_batch)
-    control.run(follower.start, warehouse, appended, every=every)
+    rows = following.stream(warehouse, follower.source, stream, files_per_batch)
+    control.run(follower.start, warehouse, rows, every=every)
 
 
 def results(warehouse: Warehouse, stream: str) -> DataFrame:
@@ -258,6 +270,34 @@ def analyze(warehouse: Warehouse, analysis: str) -> DataFrame:
     return rows_for(*(warehouse.table(spec).read() for spec in specs))
 
 
+def stalls(
+    warehouse: Warehouse,
+    source: str,
+    run_time: datetime | None = None,
+    silver_interval: timedelta = JOB_INTERVALS["silver"],
+    gold_interval: timedelta = JOB_INTERVALS["gold_fraud_metrics"],
+) -> DataFrame:
+    """Find in a table of scheduled runs when a job went too long without success."""
+    runs = read_declared(warehouse.spark, source, schemas.SCHEDULED_RUNS)
+    intervals = dict.fromkeys(JOB_INTERVALS, gold_interval) | {"silver": silver_interval}
+    inputs = warehouse.bronze.read(), warehouse.silver.read()
+    return schedule.stalls(runs, *inputs, _or_now(run_time), intervals)
+
+
+def drift(warehouse: Warehouse, baseline_end: datetime) -> DataFrame:
+    """Measure how far each later day's mix of transactions has moved from a baseline."""
+    return mix_drift(warehouse.silver.read(), baseline_end)
+
+
+def erase(warehouse: Warehouse, source: str, rules: Rules = CURRENT_RULES) -> DataFrame:
+    """Erase the users in a text file, one id per line, and list the files left to delete."""
+    users = warehouse.spark.read.text(source).toDF("user_id").where("user_id != ''")
+    done = erasure.erase(warehouse, users, rules)
+    for (file,) in done.superseded_files.toLocalIterator():
+        print(file)
+    return done.report
+
+
 def counts(warehouse: Warehouse) -> DataFrame:
     """Count each layer's rows, to see that data flows."""
     return upkeep.row_counts(map(warehouse.table, schemas.LAYERS))
@@ -306,6 +346,7 @@ COMMANDS = (
     *(load_silver, backfill_silver, load_typed, catch_up_silver),
     *(rebuild_silver, deduplicate, recategorize),
     *(append_gold, refresh_gold, repair_gold, rebuild_gold),
-    *(follow, results, train, score, encode),
-    *(report, analyze, counts, preview, compact, plan, list_plans),
+    *(follow_gold, follow, results, train, score, encode),
+    *(report, analyze, stalls, drift, counts, preview),
+    *(compact, erase, plan, list_plans),
 )

@@ -43,7 +43,9 @@ OPTIONS = {
     "run_time": {"type": moment, "help": "the time that the run works with; by default now"},
     "lookback": {"type": duration, "help": "how far back the run looks, such as 1h"},
     "retention": {"type": duration, "help": "how long a day is kept after it ends, such as 24h"},
-    "remember": {"type": duration, "help": "compare ids only with rows loaded this recently"},
+    "silver_interval": {"type": duration, "help": "how often the silver job is due"},
+    "gold_interval": {"type": duration, "help": "how often the gold jobs are due"},
+    "baseline_end": {"type": moment, "help": "the rows before this time are the baseline"},
     "all_or_nothing": {"action": "store_true", "help": "fail on an invalid message with an id"},
     "keep_repeats": {"action": "store_true", "help": "load every message of a new id"},
     "rules": {"type": rules_file, "help": "a JSON file of categories, thresholds and buckets"},

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A power of two changes no digit, and after this one the largest amount can still be squared.
+SCALES = {"plain": 1.0, "shrunk": 2.0**-600}
+
 
 def is_finite(amount: Column | str) -> Column:
     """Whether the amount is neither NaN nor infinite. Spark orders NaN above infinity."""
@@ -16,6 +21,15 @@ def exceeds(amount: Column, threshold: float) -> Column:
     return (amount > threshold) & ~F.isnan(amount)
 
 
+def without_overflow(measure: Callable[[str], Column]) -> Column:
+    """A mean or deviation that stays right for huge amounts, whose sums or squares overflow.
+
+    `measure` computes it from the amounts times the named one of `SCALES`.
+    """
+    plain = measure("plain")
+    return F.when(is_finite(plain), plain).otherwise(measure("shrunk") / SCALES["shrunk"])
+
+
 def log_size(amount: Column | str) -> Column:
     """The amount's size on a log scale, defined for refunds and zero too."""
     return F.log1p(F.abs(amount))

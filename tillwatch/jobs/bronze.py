@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwatch import schemas
 from tillwatch.functions import payload, utc
+from tillwatch.jobs import upkeep
 from tillwatch.operators import bloom, messages
 from tillwatch.parallel import together
 from tillwatch.sources.scratch import materialize
@@ -27,25 +28,29 @@ def land(
 ) -> DataFrame:
     """Append the deliveries to bronze, setting aside those that aren't UTF-8.
 
-    Returns the bronze rows added. Redeliveries stay as repeated rows.
+    Returns the bronze rows added. Redeliveries stay as repeated rows, so only a `token` tells a
+    rerun from new deliveries. `streaming.ingest.start_landing` gives one to each set of files.
     """
     schemas.MESSAGES.check(deliveries.schema)
     readable = messages.to_bronze(deliveries, subscription)
     unreadable = messages.undecodable(deliveries, subscription)
     landed, _ = together(
         warehouse.spark,
-        lambda: warehouse.bronze.append_once(readable, token),
-        lambda: warehouse.undecodable.append_once(unreadable, token),
+        lambda: warehouse.bronze.append(readable, token),
+        lambda: warehouse.undecodable.append(unreadable, token),
     )
     return landed
 
 
 def land_typed(
-    warehouse: Warehouse, deliveries: DataFrame, subscription: str = TYPED_SUBSCRIPTION
+    warehouse: Warehouse,
+    deliveries: DataFrame,
+    subscription: str = TYPED_SUBSCRIPTION,
+    token: str | None = None,
 ) -> DataFrame:
     """Append the deliveries to typed bronze, one column per payload field, and return them.
 
-    Only the id is required. Deliveries without one become dead letters.
+    Only the id is required. Deliveries without one become dead letters. `token` is as for `land`.
     """
     schemas.MESSAGES.check(deliveries.schema)
     readable = messages.to_bronze(deliveries, subscription)
@@ -53,34 +58,41 @@ def land_typed(
     parsed = messages.parse(readable).withColumnRenamed("transaction_timestamp", "timestamp")
     landed, _, _ = together(
         warehouse.spark,
-        lambda: warehouse.typed_bronze.append_once(parsed.where(has_id)),
-        lambda: warehouse.dead_letters.append_once(messages.invalid(readable).where(~has_id)),
-        lambda: warehouse.undecodable.append_once(messages.undecodable(deliveries, subscription)),
+        lambda: warehouse.typed_bronze.append(parsed.where(has_id), token),
+        lambda: warehouse.dead_letters.append(messages.invalid(readable).where(~has_id), token),
+        lambda: warehouse.undecodable.append(messages.undecodable(deliveries, subscription), token),
     )
     return landed
 
 
 def route(warehouse: Warehouse) -> None:
-    """Split all of bronze into the `valid_messages` and `dead_letters` tables."""
-    arrivals = warehouse.bronze.read()
-    sound = messages.parse(arrivals).where(F.isnull("reject_reason"))
+    """Split bronze into `valid_messages` and `dead_letters`. A later run reads only new rows."""
+
+    def sound(rows: DataFrame) -> DataFrame:
+        return messages.parse(rows).where(F.isnull("reject_reason"))
+
+    arrivals = warehouse.bronze.snapshot()
     together(
         warehouse.spark,
-        lambda: warehouse.table(schemas.VALID_MESSAGES).append_once(sound),
-        lambda: warehouse.dead_letters.append_once(messages.invalid(arrivals)),
+        lambda: upkeep.feed(arrivals, warehouse.table(schemas.VALID_MESSAGES), sound),
+        lambda: upkeep.feed(arrivals, warehouse.dead_letters, messages.invalid),
     )
 
 
 def redrive(
-    warehouse: Warehouse, dead_deliveries: DataFrame, subscription: str = SUBSCRIPTION
+    warehouse: Warehouse,
+    dead_deliveries: DataFrame,
+    subscription: str = SUBSCRIPTION,
+    landed: DataFrame | None = None,
 ) -> DataFrame:
     """Land each dead-lettered message once, unless it reached bronze meanwhile.
 
     Returns one row per message with its number of `deliveries` and its `outcome`:
     'already_landed', 'undecodable' or 'landed'. Only landed messages show their `data`.
+    `landed` are the bronze rows to compare with, by default the current ones.
     """
     schemas.MESSAGES.check(dead_deliveries.schema)
-    landed_ids = warehouse.bronze.read().select("message_id")
+    landed_ids = (warehouse.bronze.read() if landed is None else landed).select("message_id")
     in_bronze = bloom.narrow_to(landed_ids, dead_deliveries, ["message_id"]).distinct()
     # Deliveries of one message are identical, so any of them can stand for it.
     distinct = dead_deliveries.groupBy("message_id").agg(

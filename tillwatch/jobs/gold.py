@@ -6,30 +6,29 @@ early stays partial. `refresh`, `catch_up` and `repair` correct hours, and `rebu
 
 from __future__ import annotations
 
+import dataclasses
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 from functools import partial
-from itertools import dropwhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions import enrichment, utc
-from tillwatch.jobs.upkeep import is_compaction
 from tillwatch.operators import gold
+from tillwatch.operators.hours import Hours
 from tillwatch.operators.schedule import GOLD_LOOKBACK
 from tillwatch.parallel import together
 from tillwatch.rules import CURRENT_RULES, Rules
-from tillwatch.schemas import FRAUD_METRICS, MERCHANT_ANALYTICS, TableSpec
-from tillwatch.sources.hours import Hours
-from tillwatch.sources.scratch import cached, materialize_measured
-from tillwatch.sources.table import APPEND, Table
+from tillwatch.schemas import FRAUD_METRICS, HOUR_SUMMARIES, MERCHANT_ANALYTICS, SILVER, TableSpec
+from tillwatch.sources.scratch import cached, materialize
+from tillwatch.sources.table import Snapshot, Table
 from tillwatch.sources.warehouse import Warehouse
 
 BOTH = (FRAUD_METRICS, MERCHANT_ANALYTICS)
 KEYS = {FRAUD_METRICS: [gold.HOUR], MERCHANT_ANALYTICS: ["merchant", gold.HOUR]}
+SILVER_SUMMARIES = dataclasses.replace(HOUR_SUMMARIES, name="silver_summaries")
 _ROLLUPS = {FRAUD_METRICS: gold.fraud_metrics, MERCHANT_ANALYTICS: gold.merchant_analytics}
-_SILVER_VERSION = "silver-"
 
 
 def append_recent(
@@ -44,15 +43,17 @@ def append_recent(
     The run sees rows loaded by `run_time` that happened at or after `run_time - lookback`, future
     dates included. Returns the rows added.
     """
-    silver, table = warehouse.silver, warehouse.table(spec)
-    start = utc.in_utc(run_time) - lookback
-    written = table.read(since=start.replace(minute=0, second=0, microsecond=0))
+    table, start = warehouse.table(spec), utc.in_utc(run_time) - lookback
+    held = table.snapshot()
+    written = held.read(since=start.replace(minute=0, second=0, microsecond=0))
+    seen = _loaded_by(warehouse.silver.read(since=start), run_time)
     if spec == FRAUD_METRICS:
         # A written hour is final here, so a run on schedule reads only its last hour of silver.
-        seen = _loaded_by(Hours.of(written, gold.HOUR).read_others(silver, start), run_time)
-        return table.append(gold.fraud_metrics(seen, rules))
-    rollup = gold.merchant_analytics(_loaded_by(silver.read(since=start), run_time), rules)
-    return table.append(rollup.join(written, KEYS[spec], "left_anti"))
+        unwritten = Hours.of(written, gold.HOUR).outside(seen, SILVER.time_column)
+        new = gold.fraud_metrics(unwritten, rules)
+    else:
+        new = gold.merchant_analytics(seen, rules).join(written, KEYS[spec], "left_anti")
+    return table.append(new, read_at=held.version)
 
 
 def rebuild(
@@ -60,13 +61,17 @@ def rebuild(
     specs: Sequence[TableSpec] = BOTH,
     loaded_by: datetime | None = None,
     rules: Rules = CURRENT_RULES,
-    token: str | None = None,
 ) -> None:
     """Replace the gold tables from all of silver, or from silver as it was at `loaded_by`."""
+    versions = {spec: warehouse.table(spec).version() for spec in specs}
+
+    def replace(table: Table, rows: DataFrame) -> None:
+        table.replace(rows, read_at=versions[table.spec])
+
     silver = warehouse.silver.read()
     if loaded_by is not None:
         silver = _loaded_by(silver, loaded_by)
-    _roll_up(warehouse, specs, silver, rules, partial(Table.replace, token=token))
+    _roll_up(warehouse, specs, silver, rules, replace)
 
 
 def refresh(
@@ -74,12 +79,21 @@ def refresh(
     new_rows: DataFrame,
     specs: Sequence[TableSpec] = BOTH,
     rules: Rules = CURRENT_RULES,
-    token: str | None = None,
 ) -> None:
     """Recompute from silver the hours that `new_rows` fall in, however old, and upsert them."""
     if hours := Hours.of(new_rows, "transaction_timestamp"):
-        silver = hours.read(warehouse.silver)
-        _roll_up(warehouse, specs, silver, rules, partial(hours.replace, token=token))
+        replace_hours(warehouse, warehouse.silver.snapshot().read_hours(hours), hours, specs, rules)
+
+
+def replace_hours(
+    warehouse: Warehouse,
+    silver: DataFrame,
+    hours: Hours,
+    specs: Sequence[TableSpec] = BOTH,
+    rules: Rules = CURRENT_RULES,
+) -> None:
+    """Make the gold tables' `hours` the rollup of the given rows. An hour without any disappears."""
+    _roll_up(warehouse, specs, silver, rules, partial(Table.replace_hours, hours=hours))
 
 
 def refresh_loaded_after(
@@ -96,22 +110,16 @@ def refresh_loaded_after(
 def catch_up(warehouse: Warehouse, rules: Rules = CURRENT_RULES) -> None:
     """Bring both gold tables level with silver, whatever happened since the last time.
 
-    Each gold write records the version of silver that it covers, so a crash between the layers
-    is repaired by the next call.
+    Gold is derived from stored hourly summaries, into which appended rows are merged. So a late
+    row makes no other silver row be read again; only rewritten days are. Each write records the
+    version that it covers, and a crash between the tables is repaired by the next call.
     """
-    commits = warehouse.silver.commits()
-    token = f"{_SILVER_VERSION}{commits[-1].number if commits else 0}"
-    behind: dict[int | None, list[TableSpec]] = {}
-    for spec in BOTH:
-        behind.setdefault(_covered_version(warehouse.table(spec)), []).append(spec)
-
-    for covered, specs in behind.items():
-        # A compaction matters only after an append, whose own files may be gone by now.
-        pending = list(dropwhile(is_compaction, (c for c in commits if c.number > (covered or 0))))
-        if covered is None or any(c.action != APPEND and not is_compaction(c) for c in pending):
-            rebuild(warehouse, specs, rules=rules, token=token)
-        elif pending:
-            refresh(warehouse, warehouse.silver.written_by(pending), specs, rules, token)
+    summaries = warehouse.table(SILVER_SUMMARIES)
+    _summarize(warehouse.silver.snapshot(), summaries, rules)
+    current = summaries.snapshot()
+    together(
+        warehouse.spark, *(partial(_derive, current, warehouse.table(spec), rules) for spec in BOTH)
+    )
 
 
 def repair(warehouse: Warehouse, rules: Rules = CURRENT_RULES) -> DataFrame:
@@ -121,22 +129,36 @@ def repair(warehouse: Warehouse, rules: Rules = CURRENT_RULES) -> DataFrame:
     counts as they were.
     """
     tables = (warehouse.silver, warehouse.fraud_metrics, warehouse.merchant_analytics)
-    stale, found = materialize_measured(
-        gold.miscounted_hours(*(table.read() for table in tables)),
-        F.count_if(F.col("actual_transactions") == 0).alias("vanished"),
-    )
-    if found["vanished"]:
-        # An upsert can't take away a day that silver no longer has.
-        rebuild(warehouse, rules=rules)
-    else:
-        refresh(warehouse, stale.withColumnRenamed(gold.HOUR, "transaction_timestamp"), rules=rules)
+    stale = materialize(gold.miscounted_hours(*(table.read() for table in tables)))
+    refresh(warehouse, stale.withColumnRenamed(gold.HOUR, "transaction_timestamp"), rules=rules)
     return stale
 
 
-def _covered_version(table: Table) -> int | None:
-    tokens = (commit.token for commit in table.commits())
-    versions = (t.removeprefix(_SILVER_VERSION) for t in tokens if t.startswith(_SILVER_VERSION))
-    return max(map(int, versions), default=None)
+def _summarize(silver: Snapshot, summaries: Table, rules: Rules) -> None:
+    held, token = summaries.snapshot(), f"{SILVER.name}-{silver.version}"
+    changes = silver.changes_since(held.progress(SILVER.name))
+    if changes is None:
+        summaries.replace(gold.hour_summaries(silver.read(), rules), token, held.version)
+    elif changes.days:
+        new = gold.hour_summaries(changes.rows.union(silver.read(changes.reread)), rules)
+        both = new.unionByName(held.read(changes.days - changes.reread))
+        summaries.replace_days(gold.merge_hour_summaries(both), changes.days, token, held.version)
+
+
+def _derive(summaries: Snapshot, table: Table, rules: Rules) -> None:
+    held, token = table.snapshot(), f"{SILVER_SUMMARIES.name}-{summaries.version}"
+    changes = summaries.changes_since(held.progress(SILVER_SUMMARIES.name))
+    if changes is None:
+        table.replace(_from_summaries(table.spec, summaries.read(), rules), token, held.version)
+    elif changes.days:
+        rows = _from_summaries(table.spec, summaries.read(changes.days), rules)
+        table.replace_days(rows, changes.days, token, held.version)
+
+
+def _from_summaries(spec: TableSpec, summaries: DataFrame, rules: Rules) -> DataFrame:
+    if spec == FRAUD_METRICS:
+        return gold.fraud_metrics_from_summaries(summaries)
+    return gold.merchant_analytics_from_totals(summaries.where(F.isnotnull("merchant")), rules)
 
 
 def _loaded_by(silver: DataFrame, moment: datetime) -> DataFrame:
@@ -155,11 +177,5 @@ def _roll_up(
         write(warehouse.table(specs[0]), _ROLLUPS[specs[0]](silver, rules))
         return
     with cached(gold.hour_summaries(silver, rules)) as summaries:
-        overall = gold.fraud_metrics_from_summaries(summaries)
-        of_merchants = summaries.where(F.isnotnull("merchant"))
-        per_merchant = gold.merchant_analytics_from_totals(of_merchants, rules)
-        together(
-            warehouse.spark,
-            lambda: write(warehouse.fraud_metrics, overall),
-            lambda: write(warehouse.merchant_analytics, per_merchant),
-        )
+        rollups = {warehouse.table(spec): _from_summaries(spec, summaries, rules) for spec in specs}
+        together(warehouse.spark, *(partial(write, *pair) for pair in rollups.items()))

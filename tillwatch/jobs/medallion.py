@@ -4,25 +4,28 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
-
+from tillwatch import schemas
 from tillwatch.jobs import bronze, gold, silver
 from tillwatch.rules import CURRENT_RULES, Rules
+from tillwatch.sources.inputs import stream_declared
 from tillwatch.sources.warehouse import Warehouse
+from tillwatch.streaming import ingest
+from tillwatch.streaming.batches import UNTIL_CAUGHT_UP
 
 
 def run(
     warehouse: Warehouse,
-    deliveries: DataFrame,
+    source: str,
     run_time: datetime,
     subscription: str = bronze.SUBSCRIPTION,
     rules: Rules = CURRENT_RULES,
 ) -> None:
-    """Carry the deliveries through bronze and silver to both gold tables.
+    """Carry the message files at `source` through bronze and silver to both gold tables.
 
-    Each layer is filled from the stored one before it and adds only what it lacks. A rerun
-    therefore ends with the same tables, wherever the first attempt failed.
+    The landing remembers its files, and each later layer the version of the one before it. So a
+    run reads only what is new, and a rerun ends with the same tables wherever the first one failed.
     """
-    bronze.land(warehouse, deliveries, subscription)
-    silver.backfill(warehouse, run_time, rules)
+    deliveries = stream_declared(warehouse.spark, source, schemas.MESSAGES)
+    ingest.start_landing(warehouse, deliveries, subscription, UNTIL_CAUGHT_UP).awaitTermination()
+    silver.catch_up(warehouse, run_time, rules)
     gold.catch_up(warehouse, rules)

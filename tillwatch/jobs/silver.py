@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 
 from tillwatch import schemas
 from tillwatch.functions import enrichment, utc
-from tillwatch.operators import bloom, gold, messages, schedule, silver
+from tillwatch.jobs import upkeep
+from tillwatch.operators import gold, messages, schedule, silver
 from tillwatch.operators.skew import join_lookup
 from tillwatch.parallel import together
 from tillwatch.rules import CURRENT_RULES, EARLIER_RULES, Rules
-from tillwatch.sources.scratch import materialize
-from tillwatch.sources.table import Table
+from tillwatch.sources.known_ids import known_among
+from tillwatch.sources.scratch import cached, materialize
+from tillwatch.sources.table import Snapshot, Table
 from tillwatch.sources.warehouse import Warehouse
 
 
@@ -43,14 +45,11 @@ class Policy:
     silver has never held is loaded.
 
     `all_or_nothing` drops messages without an id and raises `BadMessages` for any other invalid
-    one. `keep_repeats` loads all of a new id's messages. `remember` compares ids only with the
-    rows loaded that recently, so that a run's cost stops growing with silver's age; use it where
-    senders are known not to retry for longer.
+    one. `keep_repeats` loads all of a new id's messages.
     """
 
     all_or_nothing: bool = False
     keep_repeats: bool = False
-    remember: timedelta | None = None
 
 
 DEFAULT_POLICY = Policy()
@@ -82,47 +81,83 @@ def load_messages(
 ) -> DataFrame:
     """`load` for the given bronze rows. A stream passes the `token` of its batch.
 
-    The rows are few next to silver, so silver's ids are narrowed to theirs before any shuffle.
+    Each payload is parsed once, and only the invalid ones are kept beyond that.
     """
     schemas.BRONZE.check(arrivals.schema)
-    held = warehouse.silver.read()
-    if policy.remember is not None:
-        loaded = F.col("ingestion_timestamp")
-        held = held.where(loaded.isNull() | (loaded >= utc.instant(run_time - policy.remember)))
-    if not warehouse.silver.is_blank():
-        held = bloom.narrow_to(held, messages.with_transaction_id(arrivals), silver.ID)
-    return _load(warehouse, arrivals, held, run_time, rules, policy, token)
+    is_reject = F.isnotnull("reject_reason")
+    raw = {name: F.when(is_reject, F.col(name)) for name in ("data", "attributes")}
+    letters = warehouse.dead_letters
+    with cached(messages.parse(arrivals).withColumns(raw)) as parsed:
+
+        def append() -> DataFrame:
+            return _append_new(warehouse.silver, arrivals, parsed, run_time, rules, policy, token)
+
+        def quarantine() -> None:
+            # Lookbacks overlap, so without a token the rejects are compared with those stored.
+            (letters.append if token else letters.append_once)(messages.rejected(parsed), token)
+
+        if policy.all_or_nothing:
+            _refuse_bad(parsed)
+            return append()
+        return together(warehouse.spark, append, quarantine)[0]
 
 
 def backfill(warehouse: Warehouse, run_time: datetime, rules: Rules = CURRENT_RULES) -> DataFrame:
     """Load every transaction that silver lacks from all of bronze, after a pause or failed runs."""
-    return _load(warehouse, warehouse.bronze.read(), warehouse.silver.read(), run_time, rules)
+    bronze = warehouse.bronze.snapshot()
+    return _load_stored(warehouse, bronze, bronze.read(), run_time, rules)
+
+
+def catch_up(warehouse: Warehouse, run_time: datetime, rules: Rules = CURRENT_RULES) -> None:
+    """`backfill`, reading only what bronze gained since the version that the last call covered."""
+    bronze, name = warehouse.bronze.snapshot(), schemas.BRONZE.name
+    changes = bronze.changes_since(warehouse.silver.snapshot().progress(name))
+    if changes is None or changes.days:
+        new = bronze.read() if changes is None else changes.rows.union(bronze.read(changes.reread))
+        _load_stored(warehouse, bronze, new, run_time, rules, f"{name}-{bronze.version}")
+    else:
+        upkeep.feed(bronze, warehouse.dead_letters, messages.invalid)
 
 
-def _load(
+def _load_stored(
     warehouse: Warehouse,
+    bronze: Snapshot,
     arrivals: DataFrame,
-    held: DataFrame,
     run_time: datetime,
     rules: Rules,
-    policy: Policy = DEFAULT_POLICY,
     token: str | None = None,
 ) -> DataFrame:
-    def append() -> DataFrame:
-        parsed = messages.parse(arrivals)
-        if policy.keep_repeats:
-            new = join_lookup(messages.valid(parsed), _ids(held), silver.ID, "left_anti")
-        else:
-            new = silver.first_messages(parsed).join(_ids(held), silver.ID, "left_anti")
-        return warehouse.silver.append(silver.to_silver(new, run_time, rules), token)
+    """For rows that may be too many to keep. The rejects come from a scan that parses few."""
+    parsed, table = messages.parse(arrivals), warehouse.silver
+    added, _ = together(
+        warehouse.spark,
+        lambda: _append_new(table, arrivals, parsed, run_time, rules, DEFAULT_POLICY, token),
+        lambda: upkeep.feed(bronze, warehouse.dead_letters, messages.invalid),
+    )
+    return added
 
-    def quarantine() -> None:
-        warehouse.dead_letters.append_once(messages.invalid(arrivals), token)
 
-    if policy.all_or_nothing:
-        _refuse_bad(arrivals)
-        return append()
-    return together(warehouse.spark, append, quarantine)[0]
+def _append_new(
+    table: Table,
+    arrivals: DataFrame,
+    parsed: DataFrame,
+    run_time: datetime,
+    rules: Rules,
+    policy: Policy,
+    token: str | None,
+) -> DataFrame:
+    """Append the valid messages whose ids are new, without a shuffle of texts or of stored ids."""
+    held = table.snapshot()
+    with cached(silver.first_arrivals(parsed)) as firsts:
+        ids, contests = firsts.agg(F.count("*"), F.count_if("contested")).first()
+        if policy.keep_repeats:
+            known = known_among(held, firsts, ids)
+            new = join_lookup(messages.valid(parsed), known, silver.ID, "left_anti")
+        else:
+            new = silver.settle_contests(firsts, arrivals) if contests else firsts
+            if not held.is_blank():
+                new = new.join(known_among(held, firsts, ids), silver.ID, "left_anti")
+        return table.append(silver.to_silver(new, run_time, rules), token, held.version)
 
 
 def load_typed(warehouse: Warehouse, run_time: datetime, rules: Rules = EARLIER_RULES) -> DataFrame:
@@ -131,11 +166,12 @@ def load_typed(warehouse: Warehouse, run_time: datetime, rules: Rules = EARLIER_
     Rows with a missing field or an amount that isn't finite go to `typed_dead_letters`.
     """
     judged = messages.judge_typed(warehouse.typed_bronze.read())
-    known = _ids(warehouse.silver.read())
-    new = silver.first_typed_rows(judged).join(known, silver.ID, "left_anti")
+    held = warehouse.silver.snapshot()
+    new = silver.first_typed_rows(judged).join(_ids(held.read()), silver.ID, "left_anti")
+    rows = silver.to_silver(new, run_time, rules)
     added, _ = together(
         warehouse.spark,
-        lambda: warehouse.silver.append(silver.to_silver(new, run_time, rules)),
+        lambda: warehouse.silver.append(rows, read_at=held.version),
         lambda: warehouse.typed_dead_letters.append_once(messages.rejected(judged)),
     )
     return added
@@ -177,9 +213,10 @@ def catch_up_strictly(
         messages.valid(parsed, ["publish_time"]), F.col("publish_time"), committed, stamp
     ).where(schedule.within_lookback(F.col(stamp), lookback))
     first_runs = seen.groupBy(silver.ID).agg(F.min(stamp).alias(stamp))
-    new_ids = first_runs.join(_ids(warehouse.silver.read()), silver.ID, "left_anti")
+    held = warehouse.silver.snapshot()
+    new_ids = first_runs.join(_ids(held.read()), silver.ID, "left_anti")
     new = join_lookup(seen, new_ids, [*silver.ID, stamp], "left_semi")
-    added = warehouse.silver.append(silver.enrich(new, rules))
+    added = warehouse.silver.append(silver.enrich(new, rules), read_at=held.version)
 
     per_run = added.groupBy(F.col(stamp).alias("run_time")).agg(F.count("*").alias("rows_added"))
     report = outcomes.join(per_run, "run_time", "left").fillna(0, ["rows_added"])
@@ -193,13 +230,14 @@ def rebuild_from_both_bronzes(
 
     Returns the new rows with the `origin` of each.
     """
+    version = warehouse.silver.version()
     typed = messages.judge_typed(warehouse.typed_bronze.read())
     raw = warehouse.bronze.read()
     winners = silver.to_silver(silver.first_of_both(messages.parse(raw), typed), run_time, rules)
     with_origin = warehouse.silver.with_extra(schemas.required("origin", schemas.STRING))
     together(
         warehouse.spark,
-        lambda: with_origin.replace(winners),
+        lambda: with_origin.replace(winners, read_at=version),
         lambda: warehouse.dead_letters.append_once(messages.invalid(raw)),
         lambda: warehouse.typed_dead_letters.append_once(messages.rejected(typed)),
     )
@@ -212,7 +250,8 @@ def deduplicate(warehouse: Warehouse) -> DataFrame:
     The old rows stay in place until the new ones are complete.
     """
     with_copies = warehouse.silver.with_extra(schemas.required("copies", schemas.LONG))
-    with_copies.replace(silver.deduplicate(warehouse.silver.read()))
+    held = warehouse.silver.snapshot()
+    with_copies.replace(silver.deduplicate(held.read()), read_at=held.version)
     return with_copies.read()
 
 
@@ -243,8 +282,10 @@ def recategorize(
 
 
 def _update_category(table: Table, category: Column) -> None:
-    if days := table.days_of(table.read().where(category != F.col("merchant_category"))):
-        table.replace_days(table.read(days).withColumn("merchant_category", category))
+    held = table.snapshot()
+    if days := table.days_of(held.read().where(category != F.col("merchant_category"))):
+        moved = held.read(days).withColumn("merchant_category", category)
+        table.replace_days(moved, read_at=held.version)
 
 
 def _ids(rows: DataFrame) -> DataFrame:
@@ -252,7 +293,7 @@ def _ids(rows: DataFrame) -> DataFrame:
     return rows.select(silver.ID).distinct()
 
 
-def _refuse_bad(arrivals: DataFrame) -> None:
-    bad = messages.invalid(arrivals).where(F.isnotnull("transaction_id"))
+def _refuse_bad(parsed: DataFrame) -> None:
+    bad = messages.rejected(parsed).where(F.isnotnull("transaction_id"))
     if reasons := dict(bad.groupBy("reject_reason").count().collect()):
         raise BadMessages(f"nothing was loaded, because of invalid messages: {reasons}")

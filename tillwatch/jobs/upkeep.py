@@ -1,40 +1,53 @@
-"""Keeping stored tables quick to read, and checking that they fill."""
+"""Keeping stored tables in step and quick to read, and checking that they fill."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.sources.table import Commit, Table
+from tillwatch.sources.commits import COMPACT
+from tillwatch.sources.table import Snapshot, Table
 
 MAX_WRITES_PER_DAY = 8
-_COMPACTED = "compacted-"
 
 
 def compact(table: Table, max_writes: int = MAX_WRITES_PER_DAY, before: date | None = None) -> int:
     """Rewrite the days that lie scattered over more than `max_writes` writes; return how many.
 
     Every load adds a few small files to each day that it has late rows for. This merges them and
-    changes no row. While a stream appends to the table, keep to the days `before` its current one.
+    changes no row, also while other jobs append. `before` spares that day and the later ones.
     """
-    scattered = {day for day, writes in table.writes_per_day().items() if writes > max_writes}
+    writes = table.snapshot().writes_per_day()
+    scattered = {day for day, count in writes.items() if count > max_writes}
     if before is not None:
         scattered = {day for day in scattered if day is not None and day < before}
-    token = f"{_COMPACTED}{table.version()}"
-    if scattered and table.spec.time_column:
-        table.replace_days(table.read(scattered), token)
-    elif scattered:
-        table.replace(table.read().hint("rebalance"), token)
+    if scattered:
+        table.compact(scattered)
     return len(scattered)
 
 
-def is_compaction(commit: Commit) -> bool:
-    """Whether the write only moved rows between files."""
-    return commit.token.startswith(_COMPACTED)
+def feed(source: Snapshot, target: Table, derive: Callable[[DataFrame], DataFrame]) -> None:
+    """Append to `target` what `derive` makes, row by row, of the source's rows that are new to it.
+
+    Each write records the source's version, so the next reads only later commits. Rows are compared
+    only where that isn't enough: the first time, and after a rewrite or another job's write.
+    """
+    held, name = target.snapshot(), source.table.spec.name
+    token = f"{name}-{source.version}"
+    changes = source.changes_since(held.progress(name))
+    if changes is None:
+        target.append_once(derive(source.read()), token)
+    elif days := changes.days.intersection(source.state.live):
+        last = held.last_write_of(name)
+        since = target.log.between(last.read_at, held.version)
+        if days & changes.reread or any(c != last and c.action != COMPACT for c in since):
+            target.append_once(derive(source.read(days)), token)
+        else:
+            target.append(derive(changes.rows), token, held.version)
 
 
 def row_counts(tables: Iterable[Table]) -> DataFrame:

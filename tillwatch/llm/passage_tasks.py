@@ -6,27 +6,34 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import batched, chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 
 from tillwatch.llm import tokens
 
 # Sources are sent in blocks with this many passage starts.
 BLOCK_WORDS = 256
-BATCH_ROWS = 10_000
+BATCH_ROWS = 1000
+CANDIDATES_AT_ONCE = 128
 
 BLOCKS = pa.schema({"source_doc_id": pa.int64(), "block": pa.int64(), "words": pa.binary()})
-CHECKED = pa.schema(
+SPAN = pa.struct(
     {
-        "doc_id": pa.int64(),
         "start": pa.int32(),
         "end": pa.int32(),
         "source_doc_id": pa.int64(),
         "shift": pa.int32(),
         "similarity": pa.float64(),
-        "passage_hash": pa.int64(),
+    }
+)
+CHECKED = pa.schema(
+    {
+        "doc_id": pa.int64(),
+        "spans": pa.list_(SPAN),
+        "unmatched_starts": pa.list_(pa.int32()),
+        "unmatched_hashes": pa.list_(pa.int64()),
     }
 )
 
@@ -101,24 +108,22 @@ def cut_blocks(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iter
 def verify(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each document's verified spans, and a hash of each passage that needs the exact search."""
 
-    def checked(row: dict) -> Iterator[tuple]:
-        shingles = search.shingles(row["text"])
+    def checked(row: dict) -> tuple:
+        shingles, spans = search.shingles(row["text"]), []
         suspect, matched = np.zeros((2, len(shingles)), bool)
         for part in row["work"]:
-            if part["source_doc_id"] is None:
-                for stretch in part["stretches"]:
-                    suspect[stretch["start"] : stretch["stop"]] = True
-                continue
-            for start, stop, shift, similarity in _matching_runs(search, shingles, part):
+            for stretch in part["stretches"] if part["source_doc_id"] is None else ():
+                suspect[stretch["start"] : stretch["stop"]] = True
+        for several in batched(_candidates(search, row["work"]), CANDIDATES_AT_ONCE):
+            for start, stop, *match in _matching_runs(search, shingles, several):
                 matched[start:stop] = True
-                end = stop - 1 + search.passage_words
-                yield row["doc_id"], start, end, part["source_doc_id"], shift, similarity, None
-        if (unmatched := np.flatnonzero(suspect & ~matched)).size:
-            hashes = tokens.gram_hashes(tokens.scrambled(shingles), search.passage_shingles)
-            for start, value in zip(unmatched.tolist(), hashes[unmatched].view(np.int64).tolist()):
-                yield row["doc_id"], start, None, None, None, None, value
+                spans.append((start, stop - 1 + search.passage_words, *match))
+        unmatched = np.flatnonzero(suspect & ~matched).astype(np.int32)
+        needed = tokens.scrambled(shingles) if unmatched.size else shingles[:0]
+        hashes = tokens.gram_hashes(needed, search.passage_shingles).view(np.int64)
+        return row["doc_id"], spans, unmatched, hashes[unmatched]
 
-    return _as_batches(chain.from_iterable(map(checked, _rows(batches))), CHECKED)
+    return _as_batches(map(checked, _rows(batches)), CHECKED)
 
 
 def cut_spans(text: bytes | None, edges: list[int] | None) -> bytes | None:
@@ -142,37 +147,65 @@ def _subtrees(places: list[int], ranks: list[int], size: int) -> tuple[list[int]
     return left, right
 
 
-def _matching_runs(search: PassageSearch, shingles: np.ndarray, part: dict) -> Iterator[tuple]:
-    """The runs of passage starts that match their counterparts in one block of a source."""
-    source, width = search.shingles(part["words"]), search.passage_shingles
-    for stretch in part["stretches"]:
-        offset = stretch["shift"] - part["block"] * BLOCK_WORDS
-        start = max(stretch["start"], -offset)
-        end = min(stretch["stop"] + width - 1, len(source) - offset)
-        if end - start < width:
-            continue
-        similarity = _jaccard(shingles[start:end], source[start + offset : end + offset], width)
-        enough = similarity >= search.similarity
-        for first, last in zip(*tokens.runs(enough)):
-            if enough[first]:
-                lowest = similarity[first : last + 1].min()
-                yield start + first, start + last + 1, stretch["shift"], lowest
-
-
-def _jaccard(one: np.ndarray, other: np.ndarray, width: int) -> np.ndarray:
-    """The exact similarity of the two arrays' sets of values, in each window of `width`."""
-
-    def distinct(windows: np.ndarray) -> np.ndarray:
-        return 1 + np.count_nonzero(np.diff(np.sort(windows)), axis=1)
-
-    differences = np.concatenate([[0], np.cumsum(one != other)])
-    unequal = differences[width:] > differences[:-width]
-    similarity = np.ones(len(unequal))
-    if unequal.any():
-        mine, theirs = (sliding_window_view(values, width)[unequal] for values in (one, other))
-        union = distinct(np.hstack([mine, theirs]))
-        similarity[unequal] = (distinct(mine) + distinct(theirs) - union) / union
-    return similarity
+class _Candidate(NamedTuple):
+    """The words of a source that a document's words from `start` on are to be compared with."""
+
+    start: int
+    words: list[bytes]
+    source_doc_id: int
+    shift: int
+
+
+def _candidates(search: PassageSearch, work: list[dict]) -> Iterator[_Candidate]:
+    for part in work:
+        words = part["words"] and part["words"].split()
+        for stretch in part["stretches"] if words else ():
+            offset = stretch["shift"] - part["block"] * BLOCK_WORDS
+            start, end = max(stretch["start"], -offset), stretch["stop"] - 1 + search.passage_words
+            aligned = words[start + offset : end + offset]
+            if len(aligned) >= search.passage_words:
+                yield _Candidate(start, aligned, part["source_doc_id"], stretch["shift"])
+
+
+def _matching_runs(
+    search: PassageSearch, shingles: np.ndarray, candidates: tuple[_Candidate, ...]
+) -> Iterator[tuple]:
+    """Each run of passage starts that match their counterparts, with its source and similarity.
+
+    The candidates are laid end to end, and passages that reach from one into the next are ignored.
+    """
+    theirs = tokens.word_hashes(list(chain.from_iterable(one.words for one in candidates)))
+    sizes = np.array([len(one.words) for one in candidates])
+    owner = np.repeat(np.arange(len(candidates)), sizes)
+    within = np.arange(len(owner)) - (np.cumsum(sizes) - sizes)[owner]
+    places = np.array([one.start for one in candidates])[owner] + within
+
+    source = tokens.gram_hashes(theirs, search.shingle_words)
+    own = shingles.take(places[: len(source)], mode="clip")
+    union = _distinct_per_window([own, source], search.passage_shingles)
+    each = sum(_distinct_per_window([side], search.passage_shingles) for side in (own, source))
+    similarity = (each - union) / union
+    is_whole = (within + search.passage_words <= sizes[owner])[: len(similarity)]
+    enough = is_whole & (similarity >= search.similarity)
+
+    firsts, lasts = tokens.runs(enough)
+    found = places[firsts], places[lasts] + 1, owner[firsts], np.minimum.reduceat(similarity, firsts)
+    for start, stop, number, lowest in zip(*(values[enough[firsts]].tolist() for values in found)):
+        yield start, stop, candidates[number].source_doc_id, candidates[number].shift, lowest
+
+
+def _distinct_per_window(sides: list[np.ndarray], width: int) -> np.ndarray:
+    """How many different values the arrays together have in each window of `width` places.
+
+    A value counts once less in every window that also holds its previous occurrence.
+    """
+    values, length = np.column_stack(sides).ravel(), len(sides[0])
+    order = np.argsort(values, kind="stable")
+    places, ordered = order // len(sides), values[order]
+    twins = np.flatnonzero((ordered[1:] == ordered[:-1]) & (places[1:] - places[:-1] < width))
+    opens = np.bincount(np.maximum(places[twins + 1] - width + 1, 0), minlength=length + 1)
+    closes = np.bincount(places[twins] + 1, minlength=length + 1)
+    return len(sides) * width - np.cumsum(opens - closes)[: length - width + 1]
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:

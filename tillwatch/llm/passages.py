@@ -95,17 +95,17 @@ def remove_repeats(documents: DataFrame, search: PassageSearch = PassageSearch()
 
 def _repeats(documents: DataFrame, search: PassageSearch) -> DataFrame:
     stretches = materialize(_agreed_stretches(_links(documents, search), search))
-    checked, found = materialize_measured(
-        _verified(documents, stretches, search), F.count("passage_hash").alias("unmatched")
+    count = F.sum(F.size("unmatched_starts")).alias("unmatched")
+    checked, found = materialize_measured(_verified(documents, stretches, search), count)
+    pairs = F.inline(F.arrays_zip("unmatched_hashes", "unmatched_starts"))
+    later = _with_first_holder(
+        checked.select("doc_id", pairs.alias("key", "centre")), found["unmatched"] or 0, lambda rows: rows
     )
-    place = F.col("start").alias("centre")
-    unmatched = checked.select(F.col("passage_hash").alias("key"), "doc_id", place).dropna()
-    later = _with_first_holder(unmatched, found["unmatched"], lambda rows: rows)
     exact = later.where(F.col("source_doc_id") != F.col("doc_id")).withColumns(
         {"start": F.col("centre"), "end": F.col("centre") + search.passage_words}
     )
     spans = merged_spans(exact, ["doc_id", "source_doc_id", "shift"], F.lit(1.0).alias("similarity"))
-    verified = checked.where(F.col("passage_hash").isNull()).select(spans.columns)
+    verified = checked.select("doc_id", F.inline("spans")).select(spans.columns)
     source_start = (F.col("start") + F.col("shift")).alias("source_start")
     return materialize(
         verified.union(spans).select(

@@ -143,7 +143,7 @@ def fit(
         return BASE_ONLY
     margin = boosting.fit_margin(sample.where(~F.col("held_out")), list(features), trees, depth)
     scored = sample.where("held_out").withColumn("margin", F.expr(margin))
-    return SpanModel(margin, _thresholds(scored, min_probability))
+    return SpanModel(margin, calibrated_thresholds(scored, min_probability))
 
 
 class PersonalData:
@@ -225,7 +225,7 @@ def _features() -> dict[str, Column]:
     return {name: feature.cast("double") for name, feature in (of_format | of_context).items()}
 
 
-def _thresholds(scored: DataFrame, min_probability: float) -> dict[str, float]:
+def calibrated_thresholds(scored: DataFrame, min_probability: float) -> dict[str, float]:
     """An isotonic fit reaches a probability where the labels above exceed it by the most in sum."""
     steps = scored.groupBy("kind", "margin").agg(F.sum(F.col("label") - min_probability).alias("gain"))
     downwards = Window.partitionBy("kind").orderBy(F.desc("margin"))

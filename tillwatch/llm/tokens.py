@@ -33,7 +33,7 @@ def gram_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     """A hash of every `length` consecutive values."""
     count = max(len(hashes) - length + 1, 0)
     grams = hashes[:count].copy()
-    for offset in range(1, length):
+    for offset in range(1, length if count else 0):
         grams *= STEP
         grams += hashes[offset : offset + count]
     return grams

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions import utc
 from tillwatch.functions.amounts import is_finite, log_size
-from tillwatch.operators.ordered import EARLIER
+from tillwatch.operators.ordered import range_slices, running_totals
 from tillwatch.operators.skew import Lookup, join_lookup
 from tillwatch.parallel import together
 from tillwatch.sources.scratch import materialize
@@ -52,7 +52,7 @@ def anomaly_scores(silver: DataFrame) -> DataFrame:
     scored = joined.withColumns(surprises).select(
         *SHOWN,
         *surprises,
-        (F.rint(F.expr(" + ".join(surprises)) * 100) / 100).alias("anomaly_score"),
+        F.expr(" + ".join(surprises)).alias("anomaly_score"),
         F.greatest(*named).getField("name").alias("main_reason"),
     )
     return _with_rank(materialize(scored))
@@ -99,8 +99,8 @@ def _size_surprise(name: str) -> Column:
 
 
 def _with_rank(scored: DataFrame) -> DataFrame:
-    """Scores are logarithms rounded to two decimals, so only a few thousand can be distinct."""
-    higher = Window.orderBy(F.desc("anomaly_score")).rowsBetween(*EARLIER)
-    rank = (F.coalesce(F.sum("count").over(higher), F.lit(0)) + 1).alias("anomaly_rank")
-    ranks = scored.groupBy("anomaly_score").count().select("anomaly_score", rank)
+    """Count the higher scores in slices of the distinct ones, so that no task sorts them all."""
+    sliced = range_slices(scored.groupBy("anomaly_score").count(), "anomaly_score")
+    totals = running_totals(sliced, [], "anomaly_score", after=["count"])
+    ranks = totals.select("anomaly_score", (F.col("count_after") + 1).alias("anomaly_rank"))
     return join_lookup(scored, ranks, ["anomaly_score"]).select(*scored.columns, "anomaly_rank")

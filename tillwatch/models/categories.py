@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Mapping
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions import enrichment, utc
@@ -14,19 +17,22 @@ from tillwatch.operators.merchants import spelling_key
 from tillwatch.rules import CURRENT_RULES, Rules
 from tillwatch.sources.scratch import materialize
 
-# Words that name a trade, by the category that the trade belongs to.
+# Words that say outright what a business is. Those that only hint at a trade don't belong here.
 TRADE_WORDS = {
-    "E-commerce": ("digital", "games", "online", "software", "streaming", "tickets", "travel"),
-    "Retail": ("books", "chemist", "florist", "hardware", "market", "outfitters", "shop", "store"),
-    "Food & Beverage": ("bakery", "bar", "cafe", "café", "coffee", "diner", "pizza", "restaurant"),
-    "Fuel": ("fuel", "garage", "gas", "motors", "petrol"),
+    "E-commerce": ("ecommerce", "online", "webshop"),
+    "Retail": ("retail", "supermarket"),
+    "Food & Beverage": ("bakery", "cafe", "café", "coffee", "restaurant"),
+    "Fuel": ("fuel", "gas", "petrol"),
 }
-# How much likelier a trade word is in a name of its own category than in any other.
-WORD_ODDS = 50.0
 PATTERN = ("size", "size_spread", "night", "morning", "evening", "weekend")
-# A trading pattern counts half at this many transactions, and fully at far more.
-HALF_TRUST_ROWS = 20
 LEAST_VARIANCE = 1e-4
+# What a suggestion from the trading pattern takes: the merchant's rows, its root mean square
+# distance from the category in standard deviations, and the category's probability.
+FEWEST_ROWS = 20
+MOST_DEVIATIONS = 3.0
+LEAST_PROBABILITY = 0.9
+# How unlikely the patterns' success on held-out merchants must be for mere guessing.
+SIGNIFICANCE = 0.05
 
 
 def suggest(
@@ -34,61 +40,95 @@ def suggest(
     rules: Rules = CURRENT_RULES,
     trade_words: Mapping[str, tuple[str, ...]] = TRADE_WORDS,
 ) -> DataFrame:
-    """One row per unmapped merchant: a `suggested_category`, its `confidence` and its `basis`.
+    """One row per unmapped merchant: a `suggested_category` and its `basis`.
 
-    A name that is a mere 'spelling' of a mapped one takes that one's category. Otherwise trade
-    words in the 'name' are weighed with the distance from each category's trading 'pattern',
-    which is learned from the merchants that the map or a word places.
+    A name that is a mere 'spelling' of a mapped one takes that one's category. Next comes a 'name'
+    with the trade words of exactly one category, and then a trading 'pattern' that is clearly one
+    category's. Patterns count only if they place the mapped merchants, each held out in turn,
+    significantly better than the most common category does; `held_out_accuracy` says how well.
+    Without such evidence, the merchant stays in the rules' other category, on the basis 'none'.
     """
-    categories = list(rules.categories)
     merchant = F.col("merchant")
+    mapped = F.nullif(enrichment.merchant_category(merchant, rules), F.lit(rules.other_category))
+    merchants = materialize(_patterns(silver).withColumn("mapped", mapped))
     respelled = enrichment.first_match(
         (spelling_key(merchant).isin(*(spelling_key(F.lit(name)) for name in names)), category)
         for category, names in rules.categories.items()
     )
-    has_word = {name: _has_word(merchant, trade_words.get(name, ())) for name in categories}
-    named = enrichment.first_match((found, category) for category, found in has_word.items())
-    mapped = F.nullif(enrichment.merchant_category(merchant, rules), F.lit(rules.other_category))
-    merchants = materialize(
-        _patterns(silver).withColumns({"mapped": mapped, "respelled": respelled, "named": named})
-    )
-
-    trust = F.col("transactions") / (F.col("transactions") + HALF_TRUST_ROWS)
-    distances = _distances(categories, *_learn(merchants, trust))
-
-    def log_odds(category: str) -> Column:
-        from_name = F.when(has_word[category], math.log(WORD_ODDS)).otherwise(0.0)
-        # Heavy tails, so that a pattern unlike every category's can't outweigh a clear name.
-        return from_name - trust * F.log1p(distances[category])
-
-    weighed = merchants.where(F.isnull("mapped")).withColumn(
-        "odds", F.array(*map(log_odds, categories))
-    )
-    best = F.array_max("odds")
-    likeliest = F.element_at(F.lit(categories), F.array_position("odds", best).cast("int"))
-    confidence = 1 / F.aggregate("odds", F.lit(0.0), lambda total, odds: total + F.exp(odds - best))
-    is_respelled = F.isnotnull("respelled")
-    basis = F.when(is_respelled, "spelling").when(likeliest == F.col("named"), "name")
-    return weighed.select(
+    named = (F.when(_has_word(merchant, trade_words.get(one, ())), one) for one in rules.categories)
+    trades = F.array_compact(F.array(*named))
+    by_pattern, accuracy = _from_patterns(merchants)
+    evidence = {
+        "spelling": respelled,
+        "name": F.when(F.size(trades) == 1, F.get(trades, 0)),
+        "pattern": by_pattern,
+    }
+    basis = enrichment.first_match(((found.isNotNull(), n) for n, found in evidence.items()), "none")
+    return merchants.where(F.isnull("mapped")).select(
         "merchant",
         "transactions",
-        F.coalesce("respelled", likeliest).alias("suggested_category"),
-        F.when(is_respelled, 1.0).otherwise(confidence).alias("confidence"),
-        basis.otherwise("pattern").alias("basis"),
+        F.coalesce(*evidence.values(), F.lit(rules.other_category)).alias("suggested_category"),
+        basis.alias("basis"),
+        F.when(basis == "pattern", accuracy).alias("held_out_accuracy"),
     )
 
 
-def _distances(categories: list[str], centres: dict, variances: dict) -> dict[str, Column]:
-    """A merchant's mean squared distance from each category's pattern, in standard deviations."""
-
-    def distance(centre: Row) -> Column:
-        terms = (F.pow(F.col(name) - centre[name], 2) / variances[name] for name in PATTERN)
-        return F.coalesce(sum(terms, F.lit(0.0)) / len(PATTERN), F.lit(0.0))
-
-    known = {category: distance(centre) for category, centre in centres.items()}
-    # Nothing in a pattern speaks for a category without examples, so only a name can choose it.
-    unknown = 2 * F.array_min(F.array(*known.values())) + 1 if known else F.lit(0.0)
-    return {category: known.get(category, unknown) for category in categories}
+class _Centres(NamedTuple):
+    """Each category's mean pattern, and each feature's variance within the categories."""
+
+    means: dict[str, np.ndarray]
+    variances: np.ndarray
+
+    @classmethod
+    def fit(cls, patterns: np.ndarray, labels: np.ndarray) -> _Centres:
+        means = {name: patterns[labels == name].mean(axis=0) for name in sorted(set(labels))}
+        residuals = patterns - np.array([means[name] for name in labels])
+        spare = max(len(labels) - len(means), 1)
+        return cls(means, (residuals**2).sum(axis=0) / spare + LEAST_VARIANCE)
+
+    def nearest(self, pattern: np.ndarray) -> str:
+        return min(self.means, key=lambda n: ((pattern - self.means[n]) ** 2 / self.variances).sum())
+
+    def distance(self, category: str) -> Column:
+        """A merchant's squared distance from the category, in standard deviations."""
+        scales = zip(PATTERN, self.means[category].tolist(), self.variances.tolist())
+        return sum((F.col(name) - mean) ** 2 / variance for name, mean, variance in scales)
+
+
+def _from_patterns(merchants: DataFrame) -> tuple[Column, float]:
+    """The category that a merchant's pattern clearly shows, if any, and the held-out accuracy."""
+    is_busy = F.col("transactions") >= FEWEST_ROWS
+    # No more rows than the map has names.
+    examples = merchants.where(is_busy).select("mapped", *PATTERN).dropna().collect()
+    count, abstain = len(examples), (F.lit(None).cast("string"), 0.0)
+    if count < 2:
+        return abstain
+    labels = np.array([row.mapped for row in examples], object)
+    patterns = np.array([row[1:] for row in examples])
+    hits = sum(
+        _Centres.fit(np.delete(patterns, out, 0), np.delete(labels, out)).nearest(patterns[out])
+        == labels[out]
+        for out in range(count)
+    )
+    if _chance_of(hits, count, max(Counter(labels).values()) / count) > SIGNIFICANCE:
+        return abstain
+
+    centres = _Centres.fit(patterns, labels)
+    distances = {category: centres.distance(category) for category in centres.means}
+    best = F.least(*(F.struct(d.alias("distance"), F.lit(n).alias("name")) for n, d in distances.items()))
+    odds = sum(F.exp((best["distance"] - distance) / 2) for distance in distances.values())
+    is_near = best["distance"] <= len(PATTERN) * MOST_DEVIATIONS**2
+    return F.when(is_busy & is_near & (1 / odds >= LEAST_PROBABILITY), best["name"]), hits / count
+
+
+def _chance_of(hits: int, tries: int, rate: float) -> float:
+    """The probability of at least so many hits, if each try hits at `rate`."""
+    if rate == 1:
+        return 1.0
+    return sum(
+        math.exp(math.log(math.comb(tries, n)) + n * math.log(rate) + (tries - n) * math.log1p(-rate))
+        for n in range(hits, tries + 1)
+    )
 
 
 def _has_word(merchant: Column, words: tuple[str, ...]) -> Column:
@@ -113,23 +153,3 @@ def _patterns(silver: DataFrame) -> DataFrame:
         F.stddev_pop(size).alias("size_spread"),
         *(F.avg(within.cast("int")).alias(name) for name, within in periods.items()),
     )
-
-
-def _learn(merchants: DataFrame, trust: Column) -> tuple[dict, dict]:
-    """Each category's mean pattern, and each feature's variance within categories."""
-    examples = merchants.withColumn("category", F.coalesce("mapped", "named")).dropna(
-        subset=["category", *PATTERN]
-    )
-    per_category = examples.groupBy("category").agg(
-        F.sum(trust).alias("weight"),
-        *((F.sum(trust * F.col(n)) / F.sum(trust)).alias(n) for n in PATTERN),
-        *(F.sum(trust * F.col(n) * F.col(n)).alias(f"{n}_squares") for n in PATTERN),
-    )
-    centres = {row.category: row for row in per_category.collect()}
-    weight = sum(row.weight for row in centres.values()) or 1.0
-    variances = {
-        n: LEAST_VARIANCE
-        + sum(row[f"{n}_squares"] - row.weight * row[n] ** 2 for row in centres.values()) / weight
-        for n in PATTERN
-    }
-    return centres, variances

@@ -11,11 +11,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.operators.skew import BROADCAST_BYTES
+
 # A block has four 64-bit words, and a key sets two bits in each of them.
 WORDS = [f"word{number}" for number in range(4)]
 BLOCK_BITS = 64 * len(WORDS)
-# At most 100 MB of rows, whatever goes in. Up to 50 million keys, under 1% of others get through.
-BROADCAST_BLOCKS = 1 << 21
+# With this many keys in a block, about one other key in 20,000 gets through.
+KEYS_PER_BLOCK = 8
+# A broadcast block takes 64 bytes: 48 for its row, and 16 for its place in the hash table.
+BROADCAST_BLOCKS = BROADCAST_BYTES // 64
 
 
 def build(rows: DataFrame, keys: Sequence[str], blocks: int) -> DataFrame:
@@ -31,14 +35,19 @@ def probe(rows: DataFrame, keys: Sequence[str], summary: DataFrame, blocks: int)
     return joined.select(*rows.columns, F.expr(f"nvl({all_set}, false)").alias("maybe_known"))
 
 
-def narrow_to(history: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+def narrow_to(
+    history: DataFrame, wanted: DataFrame, keys: Sequence[str], count: int | None = None
+) -> DataFrame:
     """Every row of `history` whose key is `wanted`, and some others, without a shuffle of history.
 
-    This thins out a large table on its way to an exact join with one run's rows. The broadcast
-    has a fixed bound: with too many keys the filter lets more rows through, but never grows.
+    This thins out a large table on its way to an exact join with one run's rows. The filter is
+    sized for their `count`, if that is known. With too many keys it lets more rows through, but
+    never grows beyond the limit for broadcasts.
     """
-    summary = F.broadcast(build(wanted, keys, BROADCAST_BLOCKS))
-    return probe(history, keys, summary, BROADCAST_BLOCKS).where("maybe_known").drop("maybe_known")
+    needed = BROADCAST_BLOCKS if count is None else count // KEYS_PER_BLOCK + 1
+    blocks = min(needed, BROADCAST_BLOCKS)
+    summary = F.broadcast(build(wanted, keys, blocks))
+    return probe(history, keys, summary, blocks).where("maybe_known").drop("maybe_known")
 
 
 def _block(keys: Sequence[str], blocks: int) -> Column:

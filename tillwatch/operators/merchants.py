@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions import enrichment, utc
-from tillwatch.functions.amounts import is_finite
+from tillwatch.functions.amounts import SCALES, is_finite, without_overflow
 from tillwatch.operators import gold
 from tillwatch.operators.rows import most_frequent
 from tillwatch.operators.skew import Lookup, join_lookup, repeated_join
@@ -115,16 +115,25 @@ def _kept_amounts(bounded_histogram: DataFrame) -> DataFrame:
     Sums are taken around `origin`, a nearby amount, so that they don't cancel for large amounts.
     """
     amount, count, kept = F.col("amount"), F.col("count"), F.sum("count")
-    offset = amount - F.col("origin")
-    offsets = F.sum(count * offset)
-    squares = F.greatest(F.sum(count * offset * offset) - offsets * (offsets / kept), F.lit(0.0))
+
+    def offset(scale: str) -> Column:
+        return (amount - F.col("origin")) * SCALES[scale]
+
+    def mean_offset(scale: str) -> Column:
+        return F.sum(count * offset(scale)) / kept
+
+    def deviation(scale: str) -> Column:
+        offsets = F.sum(count * offset(scale))
+        squares = F.sum(count * offset(scale) * offset(scale)) - offsets * mean_offset(scale)
+        return F.sqrt(F.try_divide(F.greatest(squares, F.lit(0.0)), kept - 1))
+
     return (
         bounded_histogram.where(amount.between(F.col("low"), F.col("high")))
         .groupBy("merchant", "transaction_count", "origin")
         .agg(
             kept.alias("kept_count"),
-            (F.col("origin") + offsets / kept).alias("typical_amount"),
-            F.sqrt(F.try_divide(squares, kept - 1)).alias("deviation"),
+            (F.col("origin") + without_overflow(mean_offset)).alias("typical_amount"),
+            without_overflow(deviation).alias("deviation"),
             F.min(amount).alias("lowest_kept"),
             F.max(amount).alias("highest_kept"),
         )

@@ -81,12 +81,16 @@ def _field(source: str, key: str) -> Column:
     return F.when(pieces.isNotNull(), usual_layout.value(pieces, key)).otherwise(parsed)
 
 
+def with_field(rows: DataFrame, key: str, source: str = "data", name: str = "") -> DataFrame:
+    """Add only the one field that `parse` would find under `key` in the `source` text."""
+    read, name = _with_readings(rows, source, [key]), name or key
+    return with_pinned(read, {name: _field(source, key)}).select(*rows.columns, name)
+
+
 def with_transaction_id(
     rows: DataFrame, source: str = "data", name: str = "transaction_id"
 ) -> DataFrame:
-    """Add only the id that `parse` would find in the `source` text."""
-    read = _with_readings(rows, source, ["transaction_id"])
-    return with_pinned(read, {name: _field(source, "transaction_id")}).select(*rows.columns, name)
+    return with_field(rows, "transaction_id", source, name)
 
 
 def parse(rows: DataFrame) -> DataFrame:

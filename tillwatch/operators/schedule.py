@@ -6,8 +6,9 @@ meets only the few runs near it through an equi-join.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import timedelta
+from collections.abc import Mapping, Sequence
+from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,10 +16,16 @@ from pyspark.sql import functions as F
 from tillwatch.functions import enrichment, utc
 from tillwatch.operators import gold
 from tillwatch.operators.skew import Lookup, join_lookup
+from tillwatch.sources.scratch import materialize
 
 SILVER_LOOKBACK = timedelta(hours=1)
 GOLD_LOOKBACK = timedelta(hours=24)
 CANDIDATE_MINUTES = (15, 30, 60, 120, 360, 1440)
+JOB_INTERVALS = {
+    "silver": timedelta(minutes=30),
+    "gold_fraud_metrics": utc.HOUR,
+    "gold_merchant_analytics": utc.HOUR,
+}
 
 
 def run_times(runs: DataFrame, job: str, succeeded_only: bool = True) -> DataFrame:
@@ -131,6 +138,68 @@ def lookback_sweep(
     return near_runs.agg(findings).select(F.inline("findings"))
 
 
+def stalls(
+    runs: DataFrame,
+    bronze: DataFrame,
+    silver: DataFrame,
+    check_time: datetime,
+    intervals: Mapping[str, timedelta] = JOB_INTERVALS,
+) -> DataFrame:
+    """The stretches longer than its interval in which a job had no successful run.
+
+    A job is watched from its first run to `check_time`. A stall comes with the failed and pending
+    runs in it, and with the input that piled up: bronze rows for 'silver', silver rows for others.
+    """
+    check, state = utc.instant(check_time), F.col("run_state")
+    per_time = (
+        runs.where(F.col("job_name").isin(*intervals) & (F.col("run_time") <= check))
+        .select("job_name", F.stack(F.lit(2), "run_time", state, check, F.lit("")))
+        .toDF("job_name", "run_time", "run_state")
+        .groupBy("job_name", "run_time")
+        .agg(*(F.count_if(state == n.upper()).alias(n) for n in ("succeeded", "failed", "pending")))
+    )
+    timeline = Window.partitionBy("job_name").orderBy("run_time")
+    unsuccessful = ("failed", "pending")
+    so_far = {f"{name}_so_far": F.sum(name).over(timeline) for name in unsuccessful}
+    marks = per_time.withColumns(so_far | {"place": F.row_number().over(timeline)}).where(
+        (F.col("place") == 1) | (F.col("succeeded") > 0) | (F.col("run_time") == check)
+    )
+
+    def since_last_mark(name: str) -> Column:
+        total = F.col(f"{name}_so_far")
+        return (total - F.lag(total - F.col(name)).over(timeline)).alias(f"{name}_runs")
+
+    gaps = marks.select(
+        "job_name",
+        F.lag("run_time").over(timeline).alias("stall_start"),
+        F.col("run_time").alias("stall_end"),
+        (F.col("succeeded") == 0).alias("ongoing"),
+        *map(since_last_mark, unsuccessful),
+    )
+    allowed = enrichment.first_match(
+        (F.col("job_name") == job, utc.micros(interval)) for job, interval in intervals.items()
+    )
+    lasted = F.unix_micros("stall_end") - F.unix_micros("stall_start")
+    found = materialize(gaps.where(lasted > allowed))
+
+    is_silver = F.col("job_name") == "silver"
+    piled_up = (
+        _backlogs(bronze.select(F.col("publish_time").alias("_came")), found.where(is_silver)),
+        _backlogs(silver.select(enrichment.load_time().alias("_came")), found.where(~is_silver)),
+    )
+    joined = found.join(reduce(DataFrame.union, piled_up), ["job_name", "stall_start"], "left")
+    return joined.fillna(0, ["backlog_rows"])
+
+
+def _backlogs(arrivals: DataFrame, found: DataFrame) -> DataFrame:
+    """The number of rows that came during each stall."""
+    hours = F.sequence(utc.slot("stall_start", utc.HOUR), utc.slot("stall_end", utc.HOUR))
+    index = found.select("job_name", "stall_start", "stall_end", F.explode(hours).alias("_hour"))
+    near = join_lookup(arrivals.withColumn("_hour", utc.slot("_came", utc.HOUR)), index, ["_hour"])
+    during = near.where("_came > stall_start AND _came <= stall_end")
+    return during.groupBy("job_name", "stall_start").agg(F.count("*").alias("backlog_rows"))
+
+
 def frozen_hours(
     silver: DataFrame, runs: DataFrame, lookback: timedelta = GOLD_LOOKBACK
 ) -> DataFrame:

@@ -11,6 +11,7 @@ from tillwatch import schemas
 from tillwatch.functions import enrichment, utc
 from tillwatch.operators import messages
 from tillwatch.operators.rows import first_per_key
+from tillwatch.operators.skew import Lookup, join_lookup
 from tillwatch.rules import CURRENT_RULES, Rules
 from tillwatch.schemas import TableSpec
 
@@ -50,6 +51,33 @@ def first_messages(parsed: DataFrame) -> DataFrame:
     return first_per_key(messages.valid(parsed, order), ID, order).drop(*order)
 
 
+def first_arrivals(parsed: DataFrame) -> DataFrame:
+    """`first_messages` without the text, which would be most of the shuffle.
+
+    Only an id that is `contested` needs the text: its first messages have the same publish time
+    and message id, yet say different things.
+    """
+    arrival = [part for name in ARRIVAL for part in (F.isnull(name), F.col(name))]
+    version = F.xxhash64(*CONTENT)
+    firsts = messages.valid(parsed, ARRIVAL).groupBy(ID).agg(
+        F.min(F.struct(*arrival, version.alias("version"), *CONTENT)).alias("first"),
+        F.min(F.struct(*arrival, F.bitwise_not(version).alias("version"))).alias("rival"),
+    )
+    contested = F.col("first.version") != F.bitwise_not("rival.version")
+    kept = (f"first.{name}" for name in (*CONTENT, *ARRIVAL))
+    return firsts.select(*ID, *kept, contested.alias("contested"))
+
+
+def settle_contests(firsts: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The transactions of `first_arrivals`, with only the tied messages parsed a second time."""
+    tie = F.xxhash64(*ARRIVAL).alias("_tie")
+    contested = Lookup.store(firsts.where("contested").select(*ID, tie))
+    ties = contested.updated(contested.rows.select("_tie").distinct())
+    tied = join_lookup(arrivals.select("*", tie), ties, ["_tie"], "left_semi")
+    rivals = join_lookup(messages.parse(tied), contested, [*ID, "_tie"], "left_semi")
+    return firsts.where("NOT contested").select(*ID, *CONTENT).unionByName(first_messages(rivals))
+
+
 def first_typed_rows(judged: DataFrame) -> DataFrame:
     """Per id, the transaction of the first usable typed row by publish time and message id."""
     return first_per_key(messages.valid(judged, ARRIVAL), ID, ARRIVAL).drop(*ARRIVAL)

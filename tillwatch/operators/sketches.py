@@ -22,6 +22,9 @@ USER_SKETCHES = TableSpec(
     (required(gold.HOUR, TIMESTAMP), *(required(kind, BINARY) for kind in USER_KINDS)),
 )
 
+# About the square root of the number of tasks that scan a very large table.
+MERGE_LANES = 512
+
 FILTER_BITS_PER_ID = 14
 
 ID_FILTER = TableSpec(
@@ -58,11 +61,17 @@ def distinct_users(sketches: DataFrame) -> DataFrame:
 
 
 def amount_quantiles(silver: DataFrame, rank_error: float = 0.0005) -> DataFrame:
-    """The median, 90th and 99th percentile of amounts, per merchant and flag."""
+    """The median, 90th and 99th percentile of amounts, per merchant and flag.
+
+    Spark merges a group's sketches in one task, and can't do so in steps. So the three columns are
+    scanned at full width and then dealt out evenly, which bounds the sketches for each group by the
+    number of shuffle partitions, however many files there are.
+    """
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     estimates = F.percentile_approx("amount", list(quantiles.values()), math.ceil(1 / rank_error))
+    narrow = silver.where(is_finite("amount")).select("merchant", "is_fraud_candidate", "amount")
     groups = (
-        _in_few_tasks(silver.where(is_finite("amount")))
+        narrow.repartition("merchant", F.spark_partition_id())
         .groupBy("merchant", "is_fraud_candidate")
         .agg(F.count("*").alias("transaction_count"), estimates.alias("estimates"))
     )
@@ -74,12 +83,20 @@ def heavy_users(silver: DataFrame, share: float = 0.002) -> DataFrame:
     """Every user with at least `share` of the rows, and none with less than half of that.
 
     A frequent-items sketch of fixed size counts to within an eighth of `share`, so a cut at
-    three quarters of it separates the two for certain.
+    three quarters of it separates the two for certain. Each task of the scan makes one sketch, and
+    these are merged in two steps.
     """
     tracked, reported = math.ceil(32 / share), math.ceil(2 / share)
-    summary = _in_few_tasks(silver).agg(
-        F.expr(f"approx_top_k(user_id, {reported}, {tracked})").alias("top"),
-        F.count("*").alias("total_transactions"),
+    lanes = silver.select("user_id", (F.spark_partition_id() % MERGE_LANES).alias("lane"))
+    merged = lanes.groupBy("lane").agg(
+        F.expr(f"approx_top_k_accumulate(user_id, {tracked})").alias("sketch"),
+        F.count("*").alias("rows"),
+    )
+    whole = f"approx_top_k_combine(sketch, {tracked})"
+    # Grouped, because combining no sketches at all is an error.
+    summary = merged.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_estimate({whole}, {reported})").alias("top"),
+        F.sum("rows").alias("total_transactions"),
     )
     users = summary.select(
         F.inline("top").alias("user_id", "estimated_transactions"), "total_transactions"
@@ -88,16 +105,6 @@ def heavy_users(silver: DataFrame, share: float = 0.002) -> DataFrame:
     return users.where(F.col("estimated_transactions") >= cut)
 
 
-def _in_few_tasks(rows: DataFrame) -> DataFrame:
-    """Let the cluster's size, not the table's, set the number of tasks that scan the rows.
-
-    Each of them sends one sketch per group to the single task that merges that group.
-    """
-    spark = rows.sparkSession
-    shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.coalesce(max(2 * spark.sparkContext.defaultParallelism, shuffle_tasks))
-
-
 def id_filter(silver: DataFrame) -> DataFrame:
     """A Bloom filter of silver's ids, about 2 bytes each. Every row records its `blocks`."""
     ids = silver.agg(F.approx_count_distinct("transaction_id", 0.02)).first()[0]

@@ -36,6 +36,12 @@ def size_in_bytes(rows: DataFrame) -> Column:
     return F.expr(f"nvl(sum({' + '.join(terms)}), 0)")
 
 
+def _hashable(field: T.StructField) -> Column:
+    """Spark refuses to hash maps, at any depth."""
+    column = F.col(field.name)
+    return column.cast("string") if "map<" in field.dataType.simpleString() else column
+
+
 class BusyKeys:
     """The keys that have more than about `limit` rows, found by one scan of the key columns.
 
@@ -71,7 +77,7 @@ class BusyKeys:
     def salted(self, rows: DataFrame) -> DataFrame:
         """The rows with a `SALT` that spreads each busy key over parts of about `limit` rows."""
         # The partition id separates identical rows, which their own hash can't.
-        spread = F.xxhash64(F.spark_partition_id(), *rows.columns)
+        spread = F.xxhash64(F.spark_partition_id(), *map(_hashable, rows.schema))
         return self._with_parts(rows).select(*rows.columns, F.pmod(spread, "_parts").alias(SALT))
 
     def join(self, salted: DataFrame, lookup: DataFrame, how: str) -> DataFrame:

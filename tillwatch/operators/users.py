@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions import enrichment, utc
-from tillwatch.functions.amounts import is_finite
+from tillwatch.functions.amounts import SCALES, exceeds, is_finite, without_overflow
 from tillwatch.operators import gold, ordered
 from tillwatch.operators.rows import most_frequent
 from tillwatch.operators.skew import BusyKeys, join_lookup
@@ -128,19 +128,24 @@ def amount_outliers(
     """Transactions far above the mean of their user's strictly earlier ones."""
 
     def z_score(amount: str) -> Column:
-        return F.try_divide(F.col(amount) - F.col("history_mean"), "history_stddev")
+        # In halves, as the difference of two finite amounts need not be finite.
+        return 2 * F.try_divide(F.col(amount) / 2 - F.col("history_mean") / 2, "history_stddev")
 
     def is_outlier(amount: str) -> Column:
-        return (F.col("history_count") >= min_history) & (z_score(amount) > min_z_score)
+        return (F.col("history_count") >= min_history) & exceeds(z_score(amount), min_z_score)
 
     def by_window(rows: DataFrame) -> DataFrame:
         timeline = Window.partitionBy("user_id").orderBy(F.unix_micros(TIME))
         history = timeline.rangeBetween(*ordered.EARLIER)
+
+        def moment(of: Callable[[Column], Column]) -> Column:
+            return without_overflow(lambda scale: of(F.col("amount") * SCALES[scale]).over(history))
+
         return rows.select(
             "*",
             F.count("*").over(history).alias("history_count"),
-            F.avg("amount").over(history).alias("history_mean"),
-            F.stddev_samp("amount").over(history).alias("history_stddev"),
+            moment(F.avg).alias("history_mean"),
+            moment(F.stddev_samp).alias("history_stddev"),
         )
 
     def by_timeline(rows: DataFrame) -> DataFrame:
@@ -161,29 +166,33 @@ def _histories(rows: DataFrame) -> DataFrame:
     deviation of a history with a single amount exactly 0.
     """
     first = rows.groupBy("user_id").agg(F.min(F.struct(TIME, "amount"))["amount"].alias("origin"))
-    offset = F.col("amount") - F.col("origin")
+    sums = {"rows": F.count("*")}
+    for scale, factor in SCALES.items():
+        offset = F.col("amount") * factor - F.col("origin") * factor
+        sums |= {f"{scale}_offsets": F.sum(offset), f"{scale}_squares": F.sum(offset * offset)}
     instants = (
         join_lookup(rows, first, ["user_id"])
         .groupBy("user_id", TIME, "origin")
-        .agg(
-            F.count("*").alias("rows"),
-            F.sum(offset).alias("offsets"),
-            F.sum(offset * offset).alias("squares"),
-            F.max("amount").alias("highest"),
-        )
+        .agg(*(total.alias(name) for name, total in sums.items()), F.max("amount").alias("highest"))
     )
     sliced = ordered.range_slices(instants, "user_id", TIME)
-    totals = ordered.running_totals(sliced, ["user_id"], TIME, ["rows", "offsets", "squares"])
     count = F.col("rows_before")
-    mean_offset = F.try_divide("offsets_before", count)
-    squares = F.col("squares_before") - F.col("offsets_before") * mean_offset
-    return totals.select(
+
+    def mean(scale: str) -> Column:
+        return F.col("origin") * SCALES[scale] + F.try_divide(f"{scale}_offsets_before", count)
+
+    def deviation(scale: str) -> Column:
+        offsets = F.col(f"{scale}_offsets_before")
+        squares = F.col(f"{scale}_squares_before") - offsets * F.try_divide(offsets, count)
+        return F.sqrt(F.try_divide(F.greatest(squares, F.lit(0.0)), count - 1))
+
+    return ordered.running_totals(sliced, ["user_id"], TIME, list(sums)).select(
         "user_id",
         TIME,
         "highest",
         count.alias("history_count"),
-        (F.col("origin") + mean_offset).alias("history_mean"),
-        F.sqrt(F.try_divide(F.greatest(squares, F.lit(0.0)), count - 1)).alias("history_stddev"),
+        without_overflow(mean).alias("history_mean"),
+        without_overflow(deviation).alias("history_stddev"),
     )
 
 

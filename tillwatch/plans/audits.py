@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.operators import audits, ingest_health, merchants, messages, schedule
 from tillwatch.plans.inputs import Inputs
 
+CHECK_TIME = datetime(2026, 3, 29, 18, 45, tzinfo=UTC)
+
 
 def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that each layer gets from bronze, accounting for every message."""
@@ -66,6 +70,14 @@ def silver_lookback_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return schedule.lookback_sweep(inputs.bronze(), inputs.runs())
 
 
+def schedule_stalls(
+    spark: SparkSession, data_dir: str, check_time: datetime = CHECK_TIME
+) -> DataFrame:
+    """When each timed job went too long without a successful run, and what piled up meanwhile."""
+    inputs = Inputs(spark, data_dir)
+    return schedule.stalls(inputs.runs(), inputs.bronze(), inputs.silver_core(), check_time)
+
+
 def gold_frozen_hour_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour, the transactions that the insert-only gold tables miss for being written early."""
     inputs = Inputs(spark, data_dir)

@@ -61,7 +61,7 @@ def medallion_end_to_end(
     """The gold fraud table after carrying the whole topic through all layers."""
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.warehouse()
-    medallion.run(warehouse, inputs.topic(), run_time)
+    medallion.run(warehouse, inputs.path("topic_messages"), run_time)
     return warehouse.fraud_metrics.read()
 
 

@@ -24,7 +24,10 @@ class Inputs:
         self._data_dir = str(data_dir).rstrip("/")
 
     def _read(self, spec: TableSpec, name: str | None = None) -> DataFrame:
-        return read_declared(self._spark, f"{self._data_dir}/{name or spec.name}.parquet", spec)
+        return read_declared(self._spark, self.path(name or spec.name), spec)
+
+    def path(self, name: str) -> str:
+        return f"{self._data_dir}/{name}.parquet"
 
     def topic(self) -> DataFrame:
         return self._read(schemas.MESSAGES, "topic_messages")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions import utc
 from tillwatch.functions.amounts import is_finite
 from tillwatch.models import anomalies, categories, classifier, forecast, risk_factors, segments
+from tillwatch.operators import drift
 from tillwatch.parallel import together
 from tillwatch.plans.inputs import Inputs
 from tillwatch.sources.scratch import materialize, new_folder
@@ -44,6 +45,13 @@ def fraud_flag_classifier(
     return scored
 
 
+def transaction_mix_drift(
+    spark: SparkSession, data_dir: str, baseline_end: datetime = HOLD_OUT_FROM
+) -> DataFrame:
+    """How far each day's transactions have moved from those that the fraud model learned from."""
+    return drift.mix_drift(Inputs(spark, data_dir).silver(), baseline_end)
+
+
 def fraud_risk_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The odds ratios of amount, night time and merchant category."""
     return risk_factors.odds_ratios(Inputs(spark, data_dir).silver())

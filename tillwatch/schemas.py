@@ -206,6 +206,25 @@ MERCHANT_ANALYTICS = TableSpec(
     "metric_date",
 )
 
+TOTALS = (
+    required("transaction_count", LONG),
+    required("fraud_count", LONG),
+    required("total_volume", DOUBLE),
+    required("fraud_volume", DOUBLE),
+)
+
+HOUR_SUMMARIES = TableSpec(
+    "hour_summaries",
+    (
+        required("metric_timestamp", TIMESTAMP),
+        optional("merchant", STRING),
+        optional("high_risk_user", STRING),
+        *TOTALS,
+    ),
+    "metric_timestamp",
+    "metric_date",
+)
+
 # The tables that messages pass through, in that order.
 LAYERS = (
     BRONZE,

@@ -28,13 +28,7 @@ class Folder:
         """The sorted names in the folder that start with `prefix`; none if it doesn't exist."""
         if not self.exists():
             return []
-        statuses = self._system.listStatus(self._path)
-        entries = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
-        if not entries:
-            return []
-        # Fetched as one text, "{<folder>/a,<folder>/b}", to spare a call into Java for each entry.
-        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(entries)
-        _, *listed = f",{listing[1:-1]}".split(f",{entries[0].getParent().toString()}/")
+        listed = (entry.getPath().getName() for entry in self._system.listStatus(self._path))
         return sorted(name for name in listed if name.startswith(prefix))
 
     def exists(self) -> bool:
@@ -43,10 +37,31 @@ class Folder:
     def create(self) -> None:
         self._system.mkdirs(self._path)
 
+    def read_text(self, name: str) -> str:
+        stream = self._system.open((self / name)._path)
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
+    def write_text(self, name: str, text: str) -> None:
+        stream = self._system.create((self / name)._path)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
     def move_to(self, target: Folder) -> None:
-        """Rename the folder, which must not land on an existing one."""
-        if target.exists() or not self._system.rename(self._path, target._path):
-            raise OSError(f"could not move {self.path} to {target.path}")
+        """Rename the folder, or raise `FileExistsError` and leave it where it is."""
+        moved = not target.exists() and self._system.rename(self._path, target._path)
+        # If the target appeared just now, Hadoop has moved the folder into it.
+        inside = target / self._path.getName()
+        if moved and not inside.exists():
+            return
+        if moved:
+            self._system.rename(inside._path, self._path)
+        error = FileExistsError if target.exists() and self.exists() else OSError
+        raise error(f"could not move {self.path} to {target.path}")
 
     def remove(self) -> None:
         """Delete the folder. Only for folders that the caller itself made in this run."""
@@ -54,7 +69,7 @@ class Folder:
 
     @cached_property
     def _path(self) -> JavaObject:
-        return self._java("org.apache.hadoop.fs.Path")(self.path)
+        return self._path_class(self.path)
 
     @cached_property
     def _system(self) -> JavaObject:
@@ -62,5 +77,8 @@ class Folder:
             return self._parent._system
         return self._path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
 
-    def _java(self, class_name: str) -> JavaClass:
-        return getattr(self.spark._jvm, class_name)
+    @cached_property
+    def _path_class(self) -> JavaClass:
+        if self._parent is not None:
+            return self._parent._path_class
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader
@@ -15,22 +16,22 @@ def read_declared(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     Spark would fill a column that the files lack with nulls, so the stored schema is checked
     first and `SchemaMismatch` raised. Timestamps stored without a zone are read as UTC.
     """
-    stored = T.StructType(
-        [
-            T.StructField(field.name, T.TimestampType())
-            if isinstance(field.dataType, T.TimestampNTZType)
-            else field
-            for field in spark.read.parquet(path).schema
-        ]
-    )
-    spec.check(stored)
+    _check_stored(spark.read.parquet(path), spec)
     return spark.read.schema(spec.schema).parquet(path).select(spec.columns)
 
 
 def stream_declared(
     spark: SparkSession, path: str, spec: TableSpec, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files that appear anywhere below `path`, oldest first."""
+    """Stream the Parquet files that appear anywhere below `path`, oldest first.
+
+    If some are there already, their schema is checked as in `read_declared`.
+    """
+    try:
+        _check_stored(spark.read.option("recursiveFileLookup", True).parquet(path), spec)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
     return stream_parquet(spark, path, spec.schema, files_per_batch)
 
 
@@ -47,3 +48,13 @@ def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> Data
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader
+
+
+def _check_stored(files: DataFrame, spec: TableSpec) -> None:
+    with_zones = (
+        T.StructField(field.name, T.TimestampType())
+        if isinstance(field.dataType, T.TimestampNTZType)
+        else field
+        for field in files.schema
+    )
+    spec.check(T.StructType(list(with_zones)))

@@ -11,10 +11,11 @@ from tillwatch.sources.inputs import file_stream
 def write_payload_files(messages: DataFrame, folder: str) -> None:
     """Add each non-null `data` value to the folder as one line.
 
-    Line breaks become spaces, which doesn't change what a well-formed payload means.
+    Line breaks become spaces, which doesn't change what a well-formed payload means. A leading
+    byte order mark gets a space before it, or the reader would strip it from a file's first line.
     """
-    lines = messages.where(F.col("data").isNotNull()).select(F.translate("data", "\n\r", "  "))
-    lines.write.mode("append").text(folder)
+    line = F.regexp_replace(F.translate("data", "\n\r", "  "), "^\ufeff", " $0")
+    messages.where(F.col("data").isNotNull()).select(line).write.mode("append").text(folder)
 
 
 def stream_payload_files(

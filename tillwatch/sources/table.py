@@ -2,64 +2,66 @@
 
 Spark's overwrite modes delete the old files before the new ones are in place, and its append
 mode can't tell a retry from new data. So each write goes to a hidden folder first and is
-published by one rename:
+published by one rename to the next free number:
 
     silver_transactions/
-        commit=0000000001.append/event_date=2026-03-29/part-00000.parquet
-        commit=0000000002.append.<token>/event_date=2026-03-29/part-00000.parquet
-        commit=0000000003.days/event_date=2026-03-28/part-00000.parquet
+        commit=0000000001/append/event_date=2026-03-29/part-00000.parquet
+        commit=0000000002/append/event_date=2026-03-29/part-00000.parquet
+        commit=0000000003/days/event_date=2026-03-28/part-00000.parquet
 
-Spark writes and reads all files; this module only picks the folders, namely those that no later
+Spark writes and reads all rows; this module only picks the folders, namely those that no later
 commit has replaced. It needs atomic folder renames, as Structured Streaming's checkpoints do.
 """
 
 from __future__ import annotations
 
 import dataclasses
-import re
 import uuid
 from collections import Counter
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Collection, Iterable
 from datetime import date, datetime
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from tillwatch.functions import utc
+from tillwatch.operators.hours import Hours
 from tillwatch.operators.rows import rows_missing_from
 from tillwatch.schemas import DayRows, TableSpec
+from tillwatch.sources.commits import (
+    APPEND,
+    COMPACT,
+    DROP_DAYS,
+    REPLACE_ALL,
+    REPLACE_DAYS,
+    Commit,
+    Day,
+    Log,
+    State,
+    split_token,
+)
 from tillwatch.sources.folders import Folder
-from tillwatch.sources.inputs import stream_declared
 
-APPEND, REPLACE_DAYS, DROP_DAYS, REPLACE_ALL = "append", "days", "drop", "all"
 NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 # With few rows per day, a write's cost lies in its number of files, so they are spread regardless.
 SMALL_WRITE_TASKS = 8
 
-Day = date | None
+# A commit's folder of rows, and one of its days.
+Part = tuple[str, Day]
 
 
 class ConcurrentWrite(RuntimeError):
-    """Another writer changed the table during a write, which was therefore not published."""
+    """Another writer changed what a write was based on, which was therefore not published."""
 
 
-class Commit(NamedTuple):
-    """One published write. The token, if any, is the writer's own name for it."""
+class Changes(NamedTuple):
+    """The `days` that changed. Those in `reread` must be read anew; the rest only gained `rows`."""
 
-    number: int
-    action: str
-    token: str = ""
-
-    @property
-    def name(self) -> str:
-        return f"commit={self.number:010d}.{self.action}.{self.token}".rstrip(".")
-
-    @classmethod
-    def from_name(cls, name: str) -> Commit:
-        number, *rest = name.removeprefix("commit=").split(".")
-        return cls(int(number), *rest)
+    days: set[Day]
+    reread: set[Day]
+    rows: DataFrame
 
 
 def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -75,11 +77,83 @@ def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
+class Snapshot:
+    """A table as it was at one `version`."""
+
+    def __init__(self, table: Table, state: State):
+        self.table = table
+        self.state = state
+        self.version = state.version
+
+    def is_blank(self) -> bool:
+        """Whether the table is known to be empty without reading it."""
+        return not self.state.live and not self.has_history()
+
+    def has_history(self) -> bool:
+        return self.table.history is not None and not self.state.replaced_all
+
+    def days(self) -> set[Day]:
+        """The days that have rows. Only adopted history has to be read to find them."""
+        adopted = self.table.days_of(self._history(None)) if self.has_history() else set()
+        return adopted.union(self.state.live)
+
+    def writes_per_day(self) -> Counter[Day]:
+        """How many writes hold current rows of each day."""
+        return Counter({day: len(folders) for day, folders in self.state.live.items()})
+
+    def read(self, days: Collection[Day] | None = None, since: datetime | None = None) -> DataFrame:
+        """The rows of whole `days`, at or after the time `since`. No other day's files are listed."""
+        wanted = self.state.live.keys() if days is None else self.state.live.keys() & days
+        if since is not None:
+            wanted = [day for day in wanted if day and day >= utc.in_utc(since).date()]
+        rows = self.table.scan(_parts(self.state, wanted))
+        if self.has_history():
+            rows = self._history(days).unionByName(rows)
+        if since is not None:
+            rows = rows.where(F.col(self.table.spec.time_column) >= utc.instant(since))
+        return rows
+
+    def read_hours(self, hours: Hours) -> DataFrame:
+        return hours.inside(self.read(hours.days), self.table.spec.time_column)
+
+    def last_write_of(self, writer: str) -> Commit | None:
+        number = self.state.writers.get(writer)
+        return self.table.log.commit(number) if number else None
+
+    def progress(self, writer: str) -> int | None:
+        """The position in the writer's latest token."""
+        commit = self.last_write_of(writer)
+        return split_token(commit.token)[1] if commit else None
+
+    def changes_since(self, version: int | None) -> Changes | None:
+        """What happened after `version`; None if there is none, or if all rows were replaced."""
+        commits = [] if version is None else self.table.log.between(version, self.version)
+        if version is None or any(commit.action == REPLACE_ALL for commit in commits):
+            return None
+        added = [(c.rows_folder, day) for c in commits if c.action == APPEND for day in c.days]
+        merged = set(added).difference(_parts(self.state, {day for _, day in added}))
+        reread = {day for c in commits if c.action != COMPACT for day in c.replaces}
+        reread |= {part[1] for part in merged if not self.table.folder_of(part).exists()}
+        rows = self.table.scan(part for part in added if part[1] not in reread)
+        return Changes(reread | {day for _, day in added}, reread, rows)
+
+    def _history(self, days: Collection[Day] | None) -> DataFrame:
+        spec, replaced = self.table.spec, self.state.replaced_days
+        rows = self.table.history.select(spec.columns)
+        if days is not None:
+            return Hours.of_days(set(days) - replaced).inside(rows, spec.time_column)
+        return Hours.of_days(replaced).outside(rows, spec.time_column) if replaced else rows
+
+
 class Table:
     """A table at `path`. One that was never written reads as empty.
 
     `history` adopts rows that are stored elsewhere as the table's first contents, without
     copying them.
+
+    No write happens twice under one `token`. A write of rows that were derived from the table
+    names the version that it read as `read_at`, and fails with `ConcurrentWrite` rather than hide
+    or repeat what others wrote since.
     """
 
     def __init__(
@@ -90,117 +164,104 @@ class Table:
         self.spark = spark
         self.spec = spec
         self.folder = Folder(spark, path)
-        self._history = history
-        self._days_by_commit: dict[Commit, list[Day]] = {}
-        self._own_commits: list[Commit] = []
-        self._own_parts: set[tuple[Commit, Day]] = set()
+        self.history = history
+        self.log = Log(self.folder)
+        self._own_folders: set[str] = set()
+        self._own_replaced: dict[Part, int] = {}
 
     def with_extra(self, *fields: StructField) -> Table:
         """The same table, for a write that stores further columns. Other readers don't see them."""
         spec = dataclasses.replace(self.spec, fields=(*self.spec.fields, *fields))
         return Table(self.spark, self.folder.path, spec)
 
-    def commits(self) -> list[Commit]:
-        """Every write so far, oldest first."""
-        return [Commit.from_name(name) for name in self.folder.names("commit=")]
+    def snapshot(self) -> Snapshot:
+        return Snapshot(self, self.log.latest())
 
     def version(self) -> int:
         """The number of the latest commit, 0 before the first."""
-        return max((commit.number for commit in self.commits()), default=0)
+        return self.log.latest().version
 
-    def has_token(self, token: str | None) -> bool:
-        return bool(token) and any(commit.token == token for commit in self.commits())
+    def commits(self) -> list[Commit]:
+        """Every write so far, oldest first. This reads them all, so it is for upkeep only."""
+        return self.log.between(0, self.version())
+
+    def has_token(self, token: str) -> bool:
+        return self._written_under(token, self.snapshot()) is not None
 
     def is_blank(self) -> bool:
-        """Whether the table is known to be empty without reading it."""
-        return self._history is None and not self._live(self.commits())
+        return self.snapshot().is_blank()
 
     def days(self) -> set[Day]:
-        """The days that have rows. Only adopted history has to be read to find them."""
-        commits = self.commits()
-        history = self._live_history(commits)
-        stored = {day for _, day in self._live(commits)}
-        return stored if history is None else stored | self.days_of(history)
-
-    def writes_per_day(self) -> Counter[Day]:
-        """How many writes hold current rows of each day."""
-        return Counter(day for _, day in self._live(self.commits()))
+        return self.snapshot().days()
 
     def read(self, days: Collection[Day] | None = None, since: datetime | None = None) -> DataFrame:
-        """The current rows. Later writes don't change the DataFrame returned.
-
-        `days` keeps whole days and `since` the rows at or after a time. The files of other days
-        are not even listed.
-        """
-        commits = self.commits()
-        parts = self._live(commits)
-        if days is not None:
-            parts = [(commit, day) for commit, day in parts if day in days]
-        if since is not None:
-            first_day = utc.in_utc(since).date()
-            parts = [(commit, day) for commit, day in parts if day and day >= first_day]
-        rows = self._scan(parts)
-        if (history := self._live_history(commits)) is not None:
-            rows = (history if days is None else history.where(self._is_on(days))).unionByName(rows)
-        if since is not None:
-            rows = rows.where(F.col(self.spec.time_column) >= utc.instant(since))
-        return rows
+        """`Snapshot.read` of the current rows. Later writes don't change the DataFrame returned."""
+        return self.snapshot().read(days, since)
 
     def written_by(self, commits: Iterable[Commit]) -> DataFrame:
-        """The rows that the given commits wrote, but for replaced days that were deleted since."""
-        parts = [(c, day) for c in commits for day in self._days_in(self.folder / c.name)]
-        return self._scan(parts)
-
-    def days_written(self, token: str) -> set[Day]:
-        """The days that the write with this token had rows for."""
-        return {day for c in self.commits() if c.token == token for day in self._days(c)}
+        return self.scan((commit.rows_folder, day) for commit in commits for day in commit.days)
 
-    def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """The appended rows as a stream. Rewrites and adopted history are not part of it."""
-        appends = f"{self.folder.path}/commit=*[0-9].{APPEND}*"
-        return stream_declared(self.spark, appends, self.spec, files_per_batch)
+    def days_written(self, token: str) -> frozenset[Day]:
+        """The days that a writer's latest write, the one with this token, had rows for."""
+        return self._written_under(token, self.snapshot()).days
 
-    def append(self, rows: DataFrame, token: str | None = None) -> DataFrame:
-        """Add the rows and return them as stored. No write happens twice under one token."""
-        return self.written_by([self._write(rows, APPEND, token)])
+    def append(
+        self, rows: DataFrame, token: str | None = None, read_at: int | None = None
+    ) -> DataFrame:
+        """Add the rows and return them as stored."""
+        return self.written_by([self._commit(rows, APPEND, token, read_at)])
 
     def append_once(self, rows: DataFrame, token: str | None = None) -> DataFrame:
-        """`append` for tables without a key, safe to repeat.
+        """Add each row as often as it occurs more in `rows` than in the table.
 
-        With no token to recognize the write by, the rows themselves are compared: each is added
-        as often as it occurs more in `rows` than in the table.
+        This shuffles whole rows, so it is for small inputs, and for those that nothing else tells
+        apart from a rerun.
         """
-        if token is None and not self.is_blank():
-            stored = self.read(days=self.days_of(rows) if self.spec.time_column else None)
+        held = self.snapshot()
+        if not held.is_blank():
+            stored = held.read(days=self.days_of(rows) if self.spec.time_column else None)
             rows = rows_missing_from(rows.select(self.spec.columns), stored)
-        return self.append(rows, token)
-
-    def replace_days(self, rows: DataFrame, token: str | None = None) -> None:
-        """Replace the days that `rows` has rows for. Other days stay as they are."""
-        self._write(rows, REPLACE_DAYS, token)
-
-    def drop_days(self, days: Iterable[Day]) -> None:
-        """Take whole days out of the table. The commit holds an empty folder for each."""
-
-        def mark(staging: Folder) -> None:
-            staging.create()
-            for day in days:
-                (staging / self._day_name(day)).create()
-
-        self._commit(mark, DROP_DAYS, "")
-
-    def replace(self, rows: DataFrame, token: str | None = None) -> None:
-        """Replace all rows. `rows` may be derived from the table itself."""
-        self._write(rows, REPLACE_ALL, token)
+        return self.append(rows, token, held.version)
+
+    def replace_days(
+        self,
+        rows: DataFrame,
+        days: Collection[Day] = (),
+        token: str | None = None,
+        read_at: int | None = None,
+    ) -> None:
+        """Replace `days`, and those that `rows` has rows for. Other days stay as they are."""
+        self._commit(rows, REPLACE_DAYS, token, read_at, days)
+
+    def replace_hours(self, rows: DataFrame, hours: Hours, token: str | None = None) -> None:
+        """Put `rows` in place of the rows in these hours. Other days aren't written."""
+        held = self.snapshot()
+        kept = hours.outside(held.read(hours.days), self.spec.time_column)
+        self.replace_days(rows.unionByName(kept), hours.days, token, held.version)
+
+    def drop_days(self, days: Collection[Day]) -> None:
+        """Take whole days out of the table, as they have expired."""
+        self._commit(None, DROP_DAYS, None, None, days)
+
+    def replace(self, rows: DataFrame, token: str | None = None, read_at: int | None = None) -> None:
+        """Replace all rows."""
+        self._commit(rows, REPLACE_ALL, token, read_at)
+
+    def compact(self, days: Collection[Day]) -> None:
+        """Merge the files of the days. Rows that are appended meanwhile stay where they are."""
+        held = self.snapshot()
+        self._commit(held.read(days), COMPACT, None, held.version, days)
 
     def days_of(self, rows: DataFrame) -> set[Day]:
-        """The days of this table that the rows belong to."""
-        return {day for (day,) in rows.select(self._day()).distinct().collect()}
+        """The day folders of this table that the rows belong in."""
+        return {day for (day,) in rows.select(utc.date_of(self.spec.time_column)).distinct().collect()}
 
     def unused_folders(self) -> list[str]:
         """Folders that later commits replaced. They can go once no query is reading them."""
-        folders = (self._folder(*part) for part in self._unused(self.commits()))
-        return [folder.path for folder in folders if folder.exists()]
+        state = self.log.latest()
+        written = {(c.rows_folder, day) for c in self.log.between(0, state.version) for day in c.days}
+        folders = map(self.folder_of, written.difference(_parts(state, state.live)))
+        return sorted(folder.path for folder in folders if folder.exists())
 
     def remove_own_unused(self, as_of: int | None = None) -> None:
         """Delete the folders that this very object both wrote and replaced, and never any other.
@@ -208,113 +269,100 @@ class Table:
         With `as_of`, only those that were unused at that version already, which spares the
         readers that started since.
         """
-        own = [commit for commit in self._own_commits if as_of is None or commit.number <= as_of]
-        for part in self._own_parts.intersection(self._unused(sorted(own))):
-            self._folder(*part).remove()
-            self._own_parts.discard(part)
-
-    def _write(self, rows: DataFrame, action: str, token: str | None) -> Commit:
-        if token and not re.fullmatch(r"[\w-]+", token, re.ASCII):
-            raise ValueError(f"a token may hold letters, digits, _ and - only: {token!r}")
-        writer = self._writer(conform(rows, self.spec), action)
-        return self._commit(lambda staging: writer.parquet(staging.path), action, token or "")
-
-    def _writer(self, rows: DataFrame, action: str) -> DataFrameWriter:
-        if not self.spec.time_column:
-            return rows.write
-        day = self.spec.day_column
-        rows = rows.withColumn(day, self._day())
-        if self.spec.day_rows is DayRows.FEW:
-            rows = rows.repartition(SMALL_WRITE_TASKS, day)
-        elif self.spec.day_rows is DayRows.MANY or action != APPEND:
-            # This gathers each day into few files, yet splits a large day over many tasks.
-            rows = rows.hint("rebalance", day)
-        return rows.write.partitionBy(day)
-
-    def _commit(self, fill: Callable[[Folder], None], action: str, token: str) -> Commit:
-        """Have a new hidden folder filled and publish it, unless the token was used before."""
-        before = set(self.commits())
-        if earlier := [commit for commit in before if token and commit.token == token]:
-            return earlier[0]
+        for part, replaced_at in list(self._own_replaced.items()):
+            if as_of is None or replaced_at <= as_of:
+                self.folder_of(part).remove()
+                del self._own_replaced[part]
+
+    def folder_of(self, part: Part) -> Folder:
+        folder, day = self.folder / part[0], part[1]
+        return folder / f"{self.spec.day_column}={day or NULL_DAY}" if self.spec.time_column else folder
+
+    def scan(self, parts: Iterable[Part]) -> DataFrame:
+        if paths := sorted(self.folder_of(part).path for part in parts):
+            reader = self.spark.read.schema(self.spec.schema).option("recursiveFileLookup", True)
+            return reader.parquet(*paths)
+        nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in self.spec.fields)
+        return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+
+    def _commit(
+        self,
+        rows: DataFrame | None,
+        action: str,
+        token: str | None,
+        read_at: int | None,
+        replaces: Collection[Day] = (),
+    ) -> Commit:
+        """Write the rows to a new hidden folder and publish it, unless the token was used before."""
+        start = self.snapshot()
+        if token and (earlier := self._written_under(token, start)):
+            return earlier
         staging = self.folder / f"_staging-{uuid.uuid4().hex}"
         try:
-            fill(staging)
-            now = self.commits()
-            commit = Commit(now[-1].number + 1 if now else 1, action, token)
-            if any(self._clashes(staging, commit, other) for other in now if other not in before):
-                raise ConcurrentWrite(f"another job wrote to {self.folder.path} meanwhile")
-            staging.move_to(self.folder / commit.name)
+            days = frozenset() if rows is None else self._write(rows, action, staging / action)
+            replaced = frozenset() if action == APPEND else days.union(replaces)
+            based_on = start.version if read_at is None else read_at
+            return self._publish(staging, Commit(0, action, token, based_on, days, replaced))
         except Exception:
             staging.remove()
             raise
-        self._own_commits.append(commit)
-        self._own_parts.update((commit, day) for day in self._days(commit))
-        return commit
 
-    def _clashes(self, staging: Folder, commit: Commit, other: Commit) -> bool:
-        """Whether publishing could repeat the other commit's rows, or hide them."""
-        if commit.action == APPEND:
-            return not self.spec.keyless or (bool(commit.token) and commit.token == other.token)
-        shared_days = set(self._days_in(staging)).intersection(self._days(other))
-        return bool(shared_days) or REPLACE_ALL in (commit.action, other.action)
-
-    def _live(self, commits: list[Commit]) -> list[tuple[Commit, Day]]:
-        live, replaced = [], set()
-        for commit in reversed(commits):
-            if commit.action != DROP_DAYS:
-                live += [(commit, day) for day in self._days(commit) if day not in replaced]
-            if commit.action == REPLACE_ALL:
+    def _publish(self, staging: Folder, draft: Commit) -> Commit:
+        """Take the next number. Only one writer can, so each is checked against all before it."""
+        while True:
+            before = self.log.latest()
+            others = self.log.between(draft.read_at, before.version)
+            if any(self._clashes(draft, other) for other in others):
+                raise ConcurrentWrite(f"another job wrote to {self.folder.path} meanwhile")
+            commit = draft._replace(number=before.version + 1)
+            if self.log.publish(staging, commit, before):
                 break
-            if commit.action != APPEND:
-                replaced.update(self._days(commit))
-        return live[::-1]
+        self._own_folders.add(commit.rows_folder)
+        if commit.action != APPEND:
+            ended = set(_parts(before, before.live)) - set(_parts(before.after(commit), before.live))
+            self._own_replaced |= {p: commit.number for p in ended if p[0] in self._own_folders}
+        return commit
 
-    def _live_history(self, commits: list[Commit]) -> DataFrame | None:
-        if self._history is None or any(commit.action == REPLACE_ALL for commit in commits):
-            return None
-        history = self._history.select(self.spec.columns)
-        replaced = {day for c in commits if c.action != APPEND for day in self._days(c)}
-        return history.where(~self._is_on(replaced)) if replaced else history
+    def _clashes(self, commit: Commit, other: Commit) -> bool:
+        """Whether publishing could repeat the other commit's rows, hide them or undo its work."""
+        actions = {commit.action, other.action}
+        if commit.token and commit.token == other.token:
+            return True
+        if actions == {APPEND, COMPACT} or (other.action == COMPACT and commit.action != COMPACT):
+            return False
+        if commit.action == APPEND:
+            return not self.spec.keyless
+        return REPLACE_ALL in actions or bool(commit.replaces & (other.days | other.replaces))
+
+    def _written_under(self, token: str, held: Snapshot) -> Commit | None:
+        writer, position = split_token(token)
+        progress = held.progress(writer)
+        if progress is not None and progress > position:
+            raise ConcurrentWrite(f"{self.folder.path} has a later write than {token} already")
+        return held.last_write_of(writer) if progress == position else None
+
+    def _write(self, rows: DataFrame, action: str, folder: Folder) -> frozenset[Day]:
+        """Store the rows, and return their days."""
+        self._writer(conform(rows, self.spec), action).parquet(folder.path)
+        if not self.spec.time_column:
+            return frozenset([None])
+        prefix = f"{self.spec.day_column}="
+        labels = (name.removeprefix(prefix) for name in folder.names(prefix))
+        return frozenset(None if one == NULL_DAY else date.fromisoformat(one) for one in labels)
 
-    def _unused(self, commits: list[Commit]) -> list[tuple[Commit, Day]]:
-        live = set(self._live(commits))
-        written = ((c, day) for c in commits if c.action != DROP_DAYS for day in self._days(c))
-        return [part for part in written if part not in live]
+    def _writer(self, rows: DataFrame, action: str) -> DataFrameWriter:
+        time, day = self.spec.time_column, self.spec.day_column
+        if not time:
+            return (rows.hint("rebalance") if action == COMPACT else rows).write
+        rows = rows.withColumn(day, utc.date_of(time))
+        if self.spec.day_rows is DayRows.FEW:
+            rows = rows.repartition(SMALL_WRITE_TASKS, day)
+        elif self.spec.day_rows is DayRows.MANY or action != APPEND:
+            # This gathers each day into few files, yet splits a large day over many tasks.
+            rows = rows.hint("rebalance", day)
+        # The write sorts by day anyway. In time order, a scan for some hours skips the other pages.
+        return rows.sortWithinPartitions(day, time).write.partitionBy(day)
 
-    def _days(self, commit: Commit) -> list[Day]:
-        if commit not in self._days_by_commit:
-            self._days_by_commit[commit] = self._days_in(self.folder / commit.name)
-        return self._days_by_commit[commit]
 
-    def _days_in(self, folder: Folder) -> list[Day]:
-        if not self.spec.time_column:
-            return [None]
-        prefix = f"{self.spec.day_column}="
-        labels = [name.removeprefix(prefix) for name in folder.names(prefix)]
-        return [None if label == NULL_DAY else date.fromisoformat(label) for label in labels]
-
-    def _scan(self, parts: list[tuple[Commit, Day]]) -> DataFrame:
-        if not parts:
-            nulls = (
-                f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}"
-                for field in self.spec.fields
-            )
-            return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
-        paths = [self._folder(commit, day).path for commit, day in parts]
-        reader = self.spark.read.schema(self.spec.schema).option("recursiveFileLookup", True)
-        return reader.parquet(*paths)
-
-    def _folder(self, commit: Commit, day: Day) -> Folder:
-        folder = self.folder / commit.name
-        return folder / self._day_name(day) if self.spec.time_column else folder
-
-    def _day_name(self, day: Day) -> str:
-        return f"{self.spec.day_column}={day.isoformat() if day else NULL_DAY}"
-
-    def _day(self) -> Column:
-        return utc.date_of(self.spec.time_column)
-
-    def _is_on(self, days: Collection[Day]) -> Column:
-        number = F.unix_date(self._day())
-        listed = number.isin([(day - utc.EPOCH.date()).days for day in days if day is not None])
-        return F.when(number.isNull(), None in days).otherwise(listed)
+def _parts(state: State, days: Iterable[Day]) -> list[Part]:
+    return [(folder, day) for day in days for folder in state.live.get(day, ())]

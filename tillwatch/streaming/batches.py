@@ -13,8 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwatch.operators.rows import first_per_key
 from tillwatch.schemas import LONG, TableSpec, required
 from tillwatch.sources import scratch
-from tillwatch.sources.table import APPEND, Table
+from tillwatch.sources.table import Table
 from tillwatch.sources.warehouse import Warehouse
+from tillwatch.streaming import following
 
 UNTIL_CAUGHT_UP = None
 CONTINUOUSLY = timedelta(0)
@@ -40,6 +41,7 @@ def start_batches(
 
     def run(batch: DataFrame, number: int) -> None:
         checkpoint_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        following.check(warehouse, name)
         with scratch.scope():
             handle(batch, f"{checkpoint_id}-{number}")
         sweeper.sweep_if_due()
@@ -116,13 +118,13 @@ class KeyedSink:
             return
         age = F.lit(-self._table.version()).cast("long")
         self._table.append(changes.withColumn("age", age), token)
-        recent = self._table.commits()[-self.BATCHES_PER_REWRITE :]
-        if sum(commit.action == APPEND for commit in recent) == self.BATCHES_PER_REWRITE:
-            self._table.replace(self._latest())
+        held = self._table.snapshot()
+        if held.writes_per_day().total() > self.BATCHES_PER_REWRITE:
+            self._table.replace(self._latest(held.read()), read_at=held.version)
 
     def read(self) -> DataFrame:
         """The current row of each key."""
-        return self._latest().select(self._columns)
+        return self._latest(self._table.read()).select(self._columns)
 
-    def _latest(self) -> DataFrame:
-        return first_per_key(self._table.read(), self._keys, ["age"])
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return first_per_key(rows, self._keys, ["age"])

@@ -15,7 +15,9 @@ from tillwatch.operators import ingest_health, messages
 from tillwatch.parallel import together
 from tillwatch.rules import CURRENT_RULES, Rules
 from tillwatch.schemas import DOUBLE, LONG, STRING, TIMESTAMP, TableSpec, optional, required
+from tillwatch.sources.scratch import cached
 from tillwatch.sources.warehouse import Warehouse
+from tillwatch.streaming import following
 from tillwatch.streaming.batches import CONTINUOUSLY, KeyedSink, skip_replayed, start_batches
 
 SILVER_INTERVAL = timedelta(minutes=30)
@@ -35,6 +37,10 @@ FIRST_DELIVERIES = TableSpec(
     ),
 )
 
+OVERDUE_DELIVERIES = TableSpec("overdue_deliveries", FIRST_DELIVERIES.fields[1:])
+
+REPEAT_FILTER_CLOCK = TableSpec("repeat_filter_clock", (optional("newest_micros", LONG),))
+
 INGEST_HEALTH = TableSpec(
     "ingest_health",
     (
@@ -63,6 +69,20 @@ def start_landing(
     return start_batches(warehouse, f"landing-{subscription}", deliveries, land, every)
 
 
+def start_typed_landing(
+    warehouse: Warehouse,
+    deliveries: DataFrame,
+    subscription: str = bronze.TYPED_SUBSCRIPTION,
+    every: timedelta | None = CONTINUOUSLY,
+) -> StreamingQuery:
+    """Land a stream of deliveries in typed bronze, one column per payload field."""
+
+    def land(batch: DataFrame, token: str) -> None:
+        bronze.land_typed(warehouse, batch, subscription, token)
+
+    return start_batches(warehouse, f"typed-landing-{subscription}", deliveries, land, every)
+
+
 def start_silver_load(
     warehouse: Warehouse,
     arrivals: DataFrame | None = None,
@@ -79,8 +99,9 @@ def start_silver_load(
     def load(batch: DataFrame, token: str) -> None:
         silver.load_messages(warehouse, batch, datetime.now(UTC), rules, policy, token)
 
-    source = warehouse.bronze.read_stream() if arrivals is None else arrivals
-    return start_batches(warehouse, "silver-load", source, load, every)
+    if arrivals is None:
+        arrivals = following.stream(warehouse, schemas.BRONZE, "silver-load")
+    return start_batches(warehouse, "silver-load", arrivals, load, every)
 
 
 def start_line_load(
@@ -124,15 +145,39 @@ def start_repeat_filter(
     within: timedelta = utc.HOUR,
     every: timedelta | None = CONTINUOUSLY,
 ) -> StreamingQuery:
-    """Append what `drop_quick_repeats` lets through to `first_deliveries`."""
-    table = warehouse.table(FIRST_DELIVERIES)
+    """Append what `drop_quick_repeats` lets through to `first_deliveries`.
+
+    Spark drops a row that arrives behind the watermark, whether it is a repeat or not. So that none
+    is lost unnoticed, such deliveries are listed in `overdue_deliveries`.
+    """
+    specs = FIRST_DELIVERIES, OVERDUE_DELIVERIES, REPEAT_FILTER_CLOCK
+    firsts, overdue, clock = map(warehouse.table, specs)
+    published = F.unix_micros("publish_time")
 
     def append(batch: DataFrame, token: str) -> None:
-        if not skip_replayed(table, batch, token):
-            table.append(batch, token)
+        if skip_replayed(clock, batch, token):
+            return
+        newest = F.lit(None if clock.is_blank() else clock.read().first()[0]).cast("long")
+        with cached(batch) as rows:
+            passed = rows.where(F.isnotnull("transaction_id"))
+            behind = rows.where(published <= newest - utc.micros(within))
+            together(
+                warehouse.spark,
+                lambda: firsts.append(passed, token),
+                lambda: overdue.append(_not_passed(behind), token),
+            )
+            clock.replace(rows.agg(F.greatest(F.max(published), newest).alias("newest_micros")), token)
+
+    # Every delivery's metadata also goes round the filter, and is told apart by having no id.
+    both = drop_quick_repeats(deliveries, within).unionByName(
+        deliveries.select(OVERDUE_DELIVERIES.columns), allowMissingColumns=True
+    )
+    return start_batches(warehouse, "repeat-filter", both, append, every)
+
 
-    passed = drop_quick_repeats(deliveries, within)
-    return start_batches(warehouse, "repeat-filter", passed, append, every)
+def _not_passed(rows: DataFrame) -> DataFrame:
+    sent = rows.groupBy(OVERDUE_DELIVERIES.columns).agg(F.count("transaction_id").alias("passed"))
+    return sent.where(F.col("passed") == 0)
 
 
 def health(warehouse: Warehouse) -> KeyedSink:
@@ -146,6 +191,7 @@ def start_monitor(
     every: timedelta | None = CONTINUOUSLY,
 ) -> StreamingQuery:
     """Count messages, bytes and rejects per subscription and half hour, however late they come."""
-    source = warehouse.bronze.read_stream() if arrivals is None else arrivals
-    windows = ingest_health.rejects_by_window(source)
+    if arrivals is None:
+        arrivals = following.stream(warehouse, schemas.BRONZE, "monitor")
+    windows = ingest_health.rejects_by_window(arrivals)
     return start_batches(warehouse, "monitor", windows, health(warehouse).write, every, "update")

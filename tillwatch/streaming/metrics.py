@@ -10,11 +10,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch import schemas
 from tillwatch.functions import enrichment, utc
+from tillwatch.jobs.gold import catch_up
 from tillwatch.operators import gold
+from tillwatch.operators.hours import Hours
 from tillwatch.parallel import together
 from tillwatch.rules import CURRENT_RULES, Rules
 from tillwatch.schemas import DOUBLE, LONG, STRING, TIMESTAMP, TableSpec, optional, required
-from tillwatch.sources.hours import Hours
+from tillwatch.sources.commits import COMMIT_FILE
+from tillwatch.sources.inputs import file_stream
 from tillwatch.sources.scratch import cached
 from tillwatch.sources.warehouse import Warehouse
 from tillwatch.streaming.batches import CONTINUOUSLY, skip_replayed, start_batches
@@ -22,27 +25,9 @@ from tillwatch.streaming.batches import CONTINUOUSLY, skip_replayed, start_batch
 GRACE = timedelta(hours=1)
 ROLLING_HOURS = 24
 
-_TOTALS = (
-    required("transaction_count", LONG),
-    required("fraud_count", LONG),
-    required("total_volume", DOUBLE),
-    required("fraud_volume", DOUBLE),
-)
-
-HOUR_SUMMARIES = TableSpec(
-    "hour_summaries",
-    (
-        required(gold.HOUR, TIMESTAMP),
-        optional("merchant", STRING),
-        optional("high_risk_user", STRING),
-        *_TOTALS,
-    ),
-    gold.HOUR,
-    "metric_date",
-)
-
 OPEN_MERCHANT_HOURS = TableSpec(
-    "open_merchant_hours", (required("merchant", STRING), required(gold.HOUR, TIMESTAMP), *_TOTALS)
+    "open_merchant_hours",
+    (required("merchant", STRING), required(gold.HOUR, TIMESTAMP), *schemas.TOTALS),
 )
 
 CLOSED_MERCHANT_HOURS = TableSpec(
@@ -64,6 +49,18 @@ ROLLING_FRAUD_RATE = TableSpec(
 )
 
 
+def start_gold(
+    warehouse: Warehouse, every: timedelta | None = CONTINUOUSLY, rules: Rules = CURRENT_RULES
+) -> StreamingQuery:
+    """Keep both gold tables true to the stored silver while it is appended to and rewritten.
+
+    This streams silver's commits rather than its rows, so it can also retract rows that a rewrite
+    removed. It starts with all that silver holds.
+    """
+    commits = file_stream(warehouse.spark).text(f"{warehouse.silver.folder.path}/commit=*/{COMMIT_FILE}")
+    return start_batches(warehouse, "gold", commits, lambda *_: catch_up(warehouse, rules), every)
+
+
 def start_fraud_metrics(
     warehouse: Warehouse,
     silver: DataFrame,
@@ -76,13 +73,14 @@ def start_fraud_metrics(
     Instead each batch appends its summaries to a table, and the hours it touched are rolled up
     again from there.
     """
-    summaries = warehouse.table(HOUR_SUMMARIES)
+    summaries = warehouse.table(schemas.HOUR_SUMMARIES)
 
     def update(batch: DataFrame, token: str) -> None:
         added = summaries.append(gold.hour_summaries(batch, rules), token)
         if hours := Hours.of(added, gold.HOUR):
-            merged = gold.merge_hour_summaries(hours.read(summaries))
-            hours.replace(warehouse.fraud_metrics, gold.fraud_metrics_from_summaries(merged), token)
+            merged = gold.merge_hour_summaries(summaries.snapshot().read_hours(hours))
+            rows = gold.fraud_metrics_from_summaries(merged)
+            warehouse.fraud_metrics.replace_hours(rows, hours, token)
 
     return start_batches(warehouse, "fraud-metrics", silver, update, every)
 
