@@ -25,7 +25,8 @@ def table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """The rows in three partitions. A short row is filled up with nulls."""
     fields = StructType.fromDDL(schema)
     named = [dict(zip(fields.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(fields))).repartition(3)
+    arrow = pa.Table.from_pylist(named, to_arrow_schema(fields))
+    return spark.createDataFrame(arrow).repartition(3)
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
@@ -40,8 +41,8 @@ def with_clashes(rows: DataFrame) -> DataFrame:
 
 def prose(seed: int, length: int) -> list[str]:
     """Words that no other seed's words share a phrase with."""
-    draw = random.Random(seed)
-    return ["".join(draw.choices("ghijklmnopqrstuvwxyzé", k=draw.randint(3, 8))) for _ in range(length)]
+    draw, letters = random.Random(seed), "ghijklmnopqrstuvwxyzé"
+    return ["".join(draw.choices(letters, k=draw.randint(3, 8))) for _ in range(length)]
 
 
 def words_of(text: str | None) -> list[str]:

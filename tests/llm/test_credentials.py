@@ -16,7 +16,7 @@ FILE = "doc_id long, text string, project string, account string"
 FROM_MANUAL = "q7Rk2madeUp9ManualZx41"
 LEAKED = "Vb8madeUp3LeakQw57LmN0"
 FILES = [
-    *((n, f"Bearer {FROM_MANUAL}", "demo", owner) for n, owner in enumerate(["a", "b", None, None])),
+    *((n, f"Bearer {FROM_MANUAL}", "demo", who) for n, who in enumerate(["a", "b", None, None])),
     *((10 + n, f"é Bearer {LEAKED}", f"fork-{n % 5}", "a") for n in range(10)),
     (20, f'token: "{LEAKED}" token={FROM_MANUAL}', "tool", "b"),
     (21, "password = your_password_here", "tool", "b"),

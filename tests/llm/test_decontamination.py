@@ -37,7 +37,8 @@ ROWS = [
 
 
 def assert_matches_brute_force(spark, rows, items, winnowing=Winnowing()):
-    found = contamination(documents(spark, rows), with_clashes(table(spark, items, ITEM)), winnowing)
+    benchmark = with_clashes(table(spark, items, ITEM))
+    found = contamination(documents(spark, rows), benchmark, winnowing)
     actual = Counter(
         (*row[:3], frozenset(at for span in row.spans for at in range(*span)), *row.item_ids)
         for row in found.collect()
@@ -51,7 +52,7 @@ def test_edges_short_items_and_odd_rows(spark, either_size):
 
 
 @pytest.mark.parametrize("gram_words", [1, 5, 10])
-def test_no_window_is_missed_among_tied_hashes_or_with_a_full_screen(spark, monkeypatch, gram_words):
+def test_tied_hashes_and_a_full_screen_lose_no_window(spark, monkeypatch, gram_words):
     monkeypatch.setattr(decontamination, "MOST_SCREEN_BITS", 64)
     draw = random.Random(gram_words)
     items = [(n, " ".join(draw.choices("ab", k=draw.randint(8, 16)))) for n in range(12)]

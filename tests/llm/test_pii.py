@@ -77,7 +77,7 @@ def test_context_separates_personal_numbers_from_look_alikes_in_held_out_texts(s
 
 def test_a_higher_probability_gives_a_higher_threshold(spark):
     shares = {-1.0: 0, 0.0: 3, 1.0: 6, 2.0: 10}
-    rows = [("phone", margin, float(n < right)) for margin, right in shares.items() for n in range(10)]
+    rows = [("phone", margin, float(n < shares[margin])) for margin in shares for n in range(10)]
     scored = table(spark, [*rows, ("ssn", 2.0, 0.0)], "kind string, margin double, label double")
     found = [pii.calibrated_thresholds(scored, least) for least in (0.2, 0.5, 0.9)]
     assert found == [{"phone": -0.5}, {"phone": 0.5}, {"phone": 1.5}]

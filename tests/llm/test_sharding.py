@@ -51,7 +51,8 @@ def test_one_more_shard_moves_few_rows(spark):
 def test_shards_are_written_in_slot_order(spark, tmp_path, as_if_huge):
     write_shards(assign_shards(spark.range(100), Ring(2), key="id"), str(tmp_path / "shards"))
     files = sorted((tmp_path / "shards" / "shard=1").glob("*.parquet"))
-    assert [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()] == [*range(50)]
+    slots = [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()]
+    assert slots == [*range(50)]
 
 
 def test_an_empty_table_has_no_shards(spark):

@@ -30,9 +30,10 @@ def test_the_index_finds_exactly_the_close_pairs(spark, distance, bucket_size):
             flips = (draw.sample(loose, draw.randint(0, 4)) for _ in range(60))
             marks.update(centre ^ sum(1 << bit for bit in bits) for bits in flips)
     rows = [(mark - 2**64 * (mark >= 2**63),) for mark in marks]
-    found = simhash.close_pairs(table(spark, rows * 2 + [()], "fingerprint long"), distance, bucket_size)
+    given = table(spark, rows * 2 + [()], "fingerprint long")
+    found = simhash.close_pairs(given, distance, bucket_size)
     assert {frozenset((a % 2**64, b % 2**64)) for a, b in found.collect()} == {
-        frozenset(pair) for pair in combinations(marks, 2) if (pair[0] ^ pair[1]).bit_count() <= distance
+        frozenset((a, b)) for a, b in combinations(marks, 2) if (a ^ b).bit_count() <= distance
     }
 
 

@@ -50,7 +50,8 @@ def assert_matches_brute_force(spark, urls, rules, ignored=()):
 
 
 def test_edges_ties_and_odd_rows(spark):
-    ignored = [(None, "org", "/"), ("block", None, "/"), ("block", "", ""), ("maybe", "net", "/EN/")]
+    ignored = [(None, "org", "/"), ("block", None, "/"), ("block", "", "")]
+    ignored += [("maybe", "net", "/EN/")]
     assert_matches_brute_force(spark, URLS, RULES, ignored)
 
 

@@ -106,7 +106,9 @@ def test_every_untouched_record_survives_any_damage(compress, at, removed, inser
     entries = scanned(damaged)
 
     bounds = pairwise(accumulate(map(len, records), initial=0))
-    untouched = {block(n) for n, (low, high) in enumerate(bounds) if high <= at or low >= at + removed}
+    untouched = {
+        block(n) for n, (low, high) in enumerate(bounds) if high <= at or low >= at + removed
+    }
     blocks = {entry.block for entry in entries if isinstance(entry, Record)}
     assert untouched <= blocks <= set(map(block, range(8)))
     assert [0, *(e.end for e in entries)] == [*(e.start for e in entries), len(damaged)]

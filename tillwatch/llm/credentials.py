@@ -41,7 +41,9 @@ BASE_DETECTORS = (
 )
 # Published formats of other credentials, which are reported where they look live.
 FURTHER_DETECTORS = (
-    Detector("service", "(?:gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[rs]k_live_|AIza)[\\w-]{16,}"),
+    Detector(
+        "service", r"(?:gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[rs]k_live_|AIza)[\w-]{16,}"
+    ),
     Detector("jwt", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{16,}"),
     Detector("bearer", r"Bearer ++([\w.~+/-]{20,}=*)", group=1),
     Detector("url", r"://[^\s:/@]++:([^\s/@]{8,}+)@", group=1),
@@ -50,7 +52,9 @@ FURTHER_DETECTORS = (
 DETECTORS = BASE_DETECTORS + FURTHER_DETECTORS
 
 # Words that authors put where a real secret would go.
-PLACEHOLDER = "(?i)example|sample|dummy|change_?me|placeholder|redacted|your[_-]|password|xxxx|123456"
+PLACEHOLDER = (
+    "(?i)example|sample|dummy|change_?me|placeholder|redacted|your[_-]|password|xxxx|123456"
+)
 FEWEST_DISTINCT_CHARACTERS = 6
 
 

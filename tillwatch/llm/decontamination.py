@@ -124,7 +124,8 @@ def _screen(known: Lookup) -> np.ndarray:
 
     The fuller it is, the more it lets through. It never holds back a true hit.
     """
-    bits = min(1 << (SCREEN_BITS_PER_FINGERPRINT * (known.count + 1)).bit_length(), MOST_SCREEN_BITS)
+    wanted = SCREEN_BITS_PER_FINGERPRINT * (known.count + 1)
+    bits = min(1 << wanted.bit_length(), MOST_SCREEN_BITS)
     places = known.rows.select(F.col("fingerprint").bitwiseAND(bits - 1).alias("place"))
     cells = places.groupBy(F.shiftright("place", 6).alias("cell"))
     filled = cells.agg(F.expr("bit_or(shiftleft(1L, int(place % 64)))").alias("bits")).toArrow()

@@ -28,7 +28,7 @@ SOURCE = "_source"
 
 @dataclass(frozen=True)
 class Recipe:
-    """The mix has `volume` times the corpus's words, and reads a source `max_epochs` times at most."""
+    """A mix of `volume` times the corpus's words, with at most `max_epochs` of any source."""
 
     volume: float = 1.0
     max_epochs: int = 2
@@ -66,9 +66,9 @@ class Mix:
     def pieces(self) -> DataFrame:
         """The training order: each `slot` with the pieces of documents that fill its block.
 
-        A piece is `n_words` from `first_word` of `doc_id`, at `offset` in the block. Only a source's
-        last block may be short. The few blocks that the schedule ends too early for follow it, so
-        the last slot numbers have gaps.
+        A piece is `n_words` from `first_word` of `doc_id`, at `offset` in the block. Only a
+        source's last block may be short. The few blocks that the schedule ends too early for follow
+        it, so the last slot numbers have gaps.
         """
         return self._pieces().select(
             "slot", "offset", "source", f"{KEY}.doc_id", "epoch", "first_word", "n_words"
@@ -149,9 +149,10 @@ class Mix:
         draw = F.xxhash64(F.lit(self._recipe.seed), "epoch", KEY).alias("draw")
         turn = F.struct("epoch", draw, KEY, "serial").alias("turn")
         sliced = range_slices(read.select(SOURCE, "source", "size", "quota", turn), SOURCE, "turn")
-        laid = running_totals(sliced, [SOURCE], "turn", before=["size"]).where("size_before < quota")
+        lined_up = running_totals(sliced, [SOURCE], "turn", before=["size"])
 
-        laid = laid.withColumn("stop", F.least(F.col("size_before") + F.col("size"), "quota"))
+        stop = F.least(F.col("size_before") + F.col("size"), "quota")
+        laid = lined_up.where("size_before < quota").withColumn("stop", stop)
         touched = F.expr(f"sequence(size_before div {block_words}, (stop - 1) div {block_words})")
         edge = F.col("block") * block_words
         start = F.greatest("size_before", edge)

@@ -36,8 +36,8 @@ def numbered(rows: DataFrame, *order: str) -> DataFrame:
     before = F.sum("count").over(Window.orderBy(SLICE).rowsBetween(*SO_FAR)) - F.col("count")
     # One row for each shuffle partition.
     offsets = stored.groupBy(SLICE).count().select(SLICE, before.alias("_offset"))
-    position = F.col("_offset") + F.col("_in_slice")
-    return stored.join(F.broadcast(offsets), SLICE).select(*rows.columns, position.alias("position"))
+    position = (F.col("_offset") + F.col("_in_slice")).alias("position")
+    return stored.join(F.broadcast(offsets), SLICE).select(*rows.columns, position)
 
 
 def filled_forward(sliced: DataFrame, order: Sequence[str], names: Sequence[str]) -> DataFrame:

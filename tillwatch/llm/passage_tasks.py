@@ -43,8 +43,8 @@ class PassageSearch:
     """Two passages match if their sets of shingles have at least this Jaccard `similarity`.
 
     Words are split at ASCII white space and compared without the case of A to Z. A pair is
-    verified if `agreeing_hashes` of the `hashes` min-hashes agree. With the defaults, that holds for
-    99% of the pairs at the lowest similarity, unless still earlier texts hold their shingles.
+    verified if `agreeing_hashes` of the `hashes` min-hashes agree. With the defaults, that holds
+    for 99% of the pairs at the lowest similarity, unless still earlier texts hold their shingles.
     """
 
     passage_words: int = 50
@@ -86,14 +86,20 @@ def compact_windows(
             left, right = _subtrees(centres.tolist(), ranked[centres].tolist(), len(ranked))
             rows = chunk.row_of[centres]
             first, last = chunk.bounds[rows], chunk.bounds[rows + 1] - search.shingle_words
-            places = {"left": np.maximum(left, first), "centre": centres, "right": np.minimum(right, last)}
             yield pa.record_batch(
-                {"doc_id": chunk.rows["doc_id"].take(rows), "min_hash": hashes[centres].view(np.int64)}
-                | {name: (place - first).astype(np.int32) for name, place in places.items()}
+                {
+                    "doc_id": chunk.rows["doc_id"].take(rows),
+                    "min_hash": hashes[centres].view(np.int64),
+                    "left": (np.maximum(left, first) - first).astype(np.int32),
+                    "centre": (centres - first).astype(np.int32),
+                    "right": (np.minimum(right, last) - first).astype(np.int32),
+                }
             )
 
 
-def cut_blocks(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def cut_blocks(
+    search: PassageSearch, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """The words of all passages that start in each of a text's wanted `blocks`."""
 
     def blocks_of(row: dict) -> Iterator[tuple]:
@@ -189,7 +195,8 @@ def _matching_runs(
     enough = is_whole & (similarity >= search.similarity)
 
     firsts, lasts = tokens.runs(enough)
-    found = places[firsts], places[lasts] + 1, owner[firsts], np.minimum.reduceat(similarity, firsts)
+    minima = np.minimum.reduceat(similarity, firsts)
+    found = places[firsts], places[lasts] + 1, owner[firsts], minima
     for start, stop, number, lowest in zip(*(values[enough[firsts]].tolist() for values in found)):
         yield start, stop, candidates[number].source_doc_id, candidates[number].shift, lowest
 

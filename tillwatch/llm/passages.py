@@ -1,8 +1,8 @@
-"""Find and remove passages that repeat across documents, word for word or nearly, by compact windows.
+"""Find and remove passages that repeat across documents, exactly or nearly, by compact windows.
 
 A text has far too many passages to min-hash each. But in the Cartesian tree of its tokens' hashes,
-all passages that lie in a node's subtree and contain the node share its hash as their min-hash. Such
-a group is a compact window (Peng, Wang and Deng, 2023), and a text has only about two for each
+all passages that lie in a node's subtree and contain the node share its hash as their min-hash.
+Such a group is a compact window (Peng, Wang and Deng, 2023), and a text has only about two for each
 passage length of words. Tokens are shingles of words here. The steps:
 
 1. For each hash function, link every compact window to the first with the same min-hash.
@@ -34,6 +34,8 @@ from tillwatch.sources.scratch import materialize, materialize_measured
 # Of this many sampled documents for each task, a key that a fifth hold is spread over several.
 SAMPLED_PER_TASK = 100
 SAMPLED_PER_SALT = 20
+# A document, its source, and how many words later the shared text stands in the source.
+ALIGNMENT = ["doc_id", "source_doc_id", "shift"]
 
 
 def compact_windows(documents: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
@@ -82,7 +84,8 @@ def remove_repeats(documents: DataFrame, search: PassageSearch = PassageSearch()
     """
     searched = _one_per_id(documents)
     merged = merged_spans(_repeats(searched, search), ["doc_id"]).groupBy("doc_id")
-    edges = merged.agg(F.sort_array(F.flatten(F.collect_list(F.array("start", "end")))).alias("edges"))
+    bounds = F.flatten(F.collect_list(F.array("start", "end")))
+    edges = merged.agg(F.sort_array(bounds).alias("edges"))
     keyed = searched.select("doc_id", document_key()).join(edges, "doc_id").drop("doc_id")
 
     @F.arrow_udf("binary")
@@ -98,13 +101,12 @@ def _repeats(documents: DataFrame, search: PassageSearch) -> DataFrame:
     count = F.sum(F.size("unmatched_starts")).alias("unmatched")
     checked, found = materialize_measured(_verified(documents, stretches, search), count)
     pairs = F.inline(F.arrays_zip("unmatched_hashes", "unmatched_starts"))
-    later = _with_first_holder(
-        checked.select("doc_id", pairs.alias("key", "centre")), found["unmatched"] or 0, lambda rows: rows
-    )
+    unmatched = checked.select("doc_id", pairs.alias("key", "centre"))
+    later = _with_first_holder(unmatched, found["unmatched"] or 0, lambda rows: rows)
     exact = later.where(F.col("source_doc_id") != F.col("doc_id")).withColumns(
         {"start": F.col("centre"), "end": F.col("centre") + search.passage_words}
     )
-    spans = merged_spans(exact, ["doc_id", "source_doc_id", "shift"], F.lit(1.0).alias("similarity"))
+    spans = merged_spans(exact, ALIGNMENT, F.lit(1.0).alias("similarity"))
     verified = checked.select("doc_id", F.inline("spans")).select(spans.columns)
     source_start = (F.col("start") + F.col("shift")).alias("source_start")
     return materialize(
@@ -152,7 +154,7 @@ def _with_first_holder(
 
     rows = keyed(source)
     salt = F.pmod(F.xxhash64("doc_id", "centre"), F.ceil(F.col("count") / SAMPLED_PER_SALT))
-    salted = rows.join(F.broadcast(frequent), "key", "left").select(*rows.columns, salt.alias("salt"))
+    salted = rows.join(F.broadcast(frequent), "key", "left").withColumn("salt", salt).drop("count")
     place = F.struct("doc_id", "centre")
     in_part = Window.partitionBy("key", "salt").orderBy("doc_id", "centre")
     led = salted.withColumn("first", F.first(place).over(in_part.rowsBetween(*SO_FAR)))
@@ -175,15 +177,14 @@ def _agreed_stretches(links: DataFrame, search: PassageSearch) -> DataFrame:
     A stretch with a source is a candidate: enough hashes align its passages with the same place.
     In a stretch without one, every hash of every passage has an earlier holder of some kind.
     """
-    line = ["doc_id", "source_doc_id", "shift"]
     ends = links.repartition("doc_id").selectExpr(
         "doc_id",
         "stack(4, source_doc_id, shift, start, 1, source_doc_id, shift, stop, -1,"
         " NULL, NULL, start, 1, NULL, NULL, stop, -1) AS (source_doc_id, shift, at, step)",
     )
     across = ends.where(~F.col("source_doc_id").eqNullSafe(F.col("doc_id")))
-    changes = across.groupBy(*line, "at").agg(F.sum("step").alias("step")).where(F.col("step") != 0)
-    along = Window.partitionBy(line).orderBy("at")
+    changes = across.groupBy(*ALIGNMENT, "at").agg(F.sum("step").alias("step")).where("step != 0")
+    along = Window.partitionBy(ALIGNMENT).orderBy("at")
     needed = F.when(F.col("shift").isNull(), search.hashes).otherwise(search.agreeing_hashes)
     counted = changes.withColumn("surplus", F.sum("step").over(along) - needed)
     crossings = counted.where((F.col("surplus") >= 0) != (F.col("surplus") >= F.col("step")))
@@ -196,8 +197,8 @@ def _verified(documents: DataFrame, stretches: DataFrame, search: PassageSearch)
 
     Only blocks travel, so a long source that many documents quote isn't copied for each.
     """
-    touched = F.expr(f"sequence((start + shift) div {BLOCK_WORDS}, (stop - 1 + shift) div {BLOCK_WORDS})")
-    by_block = stretches.withColumn("block", F.explode_outer(touched))
+    first, last = (F.expr(f"({at} + shift) div {BLOCK_WORDS}") for at in ("start", "stop - 1"))
+    by_block = stretches.withColumn("block", F.explode_outer(F.sequence(first, last)))
     requests = by_block.groupBy("doc_id", "source_doc_id", "block").agg(
         F.collect_list(F.struct("start", "stop", "shift")).alias("stretches")
     )

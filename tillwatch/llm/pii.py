@@ -50,7 +50,8 @@ def _passes_luhn(value: Column) -> Column:
 
 
 def _has_byte_parts(value: Column) -> Column:
-    return F.forall(F.split(value, r"\."), lambda part: (part.try_cast("int") <= 255).eqNullSafe(True))
+    parts = F.split(value, r"\.")
+    return F.forall(parts, lambda part: (part.try_cast("int") <= 255).eqNullSafe(True))
 
 
 def _has_phone_length(value: Column) -> Column:
@@ -81,10 +82,14 @@ BASE_GENERATORS = (
 FURTHER_GENERATORS = (
     Generator(
         "email",
-        r"(?<![\w.%+-])[\w.%+-]++ ?[\[(](?i:at)[\])] ?[\w-]++(?:(?: ?[\[(](?i:dot)[\])] ?|\.)[\w-]++)++",
+        r"(?<![\w.%+-])[\w.%+-]++ ?[\[(](?i:at)[\])] ?"
+        r"[\w-]++(?:(?: ?[\[(](?i:dot)[\])] ?|\.)[\w-]++)++",
     ),
     Generator("ip", r"(?<![\w:])\p{XDigit}{1,4}+(?::{1,2}\p{XDigit}{1,4}+){2,7}"),
-    Generator("card", "[0-9](?<![0-9]{2})[0-9]{3}[ -]?[0-9]{4,6}[ -]?[0-9]{4,5}(?:[ -]?[0-9]{4})?(?![0-9])"),
+    Generator(
+        "card",
+        "[0-9](?<![0-9]{2})[0-9]{3}[ -]?[0-9]{4,6}[ -]?[0-9]{4,5}(?:[ -]?[0-9]{4})?(?![0-9])",
+    ),
     Generator("phone", r"[(0-9](?<![0-9]{2})[0-9]{1,4}\)?(?:[ ./-]?[0-9]{2,4}){2,4}(?![0-9])"),
     Generator("ssn", "[0-9](?<![0-9]{2})[0-9]{2}[ -][0-9]{2}[ -][0-9]{4}(?![0-9])"),
     Generator("iban", r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?\b"),
@@ -95,7 +100,7 @@ KINDS = list(dict.fromkeys(generator.kind for generator in GENERATORS))
 
 @dataclass(frozen=True)
 class SpanModel:
-    """The trees' `margin` as SQL, and for each kind the margin from which a candidate is redacted."""
+    """The trees' `margin` as SQL, and for each kind the margin from which a span is redacted."""
 
     margin: str
     thresholds: dict[str, float]
@@ -227,7 +232,8 @@ def _features() -> dict[str, Column]:
 
 def calibrated_thresholds(scored: DataFrame, min_probability: float) -> dict[str, float]:
     """An isotonic fit reaches a probability where the labels above exceed it by the most in sum."""
-    steps = scored.groupBy("kind", "margin").agg(F.sum(F.col("label") - min_probability).alias("gain"))
+    excess = F.col("label") - min_probability
+    steps = scored.groupBy("kind", "margin").agg(F.sum(excess).alias("gain"))
     downwards = Window.partitionBy("kind").orderBy(F.desc("margin"))
     # Halfway to the next lower margin, or to the trees' own boundary if none was seen.
     below = F.coalesce(F.lead("margin").over(downwards), F.least("margin", F.lit(0.0)))

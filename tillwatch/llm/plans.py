@@ -99,11 +99,12 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
         F.crc32(whole_text().cast("binary")).alias("text_crc32"),
         F.lit("rows").alias("law"),
     )
-    return sharding.assign_shards(described, RING).withColumn("grown_shard", F.lit(None).cast("int"))
+    assigned = sharding.assign_shards(described, RING)
+    return assigned.withColumn("grown_shard", F.lit(None).cast("int"))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's quality counts, and whether it is kept under cutoffs certified by language."""
+    """Each document's quality counts, and whether its language's certified cutoffs keep it."""
     documents = read_table(spark, data_dir, "documents")
     assessed = quality.assess(documents, read_table(spark, data_dir, "labels"))
     return assessed.withColumn("broken_rules", F.array_join("broken_rules", ","))

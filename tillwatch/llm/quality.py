@@ -1,8 +1,8 @@
 """Quality rules whose cutoffs come with a guarantee on how many good documents they reject.
 
-The cutoffs are chosen by Learn then Test (Angelopoulos and others, 2021). The rules tighten together
-along a ladder of levels that is fixed before any label is seen, so all labelled documents are
-holdout. In each stratum, such as a language, an exact binomial test says which levels reject few
+The cutoffs are chosen by Learn then Test (Angelopoulos and others, 2021). The rules tighten
+together along a ladder of levels that is fixed before any label is seen, so all labels are holdout.
+In each stratum, such as a language, an exact binomial test says which of the levels reject few
 enough good documents. Everything is built from Spark's own functions.
 """
 
@@ -213,7 +213,8 @@ def _measured(documents: DataFrame, stratum: str) -> DataFrame:
         lambda a, b: F.when(a["hash"] == b["hash"], F.array(a["at"], b["at"])).otherwise(F.array()),
     )
     repeated = ordered.withColumn("starts", F.sort_array(F.flatten(twins)))
-    gains = F.zip_with(*_apart(F.col("starts"), 1), lambda a, b: F.least(b - a, F.lit(REPEAT_WORDS)))
+    neighbours = _apart(F.col("starts"), 1)
+    gains = F.zip_with(*neighbours, lambda a, b: F.least(b - a, F.lit(REPEAT_WORDS)))
     covered = F.aggregate(gains, F.lit(REPEAT_WORDS), lambda total, gain: total + gain)
     doubled = F.zip_with(*_apart(F.col("hashes"), 1), lambda a, b: a == b)
     counts = {

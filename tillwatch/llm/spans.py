@@ -30,8 +30,8 @@ def scan(
     """
 
     def summary(gap: Column) -> Column:
-        edges = F.left(gap, F.lit(context)).alias("head"), F.right(gap, F.lit(context)).alias("tail")
-        return F.struct(F.length(gap).alias("length"), *edges)
+        head, tail = F.left(gap, F.lit(context)), F.right(gap, F.lit(context))
+        return F.struct(F.length(gap).alias("length"), head.alias("head"), tail.alias("tail"))
 
     def with_gaps(number: int) -> Column:
         values = F.col(f"values_{number}")

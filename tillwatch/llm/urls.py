@@ -104,7 +104,8 @@ def _winning_rules(places: DataFrame, rules: DataFrame) -> DataFrame:
     # A number sign is in no host and no path, so it keeps the two apart.
     key = F.concat("domain", F.lit("#"), "path")
     name = F.concat("host", "path").alias("rule")
-    ranked = F.struct(F.length(name).alias("size"), F.length("host").alias("reach"), name, "verdict")
+    lengths = F.length(name).alias("size"), F.length("host").alias("reach")
+    ranked = F.struct(*lengths, name, "verdict")
     paths = distinct.select(key.alias("prefix"), ranked.alias("value"))
     fitting = with_enclosing(under.withColumn("key", key), paths)
     best = fitting.groupBy("host", "path").agg(F.max(F.element_at("stack", -1)).alias("best"))

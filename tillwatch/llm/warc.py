@@ -26,7 +26,9 @@ from tillwatch.sources.folders import Folder
 from tillwatch.sources.scratch import materialize
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-HTTP_HEADER = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+HTTP_HEADER = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 URI_PUNCTUATION = "!#$%&'()*+,/:;=?@[]"
 BATCH_BYTES = 4 << 20
 
