@@ -1,4 +1,4 @@
-"""Erasing users from every layer. All users and corrupted payloads here are made up for the tests."""
+"""Erasing users from every layer. All users and corrupted payloads are made up for the tests."""
 
 from __future__ import annotations
 
@@ -34,7 +34,8 @@ GOES = {
 
 @pytest.fixture
 def filled(spark, warehouse) -> Warehouse:
-    topic = frame(spark, schemas.MESSAGES, [delivery("1", *sent) for sent in (STAYS | GOES).items()])
+    deliveries = [delivery("1", *sent) for sent in (STAYS | GOES).items()]
+    topic = frame(spark, schemas.MESSAGES, deliveries)
     bronze.land(warehouse, topic)
     bronze.land_typed(warehouse, topic)
     silver.backfill(warehouse, NOON)

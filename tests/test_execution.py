@@ -103,7 +103,8 @@ def test_a_load_too_large_for_the_filter_shuffles_only_itself(inputs, steps):
     index, own = steps(known, "Scan")
     (shuffle,) = steps(known, "Exchange")
     assert "Bucketed: true" in index and re.search(r"transaction_id#\d+", own)[0] in shuffle
-    assert sorted(known.collect()) == sorted(batch.intersect(held.read().select(silver.ID)).collect())
+    shared = batch.intersect(held.read().select(silver.ID))
+    assert sorted(known.collect()) == sorted(shared.collect())
 
 
 @pytest.mark.parametrize("estimate", [sketches.heavy_users, sketches.amount_quantiles])

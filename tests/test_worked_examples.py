@@ -99,7 +99,12 @@ def test_fraud_follows_a_purchase_for_exactly_72_hours(spark, bought):
 
 
 def test_an_hour_that_is_exactly_half_flagged_links_its_flagged_users(spark):
-    hours = {"half": ("ab", "xy"), "all": ("bc", ""), "under half": ("cd", "xyz"), "alone": ("c", "")}
+    hours = {
+        "half": ("ab", "xy"),
+        "all": ("bc", ""),
+        "under half": ("cd", "xyz"),
+        "alone": ("c", ""),
+    }
     rows = [
         paid(user, merchant, flagged=user in flagged)
         for merchant, (flagged, others) in hours.items()
@@ -116,7 +121,8 @@ def test_risk_spreads_along_a_path_for_ten_iterations(spark):
     for _ in range(10):
         x, y = (a + b) / 2, b
         a, b = 0.15 + 0.85 * x, 0.85 * (x + y) / 2
-    found = tuples(network.propagated_risk(made_up.silver(spark, rows)), "node_id", "propagated_risk")
+    spread = network.propagated_risk(made_up.silver(spark, rows))
+    found = tuples(spread, "node_id", "propagated_risk")
     assert dict(found) == pytest.approx({"a": a, "b": b, "x": x, "y": y}, rel=1e-12)
 
 
@@ -144,7 +150,8 @@ def test_an_hour_freezes_with_what_its_first_run_sees(spark):
 def test_a_lookback_sees_its_run_time_but_not_its_start(spark):
     due = runs(spark, ("silver", NOON), ("silver", at("12:30")), ("silver", at("11:40"), "FAILED"))
     bronze = arrivals(spark, at("11:30"), at("11:30") + MICROSECOND, NOON, at("12:31"), None)
-    assert tuples(schedule.lookback_sweep(bronze, due, (30, 60))) == [(30, 5, 3, 0.4), (60, 5, 2, 1.0)]
+    swept = schedule.lookback_sweep(bronze, due, (30, 60))
+    assert tuples(swept) == [(30, 5, 3, 0.4), (60, 5, 2, 1.0)]
 
 
 def test_an_hour_without_rejects_ends_a_spell(spark):

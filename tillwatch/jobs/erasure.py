@@ -97,7 +97,8 @@ class _Users:
         keyed = parsed.withColumn("_digest", F.when(F.isnull("user_id"), F.sha2("data", 256)))
         found = join_lookup(keyed.drop("data"), self._ids, ["user_id"], "left")
         found = join_lookup(found, self._mentions(keyed), ["_digest"], "left")
-        return found.select("_row.*", F.coalesce("_listed", "_named", F.lit(False)).alias("_erased"))
+        erased = F.coalesce("_listed", "_named", F.lit(False))
+        return found.select("_row.*", erased.alias("_erased"))
 
     def _mentions(self, keyed: DataFrame) -> DataFrame:
         """The digests of the payloads without a user in which some stretch of bytes is an id."""

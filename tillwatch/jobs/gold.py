@@ -92,7 +92,7 @@ def replace_hours(
     specs: Sequence[TableSpec] = BOTH,
     rules: Rules = CURRENT_RULES,
 ) -> None:
-    """Make the gold tables' `hours` the rollup of the given rows. An hour without any disappears."""
+    """Make the gold tables' `hours` the rollup of the given rows. Hours without any disappear."""
     _roll_up(warehouse, specs, silver, rules, partial(Table.replace_hours, hours=hours))
 
 

@@ -63,7 +63,8 @@ def suggest(
         "name": F.when(F.size(trades) == 1, F.get(trades, 0)),
         "pattern": by_pattern,
     }
-    basis = enrichment.first_match(((found.isNotNull(), n) for n, found in evidence.items()), "none")
+    bases = ((found.isNotNull(), name) for name, found in evidence.items())
+    basis = enrichment.first_match(bases, "none")
     return merchants.where(F.isnull("mapped")).select(
         "merchant",
         "transactions",
@@ -87,7 +88,7 @@ class _Centres(NamedTuple):
         return cls(means, (residuals**2).sum(axis=0) / spare + LEAST_VARIANCE)
 
     def nearest(self, pattern: np.ndarray) -> str:
-        return min(self.means, key=lambda n: ((pattern - self.means[n]) ** 2 / self.variances).sum())
+        return min(self.means, key=lambda n: sum((pattern - self.means[n]) ** 2 / self.variances))
 
     def distance(self, category: str) -> Column:
         """A merchant's squared distance from the category, in standard deviations."""
@@ -115,7 +116,8 @@ def _from_patterns(merchants: DataFrame) -> tuple[Column, float]:
 
     centres = _Centres.fit(patterns, labels)
     distances = {category: centres.distance(category) for category in centres.means}
-    best = F.least(*(F.struct(d.alias("distance"), F.lit(n).alias("name")) for n, d in distances.items()))
+    ranked = (F.struct(d.alias("distance"), F.lit(n).alias("name")) for n, d in distances.items())
+    best = F.least(*ranked)
     odds = sum(F.exp((best["distance"] - distance) / 2) for distance in distances.values())
     is_near = best["distance"] <= len(PATTERN) * MOST_DEVIATIONS**2
     return F.when(is_busy & is_near & (1 / odds >= LEAST_PROBABILITY), best["name"]), hits / count
@@ -125,8 +127,9 @@ def _chance_of(hits: int, tries: int, rate: float) -> float:
     """The probability of at least so many hits, if each try hits at `rate`."""
     if rate == 1:
         return 1.0
+    log_hit, log_miss = math.log(rate), math.log1p(-rate)
     return sum(
-        math.exp(math.log(math.comb(tries, n)) + n * math.log(rate) + (tries - n) * math.log1p(-rate))
+        math.exp(math.log(math.comb(tries, n)) + n * log_hit + (tries - n) * log_miss)
         for n in range(hits, tries + 1)
     )
 

@@ -102,7 +102,7 @@ class Snapshot:
         return Counter({day: len(folders) for day, folders in self.state.live.items()})
 
     def read(self, days: Collection[Day] | None = None, since: datetime | None = None) -> DataFrame:
-        """The rows of whole `days`, at or after the time `since`. No other day's files are listed."""
+        """The rows of whole `days`, at or after the time `since`. Other days aren't listed."""
         wanted = self.state.live.keys() if days is None else self.state.live.keys() & days
         if since is not None:
             wanted = [day for day in wanted if day and day >= utc.in_utc(since).date()]
@@ -243,7 +243,9 @@ class Table:
         """Take whole days out of the table, as they have expired."""
         self._commit(None, DROP_DAYS, None, None, days)
 
-    def replace(self, rows: DataFrame, token: str | None = None, read_at: int | None = None) -> None:
+    def replace(
+        self, rows: DataFrame, token: str | None = None, read_at: int | None = None
+    ) -> None:
         """Replace all rows."""
         self._commit(rows, REPLACE_ALL, token, read_at)
 
@@ -254,12 +256,14 @@ class Table:
 
     def days_of(self, rows: DataFrame) -> set[Day]:
         """The day folders of this table that the rows belong in."""
-        return {day for (day,) in rows.select(utc.date_of(self.spec.time_column)).distinct().collect()}
+        days = rows.select(utc.date_of(self.spec.time_column)).distinct()
+        return {day for (day,) in days.collect()}
 
     def unused_folders(self) -> list[str]:
         """Folders that later commits replaced. They can go once no query is reading them."""
         state = self.log.latest()
-        written = {(c.rows_folder, day) for c in self.log.between(0, state.version) for day in c.days}
+        commits = self.log.between(0, state.version)
+        written = {(commit.rows_folder, day) for commit in commits for day in commit.days}
         folders = map(self.folder_of, written.difference(_parts(state, state.live)))
         return sorted(folder.path for folder in folders if folder.exists())
 
@@ -275,8 +279,8 @@ class Table:
                 del self._own_replaced[part]
 
     def folder_of(self, part: Part) -> Folder:
-        folder, day = self.folder / part[0], part[1]
-        return folder / f"{self.spec.day_column}={day or NULL_DAY}" if self.spec.time_column else folder
+        folder, day = self.folder / part[0], part[1] or NULL_DAY
+        return folder / f"{self.spec.day_column}={day}" if self.spec.time_column else folder
 
     def scan(self, parts: Iterable[Part]) -> DataFrame:
         if paths := sorted(self.folder_of(part).path for part in parts):
@@ -293,7 +297,7 @@ class Table:
         read_at: int | None,
         replaces: Collection[Day] = (),
     ) -> Commit:
-        """Write the rows to a new hidden folder and publish it, unless the token was used before."""
+        """Write the rows to a new hidden folder and publish it, unless the token is used up."""
         start = self.snapshot()
         if token and (earlier := self._written_under(token, start)):
             return earlier
@@ -319,7 +323,8 @@ class Table:
                 break
         self._own_folders.add(commit.rows_folder)
         if commit.action != APPEND:
-            ended = set(_parts(before, before.live)) - set(_parts(before.after(commit), before.live))
+            remaining = _parts(before.after(commit), before.live)
+            ended = set(_parts(before, before.live)).difference(remaining)
             self._own_replaced |= {p: commit.number for p in ended if p[0] in self._own_folders}
         return commit
 

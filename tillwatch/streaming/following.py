@@ -1,7 +1,7 @@
 """Streams over stored tables: first all that a table holds, then what is appended to it.
 
 A stream can't take back rows that it has counted. So if the table is rewritten, or rows are deleted
-before the stream has seen them, it fails before it writes again. Compaction and expiry are harmless.
+before the stream has seen them, it fails before it writes again. Compaction and expiry do no harm.
 """
 
 from __future__ import annotations
@@ -57,7 +57,8 @@ def check(warehouse: Warehouse, name: str) -> None:
             continue
         for commit in table.log.between(int(checked), now.version):
             parts = ((commit.rows_folder, day) for day in commit.days if day in now.state.live)
-            is_gone = commit.action == APPEND and not all(table.folder_of(p).exists() for p in parts)
+            folders = map(table.folder_of, parts)
+            is_gone = commit.action == APPEND and not all(folder.exists() for folder in folders)
             if is_gone or commit.action in (REPLACE_DAYS, REPLACE_ALL):
                 raise TableRewritten(
                     f"{table_name} changed under the stream {name}, at commit {commit.number};"

@@ -166,7 +166,8 @@ def start_repeat_filter(
                 lambda: firsts.append(passed, token),
                 lambda: overdue.append(_not_passed(behind), token),
             )
-            clock.replace(rows.agg(F.greatest(F.max(published), newest).alias("newest_micros")), token)
+            advanced = F.greatest(F.max(published), newest).alias("newest_micros")
+            clock.replace(rows.agg(advanced), token)
 
     # Every delivery's metadata also goes round the filter, and is told apart by having no id.
     both = drop_quick_repeats(deliveries, within).unionByName(

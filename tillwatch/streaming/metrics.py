@@ -57,7 +57,8 @@ def start_gold(
     This streams silver's commits rather than its rows, so it can also retract rows that a rewrite
     removed. It starts with all that silver holds.
     """
-    commits = file_stream(warehouse.spark).text(f"{warehouse.silver.folder.path}/commit=*/{COMMIT_FILE}")
+    pattern = f"{warehouse.silver.folder.path}/commit=*/{COMMIT_FILE}"
+    commits = file_stream(warehouse.spark).text(pattern)
     return start_batches(warehouse, "gold", commits, lambda *_: catch_up(warehouse, rules), every)
 
 
