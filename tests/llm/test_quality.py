@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tests.llm import brute_force
 from tests.llm.made_up import bag, documents, odd_rows, prose, table
 from tillwatch.llm import quality
+from tillwatch.llm.corpus import read_table
 from tillwatch.llm.quality import RiskControl
 
 LABEL = "doc_id long, quality int"
@@ -83,5 +84,12 @@ def test_false_rejection_stays_limited_where_stricter_cutoffs_would_catch_more(s
     assert rejected["code", 1] <= 0.1 * 300 and rejected["code", 0] > 0.4 * 900
 
 
+def test_the_filter_measures_each_text_once_and_shuffles_none(spark, sample_dir):
+    tables = (read_table(spark, sample_dir, name) for name in ("documents", "labels"))
+    plan = quality.drop_rejected(*tables)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan
+    assert plan.count(quality.SYMBOL) == 1
+
+
 def test_an_empty_table_has_no_verdicts(spark):
     assert quality.assess(documents(spark, []), table(spark, [(1, 1)], LABEL)).isEmpty()

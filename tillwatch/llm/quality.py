@@ -11,11 +11,11 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.corpus import KEY, WORD, document_key, whole_text, without, words
-from tillwatch.llm.ordering import SO_FAR
+from tillwatch.llm.corpus import KEY, ROW, WORD, document_key, unpacked, whole_text, words
+from tillwatch.operators import bloom
 from tillwatch.operators.skew import join_lookup
 from tillwatch.sources.scratch import materialize, materialize_measured
 
@@ -24,6 +24,8 @@ REPEAT_WORDS = 8
 FEWEST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
 BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+# The stratum as join keys that are never null.
+STRATUM = ["has_stratum", "stratum"]
 
 
 @dataclass(frozen=True)
@@ -95,17 +97,22 @@ def assess(
     like any other, and one with too few labels to certify a level keeps all that the base rules
     pass. A value that equals its cutoff passes. A repeated row gets a repeated result.
     """
-    return _assessed(documents, labels, control).select(
-        f"{KEY}.doc_id", *BASE_COUNTS, "base_failed", "kept", "broken_rules"
-    )
+    measured = materialize(_measured(documents, control.stratum, document_key()))
+    judged = _judged(measured, _chosen_levels(measured, labels, control), control)
+    return judged.select(f"{KEY}.doc_id", *BASE_COUNTS, "base_failed", "kept", "broken_rules")
 
 
 def drop_rejected(
     documents: DataFrame, labels: DataFrame, control: RiskControl = RiskControl()
 ) -> DataFrame:
-    """The rows that `assess` keeps."""
-    rejected = _assessed(documents, labels, control).where(~F.col("kept"))
-    return without(documents, rejected, control.stratum)
+    """The rows that `assess` keeps.
+
+    The labelled documents are measured first. With their cutoffs, the rest is a filter on the scan,
+    so no text is shuffled however many are rejected.
+    """
+    levels = _chosen_levels(_measured_holdout(documents, labels, control), labels, control)
+    measured = _measured(documents, control.stratum, F.struct("*").alias(ROW))
+    return unpacked(_judged(measured, levels, control).where("kept"))
 
 
 def calibrate(
@@ -117,7 +124,7 @@ def calibrate(
     the most lenient. Labels without an id or a value are ignored, a repeated document counts once,
     and one labelled both ways counts as good.
     """
-    chosen = _chosen_levels(_measured(documents, control.stratum), labels, control)
+    chosen = _chosen_levels(_measured_holdout(documents, labels, control), labels, control)
     strictness = F.col("level") / (control.levels - 1)
     cutoffs = F.struct(*(rule.cutoff(strictness).alias(rule.name) for rule in control.rules))
     stratum = F.when(F.col("has_stratum"), F.col("stratum"))
@@ -138,10 +145,8 @@ def binomial_tail(successes: Column, trials: Column, chance: float) -> Column:
     return F.exp(F.aggregate(F.sequence(F.lit(0), successes), none, with_next)["total"])
 
 
-def _assessed(documents: DataFrame, labels: DataFrame, control: RiskControl) -> DataFrame:
-    measured = _measured(documents, control.stratum)
-    levels = _chosen_levels(measured, labels, control).select("has_stratum", "stratum", "level")
-    judged = join_lookup(measured, levels, ["has_stratum", "stratum"], "left")
+def _judged(measured: DataFrame, levels: DataFrame, control: RiskControl) -> DataFrame:
+    judged = join_lookup(measured, levels.select(*STRATUM, "level"), STRATUM, "left")
     broken = judged.withColumn("broken_rules", control.broken(F.col("level")))
     return broken.withColumn("kept", ~F.col("base_failed") & (F.size("broken_rules") == 0))
 
@@ -153,7 +158,6 @@ def _chosen_levels(measured: DataFrame, labels: DataFrame, control: RiskControl)
     tested in a fixed sequence, which needs no further share: a stricter level rejects all that a
     milder one does, so the p-values only rise and the certified levels are the first few.
     """
-    strata = ["has_stratum", "stratum"]
     verdicts = labels.where(F.col("quality").isNotNull()).groupBy("doc_id")
     holdout = (
         measured.where(~F.col("base_failed"))
@@ -166,7 +170,7 @@ def _chosen_levels(measured: DataFrame, labels: DataFrame, control: RiskControl)
     rejected = F.greatest(F.lit(False), *(rule.rejects(strictness) for rule in control.rules))
     tallies, found = materialize_measured(
         holdout.withColumn("level", ladder)
-        .groupBy(*strata, "level")
+        .groupBy(*STRATUM, "level")
         .agg(
             F.count_if("good").alias("n_good"),
             F.count_if(F.col("good") & rejected).alias("good_rejected"),
@@ -183,15 +187,23 @@ def _chosen_levels(measured: DataFrame, labels: DataFrame, control: RiskControl)
     certified = tested.where(F.col("p_value") * found["strata"] <= 1 - control.confidence)
     mistakes = F.struct(F.col("good_rejected") + F.col("bad_kept"), "level")
     evidence = F.struct("level", "n_good", "good_rejected", "bad_kept", "p_value")
-    best = certified.groupBy(strata).agg(F.min_by(evidence, mistakes).alias("best"))
-    return best.select(*strata, "best.*")
+    best = certified.groupBy(STRATUM).agg(F.min_by(evidence, mistakes).alias("best"))
+    return best.select(*STRATUM, "best.*")
 
 
-def _measured(documents: DataFrame, stratum: str) -> DataFrame:
-    """The counts of each whole text, stored. Texts are read once and never shuffled."""
+def _measured_holdout(documents: DataFrame, labels: DataFrame, control: RiskControl) -> DataFrame:
+    """The counts of every labelled document, and of the few others that a Bloom filter passes."""
+    doc_id = F.col("doc_id").cast("long")
+    texts = documents.select(doc_id, "text", F.col(control.stratum).alias("stratum"))
+    narrowed = bloom.narrow_to(texts, labels.select(doc_id), ["doc_id"], labels.count())
+    return _measured(narrowed, "stratum", document_key())
+
+
+def _measured(documents: DataFrame, stratum: str, carried: Column) -> DataFrame:
+    """The counts of each whole text, beside its stratum and the `carried` column."""
     lines = F.filter(F.split(whole_text(), "\n"), lambda line: line.rlike(WORD))
     split = documents.select(
-        document_key(stratum),
+        carried,
         F.col(stratum).isNotNull().alias("has_stratum"),
         F.coalesce(F.col(stratum).cast("string"), F.lit("")).alias("stratum"),
         F.regexp_count(whole_text(), F.lit(SYMBOL)).alias("n_symbols"),
@@ -226,12 +238,11 @@ def _measured(documents: DataFrame, stratum: str) -> DataFrame:
         "n_repeat_words": F.coalesce(covered, F.lit(0)),
         "n_doubled_words": F.size(F.array_remove(doubled, False)),
     }
-    counted = repeated.select(
-        KEY, "has_stratum", "stratum", *(n.cast("long").alias(name) for name, n in counts.items())
-    )
+    # Behind a generator, the counts aren't worked out again for each filter on them.
+    together = F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
+    counted = repeated.select(split.columns[0], *STRATUM, F.inline(F.array(together)))
     repetitive = 100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")
-    failed = (F.col("n_words") < FEWEST_WORDS) | repetitive
-    return materialize(counted.withColumn("base_failed", failed))
+    return counted.withColumn("base_failed", (F.col("n_words") < FEWEST_WORDS) | repetitive)
 
 
 def _apart(values: Column, distance: int) -> tuple[Column, Column]:
