@@ -9,7 +9,7 @@ from itertools import combinations
 import pytest
 
 from tests.llm import brute_force
-from tests.llm.made_up import bag, documents, odd_rows, prose, table
+from tests.llm.made_up import documents, odd_rows, prose, table
 from tillwatch.llm import simhash
 
 
@@ -45,13 +45,15 @@ def test_groups_match_brute_force(spark, either_size):
     assert Counter((i, mark % 2**64, group) for i, mark, group in found) == Counter(expected)
 
 
-def test_the_smallest_id_of_each_group_stays(spark):
-    rows = [*near_copies(), (None, "two words")]
+def test_exactly_one_row_of_each_group_stays_despite_ties(spark, either_size):
+    ties = [(1, "two words"), (3, "a b c d", "de"), (None, "no id"), (None, "No ID")]
+    rows = [*near_copies(), *ties, (None, "two words")]
     given = documents(spark, rows)
     kept = simhash.drop_near_duplicates(given)
     assert kept.dtypes == given.dtypes
-    firsts = [(i,) for i, _, group in brute_force.simhash_groups(rows) if i == group]
-    assert bag(kept, "doc_id") == Counter(firsts)
+    firsts = {(i, mark) for i, mark, group in brute_force.simhash_groups(rows) if i == group}
+    stayed = kept.select("doc_id", "text").collect()
+    assert Counter((i, brute_force.fingerprint(text)) for i, text in stayed) == Counter(firsts)
 
 
 def test_an_empty_table_has_no_groups(spark):

@@ -12,7 +12,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.operators.skew import join_lookup
+from tillwatch.operators.skew import Lookup, join_lookup
+from tillwatch.sources.scratch import materialize
 
 KEY = "_key"
 ROW = "_row"
@@ -59,7 +60,31 @@ def unpacked(rows: DataFrame, **added: Column) -> DataFrame:
     return rows.select(*(own | {name: value.alias(name) for name, value in added.items()}).values())
 
 
-def without(documents: DataFrame, rejected: DataFrame, *more: str) -> DataFrame:
-    """The documents whose `document_key(*more)` is not a `KEY` of `rejected`."""
-    keyed = packed(documents, document_key(*more))
-    return unpacked(join_lookup(keyed, rejected.select(KEY).distinct(), [KEY], "left_anti"))
+def row_hash() -> Column:
+    """A hash of all columns in `ROW`, taken from their text because Spark won't hash maps."""
+    return F.xxhash64(F.col(ROW).cast("string"))
+
+
+def without(documents: DataFrame, rejected: DataFrame, keys: DataFrame) -> DataFrame:
+    """The documents whose `document_key` is not a `KEY` of `rejected`.
+
+    `keys` has every document's `KEY`, so that busy keys are found without reading the texts.
+    """
+    keyed, unwanted = packed(documents, document_key()), rejected.select(KEY).distinct()
+    return unpacked(join_lookup(keyed, unwanted, [KEY], "left_anti", sized_by=keys))
+
+
+def one_per_key(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
+    """Of the rows that share a `key`, the one with the lowest hash. `keys` has every row's `KEY`.
+
+    Where no key repeats, the rows are handed on as they are.
+    """
+    repeated = Lookup.store(keys.groupBy(KEY).count().where("count > 1").select(KEY))
+    if not repeated.count:
+        return rows
+    single, several = (
+        join_lookup(packed(rows, key.alias(KEY)), repeated, [KEY], how, sized_by=keys)
+        for how in ("left_anti", "left_semi")
+    )
+    chosen = several.groupBy(KEY).agg(F.min_by(ROW, row_hash()).alias(ROW))
+    return unpacked(single.unionByName(materialize(chosen)))

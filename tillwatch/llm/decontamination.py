@@ -79,8 +79,8 @@ def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, winnowing: Winnowing = Winnowing()
 ) -> DataFrame:
     """The rows in which `contamination` finds no hit."""
-    _, matches, _ = _matches(documents, benchmark, winnowing)
-    return without(documents, matches)
+    sized, matches, _ = _matches(documents, benchmark, winnowing)
+    return without(documents, matches, sized)
 
 
 def _matches(

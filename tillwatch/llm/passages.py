@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillwatch.llm import passage_tasks as tasks
-from tillwatch.llm.corpus import KEY, ROW, document_key, packed, unpacked
+from tillwatch.llm.corpus import KEY, ROW, document_key, one_per_key, packed, unpacked
 from tillwatch.llm.ordering import SO_FAR, merged_spans, shuffle_partitions
 from tillwatch.llm.passage_tasks import BLOCK_WORDS, PassageSearch
-from tillwatch.operators.skew import BROADCAST_HASHES, Lookup, join_lookup
+from tillwatch.operators.skew import BROADCAST_HASHES, join_lookup
 from tillwatch.sources.scratch import materialize, materialize_measured
 
 # Of this many sampled documents for each task, a key that a fifth hold is spread over several.
@@ -154,7 +154,8 @@ def _with_first_holder(
 
     rows = keyed(source)
     salt = F.pmod(F.xxhash64("doc_id", "centre"), F.ceil(F.col("count") / SAMPLED_PER_SALT))
-    salted = rows.join(F.broadcast(frequent), "key", "left").withColumn("salt", salt).drop("count")
+    counted = rows.join(F.broadcast(frequent), "key", "left")
+    salted = counted.select(*rows.columns, salt.alias("salt"))
     place = F.struct("doc_id", "centre")
     in_part = Window.partitionBy("key", "salt").orderBy("doc_id", "centre")
     led = salted.withColumn("first", F.first(place).over(in_part.rowsBetween(*SO_FAR)))
@@ -189,7 +190,7 @@ def _agreed_stretches(links: DataFrame, search: PassageSearch) -> DataFrame:
     counted = changes.withColumn("surplus", F.sum("step").over(along) - needed)
     crossings = counted.where((F.col("surplus") >= 0) != (F.col("surplus") >= F.col("step")))
     stretches = crossings.withColumn("stop", F.lead("at").over(along)).where(F.col("surplus") >= 0)
-    return stretches.select(*line, F.col("at").alias("start"), "stop")
+    return stretches.select(*ALIGNMENT, F.col("at").alias("start"), "stop")
 
 
 def _verified(documents: DataFrame, stretches: DataFrame, search: PassageSearch) -> DataFrame:
@@ -218,14 +219,8 @@ def _verified(documents: DataFrame, stretches: DataFrame, search: PassageSearch)
 
 
 def _one_per_id(documents: DataFrame) -> DataFrame:
-    """`doc_id` and `text`, one row for each id. Only the rows of repeated ids are shuffled."""
     rows = documents.select("doc_id", "text").where(F.col("doc_id").isNotNull())
-    repeated = Lookup.store(rows.groupBy("doc_id").count().where("count > 1").select("doc_id"))
-    if not repeated.count:
-        return rows
-    chosen = F.min_by("text", F.xxhash64("text")).alias("text")
-    merged = join_lookup(rows, repeated, ["doc_id"], "left_semi").groupBy("doc_id").agg(chosen)
-    return join_lookup(rows, repeated, ["doc_id"], "left_anti").union(materialize(merged))
+    return one_per_key(rows, F.col("doc_id"), rows.select(F.col("doc_id").alias(KEY)))
 
 
 def _texts(documents: DataFrame) -> DataFrame:

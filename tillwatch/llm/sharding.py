@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.corpus import ROW, packed, unpacked
+from tillwatch.llm.corpus import packed, row_hash, unpacked
 from tillwatch.llm.ordering import numbered
 
 # The ring and one count for each of its arcs are all that is ever held in one place.
@@ -93,7 +93,7 @@ def assign_shards(rows: DataFrame, ring: Ring, key: str = "doc_id") -> DataFrame
         return pa.array(nodes[np.searchsorted(points, hashes.to_numpy()) % len(nodes)])
 
     on_ring = packed(rows, F.xxhash64(key).alias("point")).withColumns(
-        {"node": next_node("point"), "content": F.xxhash64(F.col(ROW).cast("string"))}
+        {"node": next_node("point"), "content": row_hash()}
     )
     queued = numbered(on_ring, "node", "point", "content")
     arrivals = queued.groupBy("node").count().toArrow().to_pydict()

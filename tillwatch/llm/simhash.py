@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.corpus import KEY, document_key, without
+from tillwatch.llm.corpus import KEY, document_key, one_per_key, without
 from tillwatch.llm.tokens import CHUNK_WORDS, folded_words
 from tillwatch.operators.components import connected_components
 from tillwatch.operators.skew import Lookup, join_lookup
@@ -89,34 +89,42 @@ def near_duplicate_groups(
     other. A repeated row gets a repeated result. A null id is never the smallest, so a group in
     which no row has an id has a null `component_id`.
     """
-    groups = _groups(documents, shingle_words, max_distance)
-    return groups.select(f"{KEY}.doc_id", "fingerprint", "component_id")
+    groups = _with_first_of_group(_fingerprinted(documents, shingle_words), max_distance)
+    component = F.col("first.doc_id").alias("component_id")
+    return groups.select(f"{KEY}.doc_id", "fingerprint", component)
 
 
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = 3, max_distance: int = 2
 ) -> DataFrame:
-    """The rows that bear the smallest id of their group in `near_duplicate_groups`."""
-    groups = _groups(documents, shingle_words, max_distance)
-    first = F.col(f"{KEY}.doc_id").eqNullSafe(F.col("component_id"))
-    return without(documents, groups.where(~first))
+    """Exactly one row of each group in `near_duplicate_groups`: that with the smallest id.
+
+    A hash chooses among rows that tie for it, as repeated rows and rows without an id do.
+    """
+    marked = _fingerprinted(documents, shingle_words)
+    later = _with_first_of_group(marked, max_distance).where(F.col(KEY) != F.col("first"))
+    return one_per_key(without(documents, later, marked), document_key(), marked)
 
 
-def _groups(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """Copies are one node of the graph, because its nodes are the distinct fingerprints."""
+def _fingerprinted(documents: DataFrame, shingle_words: int) -> DataFrame:
     fingerprint = simhash(F.col("text"), shingle_words).alias("fingerprint")
-    marked = materialize(documents.select(document_key(), fingerprint))
+    return materialize(documents.select(document_key(), fingerprint))
+
+
+def _with_first_of_group(marked: DataFrame, max_distance: int) -> DataFrame:
+    """Add the `KEY` of each row's `first` in its group. Copies are one node of the graph."""
     components = connected_components(close_pairs(marked, max_distance))
     linked = Lookup.measure(components.toDF("fingerprint", "group"))
     members = join_lookup(marked, linked, ["fingerprint"], "left").withColumn(
         "group", F.coalesce("group", "fingerprint")
     )
+    precedence = F.struct(F.isnull(f"{KEY}.doc_id"), KEY)
     firsts = members.groupBy("group").agg(
-        F.min(f"{KEY}.doc_id").alias("first"), F.count("*").alias("members")
+        F.min(precedence)[KEY].alias("first"), F.count("*").alias("members")
     )
     shared = firsts.where(F.col("members") > 1).select("group", "first")
     return join_lookup(members, shared, ["group"], "left").select(
-        KEY, "fingerprint", F.coalesce("first", f"{KEY}.doc_id").alias("component_id")
+        KEY, "fingerprint", F.coalesce("first", KEY).alias("first")
     )
 
 
