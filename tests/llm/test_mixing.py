@@ -35,6 +35,7 @@ def test_each_source_gives_its_capped_target(spark, volume):
         source = source_of[row.doc_id]
         assert (row.source_size, row.target) == (sizes[source], pytest.approx(targets[source]))
         assert 0 <= row.taken <= 2 * row.size
+        assert (row.first_slot is None) == (row.taken == 0)
         taken[source] += row.taken
     assert taken == pytest.approx(targets, abs=0.5)
 
@@ -76,4 +77,4 @@ def test_weights_repeat_by_code_point_with_null_last(spark):
 @pytest.mark.parametrize("rows", [[], [(1, None, None, "books")]])
 def test_nothing_is_taken_where_there_are_no_words(spark, rows):
     usage = Mix(documents(spark, rows), weights(spark)).usage()
-    assert bag(usage) == Counter([(1, 0, 0, 0.0, 0)] * len(rows))
+    assert bag(usage) == Counter([(1, 0, 0, 0.0, 0, None)] * len(rows))

@@ -19,7 +19,7 @@ from tillwatch.llm.corpus import KEY, ROW, WORD, document_key, packed, unpacked,
 from tillwatch.llm.ordering import numbered, shuffle_partitions
 from tillwatch.operators.ordered import SLICE, range_slices, running_totals
 from tillwatch.operators.skew import Lookup, join_lookup
-from tillwatch.sources.scratch import materialize, materialize_measured
+from tillwatch.sources.scratch import materialize_measured
 
 # The golden ratio's fraction. As a double, its multiples would be coarse at billions of slots.
 GOLDEN_FRACTION = Decimal("0.618033988749894848204587")
@@ -75,10 +75,13 @@ class Mix:
         )
 
     def usage(self) -> DataFrame:
-        """For every row: `doc_id`, `size`, `source_size`, `target` and the words `taken`."""
+        """For every row: `doc_id`, `size`, `source_size`, `target` and the words `taken`.
+
+        `first_slot` says when training first meets the document, and is null if it never does.
+        """
         targets = self._targets.updated(self._targets.rows.select(SOURCE, "source_size", "target"))
         return join_lookup(self._taken(), targets, [SOURCE], sized_by=self._sized).select(
-            f"{KEY}.doc_id", "size", "source_size", "target", "taken"
+            f"{KEY}.doc_id", "size", "source_size", "target", "taken", "first_slot"
         )
 
     def documents(self) -> DataFrame:
@@ -88,7 +91,8 @@ class Mix:
         """
         times = F.round(F.try_divide(F.sum("taken"), F.sum("size"))).cast("int").alias("times")
         wanted = self._taken().groupBy(KEY).agg(times).where(F.col("times") > 0)
-        chosen = packed(self._documents, document_key("source")).join(wanted, KEY)
+        keyed = packed(self._documents, document_key("source"))
+        chosen = join_lookup(keyed, wanted, [KEY], sized_by=self._sized)
         return unpacked(chosen.select(ROW, F.explode(F.sequence(F.lit(1), "times"))))
 
     def _share(self, weights: DataFrame, volume: float) -> DataFrame:
@@ -174,7 +178,8 @@ class Mix:
         return bounded.withColumn("slot", F.coalesce("slot", afterwards))
 
     def _taken(self) -> DataFrame:
-        taken = self._pieces().groupBy("serial").agg(F.sum("n_words").alias("taken"))
+        by_row = self._pieces().groupBy("serial")
+        taken = by_row.agg(F.sum("n_words").alias("taken"), F.min("slot").alias("first_slot"))
         return self._sized.join(taken, "serial", "left").fillna(0, ["taken"])
 
 
