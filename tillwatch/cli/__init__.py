@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,11 +17,13 @@ from tillwatch.sources.warehouse import Warehouse
 ROWS_SHOWN = 24
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A subcommand for each of the `COMMANDS`, with an option for each of its parameters."""
-    parser = argparse.ArgumentParser(prog="tillwatch", description=__doc__)
+def build_parser(
+    program: str, purpose: str, commands: Sequence[Callable], described: Mapping[str, dict]
+) -> argparse.ArgumentParser:
+    """A subcommand for each of the functions, with a `described` option for each parameter."""
+    parser = argparse.ArgumentParser(prog=program, description=purpose)
     subcommands = parser.add_subparsers(required=True, metavar="command")
-    for command in COMMANDS:
+    for command in commands:
         summary = inspect.getdoc(command)
         options = subcommands.add_parser(
             command.__name__.replace("_", "-"), help=summary, description=summary
@@ -35,15 +37,20 @@ def build_parser() -> argparse.ArgumentParser:
                     f"--{name.replace('_', '-')}",
                     required=parameter.default is parameter.empty,
                     default=argparse.SUPPRESS,
-                    **OPTIONS[name],
+                    **described[name],
                 )
         options.add_argument("--output", help="a new folder for any rows returned, as Parquet")
     return parser
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    parser: argparse.ArgumentParser | None = None,
+) -> None:
     """Run one command. The rows that it returns are written to `--output`, or else shown."""
-    chosen = vars(build_parser().parse_args(arguments))
+    parser = parser or build_parser("tillwatch", __doc__, COMMANDS, OPTIONS)
+    chosen = vars(parser.parse_args(arguments))
     command, output, root = chosen.pop("command"), chosen.pop("output"), chosen.pop("root", None)
     spark = spark or cluster_session()
     with scratch.scope():
