@@ -20,6 +20,7 @@ from tillwatch.llm.corpus import KEY
 from tillwatch.sources.scratch import materialize, materialize_measured
 
 CONTEXT_CHARACTERS = 48
+MAX_CANDIDATES = 50_000
 # The digit sum of twice each digit.
 LUHN_DOUBLED = (0, 2, 4, 6, 8, 1, 3, 5, 7, 9)
 
@@ -118,7 +119,7 @@ BASE_ONLY = SpanModel("0D", {})
 
 def fit(
     labelled: DataFrame,
-    max_candidates: int = 50_000,
+    max_candidates: int = MAX_CANDIDATES,
     min_probability: float = 0.5,
     trees: int = 12,
     depth: int = 5,
