@@ -12,32 +12,48 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.llm import decontamination, mixing, plans, quality, sharding, simhash
 from tillwatch.llm.corpus import read_table
-from tillwatch.sources.scratch import materialize
+from tillwatch.sources import scratch
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules reject, null and empty texts included."""
+    """Drop what the quality rules reject, null and empty texts included.
+
+    A null language is a stratum of its own. Repeated rows stay or go together.
+    """
     return quality.drop_rejected(docs, read_table(spark, sf_dir, "labels"))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near duplicates."""
+    """Keep one row of each group of near duplicates: that with the smallest id.
+
+    Null and empty texts form one group. Of rows that tie, as repeated rows do, one stays.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share ten consecutive words, or a shorter item, with the benchmark."""
+    """Drop the documents that share ten consecutive words, or a shorter item, with the benchmark.
+
+    Null and empty texts stay. Repeated rows stay or go together.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document zero, one or two times, so that the sources meet their targets."""
+    """Take each document zero, one or two times, so that the sources meet their targets.
+
+    Null and empty texts are never taken, a null source is the last source, and repeated rows count
+    as separate documents.
+    """
     weights = mixing.repeating_weights(docs, plans.SOURCE_WEIGHTS)
     return mixing.Mix(docs, weights, plans.RECIPE).documents()
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row, each copy of a document too, its own `shard` and `slot`."""
+    """Give every row, each copy of a document too, its own `shard` and `slot`.
+
+    Rows with nulls are placed like any other. The two columns replace any of these names.
+    """
     return sharding.assign_shards(docs, plans.RING)
 
 
@@ -51,8 +67,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the `documents` in the folder, beside its `labels` and `benchmark`."""
+    """Apply the stages to the `documents` in the folder, beside its `labels` and `benchmark`.
+
+    Each stage's result stays in the shared folder under its name, and its working tables go.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        folder = scratch.new_folder(spark, name)
+        with scratch.scope():
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
