@@ -63,6 +63,16 @@ def test_no_exact_repeat_is_missed_though_every_shingle_is_common(spark, either_
     assert_all_true(spans, rows, search)
 
 
+def test_an_exact_repeat_is_found_where_a_still_earlier_text_has_most_of_it(spark):
+    rows = []
+    for number in range(100):
+        passage = prose(number, 50)
+        rows.append((number, " ".join(passage[:40] + prose(1000 + number, 10))))
+        rows += [(100 + number, " ".join(passage)), (200 + number, " ".join(passage))]
+    found = passages.repeated_passages(documents(spark, rows))
+    assert bag(found, "doc_id", "source_doc_id") == Counter((200 + n, 100 + n) for n in range(100))
+
+
 def test_passages_with_one_edit_are_found_and_unrelated_texts_left_alone(spark):
     rows = []
     for number in range(200):

@@ -8,8 +8,8 @@ passage length of words. Tokens are shingles of words here. The steps:
 1. For each hash function, link every compact window to the first with the same min-hash.
 2. Join the links' intervals. Passages on which enough hashes agree are candidates.
 3. Verify each candidate passage by its exact Jaccard similarity.
-4. A passage whose min-hashes all came before, but that matches none of their first holders, may
-   still repeat a later holder. Such passages are matched by a hash of all their words.
+4. A passage that holds too few of its min-hashes first can't become its copies' candidate. If it
+   matches no earlier one either, it is matched with its copies by a hash of all its words.
 
 So no exact repeat is missed, and the work grows with the text, not with the number of pairs.
 """
@@ -176,7 +176,7 @@ def _agreed_stretches(links: DataFrame, search: PassageSearch) -> DataFrame:
     """Join the intervals of the hash functions by a sweep over their ends.
 
     A stretch with a source is a candidate: enough hashes align its passages with the same place.
-    In a stretch without one, every hash of every passage has an earlier holder of some kind.
+    In a stretch without one, every passage is the first holder of fewer than that many min-hashes.
     """
     ends = links.repartition("doc_id").selectExpr(
         "doc_id",
@@ -186,7 +186,8 @@ def _agreed_stretches(links: DataFrame, search: PassageSearch) -> DataFrame:
     across = ends.where(~F.col("source_doc_id").eqNullSafe(F.col("doc_id")))
     changes = across.groupBy(*ALIGNMENT, "at").agg(F.sum("step").alias("step")).where("step != 0")
     along = Window.partitionBy(ALIGNMENT).orderBy("at")
-    needed = F.when(F.col("shift").isNull(), search.hashes).otherwise(search.agreeing_hashes)
+    held_before = search.hashes - search.agreeing_hashes + 1
+    needed = F.when(F.col("shift").isNull(), held_before).otherwise(search.agreeing_hashes)
     counted = changes.withColumn("surplus", F.sum("step").over(along) - needed)
     crossings = counted.where((F.col("surplus") >= 0) != (F.col("surplus") >= F.col("step")))
     stretches = crossings.withColumn("stop", F.lead("at").over(along)).where(F.col("surplus") >= 0)
