@@ -40,14 +40,22 @@ def narrow_to(
 ) -> DataFrame:
     """Every row of `history` whose key is `wanted`, and some others, without a shuffle of history.
 
-    This thins out a large table on its way to an exact join with one run's rows. The filter is
-    sized for their `count`, if that is known. With too many keys it lets more rows through, but
-    never grows beyond the limit for broadcasts.
+    This thins out a large table on its way to an exact join with one run's rows.
+    """
+    return screen(history, wanted, keys, count).where("maybe_known").drop("maybe_known")
+
+
+def screen(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], count: int | None = None
+) -> DataFrame:
+    """`probe` the rows, where they lie, with a broadcast filter of the `wanted` keys.
+
+    The filter is sized for their `count`, if that is known. With too many keys it lets more rows
+    through, but never grows beyond the limit for broadcasts.
     """
     needed = BROADCAST_BLOCKS if count is None else count // KEYS_PER_BLOCK + 1
     blocks = min(needed, BROADCAST_BLOCKS)
-    summary = F.broadcast(build(wanted, keys, blocks))
-    return probe(history, keys, summary, blocks).where("maybe_known").drop("maybe_known")
+    return probe(rows, keys, F.broadcast(build(wanted, keys, blocks)), blocks)
 
 
 def _block(keys: Sequence[str], blocks: int) -> Column:
