@@ -12,12 +12,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.operators import bloom
 from tillwatch.operators.skew import Lookup, join_lookup
 from tillwatch.sources.scratch import materialize
 
 KEY = "_key"
 ROW = "_row"
 WORD = r"[^\x20\x09-\x0D]+"
+# With this many keys, the largest broadcast Bloom filter still stops two in three of all others.
+SCREENED_KEYS = 64 * bloom.BROADCAST_BLOCKS
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -65,13 +68,39 @@ def row_hash() -> Column:
     return F.xxhash64(F.col(ROW).cast("string"))
 
 
+def join_decisions(
+    rows: DataFrame,
+    decisions: Lookup | DataFrame,
+    keys: Sequence[str],
+    how: str,
+    sized_by: DataFrame | None = None,
+) -> DataFrame:
+    """`join_lookup` for wide rows of which only some have a decision. Key types must be equal.
+
+    Decisions that are too many to broadcast are summed up in a Bloom filter, and only the rows
+    that pass it are shuffled. A second scan hands on the others, if the join keeps such rows.
+    With still more decisions, all rows are shuffled. The result is the same on every route.
+    """
+    decided = decisions if isinstance(decisions, Lookup) else Lookup.store(decisions)
+    if decided.fits_broadcast or decided.count > SCREENED_KEYS:
+        return join_lookup(rows, decided, keys, how, sized_by)
+    screened = bloom.screen(rows, decided.rows, keys, decided.count)
+    passed, stopped = (
+        screened.where(side).drop("maybe_known") for side in ("maybe_known", "NOT maybe_known")
+    )
+    joined = join_lookup(passed, decided, keys, how, sized_by)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(stopped, allowMissingColumns=True)
+
+
 def without(documents: DataFrame, rejected: DataFrame, keys: DataFrame) -> DataFrame:
     """The documents whose `document_key` is not a `KEY` of `rejected`.
 
     `keys` has every document's `KEY`, so that busy keys are found without reading the texts.
     """
     keyed, unwanted = packed(documents, document_key()), rejected.select(KEY).distinct()
-    return unpacked(join_lookup(keyed, unwanted, [KEY], "left_anti", sized_by=keys))
+    return unpacked(join_decisions(keyed, unwanted, [KEY], "left_anti", sized_by=keys))
 
 
 def one_per_key(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
@@ -83,7 +112,7 @@ def one_per_key(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
     if not repeated.count:
         return rows
     single, several = (
-        join_lookup(packed(rows, key.alias(KEY)), repeated, [KEY], how, sized_by=keys)
+        join_decisions(packed(rows, key.alias(KEY)), repeated, [KEY], how, sized_by=keys)
         for how in ("left_anti", "left_semi")
     )
     chosen = several.groupBy(KEY).agg(F.min_by(ROW, row_hash()).alias(ROW))

@@ -7,10 +7,17 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.llm.corpus import KEY, ROW, document_key, packed, unpacked, whole_text
+from tillwatch.llm.corpus import (
+    KEY,
+    ROW,
+    document_key,
+    join_decisions,
+    packed,
+    unpacked,
+    whole_text,
+)
 from tillwatch.llm.ordering import SO_FAR, merged_spans
 from tillwatch.operators.ordered import EARLIER
-from tillwatch.operators.skew import join_lookup
 from tillwatch.sources.scratch import materialize
 
 SERIAL = "serial"
@@ -120,7 +127,7 @@ def redact(documents: DataFrame, spans: DataFrame) -> DataFrame:
     cuts = F.sort_array(F.collect_list(F.struct("start", "end", "kind")))
     # Kept as text, whose size the join can measure.
     listed = merged.groupBy(KEY).agg(F.to_json(cuts).alias("cuts"))
-    marked = join_lookup(packed(documents, document_key()), listed, [KEY], "left").withColumn(
+    marked = join_decisions(packed(documents, document_key()), listed, [KEY], "left").withColumn(
         "cuts", F.from_json("cuts", "array<struct<start:int,end:int,kind:string>>")
     )
     text = F.col(f"{ROW}.text")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.corpus import lower_ascii, packed, unpacked
+from tillwatch.llm.corpus import join_decisions, lower_ascii, packed, unpacked
 from tillwatch.llm.ordering import filled_forward
 from tillwatch.operators.ordered import SLICE, range_slices, running_totals
 from tillwatch.operators.skew import join_lookup
@@ -45,7 +45,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
         F.regexp_extract(url, HOST_AND_PATH, 2).alias("path"),
     )
     winners = _winning_rules(materialize(parsed.select("host", "path").distinct()), rules)
-    judged = join_lookup(parsed, winners, ["host", "path"], "left")
+    judged = join_decisions(parsed, winners, ["host", "path"], "left")
     found = {name: F.col(name) for name in ("host", "path", "rule")}
     return unpacked(judged, **found, verdict=F.coalesce("verdict", F.lit(default)))
 

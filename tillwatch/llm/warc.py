@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillwatch.llm import warc_format
+from tillwatch.llm.corpus import join_decisions
 from tillwatch.llm.warc_format import Gap, Record
 from tillwatch.operators.skew import join_lookup
 from tillwatch.sources.folders import Folder
@@ -192,7 +193,7 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
         "digest", F.col("first.page_id").alias("first_id"), F.col("first.url").alias("first_url")
     )
     later = F.col("first_id").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first_id"))
-    return join_lookup(payloads, originals, ["digest"], "left").withColumns(
+    return join_decisions(payloads, originals, ["digest"], "left").withColumns(
         {
             "record_id": _record_id("page_id", "url"),
             "refers_to": F.when(later, _record_id("first_id", "first_url")),
