@@ -10,24 +10,14 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-INPUT_TABLES = (
-    "topic_messages",
-    "dead_letter_messages",
-    "bronze_transactions",
-    "typed_bronze",
-    "silver_core",
-    "scheduled_runs",
-)
-
 
 def database(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each of the folder's tables."""
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
-    for name in INPUT_TABLES:
-        path = Path(data_dir) / f"{name}.parquet"
+    for path in Path(data_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
     return connection
 
 
