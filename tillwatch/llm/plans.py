@@ -6,6 +6,7 @@ The folder holds `documents`, `pages`, `benchmark` and `labels` as Parquet, and
 from __future__ import annotations
 
 from datetime import UTC, datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,9 @@ from tillwatch.llm.corpus import constant_rows, read_table, whole_text
 from tillwatch.llm.credentials import SecretScan
 from tillwatch.sources.scratch import new_folder
 
+# DuckDB statements of what some of the runs return, which the tests compare them with.
+SQL_FOLDER = Path(__file__).parent / "sql"
+
 SOURCE_WEIGHTS = (3, 1, 2)
 RECIPE = mixing.Recipe(volume=1.5, max_epochs=2)
 RING = sharding.Ring(shards=40)
