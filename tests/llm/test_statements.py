@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 import pytest
 
 from tests.compare import assert_matches_sql
@@ -26,7 +28,7 @@ def edge_dir(spark, tmp_path_factory) -> str:
     tables = {
         "documents": (enumerate(TEXTS), DOCUMENT),
         "benchmark": (ITEMS, "item_id long, text string"),
-        "pages": (zip(range(len(URLS), 0, -1), URLS, HTML), "page_id long, url string, html string"),
+        "pages": (zip(count(9, -1), URLS, HTML), "page_id long, url string, html string"),
     }
     for name, (rows, schema) in tables.items():
         table(spark, rows, schema).write.parquet(f"{folder}/{name}.parquet")
