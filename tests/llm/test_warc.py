@@ -5,6 +5,8 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import tracemalloc
+import zlib
 from collections import Counter
 from datetime import UTC, datetime
 from itertools import accumulate, pairwise
@@ -21,6 +23,7 @@ from tillwatch.llm.warc_format import Gap, Record
 
 PAGE = "page_id long, url string, html string"
 NOON = datetime(2026, 1, 1, 12, tzinfo=UTC)
+FIELDS = {"WARC-Type": "resource", "WARC-Record-ID": "<n:0>", "WARC-Date": "2026"}
 LONG = "<p>é</p>" * 20
 PAGES = [
     (5, "http://a.example/", LONG),
@@ -41,8 +44,7 @@ PAGES = [
 
 
 def record(number: int, compress: bool) -> bytes:
-    fields = {"WARC-Type": "resource", "WARC-Record-ID": f"<n:{number}>", "WARC-Date": "2026"}
-    return warc_format.encode(fields, block(number), compress)
+    return warc_format.encode(FIELDS | {"WARC-Record-ID": f"<n:{number}>"}, block(number), compress)
 
 
 def block(number: int) -> bytes:
@@ -134,10 +136,41 @@ def test_each_check_names_its_gap(damaged, reason):
     assert outline(record(0, True) + damaged + record(2, False)) == [block(0), reason, block(2)]
 
 
-def test_a_member_may_hold_many_records_and_a_large_one_is_logged():
+@pytest.mark.parametrize("page_bytes", [37, len(record(0, False)), warc_format.PAGE_BYTES])
+def test_a_member_may_hold_many_records_on_many_pages(monkeypatch, page_bytes):
+    monkeypatch.setattr(warc_format, "PAGE_BYTES", page_bytes)
     member = gzip.compress(record(0, False) + b"stray" + record(1, False))
-    assert outline(member) == [block(0), "no_version_line", block(1)]
-    assert outline(member + record(2, True), most_bytes=600) == ["too_large", block(2)]
+    data = member + gzip.compress(b"") + record(0, True) + record(2, False)
+    assert outline(data) == [block(0), "no_version_line", block(1), block(0), block(2)]
+    assert [entry[:2] for entry in scanned(data)[:3]] == [(0, len(member))] * 3
+
+
+def test_only_a_record_can_be_too_large():
+    large = warc_format.encode(FIELDS, bytes(601), False)
+    member = gzip.compress(record(0, False) + large + record(1, False))
+    assert outline(member, most_bytes=600) == [block(0), "too_large", block(1)]
+
+
+def test_an_archive_in_one_member_is_streamed(monkeypatch):
+    monkeypatch.setattr(warc_format, "PAGE_BYTES", 1 << 20)
+    content = warc_format.encode(FIELDS, bytes(100_000), False) * 400
+    file = pa.BufferReader(gzip.compress(content, compresslevel=1))
+    tracemalloc.start()
+    sizes = Counter(len(entry.block) for entry in warc_format.scan(file, 1 << 20))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert sizes == {100_000: 400}
+    assert peak < len(content) / 4
+
+
+@pytest.mark.parametrize("page_bytes", [500, warc_format.PAGE_BYTES])
+def test_a_member_that_is_cut_off_gives_its_earlier_records(monkeypatch, page_bytes):
+    monkeypatch.setattr(warc_format, "PAGE_BYTES", page_bytes)
+    member = gzip.compress(b"".join(record(number, False) for number in range(12)))
+    # Deliberately cut off for the test.
+    for length in range(3, len(member), 7):
+        begun = zlib.decompressobj(31).decompress(member[:length]).count(b"WARC/1.1\r\n")
+        assert outline(member[:length]) == [*map(block, range(begun - 1)), "truncated"]
 
 
 def test_older_records_with_folded_fields_and_base_32_digests_are_read():

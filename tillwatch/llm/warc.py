@@ -91,7 +91,10 @@ def read_archives(spark: SparkSession, path: str, most_bytes: int = 1 << 29) ->
     A record is sound if its gzip member, version line, header, length and block digest all check.
     Both kinds of row have `file` and the bytes from `start` to `end`, which together cover every
     file. A record has `fields` and `payload`; a gap has the failed check as its `damage`. A record
-    or member over `most_bytes` is logged as a gap, too. An empty file or folder gives no rows.
+    over `most_bytes` is logged as a gap, too. An empty file or folder gives no rows.
+
+    Rows from one gzip member, which may be a whole archive of any size, share its bytes. A corrupt
+    member is one gap. So is one in which the file ends, but its records before the cut are kept.
 
     Files are read in parallel, each as a stream. Inside a damaged plain record, a complete record
     that its payload quotes can't be told from a real one, and is returned.

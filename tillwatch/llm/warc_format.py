@@ -8,6 +8,7 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain, islice
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -19,6 +20,7 @@ RECORD_START = re.compile(re.escape(GZIP_MAGIC) + b"|" + VERSION_LINE.pattern)
 FIELD = re.compile(r"([\w!#$%&'*+.^`|~-]+):(.*)", re.ASCII | re.DOTALL)
 MANDATORY_FIELDS = {"warc-type", "warc-record-id", "warc-date", "content-length"}
 READ_BYTES = 1 << 13
+PAGE_BYTES = 1 << 23
 MOST_HEADER_BYTES = 1 << 24
 
 
@@ -64,17 +66,17 @@ def scan(file: pa.NativeFile, most_bytes: int, members: bool = True) -> Iterator
     """Every sound record of the file, and a gap for each stretch of bytes between them.
 
     After a failed check, the scan goes on at the next gzip member or version line that starts a
-    sound record. It holds one record or member of at most `most_bytes` at a time.
+    sound record. It streams members of any size, and records of at most `most_bytes`.
     """
     at, size, gap = 0, file.size(), None
     while at < size:
         try:
             if members and _read(file, at, len(GZIP_MAGIC)) == GZIP_MAGIC:
-                content, end = _inflated(file, at, most_bytes)
-                inside = scan(pa.BufferReader(content), most_bytes, members=False)
-                found = [item._replace(start=at, end=end) for item in inside]
-                if found and not any(isinstance(item, Record) for item in found):
-                    raise Damage(found[0].reason)
+                member = _Member(file, at)
+                if member.is_cut_off:
+                    yield from member.records_before_cut(most_bytes)
+                    raise Damage("truncated")
+                found, end = member.entries(most_bytes), member.end
             else:
                 found = [_record(file, at, most_bytes)]
                 end = found[0].end
@@ -90,6 +92,55 @@ def scan(file: pa.NativeFile, most_bytes: int, members: bool = True) -> Iterator
         yield gap
 
 
+class _Member:
+    """The content of the gzip member at `start` as a file, of which only a few pages are held.
+
+    A first pass finds the member's `end`, and lets zlib check its CRC and length. It saves the
+    inflater's state before each page, so that any page can be inflated again by itself.
+    """
+
+    def __init__(self, file: pa.NativeFile, start: int):
+        self._file, self._states, self._size = file, [], 0
+        self.start = self.end = start
+        inflater = zlib.decompressobj(zlib.MAX_WBITS | 16)
+        while self._size == len(self._states) * PAGE_BYTES and not inflater.eof:
+            self._states.append((inflater.copy(), self.end))
+            page, self.end = _inflated_page(file, inflater, self.end)
+            self._size += len(page)
+        self._pages = {len(self._states) - 1: page}
+        self.is_cut_off = not inflater.eof
+
+    def entries(self, most_bytes: int) -> Iterator[Record | Gap]:
+        """The records and gaps inside. Content without any sound record is damage to the member."""
+        inside = scan(self, most_bytes, members=False)
+        first = list(islice(inside, 2))
+        if len(first) == 1 and isinstance(first[0], Gap):
+            raise Damage(first[0].reason)
+        return (one._replace(start=self.start, end=self.end) for one in chain(first, inside))
+
+    def records_before_cut(self, most_bytes: int) -> Iterator[Record]:
+        """With no CRC to vouch for it, a sound record counts only if another starts after it."""
+        for one in scan(self, most_bytes, members=False):
+            if isinstance(one, Record) and VERSION_LINE.match(_read(self, one.end, READ_BYTES)):
+                yield one._replace(start=self.start, end=self.end)
+
+    def size(self) -> int:
+        return self._size
+
+    def read_at(self, length: int, at: int) -> bytes:
+        return b"".join(
+            self._page(edge // PAGE_BYTES)[max(at - edge, 0) : at + length - edge]
+            for edge in range(at - at % PAGE_BYTES, at + length, PAGE_BYTES)
+        )
+
+    def _page(self, number: int) -> bytearray:
+        if number not in self._pages:
+            inflater, at = self._states[number]
+            self._pages = {n: page for n, page in self._pages.items() if abs(n - number) == 1}
+            self._pages[number], _ = _inflated_page(self._file, inflater.copy(), at)
+        return self._pages[number]
+
+
 def _record(file: pa.NativeFile, start: int, most_bytes: int) -> Record:
     head = _read(file, start, READ_BYTES)
     if not VERSION_LINE.match(head):
@@ -139,20 +190,21 @@ def _digest_fits(labelled: str, block: bytes) -> bool:
     return any(code(digest).rstrip(b"=").lower() == written for code in codes)
 
 
-def _inflated(file: pa.NativeFile, at: int, most_bytes: int) -> tuple[bytearray, int]:
-    """A gzip member's content and where the member ends. zlib checks its CRC and length."""
-    inflater, content = zlib.decompressobj(zlib.MAX_WBITS | 16), bytearray()
-    while not inflater.eof:
-        if not (data := _read(file, at, READ_BYTES)):
-            raise Damage("truncated")
-        at += len(data)
+def _inflated_page(
+    file: pa.NativeFile, inflater: zlib._Decompress, at: int
+) -> tuple[bytearray, int]:
+    """The next page of content, short where member or file ends, and where the input goes on."""
+    page = bytearray()
+    while len(page) < PAGE_BYTES and not inflater.eof:
+        data = _read(file, at, READ_BYTES)
         try:
-            content += inflater.decompress(data)
+            page += inflater.decompress(data, PAGE_BYTES - len(page))
         except zlib.error as error:
             raise Damage("bad_gzip") from error
-        if len(content) > most_bytes:
-            raise Damage("too_large")
-    return content, at - len(inflater.unused_data)
+        if not data:
+            break
+        at += len(data) - len(inflater.unused_data if inflater.eof else inflater.unconsumed_tail)
+    return page, at
 
 
 def _next_start(file: pa.NativeFile, at: int) -> int:
