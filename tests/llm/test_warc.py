@@ -173,6 +173,35 @@ def test_a_member_that_is_cut_off_gives_its_earlier_records(monkeypatch, page_by
         assert outline(member[:length]) == [*map(block, range(begun - 1)), "truncated"]
 
 
+@pytest.mark.parametrize("level", [0, 6])
+@pytest.mark.parametrize("damage", ["cut", "overwritten", "checksum"])
+def test_a_broken_member_gives_each_earlier_record_once(monkeypatch, level, damage):
+    monkeypatch.setattr(warc_format, "PAGE_BYTES", 50_000)
+    member = gzip.compress(b"".join(record(number, False) for number in range(600)), level)
+    middle = len(member) // 2
+    # Deliberately corrupted for the test.
+    broken = {
+        "cut": member[:middle],
+        "overwritten": member[:middle] + b"\xff" * 50 + member[middle + 50 :],
+        "checksum": member[:-8] + bytes(8),
+    }[damage]
+    data = b"stray" + broken + record(600, True)
+    entries = scanned(data)
+
+    numbers = {block(number): number for number in range(601)}
+    found = [numbers[entry.block] for entry in entries if isinstance(entry, Record)]
+    assert found == sorted(set(found)) and {*range(250), 600} <= set(found)
+    places = list(dict.fromkeys(entry[:2] for entry in entries))
+    assert [0, *(end for _, end in places)] == [*(start for start, _ in places), len(data)]
+
+
+def test_a_corrupt_member_gives_no_record_that_lacks_a_digest():
+    content = b"".join(record(number, False) for number in range(600))
+    # Deliberately corrupted for the test.
+    member = gzip.compress(content.replace(b"sha256:", b"unknown:"))[:-8] + bytes(8)
+    assert outline(member) == ["bad_gzip"]
+
+
 def test_older_records_with_folded_fields_and_base_32_digests_are_read():
     digest = base64.b32encode(hashlib.sha1(b"body").digest())
     (found,) = scanned(

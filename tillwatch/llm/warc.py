@@ -93,8 +93,10 @@ def read_archives(spark: SparkSession, path: str, most_bytes: int = 1 << 29) ->
     file. A record has `fields` and `payload`; a gap has the failed check as its `damage`. A record
     over `most_bytes` is logged as a gap, too. An empty file or folder gives no rows.
 
-    Rows from one gzip member, which may be a whole archive of any size, share its bytes. A corrupt
-    member is one gap. So is one in which the file ends, but its records before the cut are kept.
+    Rows from one gzip member, which may be a whole archive of any size, share its bytes. A member
+    that is cut off gives its records before the cut, and the rest is a gap. So does a corrupt one,
+    to within 8 KB of where it stops inflating, but only for records whose block digest checks. No
+    checksum covers their headers then, as none does in a plain archive.
 
     Files are read in parallel, each as a stream. Inside a damaged plain record, a complete record
     that its payload quotes can't be told from a real one, and is returned.

@@ -18,6 +18,7 @@ BLANK_LINE = b"\r\n\r\n"
 VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 RECORD_START = re.compile(re.escape(GZIP_MAGIC) + b"|" + VERSION_LINE.pattern)
 FIELD = re.compile(r"([\w!#$%&'*+.^`|~-]+):(.*)", re.ASCII | re.DOTALL)
+DIGESTS = ("md5", "sha1", "sha256", "sha512")
 MANDATORY_FIELDS = {"warc-type", "warc-record-id", "warc-date", "content-length"}
 READ_BYTES = 1 << 13
 PAGE_BYTES = 1 << 23
@@ -72,14 +73,11 @@ def scan(file: pa.NativeFile, most_bytes: int, members: bool = True) -> Iterator
     while at < size:
         try:
             if members and _read(file, at, len(GZIP_MAGIC)) == GZIP_MAGIC:
-                member = _Member(file, at)
-                if member.is_cut_off:
-                    yield from member.records_before_cut(most_bytes)
-                    raise Damage("truncated")
-                found, end = member.entries(most_bytes), member.end
+                member = _Member(file, at, most_bytes)
+                found, end, fault = member.entries(), member.end, member.fault
             else:
-                found = [_record(file, at, most_bytes)]
-                end = found[0].end
+                record = _record(file, at, most_bytes)
+                found, end, fault = [record], record.end, None
         except Damage as damage:
             gap = gap or Gap(at, size, str(damage))
             at = _next_start(file, at + 1)
@@ -87,7 +85,7 @@ def scan(file: pa.NativeFile, most_bytes: int, members: bool = True) -> Iterator
         if gap:
             yield gap._replace(end=at)
         yield from found
-        at, gap = end, None
+        at, gap = end, Gap(end, size, fault) if fault else None
     if gap:
         yield gap
 
@@ -97,33 +95,33 @@ class _Member:
 
     A first pass finds the member's `end`, and lets zlib check its CRC and length. It saves the
     inflater's state before each page, so that any page can be inflated again by itself.
+
+    A member with a `fault`, being cut off or corrupt, ends with the last record that is trusted.
     """
 
-    def __init__(self, file: pa.NativeFile, start: int):
-        self._file, self._states, self._size = file, [], 0
+    def __init__(self, file: pa.NativeFile, start: int, most_bytes: int):
+        self._file, self._most_bytes, self._states, self._size = file, most_bytes, [], 0
         self.start = self.end = start
-        inflater = zlib.decompressobj(zlib.MAX_WBITS | 16)
-        while self._size == len(self._states) * PAGE_BYTES and not inflater.eof:
+        inflater, goes_on = zlib.decompressobj(zlib.MAX_WBITS | 16), True
+        while goes_on:
             self._states.append((inflater.copy(), self.end))
-            page, self.end = _inflated_page(file, inflater, self.end)
+            page, self.end, self._is_corrupt = _inflated(file, inflater, self.end, PAGE_BYTES)
             self._size += len(page)
+            goes_on = len(page) == PAGE_BYTES and not inflater.eof
         self._pages = {len(self._states) - 1: page}
-        self.is_cut_off = not inflater.eof
+        self.fault = None
+        if self._is_corrupt or not inflater.eof:
+            self.fault = "bad_gzip" if self._is_corrupt else "truncated"
+            self._shorten()
 
-    def entries(self, most_bytes: int) -> Iterator[Record | Gap]:
+    def entries(self) -> Iterator[Record | Gap]:
         """The records and gaps inside. Content without any sound record is damage to the member."""
-        inside = scan(self, most_bytes, members=False)
+        inside = self._scan()
         first = list(islice(inside, 2))
         if len(first) == 1 and isinstance(first[0], Gap):
             raise Damage(first[0].reason)
         return (one._replace(start=self.start, end=self.end) for one in chain(first, inside))
 
-    def records_before_cut(self, most_bytes: int) -> Iterator[Record]:
-        """With no CRC to vouch for it, a sound record counts only if another starts after it."""
-        for one in scan(self, most_bytes, members=False):
-            if isinstance(one, Record) and VERSION_LINE.match(_read(self, one.end, READ_BYTES)):
-                yield one._replace(start=self.start, end=self.end)
-
     def size(self) -> int:
         return self._size
 
@@ -133,11 +131,28 @@ class _Member:
             for edge in range(at - at % PAGE_BYTES, at + length, PAGE_BYTES)
         )
 
+    def _scan(self) -> Iterator[Record | Gap]:
+        """Corrupt bytes may inflate to wrong ones unnoticed, so only a digest vouches for those."""
+        for one in scan(self, self._most_bytes, members=False):
+            unproven = self._is_corrupt and isinstance(one, Record) and not _digest(one.fields)
+            yield Gap(one.start, one.end, self.fault) if unproven else one
+
+    def _shorten(self) -> None:
+        """With no CRC to vouch for it, a sound record counts only if another starts after it."""
+        ends = (one.end for one in self._scan() if isinstance(one, Record))
+        followed = (end for end in ends if VERSION_LINE.match(_read(self, end, READ_BYTES)))
+        self._size = max(followed, default=0)
+        if not self._size:
+            raise Damage(self.fault)
+        number, length = divmod(self._size, PAGE_BYTES)
+        inflater, at = self._states[number]
+        _, self.end, _ = _inflated(self._file, inflater.copy(), at, length)
+
     def _page(self, number: int) -> bytearray:
         if number not in self._pages:
             inflater, at = self._states[number]
             self._pages = {n: page for n, page in self._pages.items() if abs(n - number) == 1}
-            self._pages[number], _ = _inflated_page(self._file, inflater.copy(), at)
+            self._pages[number], *_ = _inflated(self._file, inflater.copy(), at, PAGE_BYTES)
         return self._pages[number]
 
 
@@ -160,7 +175,7 @@ def _record(file: pa.NativeFile, start: int, most_bytes: int) -> Record:
     if length > most_bytes:
         raise Damage("too_large")
     block = _read(file, block_start, length)
-    if not _digest_fits(fields.get("warc-block-digest", ""), block):
+    if (stated := _digest(fields)) and not _digest_fits(*stated, block):
         raise Damage("wrong_digest")
     return Record(start, end, fields, block)
 
@@ -179,32 +194,35 @@ def _fields(head: str) -> dict[str, str]:
     return fields
 
 
-def _digest_fits(labelled: str, block: bytes) -> bool:
-    """Digests are written in base 16, 32 or 64. One that is absent or unknown can't fail."""
-    label, _, value = labelled.partition(":")
+def _digest(fields: dict[str, str]) -> tuple[str, str] | None:
+    """The algorithm and value of the block digest, unless it is absent or of an unknown kind."""
+    label, _, value = fields.get("warc-block-digest", "").partition(":")
     algorithm = label.lower().replace("-", "")
-    if algorithm not in ("md5", "sha1", "sha256", "sha512"):
-        return True
+    return (algorithm, value) if algorithm in DIGESTS else None
+
+
+def _digest_fits(algorithm: str, value: str, block: bytes) -> bool:
+    """Digests are written in base 16, 32 or 64."""
     digest, written = hashlib.new(algorithm, block).digest(), value.rstrip("=").lower().encode()
     codes = base64.b16encode, base64.b32encode, base64.b64encode
     return any(code(digest).rstrip(b"=").lower() == written for code in codes)
 
 
-def _inflated_page(
-    file: pa.NativeFile, inflater: zlib._Decompress, at: int
-) -> tuple[bytearray, int]:
-    """The next page of content, short where member or file ends, and where the input goes on."""
+def _inflated(
+    file: pa.NativeFile, inflater: zlib._Decompress, at: int, length: int
+) -> tuple[bytearray, int, bool]:
+    """Up to `length` more bytes of content, where the input goes on, and whether it is corrupt."""
     page = bytearray()
-    while len(page) < PAGE_BYTES and not inflater.eof:
+    while len(page) < length and not inflater.eof:
         data = _read(file, at, READ_BYTES)
         try:
-            page += inflater.decompress(data, PAGE_BYTES - len(page))
-        except zlib.error as error:
-            raise Damage("bad_gzip") from error
+            page += inflater.decompress(data, length - len(page))
+        except zlib.error:
+            return page, at, True
         if not data:
             break
         at += len(data) - len(inflater.unused_data if inflater.eof else inflater.unconsumed_tail)
-    return page, at
+    return page, at, False
 
 
 def _next_start(file: pa.NativeFile, at: int) -> int:
