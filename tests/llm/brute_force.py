@@ -160,3 +160,28 @@ def exactly_repeated_words(rows: list[tuple], length: int) -> set[tuple[int, int
         repeated.update((doc_id, place) for at in starts for place in range(at, at + length))
         seen.update(passages)
     return repeated
+
+
+def nearly_repeated_words(rows: list[tuple], length: int = 50) -> set[tuple[int, int]]:
+    """The same for a similarity of 0.8, trying every alignment that any shared shingle gives."""
+    holders, texts, repeated, width = {}, {}, set(), length - 4
+    for doc_id, text, *_ in sorted(set(rows)):
+        own = texts[doc_id] = list(map(hash, grams(words_of(lower_ascii(text)), 5)))
+        known = [shingle in holders for shingle in own]
+        for start in range(len(own) - width + 1):
+            if not any(known[start : start + width]):
+                continue
+            passage = set(own[start : start + width])
+            if sum(shingle in holders for shingle in passage) < 0.8 * len(passage):
+                continue
+            others = (
+                set(texts[source][at - offset : at - offset + width])
+                for offset in range(width)
+                for source, at in holders.get(own[start + offset], ())
+                if 0 <= at - offset <= len(texts[source]) - width
+            )
+            if any(len(passage & other) / len(passage | other) >= 0.8 for other in others):
+                repeated.update((doc_id, place) for place in range(start, start + length))
+        for at, shingle in enumerate(own):
+            holders.setdefault(shingle, []).append((doc_id, at))
+    return repeated
