@@ -88,7 +88,9 @@ def test_passages_with_one_edit_are_found_and_unrelated_texts_left_alone(spark):
     assert_all_true(spans, rows, PassageSearch())
 
 
-def test_a_passage_in_most_documents_points_to_its_first_holder(spark):
+@pytest.mark.parametrize("requests", [20, passages.REQUESTS_PER_TASK])
+def test_a_passage_in_most_documents_points_to_its_first_holder(spark, monkeypatch, requests):
+    monkeypatch.setattr(passages, "REQUESTS_PER_TASK", requests)
     passage = prose(0, 50)
     rows = [(n, " ".join(passage)) for n in range(5, 305)] + [(1, " ".join(passage[:49]))]
     shared = passages.shared_spans(passages.repeated_passages(documents(spark, rows)))

@@ -28,7 +28,7 @@ from tillwatch.llm import passage_tasks as tasks
 from tillwatch.llm.corpus import KEY, ROW, document_key, one_per_key, packed, unpacked
 from tillwatch.llm.ordering import SO_FAR, merged_spans, shuffle_partitions
 from tillwatch.llm.passage_tasks import BLOCK_WORDS, PassageSearch
-from tillwatch.operators.skew import BROADCAST_HASHES, join_lookup
+from tillwatch.operators.skew import BROADCAST_HASHES, BusyKeys, join_lookup
 from tillwatch.sources.scratch import materialize, materialize_measured
 
 # Of this many sampled documents for each task, a key that a fifth hold is spread over several.
@@ -36,6 +36,8 @@ SAMPLED_PER_TASK = 100
 SAMPLED_PER_SALT = 20
 # A document, its source, and how many words later the shared text stands in the source.
 ALIGNMENT = ["doc_id", "source_doc_id", "shift"]
+# A task hands out one block of a source, of about 2 KB, to no more documents than about this.
+REQUESTS_PER_TASK = 20_000
 
 
 def compact_windows(documents: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
@@ -197,7 +199,8 @@ def _agreed_stretches(links: DataFrame, search: PassageSearch) -> DataFrame:
 def _verified(documents: DataFrame, stretches: DataFrame, search: PassageSearch) -> DataFrame:
     """Bring each document the blocks of its sources that it needs, and compare the words.
 
-    Only blocks travel, so a long source that many documents quote isn't copied for each.
+    Only blocks travel, so a long source that many documents quote isn't copied for each. Requests
+    for a much quoted block are salted, and so are those for none, which all have a null key.
     """
     first, last = (F.expr(f"({at} + shift) div {BLOCK_WORDS}") for at in ("start", "stop - 1"))
     by_block = stretches.withColumn("block", F.explode_outer(F.sequence(first, last)))
@@ -209,7 +212,8 @@ def _verified(documents: DataFrame, stretches: DataFrame, search: PassageSearch)
     blocks = join_lookup(_texts(documents), wanted, ["doc_id"]).mapInArrow(
         partial(tasks.cut_blocks, search), from_arrow_schema(tasks.BLOCKS)
     )
-    served = requests.join(blocks, ["source_doc_id", "block"], "left").groupBy("doc_id")
+    popular = BusyKeys(by_block, ["source_doc_id", "block"], REQUESTS_PER_TASK)
+    served = popular.join(popular.salted(requests), blocks, "left").groupBy("doc_id")
     work = served.agg(
         F.collect_list(F.struct("source_doc_id", "block", "words", "stretches")).alias("work")
     )
