@@ -8,7 +8,9 @@ import pytest
 
 from tests.llm import brute_force
 from tests.llm.made_up import bag, documents, odd_rows, prose, table, words_of
+from tillwatch.llm.corpus import read_table
 from tillwatch.llm.mixing import Mix, Recipe, repeating_weights
+from tillwatch.operators import skew
 
 WEIGHT = "source string, weight double"
 SOURCES = ["books"] * 6 + ["code"] * 3 + ["", None, "unweighted"]
@@ -68,6 +70,23 @@ def test_documents_repeat_as_taken_whatever_the_partitioning(spark):
     assert bag(mixed, "doc_id") == Counter(times)
 
 
+@pytest.mark.parametrize(("words", "times"), [(14, 0), (15, 1), (44, 1), (45, 2)])
+def test_repeated_rows_at_the_end_of_a_target_count_from_half_on(spark, words, times):
+    row = (None, " ".join(prose(0, 10)), "en", "books")
+    given = documents(spark, [row] * 3 + [(1, " ", "en", "books")])
+    mixed = Mix(given, weights(spark), Recipe(words / 30, block_words=4)).documents()
+    assert bag(mixed, "doc_id", "text") == Counter([row[:2]] * 3 * times)
+
+
+def test_no_text_is_shuffled_though_the_documents_are_too_many_to_broadcast(
+    spark, sample_dir, monkeypatch
+):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 10_000)
+    given = read_table(spark, sample_dir, "documents")
+    mixed = Mix(given, repeating_weights(given, (3, 1, 2))).documents()
+    assert "Exchange hashpartitioning" not in mixed._jdf.queryExecution().executedPlan().toString()
+
+
 def test_weights_repeat_by_code_point_with_null_last(spark):
     sources = ["", "Z", "a10", "a2", "￿", "😀", None]
     given = documents(spark, [(1, "", "en", source) for source in sources * 2])

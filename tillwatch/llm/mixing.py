@@ -87,13 +87,17 @@ class Mix:
     def documents(self) -> DataFrame:
         """The input rows, each as often as the mix takes it, with texts left whole.
 
-        The one document in which a source's target ends counts if at least half of it is taken.
+        The one document in which a source's target ends counts if at least half of it is taken,
+        together with any rows that repeat it. Every other row can tell from its own draw whether
+        it comes before that one, so the texts meet one row per source, not one per document.
         """
-        times = F.round(F.try_divide(F.sum("taken"), F.sum("size"))).cast("int").alias("times")
-        wanted = self._taken().groupBy(KEY).agg(times).where(F.col("times") > 0)
-        keyed = packed(self._documents, document_key("source"))
-        chosen = join_lookup(keyed, wanted, [KEY], sized_by=self._sized)
-        return unpacked(chosen.select(ROW, F.explode(F.sequence(F.lit(1), "times"))))
+        worded = self._documents.where(whole_text().rlike(WORD))
+        keyed = packed(worded, document_key("source"), _source_key())
+        ended = join_lookup(keyed, self._ends(), [SOURCE], sized_by=self._sized)
+        own, last = F.struct(self._draw(), KEY), F.struct("draw", F.col("last").alias(KEY))
+        in_last_epoch = F.when(F.col("last_counts"), own <= last).otherwise(own < last)
+        times = F.col("epoch").cast("int") + in_last_epoch.cast("int")
+        return unpacked(ended.select(ROW, F.explode(F.array_repeat(F.lit(0), times))))
 
     def _share(self, weights: DataFrame, volume: float) -> DataFrame:
         """Each source's `target`, found without iterating.
@@ -150,8 +154,7 @@ class Mix:
         usable = join_lookup(self._sized.where(F.col("size") > 0), self._targets, [SOURCE])
         epochs = F.explode(F.sequence(F.lit(0), F.expr("(quota - 1) div source_size")))
         read = usable.where(F.col("quota") > 0).withColumn("epoch", epochs)
-        draw = F.xxhash64(F.lit(self._recipe.seed), "epoch", KEY).alias("draw")
-        turn = F.struct("epoch", draw, KEY, "serial").alias("turn")
+        turn = F.struct("epoch", self._draw(), KEY, "serial").alias("turn")
         sliced = range_slices(read.select(SOURCE, "source", "size", "quota", turn), SOURCE, "turn")
         lined_up = running_totals(sliced, [SOURCE], "turn", before=["size"])
 
@@ -182,6 +185,19 @@ class Mix:
         taken = by_row.agg(F.sum("n_words").alias("taken"), F.min("slot").alias("first_slot"))
         return self._sized.join(taken, "serial", "left").fillna(0, ["taken"])
 
+    def _ends(self) -> DataFrame:
+        """Each source's `last` scheduled document, its `epoch` and `draw`, and if it counts."""
+        turn = ["epoch", "draw", KEY]
+        turns = self._pieces().groupBy(SOURCE, *turn).agg(F.sum("n_words").alias("taken"))
+        latest = turns.groupBy(SOURCE).agg(F.max(F.struct(*turn, "taken")).alias("latest"))
+        copies = join_lookup(self._sized, latest.select(SOURCE, "latest.*"), [SOURCE, KEY])
+        counts = (2 * F.max("taken") >= F.sum("size")).alias("last_counts")
+        return copies.groupBy(SOURCE, *turn).agg(counts).withColumnRenamed(KEY, "last")
+
+    def _draw(self) -> Column:
+        """What orders the documents within an `epoch`."""
+        return F.xxhash64(F.lit(self._recipe.seed), "epoch", KEY).alias("draw")
+
 
 def repeating_weights(documents: DataFrame, pattern: Sequence[float]) -> DataFrame:
     """Weights that repeat `pattern` over the documents' sources by code point, null last."""
