@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import codecs
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -131,13 +132,9 @@ def redact(documents: DataFrame, spans: DataFrame) -> DataFrame:
         "cuts", F.from_json("cuts", "array<struct<start:int,end:int,kind:string>>")
     )
     text = F.col(f"{ROW}.text")
-
-    def piece(resumes: Column, cut: Column) -> Column:
-        kept = F.substring(text, resumes + 1, F.coalesce(cut["start"], F.length(text)) - resumes)
-        return F.concat_ws("", kept, F.concat(F.lit("["), F.upper(cut["kind"]), F.lit("]")))
-
-    pieces = F.zip_with(F.array_prepend("cuts.end", 0), "cuts", piece)
-    return unpacked(marked, text=F.coalesce(F.array_join(pieces, ""), text))
+    # As a lambda's argument, the text is encoded once and not copied for each cut.
+    rebuilt = F.transform(F.array(F.encode(text, "UTF-32")), _with_cuts_replaced)[0]
+    return unpacked(marked, text=F.when(F.col("cuts").isNull(), text).otherwise(rebuilt))
 
 
 def per_pattern(values: Sequence[Column | str]) -> Column:
@@ -146,3 +143,16 @@ def per_pattern(values: Sequence[Column | str]) -> Column:
     for number, value in enumerate(values[1:], 1):
         chosen = chosen.when(F.col("pattern") == number, value)
     return chosen
+
+
+def _with_cuts_replaced(encoded: Column) -> Column:
+    """In UTF-32 a code point's place is known, where UTF-8 would be walked again for each cut."""
+
+    def piece(resumes: Column, cut: Column) -> Column:
+        stop = F.coalesce(4 * cut["start"], F.length(encoded))
+        between = F.substring(encoded, 4 * resumes + 1, stop - 4 * resumes)
+        # The decoder drops a leading byte order mark, which must not be the text's own.
+        kept = F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), between), "UTF-32")
+        return F.concat_ws("", kept, F.concat(F.lit("["), F.upper(cut["kind"]), F.lit("]")))
+
+    return F.array_join(F.zip_with(F.array_prepend("cuts.end", 0), "cuts", piece), "")
