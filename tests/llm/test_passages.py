@@ -88,6 +88,45 @@ def test_passages_with_one_edit_are_found_and_unrelated_texts_left_alone(spark):
     assert_all_true(spans, rows, PassageSearch())
 
 
+def test_a_variant_of_a_variant_is_found_and_so_is_one_of_a_partly_quoted_passage(spark):
+    rows = []
+    for number in range(100):
+        first = prose(number, 50)
+        second = [*first[:15], "edit", *first[16:]]
+        third = [*second[:35], "change", *second[36:]]
+        earliest = first if number % 2 else second[:40] + prose(1000 + number, 10)
+        rows += [(100 * n + number, " ".join(w)) for n, w in enumerate([earliest, second, third])]
+    spans = passages.repeated_passages(documents(spark, rows)).collect()
+    assert {(span.doc_id, span.source_doc_id) for span in spans} == {
+        (later, later - 100) for later in [*range(101, 200, 2), *range(200, 300)]
+    }
+    assert covered(spans) == brute_force.nearly_repeated_words(rows)
+    assert_all_true(spans, rows, PassageSearch())
+
+
+def test_families_of_edited_copies_give_what_brute_force_does(spark, either_size):
+    draw, texts = random.Random(2), [prose(0, 60), prose(1, 330), prose(2, 38) * 2, prose(3, 9) * 7]
+    for number in range(150):
+        words = list(draw.choice(texts))
+        for _ in range(1 + len(words) // 60):
+            at = draw.randrange(len(words))
+            words[at : at + draw.randint(0, 2)] = prose(10 + number, draw.randint(0, 2))
+        texts.append(words)
+    rows = list(enumerate(map(" ".join, draw.sample(texts, len(texts)))))
+    spans = passages.repeated_passages(documents(spark, rows)).collect()
+    assert covered(spans) == brute_force.nearly_repeated_words(rows)
+    assert_all_true(spans, rows, PassageSearch())
+
+
+def test_a_match_is_found_behind_many_holders_of_each_of_its_shingles(spark):
+    passage = prose(0, 50)
+    rows = [(n, " ".join(passage[:30] + prose(n, 20))) for n in range(1, 100)]
+    rows += [(n, " ".join(prose(n, 20) + passage[20:])) for n in range(100, 200)]
+    rows += [(200, " ".join(passage)), (201, " ".join([*passage[:25], "edit", *passage[26:]]))]
+    found = passages.repeated_passages(documents(spark, rows))
+    assert bag(found, "doc_id", "source_doc_id", "start", "end") == Counter([(201, 200, 0, 50)])
+
+
 @pytest.mark.parametrize("requests", [20, passages.REQUESTS_PER_TASK])
 def test_a_passage_in_most_documents_points_to_its_first_holder(spark, monkeypatch, requests):
     monkeypatch.setattr(passages, "REQUESTS_PER_TASK", requests)

@@ -44,7 +44,7 @@ def test_shared_passages(spark, sample_dir, texts):
     sharing = {doc_id for doc_id, _ in brute_force.exactly_repeated_words(texts, 20)}
     assert {doc_id for doc_id, _ in found} <= sharing
     near = brute_force.nearly_repeated_words(texts)
-    assert found <= near and len(found) >= 0.99 * len(near)
+    assert found == near
 
 
 def test_simhash_groups(spark, sample_dir, texts):

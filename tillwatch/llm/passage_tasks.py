@@ -5,7 +5,8 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import batched, chain
+from itertools import batched, chain, groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -43,8 +44,8 @@ class PassageSearch:
     """Two passages match if their sets of shingles have at least this Jaccard `similarity`.
 
     Words are split at ASCII white space and compared without the case of A to Z. A pair is
-    verified if `agreeing_hashes` of the `hashes` min-hashes agree. With the defaults, that holds
-    for 99% of the pairs at the lowest similarity, unless still earlier texts hold their shingles.
+    verified at once if `agreeing_hashes` of the `hashes` min-hashes agree on the first holder. What
+    stays unmatched is then searched in every alignment that a shared shingle gives.
     """
 
     passage_words: int = 50
@@ -108,7 +109,7 @@ def cut_blocks(
             start = block * BLOCK_WORDS
             yield row["doc_id"], block, b" ".join(words[start : start + length])
 
-    return _as_batches(chain.from_iterable(map(blocks_of, _rows(batches))), BLOCKS)
+    return as_batches(chain.from_iterable(map(blocks_of, rows_of(batches))), BLOCKS)
 
 
 def verify(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,7 +130,35 @@ def verify(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterator
         hashes = tokens.gram_hashes(needed, search.passage_shingles).view(np.int64)
         return row["doc_id"], spans, unmatched, hashes[unmatched]
 
-    return _as_batches(map(checked, _rows(batches)), CHECKED)
+    return as_batches(map(checked, rows_of(batches)), CHECKED)
+
+
+def verify_realigned(
+    search: PassageSearch, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """`verify` only the passages in the stretches without a source, but in every alignment.
+
+    The shingle that led to a source may lie beyond an inserted or dropped word, so the shift that
+    it gave need not be the one that matches.
+    """
+
+    def checked(row: dict) -> tuple:
+        shingles, spans = search.shingles(row["text"]), []
+        wanting = np.zeros(len(shingles), bool)
+        for part in row["work"]:
+            for stretch in part["stretches"] if part["source_doc_id"] is None else ():
+                wanting[stretch["start"] : stretch["stop"]] = True
+        served = (part for part in row["work"] if part["words"])
+        for part in sorted(served, key=itemgetter("source_doc_id", "block")):
+            bounds = ((max(one["start"], 0), one["stop"]) for one in part["stretches"])
+            starts = np.unique(np.hstack([np.flatnonzero(wanting[a:b]) + a for a, b in bounds]))
+            for several in batched(starts, CANDIDATES_AT_ONCE):
+                for start, stop, *match in _nearest_runs(search, shingles, np.array(several), part):
+                    wanting[start:stop] = False
+                    spans.append((start, stop - 1 + search.passage_words, *match))
+        return row["doc_id"], spans, np.flatnonzero(wanting).astype(np.int32), []
+
+    return as_batches(map(checked, rows_of(batches)), CHECKED)
 
 
 def cut_spans(text: bytes | None, edges: list[int] | None) -> bytes | None:
@@ -173,6 +202,49 @@ def _candidates(search: PassageSearch, work: list[dict]) -> Iterator[_Candidate]
                 yield _Candidate(start, aligned, part["source_doc_id"], stretch["shift"])
 
 
+def _nearest_runs(
+    search: PassageSearch, shingles: np.ndarray, starts: np.ndarray, part: dict
+) -> Iterator[tuple]:
+    """`_matching_runs` of the passages at `starts`, each with the nearest passage of a block.
+
+    One product of matrices counts what all pairs share. Two passages are aligned if they have a
+    shingle at the same place.
+    """
+    width, source = search.passage_shingles, search.shingles(part["words"])
+    if len(source) < width:
+        return
+    own = shingles[starts[:, None] + np.arange(width)]
+    known = np.unique(own)
+    numbers = np.searchsorted(known, source)
+    numbers[known.take(numbers, mode="clip") != source] = len(known)
+
+    def as_sets(passages: np.ndarray) -> np.ndarray:
+        held = np.zeros((len(passages), len(known) + 1), np.float32)
+        held[np.arange(len(passages))[:, None], passages] = 1
+        return held[:, :-1]
+
+    ours = as_sets(np.searchsorted(known, own))
+    sizes = ours.sum(1, dtype=int, keepdims=True)
+    hits = np.convolve(numbers < len(known), np.ones(width), "valid")
+    others = np.flatnonzero(hits / sizes.min() >= search.similarity)
+    if not others.size:
+        return
+    places = others[:, None] + np.arange(width)
+    common = (ours @ as_sets(numbers[places]).T).astype(int)
+    similarity = common / (sizes + distinct_per_window([source], width)[others] - common)
+    near = similarity >= search.similarity
+    rows, columns = near.nonzero()
+    near[rows, columns] = (own[rows] == source[places[columns]]).any(1)
+    found = np.flatnonzero(near.any(1))
+    best = (similarity * near).argmax(1)[found]
+    shifts = others[best] + part["block"] * BLOCK_WORDS - starts[found]
+    labels = zip((starts[found] - np.arange(len(found))).tolist(), shifts.tolist())
+    matches = zip(labels, starts[found].tolist(), similarity[found, best].tolist())
+    for (_, shift), run in groupby(matches, itemgetter(0)):
+        _, at, values = zip(*run)
+        yield at[0], at[-1] + 1, part["source_doc_id"], shift, min(values)
+
+
 def _matching_runs(
     search: PassageSearch, shingles: np.ndarray, candidates: tuple[_Candidate, ...]
 ) -> Iterator[tuple]:
@@ -188,8 +260,8 @@ def _matching_runs(
 
     source = tokens.gram_hashes(theirs, search.shingle_words)
     own = shingles.take(places[: len(source)], mode="clip")
-    union = _distinct_per_window([own, source], search.passage_shingles)
-    each = sum(_distinct_per_window([side], search.passage_shingles) for side in (own, source))
+    union = distinct_per_window([own, source], search.passage_shingles)
+    each = sum(distinct_per_window([side], search.passage_shingles) for side in (own, source))
     similarity = (each - union) / union
     is_whole = (within + search.passage_words <= sizes[owner])[: len(similarity)]
     enough = is_whole & (similarity >= search.similarity)
@@ -201,7 +273,7 @@ def _matching_runs(
         yield start, stop, candidates[number].source_doc_id, candidates[number].shift, lowest
 
 
-def _distinct_per_window(sides: list[np.ndarray], width: int) -> np.ndarray:
+def distinct_per_window(sides: list[np.ndarray], width: int) -> np.ndarray:
     """How many different values the arrays together have in each window of `width` places.
 
     A value counts once less in every window that also holds its previous occurrence.
@@ -215,12 +287,12 @@ def _distinct_per_window(sides: list[np.ndarray], width: int) -> np.ndarray:
     return len(sides) * width - np.cumsum(opens - closes)[: length - width + 1]
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     """Converts a few rows at a time, as Python's objects are much larger than Arrow's."""
     for batch in batches:
         for first in range(0, len(batch), 64):
             yield from batch.slice(first, 64).to_pylist()
 
 
-def _as_batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def as_batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     return (pa.record_batch(list(zip(*part)), schema) for part in batched(rows, BATCH_ROWS))

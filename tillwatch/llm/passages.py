@@ -10,14 +10,17 @@ passage length of words. Tokens are shingles of words here. The steps:
 3. Verify each candidate passage by its exact Jaccard similarity.
 4. A passage that holds too few of its min-hashes first can't become its copies' candidate. If it
    matches no earlier one either, it is matched with its copies by a hash of all its words.
+5. A passage that is still unmatched may be near a later holder. Any match holds one of its rarest
+   shingles, so it meets their distinct earlier holders until it is matched or has none left.
 
-So no exact repeat is missed, and the work grows with the text, not with the number of pairs.
+So no repeat is missed, exact or near. Copies never become pairs, and a passage with too many new
+shingles meets nobody in the last step, however common its other shingles are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -25,9 +28,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillwatch.llm import passage_tasks as tasks
+from tillwatch.llm import shingle_tasks
 from tillwatch.llm.corpus import KEY, ROW, document_key, one_per_key, packed, unpacked
 from tillwatch.llm.ordering import SO_FAR, merged_spans, shuffle_partitions
 from tillwatch.llm.passage_tasks import BLOCK_WORDS, PassageSearch
+from tillwatch.operators.ordered import range_slices, running_totals
 from tillwatch.operators.skew import BROADCAST_HASHES, BusyKeys, join_lookup
 from tillwatch.sources.scratch import materialize, materialize_measured
 
@@ -38,6 +43,14 @@ SAMPLED_PER_SALT = 20
 ALIGNMENT = ["doc_id", "source_doc_id", "shift"]
 # A task hands out one block of a source, of about 2 KB, to no more documents than about this.
 REQUESTS_PER_TASK = 20_000
+# The census of shingles has a bucket for so many bytes of text, and enough to fill tasks evenly.
+BYTES_PER_BUCKET = 8 << 20
+FEWEST_BUCKETS = 1024
+# An unmatched passage meets so many holders of a shingle first, and then so many times more.
+HOLDER_GROWTH = 8
+# A shingle that a match must hold, and the bounds that its holder must meet.
+PROBE = ["shingle", "most", "lacks"]
+SPAN_COLUMNS = [*ALIGNMENT, "start", "end", "similarity"]
 
 
 def compact_windows(documents: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
@@ -109,13 +122,97 @@ def _repeats(documents: DataFrame, search: PassageSearch) -> DataFrame:
         {"start": F.col("centre"), "end": F.col("centre") + search.passage_words}
     )
     spans = merged_spans(exact, ALIGNMENT, F.lit(1.0).alias("similarity"))
-    verified = checked.select("doc_id", F.inline("spans")).select(spans.columns)
+    verified = checked.select("doc_id", F.inline("spans")).select(SPAN_COLUMNS)
+    matched = materialize(verified.unionByName(spans))
+    every = reduce(DataFrame.union, _further_matches(documents, matched, search), matched)
     source_start = (F.col("start") + F.col("shift")).alias("source_start")
     return materialize(
-        verified.union(spans).select(
-            "doc_id", "start", "end", "source_doc_id", source_start, "similarity"
+        every.select("doc_id", "start", "end", "source_doc_id", source_start, "similarity")
+    )
+
+
+def _further_matches(
+    documents: DataFrame, matched: DataFrame, search: PassageSearch
+) -> Iterator[DataFrame]:
+    """Spans for all passages outside the `matched` ones that are near any earlier passage.
+
+    Holders are tried in ever larger helpings, so a passage in a large family stops at an early
+    match instead of meeting every member.
+    """
+    sharing = materialize(_sharing_texts(documents, search))
+    known = matched.groupBy("doc_id").agg(F.collect_list(F.array("start", "end")).alias("spans"))
+    probes = materialize(
+        sharing.join(known, "doc_id", "left").mapInArrow(
+            partial(shingle_tasks.probes, search), from_arrow_schema(shingle_tasks.PROBES)
         )
     )
+    holders = materialize(_ranked_holders(sharing, probes, search))
+    probes = probes.select("doc_id", "centre", "starts", F.xxhash64(*PROBE).alias("key"))
+    tried, rank, earlier = 0, F.col("rank"), F.col("source_doc_id") < F.col("doc_id")
+    while True:
+        upcoming = holders.where(rank == tried).select("key", "source_doc_id")
+        hopeful = join_lookup(probes, upcoming, ["key"]).where(earlier).drop("source_doc_id")
+        probes, found = materialize_measured(hopeful, F.count("*").alias("probes"))
+        if not found["probes"]:
+            return
+        until = max(tried, 1) * HOLDER_GROWTH
+        helping = holders.where((rank >= tried) & (rank < until))
+        pairs = join_lookup(probes, helping, ["key"]).where(earlier)
+        stretches = materialize(_probed_stretches(probes, pairs, search))
+        checked = materialize(_verified(sharing, stretches, search, tasks.verify_realigned))
+        yield checked.select("doc_id", F.inline("spans")).select(SPAN_COLUMNS)
+
+        left = probes.join(checked.select("doc_id", "unmatched_starts"), "doc_id")
+        narrowed = left.withColumn("starts", F.array_intersect("unmatched_starts", "starts"))
+        probes, tried = narrowed.where(F.size("starts") > 0).drop("unmatched_starts"), until
+
+
+def _sharing_texts(documents: DataFrame, search: PassageSearch) -> DataFrame:
+    """The texts that can be on either side of a match, with the `levels` of their shingles."""
+    texts, parcels = _texts(documents), from_arrow_schema(shingle_tasks.PARCELS)
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(size // BYTES_PER_BUCKET, FEWEST_BUCKETS)
+    asked = texts.mapInArrow(partial(shingle_tasks.ask, search, buckets), parcels)
+    answered = asked.groupBy("bucket").applyInArrow(shingle_tasks.answer, parcels)
+
+    def read(answers: pa.Table) -> pa.Table:
+        return shingle_tasks.read_answers(search, answers)
+
+    counted = answered.groupBy("group").applyInArrow(read, from_arrow_schema(shingle_tasks.COUNTED))
+    return join_lookup(texts, counted, ["doc_id"])
+
+
+def _ranked_holders(sharing: DataFrame, probes: DataFrame, search: PassageSearch) -> DataFrame:
+    """Every `place` that can serve a probe's `key`, by `rank` from 0. Copies count as the first."""
+    wanted = probes.groupBy("shingle").agg(
+        F.collect_set(F.struct("most", "lacks")).alias("limits"), F.max("doc_id").alias("latest")
+    )
+    places = sharing.mapInArrow(
+        partial(shingle_tasks.holders, search), from_arrow_schema(shingle_tasks.HOLDERS)
+    )
+    asked = join_lookup(places, wanted, ["shingle"]).where("doc_id < latest")
+    fitting = asked.select("*", F.inline("limits")).where("fewest <= most AND lacks <= may_lack")
+    distinct = fitting.groupBy(F.xxhash64(*PROBE).alias("key"), "context").agg(
+        F.min(F.struct("doc_id", "centre")).alias("first"), F.lit(1).alias("holders")
+    )
+    sliced = range_slices(materialize(distinct.drop("context")), "key", "first")
+    return running_totals(sliced, ["key"], "first", before=["holders"]).selectExpr(
+        "key", "first.doc_id AS source_doc_id", "first.centre AS place", "holders_before AS rank"
+    )
+
+
+def _probed_stretches(probes: DataFrame, pairs: DataFrame, search: PassageSearch) -> DataFrame:
+    """The passages around each probe and its holder, and without a source the unmatched ones."""
+    around = pairs.selectExpr(
+        "doc_id",
+        "source_doc_id",
+        "place - centre AS shift",
+        f"centre - {search.passage_shingles - 1} AS start",
+        "centre + 1 AS end",
+    )
+    wanting = probes.select("doc_id", F.explode("starts").alias("start"))
+    both = around.unionByName(wanting.withColumn("end", F.col("start") + 1), True)
+    return merged_spans(both, ALIGNMENT).withColumnRenamed("end", "stop")
 
 
 def _links(documents: DataFrame, search: PassageSearch) -> DataFrame:
@@ -196,7 +293,9 @@ def _agreed_stretches(links: DataFrame, search: PassageSearch) -> DataFrame:
     return stretches.select(*ALIGNMENT, F.col("at").alias("start"), "stop")
 
 
-def _verified(documents: DataFrame, stretches: DataFrame, search: PassageSearch) -> DataFrame:
+def _verified(
+    documents: DataFrame, stretches: DataFrame, search: PassageSearch, task: Callable = tasks.verify
+) -> DataFrame:
     """Bring each document the blocks of its sources that it needs, and compare the words.
 
     Only blocks travel, so a long source that many documents quote isn't copied for each. Requests
@@ -219,7 +318,7 @@ def _verified(documents: DataFrame, stretches: DataFrame, search: PassageSearch)
     )
     own = join_lookup(_texts(documents), stretches.select("doc_id").distinct(), ["doc_id"])
     return own.join(work, "doc_id").mapInArrow(
-        partial(tasks.verify, search), from_arrow_schema(tasks.CHECKED)
+        partial(task, search), from_arrow_schema(tasks.CHECKED)
     )
 
 
