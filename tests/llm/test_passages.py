@@ -138,6 +138,15 @@ def test_a_passage_in_most_documents_points_to_its_first_holder(spark, monkeypat
     )
 
 
+def test_neighbouring_quotes_keep_their_own_sources(spark):
+    one, other = prose(1, 60), prose(2, 60)
+    rows = [(1, " ".join(one)), (2, " ".join(other)), (3, " ".join(one + other))]
+    shared = passages.shared_spans(passages.repeated_passages(documents(spark, rows)))
+    assert bag(shared, "doc_id", "is_repeat", "source_doc_id", "start", "end") == Counter(
+        [(1, False, 1, 0, 60), (2, False, 2, 0, 60), (3, True, 1, 0, 60), (3, True, 2, 60, 120)]
+    )
+
+
 def test_removal_keeps_first_occurrences_odd_rows_and_other_columns(spark, either_size):
     passage, exact = " ".join(prose(0, 60)), PassageSearch(similarity=1.0)
     repeat = (2, f"Before\t{passage.upper().replace('É', 'é')}\n\nafter  it", None, None)

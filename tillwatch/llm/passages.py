@@ -77,10 +77,10 @@ def repeated_passages(documents: DataFrame, search: PassageSearch = PassageSearc
 
 
 def shared_spans(repeats: DataFrame) -> DataFrame:
-    """Both ends of `repeated_passages`, merged into the longest spans of each document.
+    """Both ends of `repeated_passages`, merged into the longest spans of each document and source.
 
-    A span that `is_repeat` names its earliest source. The others are the sources, and name
-    themselves.
+    A span that `is_repeat` names its source, and may overlap those of other sources. The others
+    are the sources, and name themselves.
     """
     later = repeats.select("doc_id", "start", "end", "source_doc_id", "similarity", F.lit(True))
     source_end = F.col("source_start") + F.col("end") - F.col("start")
@@ -88,8 +88,8 @@ def shared_spans(repeats: DataFrame) -> DataFrame:
         "source_doc_id", "source_start", source_end, "source_doc_id", F.lit(1.0), F.lit(False)
     )
     both = later.union(earlier).toDF(*later.columns[:-1], "is_repeat").distinct()
-    lowest = (F.min(name).alias(name) for name in ("source_doc_id", "similarity"))
-    return merged_spans(both, ["doc_id", "is_repeat"], *lowest)
+    lowest = F.min("similarity").alias("similarity")
+    return merged_spans(both, ["doc_id", "is_repeat", "source_doc_id"], lowest)
 
 
 def remove_repeats(documents: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
