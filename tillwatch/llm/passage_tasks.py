@@ -7,7 +7,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import batched, chain, groupby
 from operator import itemgetter
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -76,7 +75,7 @@ def compact_windows(
     These are the minima of the passages. Their ancestors are among them, so the top of the tree
     can be built from them alone.
     """
-    for chunk in tokens.chunks(batches, tokens.folded_words):
+    for chunk in tokens.folded_chunks(batches):
         shingles = tokens.gram_hashes(chunk.hashes, search.shingle_words)
         starts = chunk.starts(search.passage_words)
         for function in range(search.hashes):
@@ -84,7 +83,7 @@ def compact_windows(
             ranked = tokens.ranks(hashes)
             lowest = tokens.lowest_places(ranked, search.passage_shingles)[starts]
             centres = lowest[tokens.runs(lowest)[0]]
-            left, right = _subtrees(centres.tolist(), ranked[centres].tolist(), len(ranked))
+            left, right = _subtrees(centres, ranked[centres], len(ranked))
             rows = chunk.row_of[centres]
             first, last = chunk.bounds[rows], chunk.bounds[rows + 1] - search.shingle_words
             yield pa.record_batch(
@@ -114,23 +113,35 @@ def cut_blocks(
 
 def verify(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each document's verified spans, and a hash of each passage that needs the exact search."""
-
-    def checked(row: dict) -> tuple:
-        shingles, spans = search.shingles(row["text"]), []
-        suspect, matched = np.zeros((2, len(shingles)), bool)
-        for part in row["work"]:
-            for stretch in part["stretches"] if part["source_doc_id"] is None else ():
-                suspect[stretch["start"] : stretch["stop"]] = True
-        for several in batched(_candidates(search, row["work"]), CANDIDATES_AT_ONCE):
-            for start, stop, *match in _matching_runs(search, shingles, several):
-                matched[start:stop] = True
-                spans.append((start, stop - 1 + search.passage_words, *match))
-        unmatched = np.flatnonzero(suspect & ~matched).astype(np.int32)
-        needed = tokens.scrambled(shingles) if unmatched.size else shingles[:0]
-        hashes = tokens.gram_hashes(needed, search.passage_shingles).view(np.int64)
-        return row["doc_id"], spans, unmatched, hashes[unmatched]
-
-    return as_batches(map(checked, rows_of(batches)), CHECKED)
+    for chunk in tokens.folded_chunks(batches):
+        shingles = tokens.gram_hashes(chunk.hashes, search.shingle_words)
+        parts, row = _exploded(chunk.rows["work"])
+        parts = parts.append_column("origin", pa.array(chunk.bounds[row]))
+        doubted = parts.filter(parts["source_doc_id"].is_null())
+        stretches, part = _exploded(doubted["stretches"])
+        start, stop = stretches["start"].to_numpy(), stretches["stop"].to_numpy()
+        suspect = np.zeros(len(shingles), bool)
+        suspect[tokens.ranges(doubted["origin"].to_numpy()[part] + start, stop - start)] = True
+
+        found = [[np.zeros(0, int)] * len(SPAN)]
+        for blocks in tokens.folded_chunks([parts.filter(parts["words"].is_valid())], "words"):
+            found += _matching_runs(search, shingles, blocks)
+        columns = [np.concatenate(column) for column in zip(*found)]
+        order = np.argsort(columns[0], kind="stable")
+        start, stop, *match = (column[order] for column in columns)
+        suspect[tokens.ranges(start, stop - start)] = False
+
+        within = np.arange(chunk.bounds[-1]) - chunk.bounds[chunk.row_of]
+        fields = within[start], within[stop - 1] + search.passage_words, *match
+        typed = [pa.array(values, field.type) for values, field in zip(fields, SPAN)]
+        unmatched = np.flatnonzero(suspect)
+        hashes = tokens.gram_hashes(tokens.scrambled(shingles), search.passage_shingles)
+        lists = (
+            _by_row(chunk, start, pa.StructArray.from_arrays(typed, fields=list(SPAN))),
+            _by_row(chunk, unmatched, within[unmatched].astype(np.int32)),
+            _by_row(chunk, unmatched, hashes[unmatched].view(np.int64)),
+        )
+        yield pa.record_batch([chunk.rows["doc_id"], *lists], CHECKED)
 
 
 def verify_realigned(
@@ -142,8 +153,8 @@ def verify_realigned(
     it gave need not be the one that matches.
     """
 
-    def checked(row: dict) -> tuple:
-        shingles, spans = search.shingles(row["text"]), []
+    def checked(row: dict, words: np.ndarray) -> tuple:
+        shingles, spans = tokens.gram_hashes(words, search.shingle_words), []
         wanting = np.zeros(len(shingles), bool)
         for part in row["work"]:
             for stretch in part["stretches"] if part["source_doc_id"] is None else ():
@@ -151,14 +162,19 @@ def verify_realigned(
         served = (part for part in row["work"] if part["words"])
         for part in sorted(served, key=itemgetter("source_doc_id", "block")):
             bounds = ((max(one["start"], 0), one["stop"]) for one in part["stretches"])
-            starts = np.unique(np.hstack([np.flatnonzero(wanting[a:b]) + a for a, b in bounds]))
-            for several in batched(starts, CANDIDATES_AT_ONCE):
-                for start, stop, *match in _nearest_runs(search, shingles, np.array(several), part):
+            starts = np.hstack([np.flatnonzero(wanting[a:b]) + a for a, b in bounds])
+            if not starts.size:
+                continue
+            source = search.shingles(part["words"])
+            for several in map(np.array, batched(np.unique(starts).tolist(), CANDIDATES_AT_ONCE)):
+                for start, stop, *match in _nearest_runs(search, shingles, several, source, part):
                     wanting[start:stop] = False
                     spans.append((start, stop - 1 + search.passage_words, *match))
         return row["doc_id"], spans, np.flatnonzero(wanting).astype(np.int32), []
 
-    return as_batches(map(checked, rows_of(batches)), CHECKED)
+    for chunk in tokens.folded_chunks(batches):
+        words = np.split(chunk.hashes, chunk.bounds[1:-1])
+        yield from as_batches(map(checked, rows_of([chunk.rows]), words), CHECKED)
 
 
 def cut_spans(text: bytes | None, edges: list[int] | None) -> bytes | None:
@@ -170,51 +186,45 @@ def cut_spans(text: bytes | None, edges: list[int] | None) -> bytes | None:
     return b"".join(text[start:end] for start, end in kept)
 
 
-def _subtrees(places: list[int], ranks: list[int], size: int) -> tuple[list[int], list[int]]:
-    """The first and last place in each node's subtree. The stack is the tree's right spine."""
-    left, right, spine = [0] * len(places), [size - 1] * len(places), []
-    for node, rank in enumerate(ranks):
-        while spine and ranks[spine[-1]] > rank:
-            right[spine.pop()] = places[node] - 1
-        if spine:
-            left[node] = places[spine[-1]] + 1
-        spine.append(node)
-    return left, right
+def _subtrees(places: np.ndarray, ranks: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first and last place in each node's subtree, which ends at the nearest lower ranks.
 
+    Each node points back, and jumps on from a higher one. A mirrored copy finds the other side.
+    """
+    wall = np.zeros(1, ranks.dtype)
+    both = np.concatenate([wall, ranks, wall, ranks[::-1]])
+    lower = np.arange(len(both)) - 1
+    moving = np.delete(np.arange(1, len(both)), len(ranks))
+    while (moving := moving[both[lower[moving]] > both[moving]]).size:
+        lower[moving] = lower[lower[moving]]
+    edges = np.concatenate([[0], places + 1, [size - 1], places[::-1] - 1])[lower]
+    return edges[1 : len(ranks) + 1], edges[: len(ranks) + 1 : -1]
 
-class _Candidate(NamedTuple):
-    """The words of a source that a document's words from `start` on are to be compared with."""
 
-    start: int
-    words: list[bytes]
-    source_doc_id: int
-    shift: int
+def _exploded(lists: pa.ListArray) -> tuple[pa.RecordBatch, np.ndarray]:
+    """The structs in all the lists, and the number of the list that each is from."""
+    owner = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+    return pa.RecordBatch.from_struct_array(lists.flatten()), owner
 
 
-def _candidates(search: PassageSearch, work: list[dict]) -> Iterator[_Candidate]:
-    for part in work:
-        words = part["words"] and part["words"].split()
-        for stretch in part["stretches"] if words else ():
-            offset = stretch["shift"] - part["block"] * BLOCK_WORDS
-            start, end = max(stretch["start"], -offset), stretch["stop"] - 1 + search.passage_words
-            aligned = words[start + offset : end + offset]
-            if len(aligned) >= search.passage_words:
-                yield _Candidate(start, aligned, part["source_doc_id"], stretch["shift"])
+def _by_row(chunk: tokens.Layout, places: np.ndarray, values: np.ndarray | pa.Array) -> pa.Array:
+    """A list for each row, of the values whose sorted `places` lie in it."""
+    return pa.ListArray.from_arrays(np.searchsorted(places, chunk.bounds).astype(np.int32), values)
 
 
 def _nearest_runs(
-    search: PassageSearch, shingles: np.ndarray, starts: np.ndarray, part: dict
+    search: PassageSearch, shingles: np.ndarray, starts: np.ndarray, source: np.ndarray, part: dict
 ) -> Iterator[tuple]:
     """`_matching_runs` of the passages at `starts`, each with the nearest passage of a block.
 
     One product of matrices counts what all pairs share. Two passages are aligned if they have a
     shingle at the same place.
     """
-    width, source = search.passage_shingles, search.shingles(part["words"])
+    width = search.passage_shingles
     if len(source) < width:
         return
-    own = shingles[starts[:, None] + np.arange(width)]
-    known = np.unique(own)
+    covered, inside = tokens.covered(starts, width)
+    known, own = np.unique(shingles[covered], return_inverse=True)
     numbers = np.searchsorted(known, source)
     numbers[known.take(numbers, mode="clip") != source] = len(known)
 
@@ -223,18 +233,21 @@ def _nearest_runs(
         held[np.arange(len(passages))[:, None], passages] = 1
         return held[:, :-1]
 
-    ours = as_sets(np.searchsorted(known, own))
-    sizes = ours.sum(1, dtype=int, keepdims=True)
+    ours = as_sets(own[inside])
+    sizes = ours.sum(1, keepdims=True).astype(int)
     hits = np.convolve(numbers < len(known), np.ones(width), "valid")
     others = np.flatnonzero(hits / sizes.min() >= search.similarity)
     if not others.size:
         return
-    places = others[:, None] + np.arange(width)
-    common = (ours @ as_sets(numbers[places]).T).astype(int)
+    theirs = numbers[others[:, None] + np.arange(width)]
+    common = (ours @ as_sets(theirs).T).astype(int)
     similarity = common / (sizes + distinct_per_window([source], width)[others] - common)
     near = similarity >= search.similarity
     rows, columns = near.nonzero()
-    near[rows, columns] = (own[rows] == source[places[columns]]).any(1)
+    # In texts that repeat themselves all pairs can be near, so their numbers are kept narrow.
+    narrow = np.min_scalar_type(len(known))
+    own, theirs = own.astype(narrow)[inside], theirs.astype(narrow)
+    near[rows, columns] = (own[rows] == theirs[columns]).any(1)
     found = np.flatnonzero(near.any(1))
     best = (similarity * near).argmax(1)[found]
     shifts = others[best] + part["block"] * BLOCK_WORDS - starts[found]
@@ -246,31 +259,47 @@ def _nearest_runs(
 
 
 def _matching_runs(
-    search: PassageSearch, shingles: np.ndarray, candidates: tuple[_Candidate, ...]
-) -> Iterator[tuple]:
-    """Each run of passage starts that match their counterparts, with its source and similarity.
+    search: PassageSearch, shingles: np.ndarray, blocks: tokens.FoldedChunk
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """The runs of passage starts that match their counterparts, with source, shift and similarity.
 
     The candidates are laid end to end, and passages that reach from one into the next are ignored.
+    A candidate that equals its source throughout needs no counting.
     """
-    theirs = tokens.word_hashes(list(chain.from_iterable(one.words for one in candidates)))
-    sizes = np.array([len(one.words) for one in candidates])
-    owner = np.repeat(np.arange(len(candidates)), sizes)
-    within = np.arange(len(owner)) - (np.cumsum(sizes) - sizes)[owner]
-    places = np.array([one.start for one in candidates])[owner] + within
-
-    source = tokens.gram_hashes(theirs, search.shingle_words)
-    own = shingles.take(places[: len(source)], mode="clip")
-    union = distinct_per_window([own, source], search.passage_shingles)
-    each = sum(distinct_per_window([side], search.passage_shingles) for side in (own, source))
-    similarity = (each - union) / union
-    is_whole = (within + search.passage_words <= sizes[owner])[: len(similarity)]
-    enough = is_whole & (similarity >= search.similarity)
-
-    firsts, lasts = tokens.runs(enough)
-    minima = np.minimum.reduceat(similarity, firsts)
-    found = places[firsts], places[lasts] + 1, owner[firsts], minima
-    for start, stop, number, lowest in zip(*(values[enough[firsts]].tolist() for values in found)):
-        yield start, stop, candidates[number].source_doc_id, candidates[number].shift, lowest
+    width, theirs = search.passage_shingles, tokens.gram_hashes(blocks.hashes, search.shingle_words)
+    stretches, part = _exploded(blocks.rows["stretches"])
+    start, stop, shift = (stretches[name].to_numpy() for name in ("start", "stop", "shift"))
+    source_id, block, origin = (
+        blocks.rows[name].to_numpy()[part] for name in ("source_doc_id", "block", "origin")
+    )
+    offset = shift - block * BLOCK_WORDS
+    start = np.maximum(start, -offset)
+    stop = np.minimum(stop, np.diff(blocks.bounds)[part] - search.passage_words + 1 - offset)
+    here, there = origin + start, blocks.bounds[part] + start + offset
+    until, sizes, candidates = origin + stop, stop - start + width - 1, np.flatnonzero(start < stop)
+
+    for portion in tokens.portions(sizes[candidates], tokens.CHUNK_WORDS):
+        some = candidates[portion]
+        places = tokens.ranges(here[some], sizes[some])
+        own, source = shingles[places], theirs[tokens.ranges(there[some], sizes[some])]
+        differs = np.logical_or.reduceat(own != source, np.cumsum(sizes[some]) - sizes[some])
+        same, edited = some[~differs], some[differs]
+        yield here[same], until[same], source_id[same], shift[same], np.ones(len(same))
+        if not edited.size:
+            continue
+
+        kept = np.repeat(differs, sizes[some])
+        places, own, source = places[kept], own[kept], source[kept]
+        union = distinct_per_window([own, source], width)
+        each = sum(distinct_per_window([side], width) for side in (own, source))
+        similarity = (each - union) / union
+        is_whole = places < np.repeat(until[edited], sizes[edited])
+        enough = is_whole[: len(similarity)] & (similarity >= search.similarity)
+        owner = np.where(enough, np.repeat(edited, sizes[edited])[: len(enough)], -1)
+        firsts, lasts = tokens.runs(owner)
+        minima, number = np.minimum.reduceat(similarity, firsts), owner[firsts]
+        found = places[firsts], places[lasts] + 1, source_id[number], shift[number], minima
+        yield tuple(values[number >= 0] for values in found)
 
 
 def distinct_per_window(sides: list[np.ndarray], width: int) -> np.ndarray:
@@ -279,11 +308,10 @@ def distinct_per_window(sides: list[np.ndarray], width: int) -> np.ndarray:
     A value counts once less in every window that also holds its previous occurrence.
     """
     values, length = np.column_stack(sides).ravel(), len(sides[0])
-    order = np.argsort(values, kind="stable")
-    places, ordered = order // len(sides), values[order]
-    twins = np.flatnonzero((ordered[1:] == ordered[:-1]) & (places[1:] - places[:-1] < width))
-    opens = np.bincount(np.maximum(places[twins + 1] - width + 1, 0), minlength=length + 1)
-    closes = np.bincount(places[twins] + 1, minlength=length + 1)
+    earlier, later = (places // len(sides) for places in tokens.twins(values))
+    close = later - earlier < width
+    opens = np.bincount(np.maximum(later[close] - width + 1, 0), minlength=length + 1)
+    closes = np.bincount(earlier[close] + 1, minlength=length + 1)
     return len(sides) * width - np.cumsum(opens - closes)[: length - width + 1]
 
 

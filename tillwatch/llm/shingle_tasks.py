@@ -4,19 +4,21 @@ A census counts the shingles of the whole corpus. They travel as packed arrays,
 would be several times as large. A `group` of documents sends its distinct shingles to buckets by
 their hashes, and each `bucket` answers in the order it was asked. Hashes are shortened on the way,
 so a shingle may seem more common than it is. That costs comparisons, but never a match.
+
+A group's arrays lie outside the executor's heap, so they are narrow and freed as soon as possible.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 
 from tillwatch.llm import tokens
-from tillwatch.llm.passage_tasks import PassageSearch, as_batches, distinct_per_window, rows_of
+from tillwatch.llm.passage_tasks import BLOCK_WORDS, PassageSearch, distinct_per_window
 
 GROUP_SHINGLES = 1_000_000
 PASSAGES_AT_ONCE = 4096
@@ -36,7 +38,7 @@ def ask(
 ) -> Iterator[pa.RecordBatch]:
     """For each group and bucket, its shingles with their first holders and their counts."""
     group, size = {}, 0
-    for chunk in tokens.chunks(batches, tokens.folded_words):
+    for chunk in tokens.folded_chunks(batches):
         hashes = tokens.scrambled(tokens.gram_hashes(chunk.hashes, search.shingle_words))
         ids = chunk.rows["doc_id"].to_pylist()
         for doc_id, first, end in zip(ids, chunk.bounds, chunk.bounds[1:]):
@@ -45,7 +47,7 @@ def ask(
                 size += len(group[doc_id])
         if size >= GROUP_SHINGLES:
             yield _parcels(group, buckets)
-            group, size = {}, 0
+            size = 0
     if group:
         yield _parcels(group, buckets)
 
@@ -68,17 +70,21 @@ def answer(parcels: pa.Table) -> pa.Table:
 def read_answers(search: PassageSearch, parcels: pa.Table) -> pa.Table:
     """The `levels` of those of a group's documents in which a passage shares enough to match."""
     ordered = parcels.sort_by("bucket")["content"].to_pylist()
-    ids, sizes, back = (_unpacked(part, np.int64) for part in ordered[0][:3])
+    ids, sizes = (_unpacked(part, np.int64) for part in ordered[0][:2])
+    back = _unpacked(ordered[0][2], np.int32)
     digits = [_unpacked(part, np.uint8) for part in ordered[0][3:]]
-    levels = np.zeros(len(back), np.int8)
-    asked = np.flatnonzero(back == 0)[np.lexsort(digits)]
-    levels[asked] = np.frombuffer(b"".join(part[0] for part in ordered[1:]), np.int8)
-    unique = np.concatenate([[0], np.cumsum(levels == -1)])
-
-    owner, leader = np.repeat(np.arange(len(ids)), sizes), np.arange(len(back)) - back
-    levels = np.where(owner[leader] < owner, np.abs(levels[leader]), levels[leader])
+    levels, answers = np.zeros(len(back), np.int8), np.zeros(len(digits[0]), np.int8)
+    answers[np.lexsort(digits)] = np.frombuffer(b"".join(part[0] for part in ordered[1:]), np.int8)
+    levels[back == 0] = answers
+    unique = np.zeros(len(levels) + 1, np.int32)
+    np.cumsum(levels == -1, dtype=np.int32, out=unique[1:])
+
+    owner = np.repeat(np.arange(len(ids), dtype=np.int32), sizes)
+    later = np.flatnonzero(back).astype(np.int32)
+    leader = later - back[later]
+    levels[later] = np.where(owner[leader] < owner[later], np.abs(levels[leader]), levels[leader])
     width = search.passage_shingles
-    enough = (width - unique[width:] + unique[:-width]) / width >= search.similarity
+    enough = unique[width:] - unique[:-width] <= _most_lacking(search)
     at_start, at_end = owner[: len(enough)], owner[width - 1 :]
     kept = np.flatnonzero(np.bincount(at_start[enough & (at_start == at_end)]))
     each = np.split(levels, np.cumsum(sizes))
@@ -94,29 +100,39 @@ def probes(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterator
     `lacks` is -1.
     """
     width = search.passage_shingles
-
-    def probes_of(row: dict) -> Iterator[tuple]:
-        levels = _unpacked(row["levels"], np.int8).clip(0)
-        wanting = np.ones(len(levels) - width + 1, bool)
-        for start, end in row["spans"] or ():
-            wanting[start : end - search.passage_words + 1] = False
-        if not wanting.any():
-            return
-        shingles = search.shingles(row["text"]).view(np.int64)
-        new = np.zeros(len(shingles), bool)
-        new[np.unique(shingles, return_index=True)[1]] = True
-        lacking = np.convolve(new & (levels == 0), np.ones(width), "valid")
-        wanted = np.flatnonzero(wanting & ((width - lacking) / width >= search.similarity))
+    for chunk in tokens.folded_chunks(batches):
+        shingles = tokens.gram_hashes(chunk.hashes, search.shingle_words)
+        signed, wanting = np.zeros(len(shingles), np.int8), np.zeros(len(shingles), bool)
+        signed[chunk.starts(search.shingle_words)] = _levels(chunk)
+        wanting[chunk.starts(search.passage_words)] = True
+        for first, spans in zip(chunk.bounds.tolist(), chunk.rows["spans"]):
+            bounds = spans.values.flatten().to_numpy().tolist() if spans.is_valid else ()
+            for start, end in batched(bounds, 2):
+                wanting[first + start : first + end - search.passage_words + 1] = False
+
+        new, recurring = signed < 0, np.flatnonzero(signed < -1)
+        new[recurring[tokens.twins(shingles[recurring])[1]]] = False
+        new_before, wanted = np.concatenate([[0], np.cumsum(new)]), np.flatnonzero(wanting)
+        wanted = wanted[new_before[wanted + width] - new_before[wanted] <= _most_lacking(search)]
+        shingles, levels = shingles.view(np.int64), signed.clip(0)
         for starts, places, size, before in _rarest(search, shingles, levels, wanted):
             most = np.minimum(_floor((size - before) / search.similarity - before), width)
-            lacks, found = np.where(most < width, before, -1), {}
-            chosen = np.column_stack([starts, places, most, lacks])[levels[places] > 0]
-            for start, *probe in chosen.tolist():
-                found.setdefault(tuple(probe), []).append(start)
-            for (centre, *bounds), served in found.items():
-                yield row["doc_id"], centre, int(shingles[centre]), *bounds, served
-
-    return as_batches(chain.from_iterable(map(probes_of, rows_of(batches))), PROBES)
+            lacks = np.where(most < width, before, -1)
+            kinds = (places * (width + 1) + most) * (width + 1) + lacks + 1
+            held = np.flatnonzero(levels[places] > 0)
+            order = held[np.argsort(kinds[held], kind="stable")]
+            firsts = tokens.runs(kinds[order])[0]
+            rows, probe = chunk.row_of[starts], order[firsts]
+            served = (starts - chunk.bounds[rows])[order].astype(np.int32)
+            columns = (
+                chunk.rows["doc_id"].take(rows[probe]),
+                (places - chunk.bounds[rows])[probe].astype(np.int32),
+                shingles[places[probe]],
+                most[probe],
+                lacks[probe].astype(np.int32),
+                pa.ListArray.from_arrays(np.append(firsts, len(order)).astype(np.int32), served),
+            )
+            yield pa.record_batch(list(columns), PROBES)
 
 
 def holders(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,7 +142,7 @@ def holders(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterato
     that repeat a shingle `may_lack` so many of a match's, if this is the rarest that the two share.
     """
     width = search.passage_shingles
-    for chunk in tokens.chunks(batches, tokens.folded_words):
+    for chunk in tokens.folded_chunks(batches):
         starts = chunk.starts(search.shingle_words)
         rows = chunk.row_of[starts]
         # Gaps keep a text's neighbours in the chunk out of its contexts.
@@ -139,9 +155,8 @@ def holders(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterato
         sizes[whole] = distinct_per_window([laid], width)[whole]
         fewest = sizes[tokens.lowest_places(tokens.ranks(sizes << np.uint64(32)), width)]
 
-        each = [_unpacked(part, np.int8) for part in chunk.rows["levels"].to_pylist()]
         levels, may_lack = np.zeros(len(laid), np.int8), np.full(len(laid), -1, np.int32)
-        levels[places] = np.abs(np.concatenate(each))
+        levels[places] = np.abs(_levels(chunk))
         repeating = whole[sizes[whole] < width]
         for _, at, size, before in _rarest(search, laid.view(np.int64), levels, repeating):
             np.maximum.at(may_lack, at, _floor((size - before) / search.similarity - size))
@@ -159,6 +174,16 @@ def holders(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterato
         yield pa.record_batch(list(columns), HOLDERS)
 
 
+def _levels(chunk: tokens.Layout) -> np.ndarray:
+    return np.concatenate([_unpacked(part, np.int8) for part in chunk.rows["levels"].to_pylist()])
+
+
+def _most_lacking(search: PassageSearch) -> int:
+    """How many of a passage's shingles its match can lack."""
+    width = search.passage_shingles
+    return max(n for n in range(width) if (width - n) / width >= search.similarity)
+
+
 def _rarest(
     search: PassageSearch, shingles: np.ndarray, levels: np.ndarray, starts: np.ndarray
 ) -> Iterator[tuple[np.ndarray, ...]]:
@@ -168,15 +193,19 @@ def _rarest(
     has in all and before this one.
     """
     for first in range(0, len(starts), PASSAGES_AT_ONCE):
-        some = starts[first : first + PASSAGES_AT_ONCE, None]
-        inside = some + np.arange(search.passage_shingles)
-        places = some + np.lexsort([shingles[inside], levels[inside]])
-        distinct = np.ones(places.shape, bool)
-        distinct[:, 1:] = np.diff(shingles[places]) != 0
-        size, before = distinct.sum(1, keepdims=True), distinct.cumsum(1) - 1
-        usable = distinct & ((size - before) / size >= search.similarity)
-        rows = usable.nonzero()[0]
-        yield some[rows, 0], places[usable], size[rows, 0], before[usable]
+        some = starts[first : first + PASSAGES_AT_ONCE]
+        # Passages overlap, so their shingles are ranked once, and each sorts only small numbers.
+        places, inside = tokens.covered(some, search.passage_shingles)
+        values, ranks = np.unique(shingles[places], return_inverse=True)
+        ranks += levels[places].astype(np.int64) * len(values)
+        ordered = np.sort((ranks * BLOCK_WORDS)[inside] + np.arange(search.passage_shingles))
+        distinct = np.ones(ordered.shape, bool)
+        distinct[:, 1:] = np.diff(ordered // BLOCK_WORDS) != 0
+        before = distinct.cumsum(1, dtype=np.int32) - 1
+        size = before[:, -1:] + 1
+        rows, at = (distinct & ((size - before) / size >= search.similarity)).nonzero()
+        offsets = ordered[rows, at] % BLOCK_WORDS
+        yield some[rows], some[rows] + offsets, size[rows, 0], before[rows, at]
 
 
 def _floor(values: np.ndarray) -> np.ndarray:
@@ -185,31 +214,49 @@ def _floor(values: np.ndarray) -> np.ndarray:
 
 
 def _parcels(group: dict[int, np.ndarray], buckets: int) -> pa.RecordBatch:
+    """Empty the group into its note and a parcel for each bucket."""
     ids = np.array(sorted(group), np.int64)
-    texts = [group[doc_id] for doc_id in ids.tolist()]
-    hashes, sizes = np.concatenate(texts), np.array(list(map(len, texts)), np.int64)
-    places = np.arange(len(hashes))
-    kind, first = _kinds(hashes, places)
-    back = places - first[kind]
-    leaders = np.flatnonzero(back == 0)
-    route = (hashes[leaders] >> np.uint64(32)).astype(np.uint32) % np.uint32(buckets)
+    sizes = np.array([len(group[doc_id]) for doc_id in ids.tolist()], np.int64)
+    hashes = np.concatenate([group.pop(doc_id) for doc_id in ids.tolist()])
+    back, counts = _occurrences(hashes)
+    leads = back == 0
+    keys = hashes.astype(np.uint32)[leads]
+    hashes >>= np.uint64(32)
+    route = hashes.astype(np.uint32)[leads] % np.uint32(buckets)
     digits = [(route >> bits).astype(np.uint8) for bits in range(0, buckets.bit_length(), 8)]
+    note = list(map(_packed, [ids, sizes, back, *digits]))
+    del hashes, back
+
     order = np.lexsort(digits)
-    asked, route = leaders[order], route[order]
-    keys, owners = hashes[asked].astype(np.uint32), np.repeat(ids, sizes)[asked]
-    counts = np.bincount(kind).astype(np.int32)[kind[asked]]
+    owners = np.repeat(np.arange(len(ids), dtype=np.int32), sizes)[leads]
+    for column in (keys, counts, route, owners):
+        column[:] = column[order]
+    del order
     firsts, lasts = tokens.runs(route)
-    steps = np.diff(owners, prepend=0)
-    steps[firsts] = owners[firsts]
+    steps = ids[owners]
+    steps[1:] -= steps[:-1]
+    steps[firsts] = ids[owners[firsts]]
 
     number = -1 - (xxhash.xxh3_64_intdigest(ids.tobytes()) >> 1)
-    rows = [(number, number, list(map(_packed, [ids, sizes, back, *digits])))]
+    rows = [(number, number, note)]
     for start, end in zip(firsts.tolist(), (lasts + 1).tolist()):
         content = [keys[start:end].tobytes(), _packed(steps[start:end]), _packed(counts[start:end])]
         rows.append((number, int(route[start]), content))
     return pa.record_batch(list(zip(*rows)), PARCELS)
 
 
+def _occurrences(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How far back each hash first occurs, and for each first occurrence how many there are."""
+    earlier, later = tokens.twins(hashes)
+    back, counts = np.zeros(len(hashes), np.int32), np.ones(len(hashes), np.int32)
+    counts[later] = 0
+    chains = np.flatnonzero(counts[earlier])
+    leaders, repeats = earlier[chains], np.diff(chains, append=len(later))
+    back[later] = later - np.repeat(leaders, repeats)
+    counts[leaders] += repeats
+    return back, counts[back == 0]
+
+
 def _kinds(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Number the distinct keys: each entry's number, and each number's lowest value."""
     order, kind = np.argsort(keys), np.empty(len(keys), np.int32)

@@ -7,10 +7,14 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
+from tillwatch.llm import xxh3
+
 # Enough words to spread NumPy's cost per call, and few enough to stay in the processor's cache.
 CHUNK_WORDS = 50_000
+CHUNK_BYTES = 8 * CHUNK_WORDS
 PLACE_MASK = np.uint64(0xFFFFFFFF)
 # The increment and the two multipliers of the SplitMix64 generator.
 STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -30,15 +34,37 @@ def scrambled(values: np.ndarray, seed: int = 0) -> np.ndarray:
 
 
 def gram_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
-    """A hash of every `length` consecutive values."""
-    count = max(len(hashes) - length + 1, 0)
-    grams = hashes[:count].copy()
-    for offset in range(1, length if count else 0):
-        grams *= STEP
-        grams += hashes[offset : offset + count]
+    """A hash of every `length` consecutive values. A polynomial, so halves combine to a whole."""
+    if length <= 1 or len(hashes) < length:
+        return hashes[: max(len(hashes) - length + 1, 0)].copy()
+    tail = 1 if length % 2 else length // 2
+    heads = gram_hashes(hashes, length - tail)
+    grams = heads[:-tail] * np.uint64(pow(int(STEP), tail, 1 << 64))
+    grams += (hashes if length % 2 else heads)[length - tail :]
     return grams
 
 
+def twins(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The earlier and the later place of each two successive occurrences, hash by hash.
+
+    Hashes sort fastest, and in place, with their places in their lowest bits. Where that confuses
+    two of them, they are sorted whole.
+    """
+    low = np.uint64((1 << len(hashes).bit_length()) - 1)
+    order = hashes & ~low
+    order |= np.arange(len(hashes), dtype=np.uint32)
+    order.sort()
+    alike = (order[1:] ^ order[:-1]) <= low
+    order &= low
+    order = order.astype(np.int32)
+    earlier, later = order[:-1][alike], order[1:][alike]
+    if np.array_equal(hashes[earlier], hashes[later]):
+        return earlier, later
+    order = np.argsort(hashes, kind="stable").astype(np.int32)
+    alike = np.diff(hashes[order]) == 0
+    return order[:-1][alike], order[1:][alike]
+
+
 def ranks(hashes: np.ndarray) -> np.ndarray:
     """Distinct values that order the places by hash, and equal hashes from left to right."""
     return (hashes & ~PLACE_MASK) | np.arange(len(hashes), dtype=np.uint64)
@@ -62,9 +88,44 @@ def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return bounds[:-1], bounds[1:] - 1
 
 
-class Chunk:
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """So many consecutive places from each start, laid end to end."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
+def covered(starts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places in the windows at the sorted `starts`, each once, and each window's indices."""
+    steps = np.append(np.minimum(starts[1:] - starts[:-1], width), width)
+    return ranges(starts, steps), (np.cumsum(steps) - steps)[:, None] + np.arange(width)
+
+
+def portions(sizes: np.ndarray, enough: int) -> Iterator[slice]:
+    """Cut the items into runs that end as soon as their sizes add up to `enough`."""
+    totals, first = np.cumsum(sizes, dtype=np.int64), 0
+    while first < len(sizes):
+        end = int(np.searchsorted(totals, totals[first] - sizes[first] + enough)) + 1
+        yield slice(first, end)
+        first = end
+
+
+class Layout:
     """The words of consecutive rows, laid end to end. Row i has those from `bounds[i]` on."""
 
+    rows: pa.RecordBatch
+    bounds: np.ndarray
+
+    @cached_property
+    def row_of(self) -> np.ndarray:
+        return np.repeat(np.arange(len(self.rows)), np.diff(self.bounds))
+
+    def starts(self, length: int) -> np.ndarray:
+        """The places from which `length` words follow within one row."""
+        return ranges(self.bounds[:-1], np.maximum(np.diff(self.bounds) - length + 1, 0))
+
+
+class Chunk(Layout):
+    """The words themselves, and their `hashes`."""
+
     def __init__(self, rows: pa.RecordBatch, words: list[bytes], bounds: list[int]):
         self.rows = rows
         self.words = words
@@ -74,13 +135,19 @@ class Chunk:
     def hashes(self) -> np.ndarray:
         return word_hashes(self.words)
 
-    @cached_property
-    def row_of(self) -> np.ndarray:
-        return np.repeat(np.arange(len(self.rows)), np.diff(self.bounds))
 
-    def starts(self, length: int) -> np.ndarray:
-        """The places from which `length` words follow within one row."""
-        return np.flatnonzero(np.arange(len(self.words)) + length <= self.bounds[1:][self.row_of])
+class FoldedChunk(Layout):
+    """The `hashes` of a binary column's `folded_words`, without a Python object for each word."""
+
+    def __init__(self, rows: pa.RecordBatch, column: str):
+        texts = [text or b"" for text in rows[column].to_numpy(zero_copy_only=False)]
+        data = b" ".join([b"", *texts, b""]).lower()
+        codes = np.frombuffer(data, np.uint8)
+        is_space = (codes == 0x20) | ((codes >= 0x09) & (codes <= 0x0D))
+        starts, ends = (np.flatnonzero(is_space[1:] != is_space[:-1]) + 1).reshape(-1, 2).T
+        self.rows = rows
+        self.hashes = xxh3.of_slices(data, starts, ends)
+        self.bounds = np.searchsorted(starts, np.cumsum([0, *(len(text) + 1 for text in texts)]))
 
 
 def chunks(
@@ -97,6 +164,14 @@ def chunks(
                 words, bounds, first = [], [0], end
 
 
+def folded_chunks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[FoldedChunk]:
+    """Hash the words of every row, a few whole rows at a time."""
+    for batch in batches:
+        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
+        for rows in portions(sizes, CHUNK_BYTES):
+            yield FoldedChunk(batch[rows], column)
+
+
 def folded_words(text: bytes) -> list[bytes]:
     """The runs of bytes between ASCII white space, with A to Z in lower case."""
     return text.lower().split()
