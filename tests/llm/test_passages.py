@@ -138,6 +138,20 @@ def test_a_passage_in_most_documents_points_to_its_first_holder(spark, monkeypat
     )
 
 
+def test_copies_are_aligned_without_storing_a_row_for_each_window(spark, monkeypatch):
+    stored, materialize = [], passages.materialize
+
+    def recorded(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(passages, "materialize", recorded)
+    given = documents(spark, [(n, " ".join(prose(n % 5, 2000))) for n in range(20)])
+    spans = passages.repeated_passages(given).collect()
+    assert covered(spans) == {(n, place) for n in range(5, 20) for place in range(2000)}
+    assert sum(rows.count() for rows in stored) < passages.compact_windows(given).count() / 20
+
+
 def test_neighbouring_quotes_keep_their_own_sources(spark):
     one, other = prose(1, 60), prose(2, 60)
     rows = [(1, " ".join(one)), (2, " ".join(other)), (3, " ".join(one + other))]

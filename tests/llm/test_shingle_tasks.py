@@ -7,10 +7,11 @@ import tracemalloc
 from collections import Counter
 from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tillwatch.llm import shingle_tasks
+from tillwatch.llm import packing, shingle_tasks
 from tillwatch.llm.passage_tasks import PassageSearch
 
 
@@ -40,3 +41,42 @@ def test_a_full_group_is_counted_in_forty_bytes_for_each_shingle():
     counted, reading = with_peak_bytes(lambda: shingle_tasks.read_answers(search, answered))
     assert Counter(counted["doc_id"].to_pylist()) == Counter([*range(200), *range(800, 1000)])
     assert max(asking, reading) < 40 * 1_000_000
+
+
+def test_levels_count_all_groups_whatever_their_ids():
+    search, texts = PassageSearch(), [*made_up_texts(3, 60), b"a " * 400]
+    groups = [[7, 8, 9, 10], [2**63 - 1, -(2**63), 300, 0], [-70_000, 70_000, 1, 2]]
+    batches = [pa.record_batch({"doc_id": ids, "text": texts}) for ids in groups]
+    asked = pa.Table.from_batches(next(shingle_tasks.ask(search, 16, [one])) for one in batches)
+    answered = pa.concat_tables(
+        shingle_tasks.answer(asked.filter(pc.field("bucket") == bucket))
+        for bucket in asked["bucket"].unique()
+    )
+    counted = pa.concat_tables(
+        shingle_tasks.read_answers(search, answered.filter(pc.field("group") == group))
+        for group in answered["group"].unique()
+    )
+    assert {
+        row["doc_id"]: set(packing.unpacked(row["levels"], np.int8)) for row in counted.to_pylist()
+    } == {
+        doc_id: {-count.bit_length() if doc_id == min(copies) else count.bit_length()}
+        for copies, count in zip(zip(*groups), [3, 3, 3, 3 * 396])
+        for doc_id in copies
+    }
+
+
+def test_screened_holders_are_those_of_a_full_screen_that_pass():
+    search, draw = PassageSearch(), random.Random(0)
+    phrases = made_up_texts(12, 15)
+    texts = [b" ".join(draw.choices(phrases, k=draw.randint(4, 30))) for _ in range(40)]
+    levels = [packing.packed((search.shingles(text) % 5 + 1).astype(np.int8)) for text in texts]
+    batch = pa.record_batch({"doc_id": list(range(40)), "text": texts, "levels": levels})
+
+    def holders(bits: int) -> list[dict]:
+        found = shingle_tasks.holders(search, np.array([bits], np.uint64).view(np.int64), [batch])
+        return pa.Table.from_batches(found, shingle_tasks.HOLDERS).to_pylist()
+
+    every = holders(2**64 - 1)
+    assert len(every) == sum(np.count_nonzero(search.shingles(text) % 5) for text in texts)
+    for bit in range(64):
+        assert holders(1 << bit) == [row for row in every if row["shingle"] % 64 == bit]

@@ -22,23 +22,25 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from functools import partial, reduce
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillwatch.llm import passage_tasks as tasks
-from tillwatch.llm import shingle_tasks
+from tillwatch.llm import shingle_tasks, window_tasks
 from tillwatch.llm.corpus import KEY, ROW, document_key, one_per_key, packed, unpacked
-from tillwatch.llm.ordering import SO_FAR, merged_spans, shuffle_partitions
+from tillwatch.llm.ordering import merged_spans
+from tillwatch.llm.packing import PARCELS
 from tillwatch.llm.passage_tasks import BLOCK_WORDS, PassageSearch
 from tillwatch.operators.ordered import range_slices, running_totals
-from tillwatch.operators.skew import BROADCAST_HASHES, BusyKeys, join_lookup
+from tillwatch.operators.skew import BusyKeys, Lookup, join_lookup
 from tillwatch.sources.scratch import materialize, materialize_measured
 
-# Of this many sampled documents for each task, a key that a fifth hold is spread over several.
-SAMPLED_PER_TASK = 100
-SAMPLED_PER_SALT = 20
+# A bucket finds the first holders of about so many windows, where words take so many bytes.
+WINDOWS_PER_BUCKET = 250_000
+WORD_BYTES = 6
 # A document, its source, and how many words later the shared text stands in the source.
 ALIGNMENT = ["doc_id", "source_doc_id", "shift"]
 # A task hands out one block of a source, of about 2 KB, to no more documents than about this.
@@ -48,6 +50,9 @@ BYTES_PER_BUCKET = 8 << 20
 FEWEST_BUCKETS = 1024
 # An unmatched passage meets so many holders of a shingle first, and then so many times more.
 HOLDER_GROWTH = 8
+# The bitmap of the probed shingles has at least so many bits for each, up to 16 MB in all.
+SCREEN_BITS_PER_SHINGLE = 32
+MOST_SCREEN_BITS = 1 << 27
 # A shingle that a match must hold, and the bounds that its holder must meet.
 PROBE = ["shingle", "most", "lacks"]
 SPAN_COLUMNS = [*ALIGNMENT, "start", "end", "similarity"]
@@ -112,19 +117,16 @@ def remove_repeats(documents: DataFrame, search: PassageSearch = PassageSearch()
 
 
 def _repeats(documents: DataFrame, search: PassageSearch) -> DataFrame:
-    stretches = materialize(_agreed_stretches(_links(documents, search), search))
+    size = _texts(documents).agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    stretches = materialize(_agreed_stretches(documents, size, search))
     count = F.sum(F.size("unmatched_starts")).alias("unmatched")
     checked, found = materialize_measured(_verified(documents, stretches, search), count)
-    pairs = F.inline(F.arrays_zip("unmatched_hashes", "unmatched_starts"))
-    unmatched = checked.select("doc_id", pairs.alias("key", "centre"))
-    later = _with_first_holder(unmatched, found["unmatched"] or 0, lambda rows: rows)
-    exact = later.where(F.col("source_doc_id") != F.col("doc_id")).withColumns(
-        {"start": F.col("centre"), "end": F.col("centre") + search.passage_words}
-    )
-    spans = merged_spans(exact, ALIGNMENT, F.lit(1.0).alias("similarity"))
+    unmatched = partial(window_tasks.unmatched, search)
+    exact = _aligned(checked.drop("spans"), unmatched, found["unmatched"] or 0, agreeing=1)
+    spans = exact.withColumnRenamed("stop", "end").withColumn("similarity", F.lit(1.0))
     verified = checked.select("doc_id", F.inline("spans")).select(SPAN_COLUMNS)
     matched = materialize(verified.unionByName(spans))
-    every = reduce(DataFrame.union, _further_matches(documents, matched, search), matched)
+    every = reduce(DataFrame.union, _further_matches(documents, size, matched, search), matched)
     source_start = (F.col("start") + F.col("shift")).alias("source_start")
     return materialize(
         every.select("doc_id", "start", "end", "source_doc_id", source_start, "similarity")
@@ -132,14 +134,14 @@ def _repeats(documents: DataFrame, search: PassageSearch) -> DataFrame:
 
 
 def _further_matches(
-    documents: DataFrame, matched: DataFrame, search: PassageSearch
+    documents: DataFrame, size: int, matched: DataFrame, search: PassageSearch
 ) -> Iterator[DataFrame]:
     """Spans for all passages outside the `matched` ones that are near any earlier passage.
 
     Holders are tried in ever larger helpings, so a passage in a large family stops at an early
     match instead of meeting every member.
     """
-    sharing = materialize(_sharing_texts(documents, search))
+    sharing = materialize(_sharing_texts(documents, size, search))
     known = matched.groupBy("doc_id").agg(F.collect_list(F.array("start", "end")).alias("spans"))
     probes = materialize(
         sharing.join(known, "doc_id", "left").mapInArrow(
@@ -167,10 +169,9 @@ def _further_matches(
         probes, tried = narrowed.where(F.size("starts") > 0).drop("unmatched_starts"), until
 
 
-def _sharing_texts(documents: DataFrame, search: PassageSearch) -> DataFrame:
+def _sharing_texts(documents: DataFrame, size: int, search: PassageSearch) -> DataFrame:
     """The texts that can be on either side of a match, with the `levels` of their shingles."""
-    texts, parcels = _texts(documents), from_arrow_schema(shingle_tasks.PARCELS)
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    texts, parcels = _texts(documents), from_arrow_schema(PARCELS)
     buckets = max(size // BYTES_PER_BUCKET, FEWEST_BUCKETS)
     asked = texts.mapInArrow(partial(shingle_tasks.ask, search, buckets), parcels)
     answered = asked.groupBy("bucket").applyInArrow(shingle_tasks.answer, parcels)
@@ -184,11 +185,11 @@ def _sharing_texts(documents: DataFrame, search: PassageSearch) -> DataFrame:
 
 def _ranked_holders(sharing: DataFrame, probes: DataFrame, search: PassageSearch) -> DataFrame:
     """Every `place` that can serve a probe's `key`, by `rank` from 0. Copies count as the first."""
-    wanted = probes.groupBy("shingle").agg(
-        F.collect_set(F.struct("most", "lacks")).alias("limits"), F.max("doc_id").alias("latest")
-    )
+    limits = F.collect_set(F.struct("most", "lacks")).alias("limits")
+    wanted = Lookup.store(probes.groupBy("shingle").agg(limits, F.max("doc_id").alias("latest")))
     places = sharing.mapInArrow(
-        partial(shingle_tasks.holders, search), from_arrow_schema(shingle_tasks.HOLDERS)
+        partial(shingle_tasks.holders, search, _screen(wanted)),
+        from_arrow_schema(shingle_tasks.HOLDERS),
     )
     asked = join_lookup(places, wanted, ["shingle"]).where("doc_id < latest")
     fitting = asked.select("*", F.inline("limits")).where("fewest <= most AND lacks <= may_lack")
@@ -201,6 +202,16 @@ def _ranked_holders(sharing: DataFrame, probes: DataFrame, search: PassageSearch
     )
 
 
+def _screen(wanted: Lookup) -> np.ndarray:
+    """A bitmap of the wanted shingles. It spares their join most other rows, and loses none."""
+    bits = min(1 << (SCREEN_BITS_PER_SHINGLE * (wanted.count + 1)).bit_length(), MOST_SCREEN_BITS)
+    cells = wanted.rows.groupBy(F.expr(f"shiftright(shingle & {bits - 1}, 6) AS cell"))
+    filled = cells.agg(F.expr("bit_or(shiftleft(1L, int(shingle & 63))) AS bits")).toArrow()
+    bitmap = np.zeros(bits // 64, np.int64)
+    bitmap[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
+    return bitmap
+
+
 def _probed_stretches(probes: DataFrame, pairs: DataFrame, search: PassageSearch) -> DataFrame:
     """The passages around each probe and its holder, and without a source the unmatched ones."""
     around = pairs.selectExpr(
@@ -215,82 +226,39 @@ def _probed_stretches(probes: DataFrame, pairs: DataFrame, search: PassageSearch
     return merged_spans(both, ALIGNMENT).withColumnRenamed("end", "stop")
 
 
-def _links(documents: DataFrame, search: PassageSearch) -> DataFrame:
-    """The passages from `start` to before `stop` share a min-hash with the source's, `shift` on."""
-
-    def keyed_windows(rows: DataFrame) -> DataFrame:
-        reach = search.passage_shingles - 1
-        back = F.least(F.col("centre") - F.col("left"), F.lit(reach))
-        ahead = F.least(F.col("right") - F.col("centre"), F.lit(reach))
-        extent = (back * search.passage_shingles + ahead).alias("extent")
-        windows = compact_windows(rows, search)
-        return windows.select(F.col("min_hash").alias("key"), "doc_id", "centre", extent)
+def _agreed_stretches(documents: DataFrame, size: int, search: PassageSearch) -> DataFrame:
+    """Link the compact windows of `size` bytes of text, and join the hash functions' intervals.
 
-    width = search.passage_shingles
-    return _with_first_holder(documents, documents.count(), keyed_windows).selectExpr(
-        "doc_id",
-        "source_doc_id",
-        "shift",
-        f"centre - int(extent div {width}) AS start",
-        f"centre + extent % {width} - {width} + 2 AS stop",
-    )
+    A stretch with a source is a candidate: enough hashes align its passages with the same place.
+    In a stretch without one, every passage is the first holder of fewer than that many min-hashes.
+    """
+    count = 2 * search.hashes * size // (WORD_BYTES * (search.passage_shingles + 1))
+    held_before = search.hashes - search.agreeing_hashes + 1
+    windows = partial(window_tasks.min_hashed, search)
+    return _aligned(_texts(documents), windows, count, search.agreeing_hashes, held_before)
 
 
-def _with_first_holder(
-    source: DataFrame, count: int, keyed: Callable[[DataFrame], DataFrame]
+def _aligned(
+    rows: DataFrame,
+    windows: window_tasks.Windows,
+    count: int,
+    agreeing: int,
+    held_before: int | None = None,
 ) -> DataFrame:
-    """The rows of `keyed(source)` but each key's first, with its `source_doc_id` and `shift`.
+    """The `window_tasks.stretches` in which the rows' windows align with their first holders.
 
-    Most keys occur once, so a single shuffle finds their first row. A sample shows which are
-    frequent. Those are salted, and the first rows of their parts are compared afterwards. The
-    sample only chooses the route, so the result doesn't depend on it.
+    One shuffle takes the keys to their buckets, and one takes the answers back to the documents.
+    The rough `count` of windows only sizes the buckets, so the result doesn't depend on it.
     """
-    share = min(SAMPLED_PER_TASK * shuffle_partitions(source.sparkSession) / max(count, 1), 1.0)
-    sampled = keyed(source.sample(share, seed=0)).groupBy("key").count()
-    frequent = materialize(sampled.where(F.col("count") > SAMPLED_PER_SALT))
-    if frequent.count() > BROADCAST_HASHES:
-        frequent = materialize(frequent.orderBy(F.desc("count")).limit(BROADCAST_HASHES))
-
-    rows = keyed(source)
-    salt = F.pmod(F.xxhash64("doc_id", "centre"), F.ceil(F.col("count") / SAMPLED_PER_SALT))
-    counted = rows.join(F.broadcast(frequent), "key", "left")
-    salted = counted.select(*rows.columns, salt.alias("salt"))
-    place = F.struct("doc_id", "centre")
-    in_part = Window.partitionBy("key", "salt").orderBy("doc_id", "centre")
-    led = salted.withColumn("first", F.first(place).over(in_part.rowsBetween(*SO_FAR)))
-    shared = materialize(led.where((F.col("first") != place) | F.col("salt").isNotNull()))
-
-    part_leaders = shared.where(F.col("salt").isNotNull() & (F.col("first") == place))
-    leaders = part_leaders.groupBy("key").agg(F.min("first").alias("leader"))
-    first = F.coalesce("leader", "first")
-    later = shared.join(F.broadcast(leaders), "key", "left").where(first != place)
-    return later.select(
-        *rows.drop("key").columns,
-        first["doc_id"].alias("source_doc_id"),
-        (first["centre"] - F.col("centre")).alias("shift"),
-    )
-
+    buckets = max(count // WINDOWS_PER_BUCKET, FEWEST_BUCKETS)
+    parcels = from_arrow_schema(PARCELS)
+    asked = rows.mapInArrow(partial(window_tasks.ask, windows, buckets), parcels)
+    answered = asked.groupBy("bucket").applyInArrow(window_tasks.answer, parcels)
 
-def _agreed_stretches(links: DataFrame, search: PassageSearch) -> DataFrame:
-    """Join the intervals of the hash functions by a sweep over their ends.
+    def read(answers: pa.Table) -> pa.Table:
+        return window_tasks.stretches(agreeing, held_before, answers)
 
-    A stretch with a source is a candidate: enough hashes align its passages with the same place.
-    In a stretch without one, every passage is the first holder of fewer than that many min-hashes.
-    """
-    ends = links.repartition("doc_id").selectExpr(
-        "doc_id",
-        "stack(4, source_doc_id, shift, start, 1, source_doc_id, shift, stop, -1,"
-        " NULL, NULL, start, 1, NULL, NULL, stop, -1) AS (source_doc_id, shift, at, step)",
-    )
-    across = ends.where(~F.col("source_doc_id").eqNullSafe(F.col("doc_id")))
-    changes = across.groupBy(*ALIGNMENT, "at").agg(F.sum("step").alias("step")).where("step != 0")
-    along = Window.partitionBy(ALIGNMENT).orderBy("at")
-    held_before = search.hashes - search.agreeing_hashes + 1
-    needed = F.when(F.col("shift").isNull(), held_before).otherwise(search.agreeing_hashes)
-    counted = changes.withColumn("surplus", F.sum("step").over(along) - needed)
-    crossings = counted.where((F.col("surplus") >= 0) != (F.col("surplus") >= F.col("step")))
-    stretches = crossings.withColumn("stop", F.lead("at").over(along)).where(F.col("surplus") >= 0)
-    return stretches.select(*ALIGNMENT, F.col("at").alias("start"), "stop")
+    return answered.groupBy("group").applyInArrow(read, from_arrow_schema(window_tasks.STRETCHES))
 
 
 def _verified(

@@ -15,16 +15,14 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 
-from tillwatch.llm import tokens
+from tillwatch.llm import packing, tokens
+from tillwatch.llm.packing import packed, unpacked
 from tillwatch.llm.passage_tasks import BLOCK_WORDS, PassageSearch, distinct_per_window
 
 GROUP_SHINGLES = 1_000_000
 PASSAGES_AT_ONCE = 4096
 
-# A group's number is negative. Under that as its `bucket`, it notes how to read the answers.
-PARCELS = pa.schema({"group": pa.int64(), "bucket": pa.int64(), "content": pa.list_(pa.binary())})
 COUNTED = pa.schema({"doc_id": pa.int64(), "levels": pa.binary()})
 PLACES = {"doc_id": pa.int64(), "centre": pa.int32(), "shingle": pa.int64()}
 PROBES = pa.schema(
@@ -56,25 +54,25 @@ def answer(parcels: pa.Table) -> pa.Table:
     """Each shingle's level: the bit length of its count, negative for its first holder."""
     if parcels["bucket"][0].as_py() < 0:
         return parcels
-    keys, steps, counts = zip(*parcels["content"].to_pylist())
-    ids = np.concatenate([np.cumsum(_unpacked(part, np.int64)) for part in steps])
-    times = np.concatenate([_unpacked(part, np.int32) for part in counts])
+    keys, steps, counts, lowest = (packing.parts(parcels, number) for number in range(4))
+    sizes = [len(part) // 4 for part in keys]
+    ids = np.cumsum(packing.widened(steps, sizes))
+    origins = np.frombuffer(b"".join(lowest), np.int64) - ids[np.cumsum(sizes) - sizes]
+    ids += np.repeat(origins, sizes)
     kind, first = _kinds(np.frombuffer(b"".join(keys), np.uint32), ids)
-    levels = np.frexp(np.bincount(kind, times))[1].astype(np.int8)[kind]
-    signed = np.where(ids > first[kind], levels, -levels).tobytes()
-    ends = np.cumsum([len(part) // 4 for part in keys]).tolist()
-    content = [[signed[start:end]] for start, end in zip([0, *ends], ends)]
-    return pa.table([parcels["group"], parcels["bucket"], content], schema=PARCELS)
+    levels = np.frexp(np.bincount(kind, packing.widened(counts, sizes)))[1].astype(np.int8)[kind]
+    signed = np.where(ids > first[kind], levels, -levels)
+    return packing.answers(parcels, packing.slices(signed, sizes))
 
 
 def read_answers(search: PassageSearch, parcels: pa.Table) -> pa.Table:
     """The `levels` of those of a group's documents in which a passage shares enough to match."""
-    ordered = parcels.sort_by("bucket")["content"].to_pylist()
-    ids, sizes = (_unpacked(part, np.int64) for part in ordered[0][:2])
-    back = _unpacked(ordered[0][2], np.int32)
-    digits = [_unpacked(part, np.uint8) for part in ordered[0][3:]]
+    note, by_bucket = packing.opened(parcels, np.int8)
+    ids, sizes = (unpacked(part, np.int64) for part in note[:2])
+    back = unpacked(note[2], np.int32)
+    digits = [unpacked(part, np.uint8) for part in note[3:]]
     levels, answers = np.zeros(len(back), np.int8), np.zeros(len(digits[0]), np.int8)
-    answers[np.lexsort(digits)] = np.frombuffer(b"".join(part[0] for part in ordered[1:]), np.int8)
+    answers[np.lexsort(digits)] = by_bucket
     levels[back == 0] = answers
     unique = np.zeros(len(levels) + 1, np.int32)
     np.cumsum(levels == -1, dtype=np.int32, out=unique[1:])
@@ -88,7 +86,7 @@ def read_answers(search: PassageSearch, parcels: pa.Table) -> pa.Table:
     at_start, at_end = owner[: len(enough)], owner[width - 1 :]
     kept = np.flatnonzero(np.bincount(at_start[enough & (at_start == at_end)]))
     each = np.split(levels, np.cumsum(sizes))
-    return pa.table([ids[kept], [_packed(each[row]) for row in kept]], schema=COUNTED)
+    return pa.table([ids[kept], [packed(each[row]) for row in kept]], schema=COUNTED)
 
 
 def probes(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,47 +133,69 @@ def probes(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterator
             yield pa.record_batch(list(columns), PROBES)
 
 
-def holders(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The places of shared shingles, with what the passages around each have in common.
+def holders(
+    search: PassageSearch, screen: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The places of shared shingles in the bitmap `screen`, with what the passages around share.
 
     `context` is a hash of them all, and `fewest` their lowest number of distinct shingles. Those
     that repeat a shingle `may_lack` so many of a match's, if this is the rarest that the two share.
     """
     width = search.passage_shingles
     for chunk in tokens.folded_chunks(batches):
-        starts = chunk.starts(search.shingle_words)
+        starts, counted = chunk.starts(search.shingle_words), np.abs(_levels(chunk))
+        shingles = tokens.gram_hashes(chunk.hashes, search.shingle_words)
+        asked = counted > 1
+        bits = shingles[starts[asked]].view(np.int64) & (64 * len(screen) - 1)
+        asked[counted > 1] = (screen[bits >> 6] >> (bits & 63)) & 1
+        if not asked.any():
+            continue
+        near = _any_within(np.pad(asked, width - 1), 2 * width - 1)
+        starts, counted, asked = starts[near], counted[near], asked[near]
+
         rows = chunk.row_of[starts]
         # Gaps keep a text's neighbours in the chunk out of its contexts.
-        places = starts + (rows + 1) * width
+        places = np.arange(len(starts)) + (rows + 1) * width
         laid = np.zeros(places[-1] + 2 * width, np.uint64)
-        laid[places] = tokens.gram_hashes(chunk.hashes, search.shingle_words)[starts]
+        marked = np.zeros(len(laid), bool)
+        laid[places], marked[places] = shingles[starts], asked
         contexts = tokens.gram_hashes(tokens.scrambled(laid), 2 * width - 1)
         whole = places[starts + search.passage_words <= chunk.bounds[rows + 1]]
+        whole = whole[_any_within(marked, width)[whole]]
         sizes = np.full(len(laid), width, np.uint64)
         sizes[whole] = distinct_per_window([laid], width)[whole]
         fewest = sizes[tokens.lowest_places(tokens.ranks(sizes << np.uint64(32)), width)]
 
         levels, may_lack = np.zeros(len(laid), np.int8), np.full(len(laid), -1, np.int32)
-        levels[places] = np.abs(_levels(chunk))
+        levels[places] = counted
         repeating = whole[sizes[whole] < width]
         for _, at, size, before in _rarest(search, laid.view(np.int64), levels, repeating):
             np.maximum.at(may_lack, at, _floor((size - before) / search.similarity - size))
 
-        shared = levels[places] > 1
-        earliest = places[shared] - width + 1
+        earliest = places[asked] - width + 1
         columns = (
-            chunk.rows["doc_id"].take(rows[shared]),
-            (starts - chunk.bounds[rows])[shared].astype(np.int32),
-            laid[places[shared]].view(np.int64),
+            chunk.rows["doc_id"].take(rows[asked]),
+            (starts - chunk.bounds[rows])[asked].astype(np.int32),
+            laid[places[asked]].view(np.int64),
             fewest[earliest].astype(np.int32),
-            may_lack[places[shared]],
+            may_lack[places[asked]],
             contexts[earliest].view(np.int64),
         )
         yield pa.record_batch(list(columns), HOLDERS)
 
 
+def _any_within(flags: np.ndarray, width: int) -> np.ndarray:
+    """Whether any of every `width` consecutive flags is set."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        flags = flags[:-step] | flags[step:]
+        covered += step
+    return flags
+
+
 def _levels(chunk: tokens.Layout) -> np.ndarray:
-    return np.concatenate([_unpacked(part, np.int8) for part in chunk.rows["levels"].to_pylist()])
+    return np.concatenate([unpacked(part, np.int8) for part in chunk.rows["levels"].to_pylist()])
 
 
 def _most_lacking(search: PassageSearch) -> int:
@@ -224,7 +244,7 @@ def _parcels(group: dict[int, np.ndarray], buckets: int) -> pa.RecordBatch:
     hashes >>= np.uint64(32)
     route = hashes.astype(np.uint32)[leads] % np.uint32(buckets)
     digits = [(route >> bits).astype(np.uint8) for bits in range(0, buckets.bit_length(), 8)]
-    note = list(map(_packed, [ids, sizes, back, *digits]))
+    note = packing.note(ids, sizes, back, *digits)
     del hashes, back
 
     order = np.lexsort(digits)
@@ -235,14 +255,11 @@ def _parcels(group: dict[int, np.ndarray], buckets: int) -> pa.RecordBatch:
     firsts, lasts = tokens.runs(route)
     steps = ids[owners]
     steps[1:] -= steps[:-1]
-    steps[firsts] = ids[owners[firsts]]
-
-    number = -1 - (xxhash.xxh3_64_intdigest(ids.tobytes()) >> 1)
-    rows = [(number, number, note)]
-    for start, end in zip(firsts.tolist(), (lasts + 1).tolist()):
-        content = [keys[start:end].tobytes(), _packed(steps[start:end]), _packed(counts[start:end])]
-        rows.append((number, int(route[start]), content))
-    return pa.record_batch(list(zip(*rows)), PARCELS)
+    steps[firsts] = 0
+    steps, counts = packing.narrowed(steps.view(np.uint64)), packing.narrowed(counts)
+    parts = [packing.slices(column, lasts - firsts + 1) for column in (keys, steps, counts)]
+    lowest = packing.slices(ids[owners[firsts]], np.ones_like(firsts))
+    return packing.questions(note, route[firsts], *parts, lowest)
 
 
 def _occurrences(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -259,15 +276,9 @@ def _occurrences(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _kinds(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Number the distinct keys: each entry's number, and each number's lowest value."""
-    order, kind = np.argsort(keys), np.empty(len(keys), np.int32)
-    firsts, lasts = tokens.runs(keys[order])
-    kind[order] = np.repeat(np.arange(len(firsts), dtype=np.int32), lasts - firsts + 1)
-    return kind, np.minimum.reduceat(values[order], firsts)
-
-
-def _packed(values: np.ndarray) -> bytes:
-    return values.nbytes.to_bytes(5) + pa.compress(values.tobytes(), "zstd", asbytes=True)
-
-
-def _unpacked(packed: bytes, kind: type) -> np.ndarray:
-    return np.frombuffer(pa.decompress(packed[5:], int.from_bytes(packed[:5]), "zstd", True), kind)
+    ranked = np.sort(tokens.ranks(keys.astype(np.uint64) << np.uint64(32)))
+    order, kind = (ranked & tokens.PLACE_MASK).view(np.int64), np.zeros(len(keys), np.int64)
+    kind[order[1:]] = np.cumsum((ranked[1:] ^ ranked[:-1]) > tokens.PLACE_MASK)
+    lowest = np.full(kind[order[-1]] + 1, np.iinfo(np.int64).max)
+    np.minimum.at(lowest, kind, values)
+    return kind, lowest
